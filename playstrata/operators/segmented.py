@@ -1,0 +1,94 @@
+"""Ordered calculations per key that never gather a key's rows in one task.
+
+A plain window sorts all rows of a key in a single task. Here each key's rows are cut into
+consecutive *segments*, such as hours, and handled in three steps:
+
+1. every segment is summarised where it lies;
+2. only the first row of each segment meets those of the key's other segments, and folds their
+   summaries into what its own segment needs to know about them;
+3. the segment's other rows take that value from their first row.
+
+A task therefore holds at most one segment of a key, or one row per segment. The input is read
+once and nothing is joined, so null keys and order-dependent floating-point sums need no care.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+_SEGMENT = "_segment"
+_LANE = "_lane"
+
+_EARLIER = (Window.unboundedPreceding, -1)
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def magnitude_band(value: Column) -> Column:
+    """A segment for rows ordered by a number of any size: bands about 0.1% wide."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * 1024)
+
+
+class SegmentedWindow:
+    """The rows of each key in ascending ``order``.
+
+    ``segment`` must not be null and must never decrease along ``order``. Rows that tie in
+    ``order`` share a segment, so callers aggregate or de-duplicate such rows first.
+    """
+
+    def __init__(self, keys: Sequence[str], order: Sequence[Column | str], segment: Column) -> None:
+        self._segment = segment
+        self._within = Window.partitionBy(*keys, _SEGMENT).orderBy(*order)
+        # First rows share the null lane; all other rows stay in the lane of their segment.
+        self._across = Window.partitionBy(*keys, _LANE).orderBy(_SEGMENT)
+        self.earlier_rows = self._within.rowsBetween(*_EARLIER)
+        self.rows_so_far = self._within.rowsBetween(*_SO_FAR)
+        self.whole_segment = self._within.rowsBetween(*_ALL)
+        self.earlier_segments = self._across.rowsBetween(*_EARLIER)
+        self.all_segments = self._across.rowsBetween(*_ALL)
+
+    def previous(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        """Add ``name``: the ``value`` of the key's preceding row, null for its first."""
+        summarised = self.summarise(
+            rows,
+            {name: F.lag(value).over(self._within), "_last": F.last(value).over(self.whole_segment)},
+        )
+        from_previous_segment = F.when(F.col(_LANE).isNull(), F.lag("_last").over(self._across))
+        return self.finish(summarised, {name: from_previous_segment.otherwise(F.col(name))}).drop(
+            "_last"
+        )
+
+    def running_sums(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add ``<column>_so_far``, the current row included, and the key's ``<column>_total``."""
+        summaries, folds, results = {}, {}, {}
+        for column in columns:
+            so_far, total = f"{column}_so_far", f"{column}_total"
+            summaries[total] = F.sum(column).over(self.whole_segment)
+            folds[so_far] = F.coalesce(F.sum(total).over(self.earlier_segments), F.lit(0))
+            folds[total] = F.sum(total).over(self.all_segments)
+            results[so_far] = F.col(so_far) + F.sum(column).over(self.rows_so_far)
+        return self.finish(self.carry(self.summarise(rows, summaries), folds), results)
+
+    def running_max(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        """Add ``name``: the key's greatest ``value`` up to and including the current row."""
+        summarised = self.summarise(rows, {name: F.max(value).over(self.whole_segment)})
+        carried = self.carry(summarised, {name: F.max(name).over(self.earlier_segments)})
+        return self.finish(carried, {name: F.greatest(name, F.max(value).over(self.rows_so_far))})
+
+    def summarise(self, rows: DataFrame, summaries: Mapping[str, Column]) -> DataFrame:
+        """Step 1: add columns computed within each segment."""
+        lane = F.when(F.row_number().over(self._within) > 1, F.col(_SEGMENT))
+        return rows.withColumn(_SEGMENT, self._segment).withColumns({_LANE: lane, **summaries})
+
+    def carry(self, summarised: DataFrame, folds: Mapping[str, Column]) -> DataFrame:
+        """Steps 2 and 3: fold summaries over the key's segments and hand them to every row."""
+        is_first = F.col(_LANE).isNull()
+        folded = summarised.withColumns({name: F.when(is_first, folds[name]) for name in folds})
+        return folded.withColumns(
+            {name: F.first(name, ignorenulls=True).over(self.whole_segment) for name in folds}
+        )
+
+    def finish(self, carried: DataFrame, results: Mapping[str, Column]) -> DataFrame:
+        """Add the final columns, which may use the in-segment frames, and drop the bookkeeping."""
+        return carried.withColumns(dict(results)).drop(_SEGMENT, _LANE)
