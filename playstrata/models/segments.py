@@ -29,19 +29,12 @@ def play_styles(activity: DataFrame) -> DataFrame:
     )
 
 
-def segment_players(activity: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
-    """:func:`play_styles` with a k-means ``segment``, features being scaled to unit variance.
-
-    K-means can settle on a poor split, so the best of several seeded ``starts`` is kept.
-    """
+def segment_players(activity: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
+    """:func:`play_styles` with a k-means ``segment``, features being scaled to unit variance."""
     styles, players = materialize_with(play_styles(activity), F.count("*"))
     if players < 2:
         return styles.withColumn("segment", F.lit(0))
     vectors = VectorAssembler(inputCols=list(STYLE_FEATURES), outputCol="raw").transform(styles)
     scaled = StandardScaler(inputCol="raw", outputCol="features").fit(vectors).transform(vectors)
-    fits = (
-        KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(scaled)
-        for seed in range(starts)
-    )
-    best = min(fits, key=lambda model: model.summary.trainingCost)
-    return best.transform(scaled).drop("raw", "features")
+    k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment")
+    return k_means.fit(scaled).transform(scaled).drop("raw", "features")
