@@ -9,7 +9,9 @@ from playstrata.operators.joins import lookup
 from playstrata.operators.quantiles import exact_quantiles
 from playstrata.operators.rows import computed_once, having, top_per_group
 from playstrata.operators.set_overlap import overlapping_sets
+from playstrata.operators.skew import SkewedKey
 from playstrata.operators.timing import started, with_times
+from playstrata.sources.scratch import materialize_with
 
 
 def duration_percentiles(activity: DataFrame) -> DataFrame:
@@ -18,7 +20,8 @@ def duration_percentiles(activity: DataFrame) -> DataFrame:
         "minutes", computed_once(minutes_between("StartTime", "EndTime"))
     )
     fractions = {"p50_minutes": 0.5, "p90_minutes": 0.9, "p99_minutes": 0.99, "max_minutes": 1}
-    percentiles = exact_quantiles(durations, ["GameID"], "minutes", fractions)
+    game = SkewedKey.sampled(activity, "GameID")
+    percentiles = exact_quantiles(durations, game, "minutes", fractions)
     return percentiles.withColumnRenamed("value_count", "activities")
 
 
@@ -30,13 +33,16 @@ def experience_outliers(activity: DataFrame, min_records: int = 30, spreads: flo
     earnings = having(activity, "GameID", "ExperiencePoints").select(
         "SessionID", "PlayerID", "GameID", "ExperiencePoints"
     )
+    game, experience = SkewedKey.sampled(activity, "GameID"), F.col("ExperiencePoints")
     fence = F.col("q3") + spreads * (F.col("q3") - F.col("q1"))
-    fences = (
-        exact_quantiles(earnings, ["GameID"], "ExperiencePoints", {"q1": 0.25, "q3": 0.75, "top": 1})
+    fences, lowest_fence = materialize_with(
+        exact_quantiles(earnings, game, "ExperiencePoints", {"q1": 0.25, "q3": 0.75, "top": 1})
         .where((F.col("value_count") >= min_records) & (F.col("top") > fence))
-        .select("GameID", fence.alias("upper_fence"))
+        .select("GameID", fence.alias("upper_fence")),
+        F.min("upper_fence"),
     )
-    return lookup(earnings, fences, "GameID").where(F.col("ExperiencePoints") > F.col("upper_fence"))
+    suspects = earnings.where(experience > F.lit(lowest_fence))
+    return lookup(suspects, fences, "GameID").where(experience > F.col("upper_fence"))
 
 
 def daily_economy(activity: DataFrame) -> DataFrame:

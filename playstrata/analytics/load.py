@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playstrata.functions.times import HOUR
 from playstrata.operators.intervals import peak_concurrency, spread_over_hours
 from playstrata.operators.rows import having
+from playstrata.operators.skew import SkewedKey
 from playstrata.operators.timing import finished
 from playstrata.plans.silver import with_game
 
@@ -13,7 +14,7 @@ from playstrata.plans.silver import with_game
 def peak_concurrent_sessions(activity: DataFrame) -> DataFrame:
     """Per game: its distinct sessions, the most that ever ran at once, and when they first did."""
     sessions = finished(having(activity, "GameID")).select("GameID", "SessionID", "start", "end")
-    return peak_concurrency(sessions.distinct(), "GameID").select(
+    return peak_concurrency(sessions, SkewedKey.sampled(activity, "GameID")).select(
         "GameID",
         F.col("intervals").alias("sessions"),
         F.col("peak").alias("peak_sessions"),

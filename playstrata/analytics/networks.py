@@ -4,22 +4,39 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstrata.functions.measures import sum_or_zero
-from playstrata.functions.times import HOUR, period_number
 from playstrata.operators.graphs import connected_components, page_rank
 from playstrata.operators.joins import lookup
 from playstrata.operators.rows import having, stack
-from playstrata.operators.segmented import SegmentedWindow
+from playstrata.operators.scans import Scan
+from playstrata.operators.skew import SkewedKey
 from playstrata.operators.timing import started
 from playstrata.plans.silver import with_game
 from playstrata.sources.scratch import materialize
 
 
+def plays(activity: DataFrame) -> DataFrame:
+    """The player, game and start of every record that has all three."""
+    columns = ["PlayerID", "GameID"]
+    return started(having(activity, *columns)).select(*columns, "StartTime")
+
+
+def with_previous(starts: DataFrame, player: SkewedKey, *columns: str) -> DataFrame:
+    """Add ``previous``: those columns of the player's play before, by start and then GameID."""
+
+    def look_back(rows: DataFrame, scan: type[Scan]) -> DataFrame:
+        in_order = scan(rows, [player.name], ["StartTime", "GameID"])
+        return in_order.latest("previous", F.struct(*columns)).rows()
+
+    return player.apply(starts, look_back)
+
+
 def genre_switches(activity: DataFrame, games: DataFrame) -> DataFrame:
     """Counts and shares of players' moves from one catalogued game to another, by their genres."""
-    plays = _with_previous(with_game(_plays(activity), games, "Genre"), "GameID", "Genre")
+    player = SkewedKey.sampled(activity, "PlayerID")
+    steps = with_previous(with_game(plays(activity), games, "Genre"), player, "GameID", "Genre")
     from_genre = F.sum("switches").over(Window.partitionBy("from_genre"))
     return (
-        plays.where(F.col("previous.GameID") != F.col("GameID"))
+        steps.where(F.col("previous.GameID") != F.col("GameID"))
         .groupBy(F.col("previous.Genre").alias("from_genre"), F.col("Genre").alias("to_genre"))
         .agg(F.count("*").alias("switches"), F.count_distinct("PlayerID").alias("players"))
         .withColumn("switch_share", F.col("switches") / from_genre)
@@ -31,7 +48,7 @@ def game_flow_rank(activity: DataFrame) -> DataFrame:
     # Plays that are no switch stay in the table, so that every game is in it.
     switched_from = F.nullif(F.col("previous.GameID"), F.col("GameID"))
     arrivals = materialize(
-        _with_previous(_plays(activity), "GameID")
+        with_previous(plays(activity), SkewedKey.sampled(activity, "PlayerID"), "GameID")
         .groupBy(switched_from.alias("source"), F.col("GameID").alias("target"))
         .agg(F.count(switched_from).alias("weight"))
     )
@@ -80,14 +97,3 @@ def coop_player_groups(activity: DataFrame) -> DataFrame:
             F.coalesce("size", F.lit(1)).alias("group_size"),
         )
     )
-
-
-def _plays(activity: DataFrame) -> DataFrame:
-    columns = ["PlayerID", "GameID"]
-    return started(having(activity, *columns)).select(*columns, "StartTime").distinct()
-
-
-def _with_previous(plays: DataFrame, *columns: str) -> DataFrame:
-    """Add ``previous``: those columns of the player's play before, by start and then GameID."""
-    in_order = SegmentedWindow(["PlayerID"], ["StartTime", "GameID"], period_number("StartTime", HOUR))
-    return in_order.previous(plays, F.struct(*columns), "previous")

@@ -1,13 +1,17 @@
 """Reports with a row per player or per sitting."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstrata.functions.times import MINUTE, seconds_between
 from playstrata.operators.intervals import merge_intervals
 from playstrata.operators.joins import lookup
 from playstrata.operators.rows import having
-from playstrata.operators.segmented import SegmentedWindow, magnitude_band
+from playstrata.operators.scans import Scan, SegmentedScan
+from playstrata.operators.skew import SkewedKey
 from playstrata.operators.timing import finished, with_times
 from playstrata.sources.scratch import materialize
 from playstrata.sources.warehouse import Table
@@ -61,11 +65,13 @@ def spend_ranking(activity: DataFrame) -> DataFrame:
         .groupBy("PlayerID")
         .agg(F.sum(F.greatest("CurrencySpent", F.lit(0.0))).alias("spent"))
     )
-    amounts = spenders.groupBy("spent").agg(F.count("*").alias("players"), F.sum("spent").alias("money"))
-    descending = -F.col("spent")
+    amounts = spenders.groupBy("spent").agg(
+        F.count("*").alias("players"), F.sum("spent").alias("money")
+    )
     standings = (
-        SegmentedWindow([], [descending], magnitude_band(descending))
-        .running_sums(amounts, "players", "money")
+        SegmentedScan(amounts, [], [-F.col("spent")])
+        .sums("players", "money")
+        .rows()
         .select(
             "spent",
             (F.col("players_so_far") - F.col("players") + 1).alias("spend_rank"),
@@ -81,18 +87,22 @@ def sittings(activity: DataFrame, max_pause_seconds: int = 30 * MINUTE) -> DataF
 
     ``covered_seconds`` counts time in overlapping sessions once and leaves pauses out.
     """
-    spans = (
-        finished(having(activity, "PlayerID"), shortest=0)
-        .select("PlayerID", "SessionID", "GameID", "start", "end")
-        .distinct()
-    )
-    return (
-        merge_intervals(spans, "PlayerID", max_pause_seconds)
-        .groupBy("PlayerID", F.timestamp_seconds("run_start").alias("sitting_start"))
-        .agg(
-            F.timestamp_seconds(F.max("end")).alias("sitting_end"),
-            F.count_distinct("SessionID").alias("sessions"),
-            F.count_distinct("GameID").alias("games"),
-            F.sum("new_seconds").alias("covered_seconds"),
+
+    def summarise(spans: DataFrame, scan: type[Scan], count: Callable[[str], Column]) -> DataFrame:
+        return (
+            merge_intervals(spans, "PlayerID", max_pause_seconds, scan)
+            .groupBy("PlayerID", F.timestamp_seconds("run_start").alias("sitting_start"))
+            .agg(
+                F.timestamp_seconds(F.max("end")).alias("sitting_end"),
+                count("SessionID").cast("bigint").alias("sessions"),
+                count("GameID").cast("bigint").alias("games"),
+                F.sum("new_seconds").alias("covered_seconds"),
+            )
         )
+
+    # Sets need no further shuffle, but the sitting of a hot player may be too large for one.
+    return SkewedKey.sampled(activity, "PlayerID").apply(
+        finished(activity, shortest=0).select("PlayerID", "SessionID", "GameID", "start", "end"),
+        partial(summarise, count=lambda name: F.size(F.collect_set(name))),
+        partial(summarise, count=F.count_distinct),
     )

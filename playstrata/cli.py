@@ -18,7 +18,6 @@ from playstrata.sources.landing import read_file_table
 from playstrata.sources.synthetic import SyntheticFeed
 from playstrata.sources.warehouse import Warehouse
 from playstrata.streaming import layers
-from playstrata.streaming.runner import wait_for
 
 QUERY_PACKAGES = ("plans", "quality", "incremental", "analytics", "streaming", "approximate", "models")
 
@@ -52,7 +51,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _bronze(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the bronze tables from the landing folder."""
-    bronze.run(_warehouse(spark, options), options.landing, options.infer_schema)
+    bronze.run(_warehouse(spark, options), options.landing, infer_schema=options.infer_schema)
 
 
 def _silver(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -67,8 +66,7 @@ def _gold(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append only newly landed files to bronze, once or continuously."""
-    warehouse = _warehouse(spark, options)
-    wait_for(layers.start_bronze(warehouse, options.landing, options.run, options.every))
+    layers.load_new_files(_warehouse(spark, options), options.landing, options.run, options.every)
 
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -92,8 +90,7 @@ def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run SQL that names the stored tables by layer and table."""
-    _warehouse(spark, options).register_stored_tables()
-    _present(spark.sql(options.text), options)
+    _present(_warehouse(spark, options).sql(options.text), options)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:

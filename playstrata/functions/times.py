@@ -1,7 +1,7 @@
 """Reading times from text and cutting them into UTC periods.
 
-Nothing here depends on the session's time zone or on ANSI mode, so the results are the same on
-any cluster.
+No result here depends on the session's time zone or on ANSI mode, so they are the same on any
+cluster.
 """
 
 from pyspark.sql import Column
@@ -17,6 +17,8 @@ _DATE = r"\d{4}-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
 
+_UTC_NAMES = ("UTC", "Etc/UTC", "GMT", "Z", "+00:00")
+
 
 def parse_time(text: Column | str, zone: str = "UTC") -> Column:
     """The instant that ISO text names, or null if the text is unreadable or impossible.
@@ -25,12 +27,11 @@ def parse_time(text: Column | str, zone: str = "UTC") -> Column:
     skipped by a clock change moves forward; one that occurs twice takes the earlier instant.
     The shape is checked first because Spark's cast alone also accepts text such as ``2024``.
     """
-    text = F.trim(text)
-    suffix = "Z" if zone == "UTC" else f" {zone}"
+    text, suffix = F.trim(text), _zone_suffix(zone)
     zoned = (
-        F.when(text.rlike(rf"^{_DATE}{_CLOCK}\z"), F.concat(text, F.lit(suffix)))
+        F.when(text.rlike(rf"^{_DATE}{_CLOCK}\z"), F.concat(text, suffix))
         .when(text.rlike(rf"^{_DATE}{_CLOCK}{_OFFSET}\z"), text)
-        .when(text.rlike(rf"^{_DATE}\z"), F.concat(text, F.lit(f"T00:00:00{suffix}")))
+        .when(text.rlike(rf"^{_DATE}\z"), F.concat(text, F.lit("T00:00:00"), suffix))
     )
     return zoned.try_cast("timestamp")
 
@@ -83,3 +84,14 @@ def utc_week(instant: Column | str) -> Column:
 def utc_month(instant: Column | str) -> Column:
     """The first day of the instant's UTC month."""
     return F.trunc(utc_date(instant), "month")
+
+
+def _zone_suffix(zone: str) -> Column:
+    """What makes a cast read zoneless text in ``zone``. The optimizer folds it to a constant.
+
+    In the session's own zone that is nothing, which halves the cost of parsing.
+    """
+    names = _UTC_NAMES if zone in _UTC_NAMES else (zone,)
+    # An unknown zone fails here. In the cast it would quietly make every time unreadable.
+    is_known = F.to_utc_timestamp(F.timestamp_seconds(F.lit(0)), zone).isNotNull()
+    return F.when(F.current_timezone().isin(*names), "").when(is_known, f" {zone}")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from playstrata.operators.joins import lookup_as_of
 from playstrata.operators.rows import having, stack
+from playstrata.operators.skew import SkewedKey
 from playstrata.operators.timing import started
 from playstrata.plans import gold, silver
 from playstrata.schemas import GAME_ATTRIBUTES, GAME_FIELDS
@@ -95,9 +96,13 @@ def change_history(games: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def genre_metrics_as_of_play(activity: DataFrame, games: DataFrame, updates: DataFrame) -> DataFrame:
+def genre_metrics_as_of_play(
+    activity: DataFrame, games: DataFrame, updates: DataFrame
+) -> DataFrame:
     """The genre report, with each session's game as it was known when the session started."""
-    totals = gold.activity_totals(started(activity), "GameID", "StartTime")
+    sessions = started(activity).select("GameID", "StartTime", "EndTime", "QuestsCompleted")
     versions = deliveries(games, updates).select("GameID", "landed_at", "Genre", "Game_Length")
-    paired = lookup_as_of(totals, versions, "GameID", at="StartTime", valid_from="landed_at")
-    return gold.genre_report(gold.with_length_totals(paired))
+    game = SkewedKey.sampled(activity, "GameID")
+    paired = lookup_as_of(sessions, versions, game, at="StartTime", valid_from="landed_at")
+    totals = gold.activity_totals(paired, "Genre", "Game_Length", measures=())
+    return gold.genre_report(gold.with_length_totals(totals))

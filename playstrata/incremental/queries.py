@@ -23,7 +23,6 @@ from playstrata.sources.tables import (
 )
 from playstrata.sources.warehouse import scratch_warehouse
 from playstrata.streaming import layers
-from playstrata.streaming.runner import wait_for
 
 # Where each feed is cut into an earlier and a later batch, unless the caller says otherwise.
 CATALOGUE_CUT_OFF = datetime(2024, 3, 1, tzinfo=UTC)
@@ -40,7 +39,7 @@ def bronze_incremental_load(
     for run, arrivals in enumerate([early, late, None], start=1):
         if arrivals is not None:
             write_files(arrivals, landing)
-        wait_for(layers.start_bronze(warehouse, landing, run))
+        layers.load_new_files(warehouse, landing, run)
     return layers.loaded_files(warehouse)
 
 

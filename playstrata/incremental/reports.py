@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstrata.functions.times import DAY, HOUR, add_seconds, utc_date
-from playstrata.operators.segmented import SegmentedWindow
 from playstrata.plans import gold
 from playstrata.sources.warehouse import Table, Warehouse
 
@@ -64,19 +63,16 @@ def genre_metrics_by_increment(totals: DataFrame) -> DataFrame:
 def session_metrics_by_run(activities: DataFrame, run_hour: int = DAILY_RUN_HOUR) -> DataFrame:
     """The session report as each daily run that saw new silver activity would have shown it.
 
-    A run at ``run_hour`` UTC sees what landed strictly before it.
+    A run at ``run_hour`` UTC sees what landed strictly before it. The running sums see one row of
+    totals per day.
     """
     run_date = utc_date(add_seconds("landed_at", DAY - run_hour * HOUR)).alias("run_date")
-    daily = gold.activity_totals(activities, run_date)
-    parts = [name for name in daily.columns if name != "run_date"]
-    so_far = (
-        SegmentedWindow([], ["run_date"], F.year("run_date"))
-        .running_sums(daily, *parts)
-        .select(
-            "run_date",
-            F.col("activities").alias("new_rows"),
-            *(F.col(f"{name}_so_far").alias(name) for name in parts),
-        )
-        .withColumnRenamed("activities", "total_rows")
+    daily = gold.activity_totals(activities, run_date, measures=gold.SESSION_MEASURES)
+    until_the_run = Window.orderBy("run_date")
+    so_far = daily.select(
+        "run_date",
+        F.col("activities").alias("new_rows"),
+        *(F.sum(name).over(until_the_run).alias(name) for name in daily.drop("run_date").columns),
     )
-    return gold.session_report(so_far, "run_date", "new_rows", "total_rows")
+    totals = so_far.withColumnRenamed("activities", "total_rows")
+    return gold.session_report(totals, "run_date", "new_rows", "total_rows")

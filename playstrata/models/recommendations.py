@@ -1,115 +1,103 @@
-"""Recommending games with an item-based nearest-neighbour model."""
+"""Recommending games from how other players move between them."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playstrata.functions.times import HOUR, period_number, utc_date
+from playstrata.analytics.networks import plays, with_previous
+from playstrata.functions.times import utc_date
 from playstrata.operators.joins import lookup
 from playstrata.operators.rows import explode_range, having, stack, top_per_group
-from playstrata.operators.segmented import SegmentedWindow, magnitude_band
-from playstrata.operators.timing import started
+from playstrata.operators.scans import Scan
+from playstrata.operators.skew import SkewedKey
 from playstrata.plans.silver import with_game
-from playstrata.sources.scratch import materialize, materialize_with
+from playstrata.sources.scratch import materialize
 
-# Added to a game's audience when weighing its neighbours, so that thin evidence counts for less.
+# Added to a chart's total weight, so that thin evidence counts for less.
 _SHRINKAGE = 5
 
+# Charts are stored and fetched in pages of this many games.
+_PAGE = 16
+
+_OVERALL_CHART = "overall"
+
 
 def recommend_games(
-    activity: DataFrame,
-    games: DataFrame,
-    cut_off: date,
-    count: int = 10,
-    reach: int = 8,
-    neighbours: int = 20,
+    activity: DataFrame, games: DataFrame, cut_off: date, count: int = 10
 ) -> DataFrame:
     """For each player active before ``cut_off``, the ``count`` best games new to them by then.
 
-    Two games are related when a player took them up within ``reach`` games of each other. A game
-    scores its share of all audiences, plus its affinity to each game of the player's that has it
-    among its strongest ``neighbours``. The lists are exact for that score: a game that is nobody's
-    neighbour can only make a list by popularity, and enough popular games are considered to fill
-    it. The work is linear in the plays, and no player is ever set against all games.
-    """
-    plays = materialize(_first_plays(activity, games, cut_off))
-    charts, game_count = materialize_with(_popularity_chart(plays), F.count("*"))
+    Every game has a chart of the games that its players switch to and from, and there is one
+    overall chart by audience. A game's ``score`` is its greatest share of the overall chart or of
+    the chart of any game that the player knows.
 
-    related = lookup(plays, _neighbourhoods(plays, charts, reach, neighbours), "GameID").select(
-        "PlayerID", F.inline("neighbours")
+    The lists are exact for that score without setting a player against all games: someone who
+    knows n games finds their best new ones within the first n + ``count`` places of each chart.
+    """
+    history = with_game(plays(activity).where(utc_date("StartTime") < F.lit(cut_off)), games)
+    steps = materialize(
+        with_previous(history, SkewedKey.sampled(activity, "PlayerID"), "GameID")
+        .select("PlayerID", "GameID", F.nullif("previous.GameID", "GameID").alias("other"))
+        .distinct()
     )
-    depth = F.least(F.col("count") + count, F.lit(game_count))
-    chart_places = explode_range(plays.groupBy("PlayerID").count(), F.lit(1), depth, "place")
-    popular = lookup(chart_places, charts, "place").select("PlayerID", "GameID", "popularity")
-    played = plays.select("PlayerID", "GameID", F.lit(True).alias("played"))
+    known = steps.select("PlayerID", "GameID").distinct()
+    pages = materialize(_pages(materialize(_chart_entries(steps, known))))
 
-    score = F.max("popularity") + F.coalesce(F.sum("affinity"), F.lit(0))
     unplayed = (
-        stack([related, popular, played])
+        stack([_candidates(known, pages, count), known])
         .groupBy("PlayerID", "GameID")
-        .agg(score.alias("score"), F.count("played").alias("played"))
-        .where(F.col("played") == 0)
+        .agg(F.max("score").alias("score"), F.bool_and(F.isnotnull("score")).alias("is_new"))
+        .where("is_new")
     )
-    lists = top_per_group(unplayed, ["PlayerID"], [F.desc("score"), "GameID"], count, "list_position")
+    best_first = [F.desc("score"), "GameID"]
+    lists = top_per_group(unplayed, ["PlayerID"], best_first, count, "list_position")
     return lists.select("PlayerID", "list_position", "GameID", "score")
 
 
-def _first_plays(activity: DataFrame, games: DataFrame, cut_off: date) -> DataFrame:
-    """Each player's catalogued games, with the ``turn`` in which they took each one up."""
-    first_starts = (
-        started(having(activity, "PlayerID"))
-        .where(utc_date("StartTime") < F.lit(cut_off))
-        .groupBy("PlayerID", "GameID")
-        .agg(F.min("StartTime").alias("since"), F.lit(1).alias("games"))
-    )
-    return (
-        SegmentedWindow(["PlayerID"], ["since", "GameID"], period_number("since", HOUR))
-        .running_sums(with_game(first_starts, games), "games")
-        .select("PlayerID", "GameID", F.col("games_so_far").alias("turn"))
+def _chart_of(game: str) -> Column:
+    return F.concat(F.lit("near "), game).alias("chart")
+
+
+def _chart_entries(steps: DataFrame, known: DataFrame) -> DataFrame:
+    """Each ``chart`` and game in it, with the ``count`` of players that put it there."""
+    both_ways = F.array(
+        F.struct(_chart_of("other"), "GameID"),
+        F.struct(_chart_of("GameID"), F.col("other").alias("GameID")),
     )
+    switches = having(steps, "other").select(F.inline(both_ways))
+    audiences = known.select(F.lit(_OVERALL_CHART).alias("chart"), "GameID")
+    return stack([switches, audiences]).groupBy("chart", "GameID").count()
+
 
+def _pages(entries: DataFrame) -> DataFrame:
+    """The ``games`` with their scores on each ``page`` of each chart, and the chart's ``length``."""
+    score = F.col("count") / (F.col("count_total") + _SHRINKAGE)
+    page = F.floor((F.col("places_so_far") - 1) / _PAGE).alias("page")
 
-def _popularity_chart(plays: DataFrame) -> DataFrame:
-    """Each game's ``audience``, its share of all audiences and its ``place`` by that."""
-    audiences = plays.groupBy("GameID").agg(F.count("*").alias("audience"), F.lit(1).alias("games"))
-    # Most games tie on a small audience. A hashed fraction spreads them over many segments.
-    descending = -(F.col("audience") + F.pmod(F.xxhash64("GameID"), F.lit(1024)) / 1024)
-    return (
-        SegmentedWindow([], [descending, "GameID"], magnitude_band(descending))
-        .running_sums(audiences, "games", "audience")
-        .select(
-            "GameID",
-            "audience",
-            (F.col("audience") / F.col("audience_total")).alias("popularity"),
-            F.col("games_so_far").alias("place"),
+    def paginate(rows: DataFrame, scan: type[Scan]) -> DataFrame:
+        return (
+            scan(rows.withColumn("places", F.lit(1)), ["chart"], [-F.col("count"), "GameID"])
+            .sums("places", "count")
+            .rows()
+            .groupBy("chart", page, F.col("places_total").alias("length"))
+            .agg(F.collect_list(F.struct("GameID", score.alias("score"))).alias("games"))
         )
-    )
 
+    return SkewedKey.sampled(entries, "chart").apply(entries, paginate)
 
-def _neighbourhoods(plays: DataFrame, charts: DataFrame, reach: int, size: int) -> DataFrame:
-    """Per game, an array of its ``size`` strongest ``neighbours``."""
-    turn = F.col("turn")
-    earlier_turns = F.explode(F.sequence(F.greatest(turn - reach, F.lit(1)), turn - 1))
-    later = plays.where(turn > 1).select(
-        "PlayerID", F.col("GameID").alias("other"), earlier_turns.alias("turn")
-    )
-    both_ways = F.array(
-        F.struct("GameID", "other"),
-        F.struct(F.col("other").alias("GameID"), F.col("GameID").alias("other")),
-    )
-    together = (
-        lookup(later, plays, ["PlayerID", "turn"])
-        .select(F.inline(both_ways))
-        .groupBy("GameID", "other")
-        .count()
-    )
-    strongest = top_per_group(together, ["GameID"], [F.desc("count"), "other"], size, "position")
-    others = charts.select(F.col("GameID").alias("other"), "popularity")
-    described = lookup(strongest, others, "other").join(charts.select("GameID", "audience"), "GameID")
-    neighbour = F.struct(
-        F.col("other").alias("GameID"),
-        (F.col("count") / (F.col("audience") + _SHRINKAGE)).alias("affinity"),
-        "popularity",
+
+def _candidates(known: DataFrame, pages: DataFrame, count: int) -> DataFrame:
+    """The scored games on as many pages of each player's charts as could matter to them."""
+    depths = known.groupBy("PlayerID").agg((F.count("*") + count).alias("depth"))
+    readings = stack(
+        [
+            lookup(known, depths, "PlayerID").select("PlayerID", "depth", _chart_of("GameID")),
+            depths.withColumn("chart", F.lit(_OVERALL_CHART)),
+        ]
     )
-    return described.groupBy("GameID").agg(F.collect_list(neighbour).alias("neighbours"))
+    lengths = pages.where(F.col("page") == 0).select("chart", "length")
+    last_page = F.floor((F.least("depth", "length") - 1) / _PAGE)
+    wanted = explode_range(lookup(readings, lengths, "chart"), F.lit(0), last_page, "page")
+    fetched = lookup(wanted.select("PlayerID", "chart", "page"), pages, ["chart", "page"])
+    return fetched.select("PlayerID", F.inline("games"))

@@ -4,15 +4,21 @@ Intermediate results are written to the shared working folder, so plans stay sho
 executor costs one pass at most. No node's neighbours are ever gathered in one place.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstrata.operators.joins import lookup
 from playstrata.operators.rows import stack
+from playstrata.session import parallelism, scoped_settings
 from playstrata.sources.scratch import materialize, materialize_with
 
 _STEPS_PER_WRITE = 8
 
+# A task with fewer links than this spends more time starting up than working.
+_LEAST_LINKS_PER_TASK = 50_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that ``(a, b)`` edges link to another, with its ``component``'s least node.
@@ -48,24 +54,19 @@ def page_rank(
     """
     if not 0 < damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie strictly between 0 and 1, and tolerance above 0")
-    links = _walk_links(nodes, edges, edges_per_slice)
-    links, most_slices = materialize_with(links, F.max("slices"))
+    spark = nodes.sparkSession
+    numbered = materialize(_numbered_nodes(nodes, edges, edges_per_slice))
+    links, (size, most_slices) = materialize_with(
+        _walk_links(numbered, edges), F.struct(F.count("*"), F.max("slices"))
+    )
     # Without hubs, the scores of one step are already where the next step's join needs them.
     keys = ["source", "slice"] if (most_slices or 1) > 1 else ["source"]
-    links = links.repartition(*keys).sortWithinPartitions(*keys).persist()
-    scores = links.where(F.col("share").isNull()).select(
-        F.col("target").alias("node"), "slices", F.lit(1 / (1 - damping)).alias("score")
-    )
-    progress = F.struct(F.max(F.abs(F.col("score") / F.col("before") - 1)), F.sum("score"))
-    try:
-        while True:
-            for _ in range(_STEPS_PER_WRITE):
-                scores = _walk_step(links, scores, keys, damping)
-            scores, (change, total) = materialize_with(scores, progress)
-            if (change or 0) * damping / (1 - damping) <= tolerance / 2:
-                return scores.select("node", (F.col("score") / F.lit(total or 1.0)).alias("rank"))
-    finally:
-        links.unpersist()
+    # All steps are alike and balanced, so planning each of them anew would only add delay.
+    tasks = min(parallelism(spark), size // _LEAST_LINKS_PER_TASK + 1)
+    fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
+    with scoped_settings(spark, fixed_plan):
+        ranks = _converged_ranks(links, keys, damping, tolerance)
+    return numbered.join(ranks, "id").select("node", "rank")
 
 
 def _least_neighbours(links: DataFrame, node: str) -> DataFrame:
@@ -92,37 +93,68 @@ def _small_star(links: DataFrame) -> DataFrame:
     )
 
 
-def _walk_links(nodes: DataFrame, edges: DataFrame, edges_per_slice: int) -> DataFrame:
+def _numbered_nodes(nodes: DataFrame, edges: DataFrame, edges_per_slice: int) -> DataFrame:
+    """Each node's compact ``id``, ``total`` outgoing weight and the ``slices`` its edges need."""
+    outgoing = edges.groupBy(F.col("source").alias("node")).agg(
+        F.sum("weight").alias("total"), F.ceil(F.count("*") / edges_per_slice).alias("slices")
+    )
+    sized = nodes.join(outgoing, "node", "left").fillna({"slices": 1})
+    return sized.withColumn("id", F.monotonically_increasing_id())
+
+
+def _walk_links(numbered: DataFrame, edges: DataFrame) -> DataFrame:
     """The edges with their ``share`` of the source's weight, plus a shareless loop at each node.
 
     A hub's edges are divided into slices. Each link names its own ``slice`` and its target's
     number of ``slices``, and the loops keep nodes that nothing points to in every step.
     """
-    outgoing = edges.groupBy(F.col("source").alias("node")).agg(
-        F.sum("weight").alias("total"), F.ceil(F.count("*") / edges_per_slice).alias("slices")
-    )
-    sized = materialize(lookup(nodes, outgoing, "node", "left").fillna({"slices": 1}))
-    shares = lookup(edges, sized.withColumnRenamed("node", "source"), "source").select(
-        "source",
+    shares = lookup(edges.withColumnRenamed("source", "node"), numbered, "node").select(
+        F.col("id").alias("source"),
         F.pmod(F.xxhash64("target"), F.col("slices")).alias("slice"),
-        "target",
+        F.col("target").alias("node"),
         (F.col("weight") / F.col("total")).alias("share"),
     )
-    targets = sized.select(F.col("node").alias("target"), "slices")
+    targets = numbered.select("node", F.col("id").alias("target"), "slices")
     loops = targets.withColumns({"source": F.col("target"), "slice": F.lit(0)})
-    return stack([lookup(shares, targets, "target"), loops])
+    return stack([lookup(shares, targets, "node"), loops]).drop("node")
 
 
-def _walk_step(links: DataFrame, scores: DataFrame, keys: list[str], damping: float) -> DataFrame:
+def _converged_ranks(
+    links: DataFrame, keys: list[str], damping: float, tolerance: float
+) -> DataFrame:
+    scores = links.where(F.col("share").isNull()).select(
+        F.col("target").alias("id"), "slices", F.lit(1 / (1 - damping)).alias("score")
+    )
+    progress = F.struct(F.max(F.abs(F.col("score") / F.col("before") - 1)), F.sum("score"))
+    links = links.repartition(*keys).persist()
+    step = _walk_step(links, keys, damping)
+    try:
+        while True:
+            for _ in range(_STEPS_PER_WRITE):
+                scores = step(scores)
+            scores, (change, total) = materialize_with(scores, progress)
+            if (change or 0) * damping / (1 - damping) <= tolerance / 2:
+                return scores.select("id", (F.col("score") / F.lit(total or 1.0)).alias("rank"))
+    finally:
+        links.unpersist()
+
+
+def _walk_step(
+    links: DataFrame, keys: list[str], damping: float
+) -> Callable[[DataFrame], DataFrame]:
+    """The function that turns one step's scores into the next."""
     every_slice = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1))
-    sent = scores.select(F.col("node").alias("source"), every_slice.alias("slice"), "score")
+    sent = [F.col("id").alias("source"), every_slice.alias("slice"), F.col("score")]
+    receiver = F.col("target").alias("id")
     received = F.coalesce(F.sum(F.col("share") * F.col("score")), F.lit(0))
-    return (
-        links.join(sent.hint("merge"), keys)
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            F.max("slices").alias("slices"),
-            (1 + damping * received).alias("score"),
-            F.max(F.when(F.col("share").isNull(), F.col("score"))).alias("before"),
-        )
-    )
+    outcome = [
+        F.max("slices").alias("slices"),
+        (1 + damping * received).alias("score"),
+        F.max(F.when(F.col("share").isNull(), F.col("score"))).alias("before"),
+    ]
+
+    def step(scores: DataFrame) -> DataFrame:
+        messages = links.join(scores.select(sent).hint("shuffle_hash"), keys)
+        return messages.groupBy(receiver).agg(*outcome)
+
+    return step

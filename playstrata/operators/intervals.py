@@ -10,84 +10,88 @@ from pyspark.sql import functions as F
 from playstrata.functions.times import HOUR
 from playstrata.operators.joins import lookup
 from playstrata.operators.rows import explode_range
-from playstrata.operators.segmented import SegmentedWindow
+from playstrata.operators.scans import Scan
+from playstrata.operators.skew import SkewedKey
 from playstrata.sources.scratch import materialize
 
 
-def peak_concurrency(intervals: DataFrame, key: str) -> DataFrame:
-    """Per key: its ``intervals``, the most that run at once (``peak``) and when that first was."""
-    changes = (
-        _boundaries(intervals, key)
-        .groupBy(key, "second")
-        .agg(F.sum("opens").alias("opened"), F.sum(2 * F.col("opens") - 1).alias("change"))
-    )
-    swept = _timeline(key, "second").running_sums(changes, "change")
-    highest = F.min(F.struct((-F.col("change_so_far")).alias("negated"), "second"))
-    return swept.groupBy(key).agg(
-        F.sum("opened").alias("intervals"),
-        (-highest["negated"]).alias("peak"),
-        highest["second"].alias("peak_second"),
+def peak_concurrency(intervals: DataFrame, key: SkewedKey) -> DataFrame:
+    """Per key: its distinct ``intervals``, the most at once (``peak``) and when that first was."""
+
+    def changes(rows: DataFrame) -> DataFrame:
+        return _boundaries(rows.distinct(), key.name).withColumn("change", 2 * F.col("opens") - 1)
+
+    def changes_per_second(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("opens", "change"))
+        return changes(rows).groupBy(key.name, "second").agg(*sums)
+
+    def peak(changed: DataFrame, scan: type[Scan]) -> DataFrame:
+        swept = scan(changed, [key.name], ["second", "change"]).sums("change").rows()
+        highest = F.min(F.struct((-F.col("change_so_far")).alias("negated"), "second"))
+        return swept.groupBy(key.name).agg(
+            F.sum("opens").alias("intervals"),
+            (-highest["negated"]).alias("peak"),
+            highest["second"].alias("peak_second"),
+        )
+
+    return key.apply(
+        intervals,
+        lambda rows, scan: peak(changes(rows), scan),
+        lambda rows, scan: peak(changes_per_second(rows), scan),
     )
 
 
-def merge_intervals(intervals: DataFrame, key: str, max_gap: int) -> DataFrame:
+def merge_intervals(intervals: DataFrame, key: str, max_gap: int, scan: type[Scan]) -> DataFrame:
     """Group a key's intervals into runs that no pause of more than ``max_gap`` seconds breaks.
 
     Adds ``run_start``, which names the interval's run, and ``new_seconds``, the part of the
     interval that no earlier one covers.
     """
-    start, end = F.col("start"), F.col("end")
-    window = _timeline(key, "start", "end")
-
-    def opening(second: Column, latest_end: Column) -> Column:
-        return F.when(latest_end.isNull() | (second - latest_end > max_gap), second)
-
-    end_in_segment = F.max(end).over(window.earlier_rows)
-    summarised = window.summarise(
-        intervals,
-        {
-            "_end": F.max(end).over(window.whole_segment),
-            "_opening": F.max(opening(start, end_in_segment)).over(window.whole_segment),
-        },
-    )
-    # An earlier segment that reaches a segment's last opening reaches all its other ones too.
-    end_before_segment = F.max("_end").over(window.earlier_segments)
-    true_opening = opening(F.col("_opening"), end_before_segment)
-    carried = window.carry(
-        summarised,
-        {"_end": end_before_segment, "_opening": F.max(true_opening).over(window.earlier_segments)},
-    )
-    latest_end = F.greatest("_end", end_in_segment)
-    latest_opening = F.max(opening(start, latest_end)).over(window.rows_so_far)
+    start, end, reached = F.col("start"), F.col("end"), F.col("_reached")
+    opening = F.when(reached.isNull() | (start - reached > max_gap), start)
+    swept = scan(intervals, [key], ["start"]).greatest("_reached", end).latest("run_start", opening)
     results = {
-        "run_start": F.greatest("_opening", latest_opening),
-        "new_seconds": F.greatest(end - F.greatest(start, latest_end), F.lit(0)),
+        "run_start": F.coalesce(opening, "run_start"),
+        "new_seconds": F.greatest(end - F.greatest(start, reached), F.lit(0)),
     }
-    return window.finish(carried, results).drop("_end", "_opening")
+    return swept.rows().withColumns(results).drop("_reached")
 
 
-def overlapping_pairs(intervals: DataFrame, key: str, label: str) -> DataFrame:
-    """Each pair of a key's intervals that overlap: ``earlier``, ``later`` and ``overlap`` seconds.
+def overlapping_pairs(intervals: DataFrame, key: SkewedKey, label: str) -> DataFrame:
+    """Each pair of a key's labels that overlap: ``earlier``, ``later`` and ``overlap`` seconds.
 
-    ``label`` is unique within a key, and intervals are not empty. Once intervals are numbered by
-    start, those that start inside a given one form an unbroken range of numbers. Only that range
-    is looked up, so every candidate is a result.
+    The intervals of one label count as one, from first start to last end, and must not be empty.
+    Once they are numbered by start, those that start inside a given one form an unbroken range of
+    numbers. Only that range is looked up, so every candidate is a result.
     """
-    boundaries = _boundaries(intervals, key, label, "end")
-    swept = _timeline(key, "second", "opens", label).running_sums(boundaries, "opens")
-    numbered = materialize(
-        swept.groupBy(key, label, "end").agg(
+    name = key.name
+
+    def spans(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(name, label).agg(
+            F.min("start").alias("start"), F.max("end").alias("end")
+        )
+
+    def number(candidates: DataFrame, scan: type[Scan]) -> DataFrame:
+        boundaries = _boundaries(candidates, name, label)
+        swept = scan(boundaries, [name], ["second", "opens"]).sums("opens").rows()
+        return swept.groupBy(name, label).agg(
             F.min("second").alias("start"),
+            F.max("second").alias("end"),
             F.min("opens_so_far").alias("number"),
             F.max("opens_so_far").alias("last_inside"),
         )
+
+    numbered = materialize(
+        key.apply(
+            intervals.select(name, label, "start", "end"),
+            lambda rows, scan: number(_without_loners(spans(rows), name), scan),
+            lambda rows, scan: number(spans(rows), scan),
+        )
     )
-    earlier = numbered.select(
-        key, F.col(label).alias("earlier"), F.col("end").alias("earlier_end"), "number", "last_inside"
-    )
+    earlier = numbered.drop("start").withColumnsRenamed({label: "earlier", "end": "earlier_end"})
     wanted = explode_range(earlier, F.col("number") + 1, F.col("last_inside"), "number")
-    return lookup(wanted, numbered.drop("last_inside"), [key, "number"]).select(
-        key,
+    return lookup(wanted, numbered.drop("last_inside"), [name, "number"]).select(
+        name,
         "earlier",
         F.col(label).alias("later"),
         (F.least("earlier_end", "end") - F.col("start")).alias("overlap"),
@@ -138,5 +142,9 @@ def _boundaries(intervals: DataFrame, *columns: str) -> DataFrame:
     return intervals.select(*columns, both)
 
 
-def _timeline(key: str, second: str, *tie_breakers: str) -> SegmentedWindow:
-    return SegmentedWindow([key], [second, *tie_breakers], F.floor(F.col(second) / HOUR))
+def _without_loners(intervals: DataFrame, key: str) -> DataFrame:
+    """The intervals that overlap another one, usually a small share. Not for hot keys."""
+    by_start = Window.partitionBy(key).orderBy("start")
+    reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    overlaps = (reached > F.col("start")) | (F.lead("start").over(by_start) < F.col("end"))
+    return intervals.withColumn("_overlaps", overlaps).where("_overlaps").drop("_overlaps")

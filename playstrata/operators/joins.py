@@ -5,11 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstrata.functions.times import HOUR, period_number
-from playstrata.operators.rows import having
-from playstrata.operators.segmented import SegmentedWindow
-
-_BEFORE_ALL_HOURS = -(2**63)
+from playstrata.operators.rows import having, stack
+from playstrata.operators.scans import Scan
+from playstrata.operators.skew import SkewedKey
 
 
 def lookup(
@@ -33,7 +31,7 @@ def lookup(
 
 
 def lookup_as_of(
-    rows: DataFrame, versions: DataFrame, key: str, at: str, valid_from: str
+    rows: DataFrame, versions: DataFrame, key: SkewedKey, at: str, valid_from: str
 ) -> DataFrame:
     """Give each row the columns of its key's latest version that was valid at time ``at``.
 
@@ -41,16 +39,19 @@ def lookup_as_of(
     Rows without a key, a time or such a version are dropped. Versions are carried forward along
     one timeline with the rows, so a row is never compared with all versions of its key.
     """
-    attributes = [name for name in versions.columns if name not in (key, valid_from)]
-    changes = having(versions, key).select(
-        key, F.col(valid_from).alias(at), F.struct(valid_from, *attributes).alias("_version")
+    attributes = [name for name in versions.columns if name not in (key.name, valid_from)]
+    changes = versions.select(
+        key.name, F.col(valid_from).alias(at), F.struct(*attributes).alias("_version")
     )
-    timeline = having(rows, key, at).unionByName(changes, allowMissingColumns=True)
     is_row = F.col("_version").isNull()
-    hour = F.coalesce(period_number(at, HOUR), F.lit(_BEFORE_ALL_HOURS))
-    return (
-        SegmentedWindow([key], [at, is_row], hour)
-        .running_max(timeline, F.col("_version"), "_valid")
-        .where(is_row & F.col("_valid").isNotNull())
-        .select(*rows.columns, *(f"_valid.{name}" for name in attributes))
-    )
+
+    def carry_forward(timeline: DataFrame, scan: type[Scan]) -> DataFrame:
+        return (
+            scan(timeline, [key.name], [at, is_row])
+            .latest("_valid", F.col("_version"))
+            .rows()
+            .where(is_row & F.col("_valid").isNotNull())
+            .select(*rows.columns, "_valid.*")
+        )
+
+    return key.apply(stack([having(rows, at), changes]), carry_forward)

@@ -1,35 +1,41 @@
 """Exact quantiles per group."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstrata.operators.rows import having
-from playstrata.operators.segmented import SegmentedWindow, magnitude_band
+from playstrata.operators.scans import Scan
+from playstrata.operators.skew import SkewedKey
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], column: str, fractions: Mapping[str, float]
+    rows: DataFrame, key: SkewedKey, column: str, fractions: Mapping[str, float]
 ) -> DataFrame:
-    """Per group, the ``value_count`` of non-null values and one quantile per named fraction.
+    """Per key, the ``value_count`` of non-null values and one quantile per named fraction.
 
     With n values sorted and numbered from 0, quantile p lies at position p * (n - 1), interpolated
     linearly. Spark's own ``percentile`` holds all values of a group in one task's memory; this
-    counts equal values and then ranks them band by band.
+    ranks them with a scan, after counting the equal values of a hot key.
     """
     value = F.col(column)
-    histogram = having(rows, column).groupBy(*keys, column).agg(F.count("*").alias("copies"))
-    ranked = SegmentedWindow(keys, [column], magnitude_band(value)).running_sums(histogram, "copies")
-    first_position = F.col("copies_so_far") - F.col("copies")
+    first_position = F.col("count_so_far") - F.col("count")
 
     def quantile(fraction: float) -> Column:
-        position = fraction * (F.col("copies_total") - 1)
+        position = fraction * (F.col("count_total") - 1)
         below = F.max(F.when(first_position <= F.floor(position), value))
         above = F.max(F.when(first_position <= F.ceil(position), value))
         return F.least(below + (above - below) * F.max(position - F.floor(position)), above)
 
-    return ranked.groupBy(*keys).agg(
-        F.sum("copies").alias("value_count"),
-        *(quantile(float(fraction)).alias(name) for name, fraction in fractions.items()),
+    quantiles = [quantile(float(fraction)).alias(name) for name, fraction in fractions.items()]
+
+    def of_counted(counted: DataFrame, scan: type[Scan]) -> DataFrame:
+        ranked = scan(counted, [key.name], [column]).sums("count").rows()
+        return ranked.groupBy(key.name).agg(F.sum("count").alias("value_count"), *quantiles)
+
+    return key.apply(
+        having(rows, column).select(key.name, column),
+        lambda values, scan: of_counted(values.withColumn("count", F.lit(1)), scan),
+        lambda values, scan: of_counted(values.groupBy(key.name, column).count(), scan),
     )

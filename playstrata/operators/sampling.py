@@ -1,14 +1,18 @@
 """Repeatable samples of an exact size."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playstrata.operators.joins import lookup
 from playstrata.operators.rows import explode_range
+from playstrata.sources.scratch import materialize
 
-# Tickets fall into 2 ** 16 equal bins per stratum, by their leading bits.
-_BIN_BITS = 16
+# Tickets fall into 2 ** 14 equal bins per stratum, by their leading bits.
+_BIN_BITS = 14
+
+_IDENTITY = ["_high", "_low"]
 
 
 def stratified_sample(
@@ -18,24 +22,38 @@ def stratified_sample(
 
     Every row gets a ticket hashed from the seed, its values and its number among identical rows,
     and the lowest tickets win. The draw is therefore uniform and independent of row order and
-    partitioning. Counting tickets per bin first means that only the winning bins are ever sorted,
-    each on its own.
+    partitioning. It is held among 128-bit hashes, and only the winners' rows are then fetched.
     """
     fields = rows.columns
-    distinct = rows.groupBy(*fields).agg(F.count("*").alias("_copies"))
-    # The hash skips nulls, so their positions are hashed separately.
-    ticket = F.xxhash64(F.lit(seed), "_copy", *fields, *map(F.isnull, fields))
-    tickets = (
-        explode_range(distinct, F.lit(1), F.col("_copies"), "_copy")
-        .withColumn("_ticket", ticket)
-        .withColumn("_bin", F.shiftrightunsigned("_ticket", 64 - _BIN_BITS))
+    identified = rows.withColumns({half: _hash(fields, half) for half in _IDENTITY})
+    copies = identified.groupBy(stratum, *_IDENTITY).agg(F.count("*").alias("_copies"))
+    tickets = explode_range(copies, F.lit(1), F.col("_copies"), "_copy").withColumn(
+        "_ticket", F.xxhash64(F.lit(seed), "_copy", *_IDENTITY)
+    )
+    winners = materialize(
+        _lowest_tickets(tickets, stratum, sample_size)
+        .groupBy(*_IDENTITY, "sample_weight")
+        .agg(F.count("*").alias("_drawn"))
     )
+    drawn = lookup(identified, winners, _IDENTITY).distinct()
+    return explode_range(drawn, F.lit(1), F.col("_drawn"), "_copy").select(*fields, "sample_weight")
 
+
+def _hash(fields: Sequence[str], salt: str) -> Column:
+    # The hash skips nulls, so their positions are hashed separately.
+    return F.xxhash64(F.lit(salt), *fields, *map(F.isnull, fields))
+
+
+def _lowest_tickets(
+    tickets: DataFrame, stratum: str, sample_size: Callable[[Column], Column]
+) -> DataFrame:
+    """The winning tickets. Counting per bin first means that only the winning bins are sorted."""
+    binned = tickets.withColumn("_bin", F.shiftrightunsigned("_ticket", 64 - _BIN_BITS))
     in_stratum = Window.partitionBy(stratum)
     stratum_rows = F.sum("count").over(in_stratum)
     in_earlier_bins = F.sum("count").over(in_stratum.orderBy("_bin")) - F.col("count")
     winning_bins = (
-        tickets.groupBy(stratum, "_bin")
+        binned.groupBy(stratum, "_bin")
         .count()
         .select(
             F.col(stratum).alias("_stratum"),
@@ -45,12 +63,10 @@ def stratified_sample(
         )
         .where(F.col("_places") > 0)
     )
-
     in_bin = [F.col(stratum).eqNullSafe(F.col("_stratum")), F.col("_bin") == F.col("_winning_bin")]
-    place = F.row_number().over(Window.partitionBy(stratum, "_bin").orderBy("_ticket", *fields))
+    place = F.row_number().over(Window.partitionBy(stratum, "_bin").orderBy("_ticket", *_IDENTITY))
     return (
-        tickets.join(winning_bins, in_bin)
+        binned.join(winning_bins, in_bin)
         .withColumn("_place", place)
         .where(F.col("_place") <= F.col("_places"))
-        .select(*fields, "sample_weight")
     )

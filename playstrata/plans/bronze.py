@@ -1,7 +1,9 @@
 """Bronze: every landed record, unchanged."""
 
+from collections.abc import Sequence
+
 from playstrata.schemas import DATASETS, GAMES, PLAYERS, Dataset
-from playstrata.sources.landing import read_landing
+from playstrata.sources.landing import read_landing, small_file_scans
 from playstrata.sources.warehouse import Table, Warehouse
 
 
@@ -14,23 +16,20 @@ GAMES_TABLE = table_of(GAMES)
 ACTIVITY_TABLE = table_of(PLAYERS)
 
 
-def load_dataset(
+def run(
     warehouse: Warehouse,
     landing: str,
-    dataset: Dataset,
+    datasets: Sequence[Dataset] = DATASETS,
+    *,
     infer_schema: bool = False,
     keep_source_path: bool = False,
-) -> int:
-    """Replace a dataset's bronze table with its whole landed history; return the row count."""
-    records = read_landing(warehouse.spark, landing, dataset, infer_schema)
-    if not keep_source_path:
-        records = records.drop("source_path")
-    return warehouse.replace(table_of(dataset), records)
-
-
-def run(warehouse: Warehouse, landing: str, infer_schema: bool = False) -> dict[str, int]:
-    """Replace both bronze tables from the landing folder; return their row counts."""
-    return {
-        dataset.table_name: load_dataset(warehouse, landing, dataset, infer_schema)
-        for dataset in DATASETS
-    }
+) -> dict[str, int]:
+    """Replace the bronze tables with the whole landed history; return their row counts."""
+    unwanted = [] if keep_source_path else ["source_path"]
+    spark = warehouse.spark
+    with small_file_scans(spark):
+        tables = {
+            table_of(dataset): read_landing(spark, landing, dataset, infer_schema).drop(*unwanted)
+            for dataset in datasets
+        }
+        return warehouse.replace_all(tables)

@@ -5,6 +5,8 @@ the totals are merged into rounded means. Totals of separate deliveries can be s
 how the incremental and streaming jobs arrive at the same figures as a full run.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +33,10 @@ LEVEL_MEASURES = ("EnemiesDefeated", "QuestsCompleted")
 MEASURES = tuple(dict.fromkeys(SESSION_MEASURES + LEVEL_MEASURES))
 
 
-def activity_totals(activities: DataFrame, *keys: Column | str) -> DataFrame:
-    """Reduce silver activity to the sums and counts behind all reports, one row per ``keys``.
+def activity_totals(
+    activities: DataFrame, *keys: Column | str, measures: Sequence[str] = MEASURES
+) -> DataFrame:
+    """Reduce silver activity to one row per ``keys``: its durations, quests and ``measures``.
 
     Durations are summed in whole seconds, so that a mean on an exact half cannot tip either way
     with the order of the rows. The other sums behind means are doubles, which cannot overflow.
@@ -41,7 +45,7 @@ def activity_totals(activities: DataFrame, *keys: Column | str) -> DataFrame:
         F.count("*").alias("activities"),
         F.sum("QuestsCompleted").alias("quests"),
         *partial_mean(seconds_between("StartTime", "EndTime"), "seconds"),
-        *(part for name in MEASURES for part in partial_mean(F.col(name).cast("double"), name)),
+        *(part for name in measures for part in partial_mean(F.col(name).cast("double"), name)),
     )
 
 
@@ -84,7 +88,7 @@ def level_means() -> list[Column]:
 
 def session_metrics(activities: DataFrame) -> DataFrame:
     """Mean duration, experience, achievements, currency and quests over all silver activity."""
-    return session_report(activity_totals(activities))
+    return session_report(activity_totals(activities, measures=SESSION_MEASURES))
 
 
 def game_genre_metrics(activities: DataFrame, games: DataFrame) -> DataFrame:
@@ -92,14 +96,14 @@ def game_genre_metrics(activities: DataFrame, games: DataFrame) -> DataFrame:
 
     Joining totals instead of records leaves the busiest game with one row, like any other.
     """
-    totals = activity_totals(activities, "GameID")
+    totals = activity_totals(activities, "GameID", measures=())
     paired = totals.join(games.select("GameID", "Genre", "Game_Length"), "GameID")
     return genre_report(with_length_totals(paired))
 
 
 def player_level_metrics(activities: DataFrame) -> DataFrame:
     """Per level label of the silver activity: mean enemies defeated and quests completed."""
-    return level_report(activity_totals(activities, "Level"))
+    return level_report(activity_totals(activities, "Level", measures=LEVEL_MEASURES))
 
 
 def run(warehouse: Warehouse) -> dict[str, int]:

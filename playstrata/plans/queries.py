@@ -139,12 +139,12 @@ def catalog_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     silver.store(warehouse, GAMES_INFO.read(spark, data_dir), _activity(spark, data_dir))
     gold.run(warehouse)
-    names = {
-        "games": warehouse.name(silver.GAMES_TABLE),
-        "sessions": warehouse.name(gold.SESSION_TABLE),
-        "genres": warehouse.name(gold.GENRE_TABLE),
-    }
-    return spark.sql(_GENRES_AGAINST_OVERALL, args=names)
+    return warehouse.sql(
+        _GENRES_AGAINST_OVERALL,
+        games=warehouse.name(silver.GAMES_TABLE),
+        sessions=warehouse.name(gold.SESSION_TABLE),
+        genres=warehouse.name(gold.GENRE_TABLE),
+    )
 
 
 def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,5 +154,5 @@ def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ingest(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     files = LANDING_FILES.read(spark, data_dir).where(F.col("path").startswith(dataset.folder))
-    bronze.load_dataset(warehouse, scratch_landing(files), dataset, keep_source_path=True)
+    bronze.run(warehouse, scratch_landing(files), [dataset], keep_source_path=True)
     return warehouse.read(bronze.table_of(dataset))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playstrata.operators.intervals import overlapping_pairs
 from playstrata.operators.joins import lookup
 from playstrata.operators.rows import having
+from playstrata.operators.skew import SkewedKey
 from playstrata.operators.timing import finished
 from playstrata.plans.silver import catalogue
 from playstrata.schemas import ACTIVITY_FIELDS, GAME_ATTRIBUTES, GAME_FIELDS
@@ -72,12 +73,9 @@ def overlapping_sessions(activity: DataFrame) -> DataFrame:
 
     The records of a session count as one, from their earliest start to their latest end.
     """
-    sessions = (
-        finished(having(activity, "PlayerID", "SessionID"))
-        .groupBy("PlayerID", "SessionID")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    )
-    return overlapping_pairs(sessions, "PlayerID", "SessionID").select(
+    sessions = finished(having(activity, "SessionID"))
+    player = SkewedKey.sampled(activity, "PlayerID")
+    return overlapping_pairs(sessions, player, "SessionID").select(
         "PlayerID",
         F.least("earlier", "later").alias("session_a"),
         F.greatest("earlier", "later").alias("session_b"),

@@ -1,18 +1,27 @@
 """Spark session setup."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-BASE_SETTINGS = {
-    # No result depends on the session zone; this only makes printed timestamps read as UTC.
+Result = TypeVar("Result")
+
+# Spark's default timestamp encoding has no statistics, so scans could not skip files by time.
+WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+BASE_SETTINGS = WRITE_SETTINGS | {
+    # No result depends on the session zone, but times parse faster and print as UTC in this one.
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Recording the Python call site of every expression takes longer than building the plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -38,17 +47,34 @@ def build_session(
     return SparkSession.builder.appName("playstrata").config(map=settings).getOrCreate()
 
 
+def parallelism(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a large shuffle over."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings for the length of a block, then put the caller's own back."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    current = {key: spark.conf.get(key, None) for key in settings}
+    replaced = {key: value for key, value in current.items() if value != settings[key]}
+    for key in replaced:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key, value in before.items():
+        for key, value in replaced.items():
             if value is None:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent jobs at once, so that a small one does not leave the cluster idle.
+
+    They keep the caller's job group. All of them end before the first failure is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [outcome.result() for outcome in outcomes]

@@ -8,11 +8,13 @@ Names in the folder are percent-encoded, so that any path can be stored and read
 skips names that start with ``_`` or ``.``, and Hadoop rejects colons.
 """
 
+import functools
 import logging
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from playstrata.functions.json_text import STRICT_JSON, is_blank, typed_records
 from playstrata.functions.measures import sum_or_zero
 from playstrata.schemas import DATASETS, Dataset
+from playstrata.session import parallelism, scoped_settings
 from playstrata.sources.scratch import scratch_folder
 from playstrata.sources.storage import Folder
 from playstrata.sources.tables import FILE_STREAM_OPTIONS
@@ -36,6 +39,19 @@ _DELIVERY_PATH = rf"^({_FOLDERS})/[^/]+/[^/]*\.json\z"
 _READ_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json", **STRICT_JSON}
 
 
+def small_file_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Tune the scans that run inside a block for very many small files.
+
+    By default Spark gives a task no more than 32 files to read, which also means as many tiny
+    output files, and a stream spends a whole task on looking up each new file.
+    """
+    settings = {
+        "spark.sql.files.openCostInBytes": str(256 * 1024),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark)),
+    }
+    return scoped_settings(spark, settings)
+
+
 def dataset_of(path: Column | str) -> Column:
     """The dataset folder of a relative path that follows the landing layout, else null."""
     return F.nullif(F.regexp_extract(path, _DELIVERY_PATH, 1), F.lit(""))
@@ -101,13 +117,14 @@ def write_files(files: DataFrame, landing: str) -> int:
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = FileSystem.from_uri(uri)
+        create_folder = functools.cache(filesystem.create_dir)
         for batch in batches:
-            for path, body in zip(batch["path"].to_pylist(), batch["body"]):
+            for path, body in zip(batch["path"].to_pylist(), batch["body"], strict=True):
                 visible = re.sub(r"(?<![^/])[._]", lambda hit: f"%{ord(hit[0]):X}", quote(path))
                 target = f"{base}/{visible}"
                 folder = posixpath.dirname(target)
                 partial = f"{folder}/.{uuid.uuid4().hex}"
-                filesystem.create_dir(folder)
+                create_folder(folder)
                 with filesystem.open_output_stream(partial) as stream:
                     stream.write(body.as_buffer())
                 filesystem.move(partial, target)

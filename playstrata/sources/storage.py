@@ -1,10 +1,12 @@
 """Folder operations on whichever file system Spark is configured for."""
 
+import copy
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -12,26 +14,26 @@ class Folder:
     """A location on a Hadoop-compatible file system; ``str()`` gives its full path."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
-        self._spark = spark
+        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
+        path = self._as_path(str(location))
         self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(path)
+        self._location = self._fs.makeQualified(path).toString()
 
     def __str__(self) -> str:
-        return self._path.toString()
+        return self._location
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self._spark, f"{self}/{name}")
+        return self._at(f"{self._location.rstrip('/')}/{name}")
 
     @property
     def name(self) -> str:
         """The last part of the path."""
-        return self._path.getName()
+        return self._location.rpartition("/")[2]
 
     @property
     def parent(self) -> "Folder":
         """The folder that holds this one."""
-        return Folder(self._spark, self._path.getParent().toString())
+        return self._at(self._path.getParent().toString())
 
     @property
     def depth(self) -> int:
@@ -82,6 +84,15 @@ class Folder:
         versions = self._previous_versions().subfolders()
         return self._previous_versions() / versions[-1] if versions else self
 
+    @property
+    def _path(self) -> JavaObject:
+        return self._as_path(self._location)
+
+    def _at(self, location: str) -> "Folder":
+        other = copy.copy(self)
+        other._location = location
+        return other
+
     def _previous_versions(self) -> "Folder":
         return self.parent / f"_previous/{self.name}"
 

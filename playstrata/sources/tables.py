@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from playstrata.schemas import ACTIVITY_SCHEMA, GAME_SCHEMA
+from playstrata.sources.storage import Folder
 
 # A stream that has fallen behind catches up in batches of about this much input.
 STREAM_BATCH_BYTES = 256 * 1024**3
@@ -35,6 +36,8 @@ class InputTable:
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table's rows as a stream; files added to a table folder arrive as new batches."""
+        if not Folder(spark, f"{data_dir}/{self.name}.parquet").exists():
+            raise FileNotFoundError(f"{data_dir} holds no table {self.name}")
         # A file stream accepts a single file only through a glob, hence the braces.
         pattern = f"{data_dir}/{{{self.name}.parquet}}"
         return spark.readStream.schema(self.schema).options(**FILE_STREAM_OPTIONS).parquet(pattern)

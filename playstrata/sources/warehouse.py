@@ -1,13 +1,17 @@
 """Stored tables, addressable both by catalog name and by location."""
 
 import logging
+import threading
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playstrata.session import WRITE_SETTINGS, scoped_settings, side_by_side
+from playstrata.sources import catalog
 from playstrata.sources.scratch import scratch_folder
 from playstrata.sources.storage import Folder
 
@@ -19,8 +23,6 @@ LAYERS = ("bronze", "silver", "gold", "ops")
 # Formats that keep their own schema and partition list, and commit atomically.
 TRANSACTIONAL_FORMATS = ("delta",)
 
-_SCRATCH_COMMENT = "playstrata scratch layer"
-
 
 @dataclass(frozen=True)
 class Table:
@@ -52,9 +54,9 @@ class Warehouse:
         self.table_format = table_format
         self.prefix = prefix
         self.scratch = scratch
-        self._comment = _SCRATCH_COMMENT if scratch else "playstrata layer"
         self._transactional = table_format in TRANSACTIONAL_FORMATS
         self._schemas: dict[Table, StructType] = {}
+        self._catalog_lock = threading.Lock()
 
     def name(self, table: Table) -> str:
         """The name that SQL knows the table by."""
@@ -100,8 +102,11 @@ class Warehouse:
         return self._publish(table, rows.schema, written)
 
     def replace_all(self, tables: Mapping[Table, DataFrame]) -> dict[str, int]:
-        """Replace several tables of a layer in turn; return the row count under each table name."""
-        return {table.name: self.replace(table, rows) for table, rows in tables.items()}
+        """Replace tables that do not depend on each other; return their row counts by name."""
+        jobs = [partial(self.replace, table, rows) for table, rows in tables.items()]
+        with scoped_settings(self.spark, WRITE_SETTINGS):
+            counts = side_by_side(self.spark, jobs)
+        return {table.name: count for table, count in zip(tables, counts, strict=True)}
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> int:
         """Replace the partitions that ``rows`` fall in, leaving all other files untouched."""
@@ -119,41 +124,36 @@ class Warehouse:
 
     def register(self, table: Table, schema: StructType) -> None:
         """Enter a table in the catalog, or bring its entry up to date with its files."""
-        catalog, name = self.spark.catalog, self.name(table)
-        self._create_database(table.layer)
+        entry = (self.spark, self.name(table), self.location(table), self.table_format)
+        self._claim_database(table.layer)
         self._schemas[table] = schema
         if self._transactional:
-            self._create_entry(table, layout="")
-            return
-        if catalog.tableExists(name):
-            catalog.refreshTable(name)
-            if dict(self.spark.table(name).dtypes) != _column_types(schema):
-                self._drop_entry(name)
-        layout = f"({schema.toNullable().toDDL()})"
-        self._create_entry(table, layout)
-        if table.partition_by:
-            catalog.recoverPartitions(name)
-
-    def register_stored_tables(self) -> None:
-        """Enter every stored table in the catalog, for a session that starts with an empty one."""
-        catalog = self.spark.catalog
+            catalog.adopt_table(*entry)
+        else:
+            catalog.declare_table(*entry, schema, table.partition_by)
+
+    def sql(self, text: str, **parameters: object) -> DataFrame:
+        """Run SQL over the layers, first registering stored tables that the catalog lacks."""
         for layer in LAYERS:
-            for folder_name in (self.root / layer).subfolders():
-                table = Table(layer, folder_name)
-                name = self.name(table)
-                self._create_database(layer)
-                if catalog.tableExists(name):
-                    continue
-                self._create_entry(table, layout="")
-                partitioned = any(column.isPartition for column in catalog.listColumns(name))
-                if partitioned and not self._transactional:
-                    catalog.recoverPartitions(name)
-
-    def _write(self, table: Table, rows: DataFrame, target: Folder, mode: str, **options: str) -> int:
+            for name in (self.root / layer).subfolders():
+                self._adopt(Table(layer, name))
+        return self.spark.sql(text, args=parameters)
+
+    def _adopt(self, table: Table) -> None:
+        name = self.name(table)
+        self._claim_database(table.layer)
+        if self.spark.catalog.tableExists(name):
+            return
+        catalog.adopt_table(self.spark, name, self.location(table), self.table_format)
+        partitioned = any(column.isPartition for column in self.spark.catalog.listColumns(name))
+        if partitioned and not self._transactional:
+            self.spark.catalog.recoverPartitions(name)
+
+    def _write(self, table: Table, rows: DataFrame, to: Folder, mode: str, **options: str) -> int:
         written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.save(
-            str(target), self.table_format, mode, list(table.partition_by), **options
-        )
+        writer = rows.observe(written, F.count("*").alias("rows")).write
+        with scoped_settings(rows.sparkSession, WRITE_SETTINGS):
+            writer.save(str(to), self.table_format, mode, list(table.partition_by), **options)
         return written.get["rows"]
 
     def _publish(self, table: Table, schema: StructType, written: int) -> int:
@@ -161,41 +161,9 @@ class Warehouse:
         logger.info("Wrote %d rows to %s", written, self.name(table))
         return written
 
-    def _create_database(self, layer: str) -> None:
-        catalog, database = self.spark.catalog, f"{self.prefix}{layer}"
-        location = str(self.root / layer)
-        if not catalog.databaseExists(database):
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {database} "
-                f"COMMENT {_literal(self._comment)} LOCATION {_literal(location)}"
-            )
-            return
-        existing = catalog.getDatabase(database)
-        if existing.locationUri in (location, (self.root / layer).uri):
-            return
-        if existing.description != _SCRATCH_COMMENT:
-            raise ValueError(
-                f"Database {database} belongs to {existing.locationUri}; "
-                f"give the warehouse at {self.root} a prefix of its own"
-            )
-        for entry in self.spark.sql(f"SHOW TABLES IN {database}").where("NOT isTemporary").collect():
-            self._drop_entry(f"{database}.{entry.tableName}")
-        self.spark.sql(f"ALTER DATABASE {database} SET LOCATION {_literal(location)}")
-        self.spark.sql(f"COMMENT ON DATABASE {database} IS {_literal(self._comment)}")
-
-    def _create_entry(self, table: Table, layout: str) -> None:
-        columns = ", ".join(table.partition_by)
-        partitions = f"PARTITIONED BY ({columns})" if columns and layout else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} {layout} USING {self.table_format} "
-            f"{partitions} LOCATION {_literal(str(self.location(table)))}"
-        )
-
-    def _drop_entry(self, name: str) -> None:
-        """Forget a catalog entry. Only external tables qualify, as their files stay in place."""
-        if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is managed by the catalog, so it cannot be registered anew")
-        self.spark.sql(f"DROP TABLE {name}")
+    def _claim_database(self, layer: str) -> None:
+        with self._catalog_lock:
+            catalog.claim_database(self.spark, self.prefix + layer, self.root / layer, self.scratch)
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
@@ -203,19 +171,5 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
 
     It uses the plain layer names unless a lasting warehouse holds them in the same catalog.
     """
-    catalog = spark.catalog
-    names_taken = any(
-        catalog.databaseExists(layer) and catalog.getDatabase(layer).description != _SCRATCH_COMMENT
-        for layer in LAYERS
-    )
-    root = scratch_folder(spark, "warehouse")
-    return Warehouse(spark, root, prefix="scratch_" if names_taken else "", scratch=True)
-
-
-def _column_types(schema: StructType) -> dict[str, str]:
-    return {field.name: field.dataType.simpleString() for field in schema}
-
-
-def _literal(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+    prefix = "" if all(catalog.is_available(spark, layer) for layer in LAYERS) else "scratch_"
+    return Warehouse(spark, scratch_folder(spark, "warehouse"), prefix=prefix, scratch=True)

@@ -1,22 +1,22 @@
-"""Stateful streams over raw activity.
+"""Streams over raw activity that remember what they have seen.
 
 Their results do not depend on the order or grouping of arrivals, so none uses a watermark: that
-would drop rows by what happened to arrive before them. All state is held by aggregations, which
-combine rows before the shuffle and so take a flood of rows for one key in their stride.
+would drop rows by what happened to arrive before them. Each combines rows before the shuffle, and
+so takes a flood of rows for one key in its stride.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playstrata.functions.times import DAY, add_seconds, parse_time, utc_hour
+from playstrata.functions.times import DAY, add_seconds, parse_time, utc_hour, utc_month
 from playstrata.operators.rows import having
-from playstrata.operators.timing import started, with_times
+from playstrata.operators.timing import started
 from playstrata.schemas import ACTIVITY_FIELDS
 from playstrata.sources.warehouse import Table, Warehouse
 from playstrata.streaming.runner import append_to, for_each_batch, upsert_to
 
-DISTINCT_TABLE = Table("bronze", "distinct_activity", ("batch",))
+DISTINCT_TABLE = Table("bronze", "distinct_activity", ("play_month", "batch"))
 HOURLY_TABLE = Table("gold", "hourly_activity")
 SET_ASIDE_TABLE = Table("ops", "set_aside_activity")
 OPEN_SESSIONS_TABLE = Table("silver", "open_sessions")
@@ -27,21 +27,27 @@ def start_dedupe(
 ) -> list[StreamingQuery]:
     """Store each distinct record once, however far apart its copies arrive.
 
-    A record is new if the first batch it was seen in is the current one. ``dropDuplicates`` would
-    be shorter, but on a stream it sends all copies of a record to a single task.
+    The table itself is the memory, where ``dropDuplicates`` would keep a second copy of all history
+    as state. Copies share their start, so a batch is compared only with the SHA-256 digests of the
+    months that it was played in.
     """
-    new_records = (
-        activity.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*ACTIVITY_FIELDS)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+    filing = {
+        "digest": F.unhex(F.sha2(F.to_json(F.struct(*ACTIVITY_FIELDS)), 256)),
+        "play_month": utc_month(parse_time("StartTime")),
+    }
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        warehouse.replace_partitions(DISTINCT_TABLE, batch.withColumn("batch", F.lit(batch_id)))
+        records = batch.distinct().withColumns(filing | {"batch": F.lit(batch_id)})
+        if warehouse.exists(DISTINCT_TABLE):
+            months = [row[0] for row in batch.select(filing["play_month"]).distinct().collect()]
+            in_months = F.col("play_month").isin(months) | F.isnull("play_month")
+            stored = warehouse.read(DISTINCT_TABLE, records.schema)
+            seen = stored.where(in_months & (F.col("batch") < batch_id))
+            records = records.join(seen, "digest", "left_anti").select(*records.columns)
+        warehouse.replace_partitions(DISTINCT_TABLE, records)
 
-    return [for_each_batch(warehouse, DISTINCT_TABLE, new_records, store, every)]
+    fields = activity.select(*ACTIVITY_FIELDS)
+    return [for_each_batch(warehouse, DISTINCT_TABLE, fields, store, every)]
 
 
 def start_hourly(
@@ -79,17 +85,20 @@ def start_open_sessions(
     """Keep a table of the sessions that no record with a readable end has closed.
 
     The state remembers closed sessions, so an open record that lands late does not reopen one.
+    Closing records add nothing else to it, which leaves most sessions with little but their id.
     """
+    is_open = ~F.col("closes")
     sessions = (
-        with_times(having(activity, "SessionID"))
+        having(activity, "SessionID")
+        .withColumn("closes", parse_time("EndTime").isNotNull())
         .groupBy("SessionID")
         .agg(
-            F.min("PlayerID").alias("PlayerID"),
-            F.min("GameID").alias("GameID"),
-            F.min("StartTime").alias("started_at"),
+            F.min(F.when(is_open, F.col("PlayerID"))).alias("PlayerID"),
+            F.min(F.when(is_open, F.col("GameID"))).alias("GameID"),
+            F.min(F.when(is_open, parse_time("StartTime"))).alias("started_at"),
             F.max("landed_at").alias("last_landed"),
             F.count("*").alias("records"),
-            F.bool_or(F.isnotnull("EndTime")).alias("closed"),
+            F.bool_or("closes").alias("closed"),
         )
     )
     return [upsert_to(warehouse, OPEN_SESSIONS_TABLE, sessions, ["SessionID"], every, "closed")]

@@ -8,19 +8,27 @@ from playstrata.incremental.reports import TOTALS_TABLE, add_increment
 from playstrata.operators.rows import stack
 from playstrata.plans import bronze, gold, silver
 from playstrata.schemas import DATASETS
-from playstrata.sources.landing import stream_landing
+from playstrata.sources.landing import small_file_scans, stream_landing
 from playstrata.sources.warehouse import Warehouse
-from playstrata.streaming.runner import append_to, for_each_batch
+from playstrata.streaming.runner import append_to, for_each_batch, wait_for
 
 
-def start_bronze(
+def load_new_files(
     warehouse: Warehouse, landing: str, run: int = 1, every: str | None = None
-) -> list[StreamingQuery]:
+) -> None:
     """Append each landed file to its bronze table once, with its ``source_path`` and this ``run``.
 
     The checkpoint is the lasting record of loaded paths. Without ``every`` this is an incremental
-    batch load: it reads the files that are new since the last run and stops.
+    batch load: it reads the files that are new since the last run and returns.
     """
+    with small_file_scans(warehouse.spark):
+        wait_for(start_bronze(warehouse, landing, run, every))
+
+
+def start_bronze(
+    warehouse: Warehouse, landing: str, run: int = 1, every: str | None = None
+) -> list[StreamingQuery]:
+    """Start the streams of :func:`load_new_files` without waiting for them."""
     streams = {
         bronze.table_of(dataset): stream_landing(warehouse.spark, landing, dataset)
         for dataset in DATASETS
@@ -32,7 +40,7 @@ def start_bronze(
 
 
 def loaded_files(warehouse: Warehouse) -> DataFrame:
-    """Each file that :func:`start_bronze` stored rows of: its table, run and number of rows."""
+    """Each file that :func:`load_new_files` stored rows of: its table, run and number of rows."""
     rows = stack(
         warehouse.read(table).select("source_path", F.lit(table.name).alias("table_name"), "run")
         for table in map(bronze.table_of, DATASETS)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playstrata.plans import bronze, gold, silver
-from playstrata.schemas import GAMES, PLAYERS
+from playstrata.schemas import ACTIVITY_FIELDS, GAMES, PLAYERS
 from playstrata.sources.landing import landed_records, scratch_landing
 from playstrata.sources.tables import GAMES_INFO, LANDING_FILES, PLAYERS_ACTIVITY
 from playstrata.sources.warehouse import scratch_warehouse
@@ -14,7 +14,7 @@ from playstrata.streaming.runner import wait_for
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landing folder into both bronze tables; return the activity table."""
     warehouse = scratch_warehouse(spark)
-    wait_for(layers.start_bronze(warehouse, scratch_landing(LANDING_FILES.read(spark, data_dir))))
+    layers.load_new_files(warehouse, scratch_landing(LANDING_FILES.read(spark, data_dir)))
     return warehouse.read(bronze.ACTIVITY_TABLE).drop("run")
 
 
@@ -36,7 +36,7 @@ def stream_activity_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop re-delivered records from the activity stream; return the stored distinct ones."""
     warehouse = scratch_warehouse(spark)
     wait_for(activity.start_dedupe(warehouse, PLAYERS_ACTIVITY.stream(spark, data_dir)))
-    return warehouse.read(activity.DISTINCT_TABLE).drop("batch")
+    return warehouse.read(activity.DISTINCT_TABLE).select(*ACTIVITY_FIELDS)
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from playstrata.operators.rows import one_per_key, stack
-from playstrata.session import scoped_settings
+from playstrata.session import WRITE_SETTINGS, scoped_settings
 from playstrata.sources.warehouse import Table, Warehouse
 
 # State that must last for good belongs on disk, and only its changes in each checkpoint.
@@ -21,6 +21,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state would cost an extra lookup per write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -61,10 +63,10 @@ def upsert_to(
     """
 
     def store(changed: DataFrame, _: int) -> None:
-        schema = (changed.drop(remove_if) if remove_if else changed).schema
-        stored = warehouse.read_or_empty(table, schema)
-        both = stack([stored, changed.withColumn("_changed", F.lit(True))])
-        current = one_per_key(both, keys, [F.desc_nulls_last("_changed")])
+        schema, current = (changed.drop(remove_if) if remove_if else changed).schema, changed
+        if warehouse.exists(table):
+            both = stack([warehouse.read(table, schema), changed.withColumn("_new", F.lit(True))])
+            current = one_per_key(both, keys, [F.desc_nulls_last("_new")])
         if remove_if:
             current = current.where(~F.col(remove_if).eqNullSafe(True))
         warehouse.replace(table, current.select(*schema.names))
@@ -88,5 +90,5 @@ def _start(
 ) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", str(warehouse.checkpoint(table)))
-    with scoped_settings(warehouse.spark, _STATE_SETTINGS):
+    with scoped_settings(warehouse.spark, _STATE_SETTINGS | WRITE_SETTINGS):
         return writer.trigger(**trigger).start()
