@@ -50,6 +50,7 @@ LANDING_FILES = InputTable(
     "landing_files",
     StructType([StructField("path", StringType()), _LANDED_AT, StructField("body", StringType())]),
 )
+INPUT_TABLES = (GAMES_INFO, GAMES_UPDATES, PLAYERS_ACTIVITY, LANDING_FILES)
 
 
 def activity_and_games(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

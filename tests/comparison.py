@@ -8,29 +8,39 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-INPUT_TABLES = ("games_info", "games_updates", "players_activity", "landing_files")
+from playstrata.sources.tables import INPUT_TABLES
+from playstrata.statements import with_shared_steps
+
+_ZONELESS = pa.timestamp("us")
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of ``sql`` over the input tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            connection.read_parquet(str(Path(data_dir) / f"{name}.parquet")).create_view(name)
-        return pa.table(connection.sql(sql))
+        for name in (table.name for table in INPUT_TABLES):
+            path = Path(data_dir) / f"{name}.parquet"
+            connection.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(name)
+        return pa.table(connection.sql(with_shared_steps(sql)))
+
+
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of :func:`run_sql` as tuples."""
+    return _tuples(_plain(run_sql(sql, data_dir)))
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Both give the same columns, types and rows, in any row order."""
     actual, expected = _plain(result.toArrow()), _plain(run_sql(sql, data_dir))
     assert actual.schema == expected.schema, f"{actual.schema}\n!=\n{expected.schema}"
-    assert_same_rows(_tuples(actual), _tuples(expected))
+    # As numbers, because Python's own times cannot hold all that Spark's can.
+    assert_same_rows(_tuples(_plain(actual, pa.int64())), _tuples(_plain(expected, pa.int64())))
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The rows are equal as multisets; doubles may differ in their last digits."""
     actual, expected = sorted(actual, key=_order), sorted(expected, key=_order)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    for got, wanted in zip(actual, expected):
+    for got, wanted in zip(actual, expected, strict=True):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 
@@ -39,8 +49,14 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return sorted(_tuples(_plain(result.toArrow())), key=_order)
 
 
-def _plain(table: pa.Table) -> pa.Table:
-    types = (pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types)
+def values_of(result: DataFrame) -> list:
+    """The values of the only column, in the order of the rows."""
+    (column,) = _plain(result.toArrow()).columns
+    return column.to_pylist()
+
+
+def _plain(table: pa.Table, times_as: pa.DataType = _ZONELESS) -> pa.Table:
+    types = (times_as if pa.types.is_timestamp(t) else t for t in table.schema.types)
     return table.cast(pa.schema(zip(table.column_names, types)))
 
 

@@ -8,16 +8,21 @@ import pytest
 from pyspark.sql import SparkSession
 
 from playstrata import Warehouse, build_session
+from playstrata.sources import tables
 from playstrata.sources.warehouse import scratch_warehouse
+from tests import awkward
+from tests.records import deliver
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session in a zone far from UTC, so that any reliance on the zone shows."""
     session = build_session(
         overrides={
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
@@ -34,6 +39,23 @@ def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder of small input tables full of hot keys, ties, nulls and damaged files."""
+    folder = tmp_path_factory.mktemp("awkward")
+    awkward.write_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder of input tables without rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for table in tables.INPUT_TABLES:
+        deliver(folder, table, [])
+    return str(folder)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse."""
