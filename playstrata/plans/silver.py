@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType, StructType
 
 from playstrata.functions.labels import Band, bucketize, recode
 from playstrata.functions.times import minutes_between
@@ -11,7 +12,7 @@ from playstrata.operators.joins import lookup
 from playstrata.operators.rows import having, one_per_key
 from playstrata.operators.timing import with_times
 from playstrata.plans import bronze
-from playstrata.schemas import ACTIVITY_FIELDS, GAME_ATTRIBUTES, RATING_LABELS
+from playstrata.schemas import ACTIVITY_FIELDS, GAME_ATTRIBUTES, GAMES, PLAYERS, RATING_LABELS
 from playstrata.sources.warehouse import Table, Warehouse
 
 GAMES_TABLE = Table("silver", "games_info")
@@ -43,7 +44,8 @@ def clean_games(games: DataFrame, prefer: Sequence[Column] = ()) -> DataFrame:
 
     ``prefer`` orders the rows of a game that was delivered in differing versions.
     """
-    return one_per_key(games, ["GameID"], prefer).withColumn("Rating", rating_label(F.col("Rating")))
+    distinct = one_per_key(games, ["GameID"], prefer)
+    return distinct.withColumn("Rating", rating_label(F.col("Rating")))
 
 
 def with_duration(activity: DataFrame, zone: str = "UTC") -> DataFrame:
@@ -82,5 +84,24 @@ def store_wide_activity(warehouse: Warehouse, games: DataFrame, activity: DataFr
 
 def run(warehouse: Warehouse) -> dict[str, int]:
     """Replace both silver tables from the stored bronze ones; return their row counts."""
-    games, activity = warehouse.read(bronze.GAMES_TABLE), warehouse.read(bronze.ACTIVITY_TABLE)
+    games = _conformed(warehouse.read(bronze.GAMES_TABLE), GAMES.schema)
+    activity = _conformed(warehouse.read(bronze.ACTIVITY_TABLE), PLAYERS.schema)
     return store(warehouse, games, activity)
+
+
+def _conformed(rows: DataFrame, declared: StructType) -> DataFrame:
+    """Make a table with inferred types fit for cleaning, keeping its undeclared columns.
+
+    Inference leaves out a field that no record has, and a single quoted number turns a whole
+    column into text. Such text is read as numbers again, null where it is none.
+    """
+    found = {field.name: field.dataType for field in rows.schema}
+    repairs = {}
+    for field in declared:
+        is_text = field.dataType == StringType()
+        if field.name not in found:
+            repairs[field.name] = F.lit(None).cast(field.dataType)
+        elif not isinstance(found[field.name], StringType if is_text else NumericType):
+            text = F.col(field.name).cast("string")
+            repairs[field.name] = text if is_text else text.try_cast("double")
+    return rows.withColumns(repairs)

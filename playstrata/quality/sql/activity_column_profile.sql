@@ -4,7 +4,8 @@ WITH cells AS (
     UNPIVOT (text FOR column_name IN (COLUMNS(*)))
 ),
 typed AS (
-    SELECT column_name, text,
+    SELECT column_name,
+           if(column_type = 'DOUBLE' AND text = '-0.0', '0.0', text) AS text,
            if(column_type = 'VARCHAR', NULL, try_cast(text AS DOUBLE)) AS number,
            if(column_type = 'VARCHAR', length(text), NULL) AS text_length,
            (SELECT count(*) FROM players_activity) AS row_count

@@ -36,7 +36,7 @@ _FOLDERS = "|".join(dataset.folder for dataset in DATASETS)
 _DELIVERY_PATH = rf"^({_FOLDERS})/[^/]+/[^/]*\.json\z"
 
 # Executors list a folder tree in parallel, whereas a glob is expanded one folder at a time.
-_READ_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json", **STRICT_JSON}
+_READ_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*json", **STRICT_JSON}
 
 
 def small_file_scans(spark: SparkSession) -> AbstractContextManager[None]:

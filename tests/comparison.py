@@ -1,7 +1,9 @@
-"""Comparing a Spark result with the result of SQL run by DuckDB."""
+"""Looking at Spark results and plans, and comparing results with SQL run by DuckDB."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -55,6 +57,14 @@ def values_of(result: DataFrame) -> list:
     return column.to_pylist()
 
 
+def executed_plan(result: DataFrame) -> str:
+    """Run the query and return the physical plan that it ended up with."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def _plain(table: pa.Table, times_as: pa.DataType = _ZONELESS) -> pa.Table:
     types = (times_as if pa.types.is_timestamp(t) else t for t in table.schema.types)
     return table.cast(pa.schema(zip(table.column_names, types)))

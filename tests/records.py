@@ -105,6 +105,13 @@ def deliver(data_dir: Path, table: InputTable, records: Iterable[dict]) -> None:
     pq.write_table(_arrow(table, records, zoned=False), folder / f"{uuid.uuid4().hex}.parquet")
 
 
+def stored_files(location: object) -> dict[str, int]:
+    """The visible files below a local folder, each with the time it was last written."""
+    root = Path(str(location).removeprefix("file:"))
+    files = (path for path in root.rglob("[!._]*") if path.is_file())
+    return {str(path.relative_to(root)): path.stat().st_mtime_ns for path in files}
+
+
 def _frame(spark: SparkSession, table: InputTable, records: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(_arrow(table, records, zoned=True))
 
