@@ -58,7 +58,8 @@ def game_scorecard(activity: DataFrame, games: DataFrame) -> DataFrame:
     by_type["other_seconds"] = F.sum("seconds") - sum(by_type.values())
     sound_fight = (F.col("EnemiesDefeated") >= 0) & (F.col("Deaths") >= 0)
     enemies, deaths = (
-        F.sum(F.when(sound_fight, F.col(name).cast("double"))) for name in ("EnemiesDefeated", "Deaths")
+        F.sum(F.when(sound_fight, F.col(name).cast("double")))
+        for name in ("EnemiesDefeated", "Deaths")
     )
     per_game = (
         with_times(activity)
@@ -118,7 +119,8 @@ def weekly_charts(activity: DataFrame, games: DataFrame, places: int = 10) -> Da
         )
     )
     chart, order = ["week_start", "Genre"], [F.desc("play_seconds"), "GameID"]
-    ranked = top_per_group(with_game(weekly, games, "Genre"), chart, order, places, "chart_position")
+    entrants = with_game(weekly, games, "Genre")
+    ranked = top_per_group(entrants, chart, order, places, "chart_position")
     return ranked.select(*chart, "chart_position", "GameID", "play_seconds", "players")
 
 

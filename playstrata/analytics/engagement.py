@@ -77,7 +77,9 @@ def play_streaks(activity: DataFrame) -> DataFrame:
             }
         )
         .groupBy("PlayerID", "streak")
-        .agg(F.count("*").alias("days"), F.min("day").alias("day"), F.max("absence").alias("absence"))
+        .agg(
+            F.count("*").alias("days"), F.min("day").alias("day"), F.max("absence").alias("absence")
+        )
     )
     return streaks.groupBy("PlayerID").agg(
         F.sum("days").alias("active_days"),

@@ -25,7 +25,9 @@ def duration_percentiles(activity: DataFrame) -> DataFrame:
     return percentiles.withColumnRenamed("value_count", "activities")
 
 
-def experience_outliers(activity: DataFrame, min_records: int = 30, spreads: float = 3) -> DataFrame:
+def experience_outliers(
+    activity: DataFrame, min_records: int = 30, spreads: float = 3
+) -> DataFrame:
     """The records whose experience is over ``spreads`` interquartile ranges above their game's Q3.
 
     Games with fewer than ``min_records`` values are not judged.
@@ -54,7 +56,10 @@ def daily_economy(activity: DataFrame) -> DataFrame:
     return (
         started(having(activity, "GameID"))
         .groupBy("GameID", utc_date("StartTime").alias("play_date"))
-        .agg(sum_or_zero("CurrencyEarned").alias("earned"), sum_or_zero("CurrencySpent").alias("spent"))
+        .agg(
+            sum_or_zero("CurrencyEarned").alias("earned"),
+            sum_or_zero("CurrencySpent").alias("spent"),
+        )
         .withColumn("net", F.col("earned") - F.col("spent"))
         .withColumns(
             {

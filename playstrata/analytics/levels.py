@@ -14,7 +14,11 @@ from playstrata.plans import gold
 from playstrata.plans.silver import STANDARD_LEVEL_BANDS, level_label, with_game
 
 # Bands that cover the documented levels, 1 to 100, and nothing else.
-GAPLESS_LEVEL_BANDS = (Band("Beginner", 1, 29), Band("Mid-Level", 30, 59), Band("Advanced", 60, 100))
+GAPLESS_LEVEL_BANDS = (
+    Band("Beginner", 1, 29),
+    Band("Mid-Level", 30, 59),
+    Band("Advanced", 60, 100),
+)
 
 
 def compare_level_bands(activity: DataFrame, bands: Sequence[Band]) -> DataFrame:
@@ -41,7 +45,8 @@ def progression_funnel(activity: DataFrame, games: DataFrame) -> DataFrame:
 
     first_band, *later_bands = STANDARD_LEVEL_BANDS
     earliest = F.min("second").alias("reached")
-    steps = [starts_in(first_band).groupBy(*pair).agg(earliest).withColumn("began", F.col("reached"))]
+    beginners = starts_in(first_band).groupBy(*pair).agg(earliest)
+    steps = [beginners.withColumn("began", F.col("reached"))]
     for band in later_bands:
         later = lookup(starts_in(band), steps[-1], pair).where(F.col("second") > F.col("reached"))
         steps.append(later.groupBy(*pair, "began").agg(earliest))

@@ -62,8 +62,7 @@ def game_flow_rank(activity: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(*(sum_or_zero(name).alias(name) for name in ("switches_in", "switches_out")))
     )
-    ranked = degrees.join(page_rank(degrees.select("node"), switches), "node")
-    return ranked.withColumnsRenamed({"node": "GameID", "rank": "flow_rank"})
+    return page_rank(degrees, switches).withColumnsRenamed({"node": "GameID", "rank": "flow_rank"})
 
 
 def coop_player_groups(activity: DataFrame) -> DataFrame:

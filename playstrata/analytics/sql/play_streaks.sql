@@ -1,7 +1,7 @@
 WITH {layers},
 active AS (
     SELECT DISTINCT PlayerID, play_date,
-           play_date - (dense_rank() OVER (PARTITION BY PlayerID ORDER BY play_date))::INTEGER AS run
+           play_date - (dense_rank() OVER (PARTITION BY PlayerID ORDER BY play_date))::INT AS run
     FROM activity WHERE PlayerID IS NOT NULL AND play_date IS NOT NULL
 ),
 runs AS (

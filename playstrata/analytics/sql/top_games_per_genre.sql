@@ -5,7 +5,7 @@ weekly AS (
     FROM matched WHERE seconds > 0 GROUP BY ALL
 )
 SELECT week_start, Genre,
-       (row_number() OVER (PARTITION BY week_start, Genre ORDER BY play_seconds DESC, GameID))::INTEGER
+       (row_number() OVER (PARTITION BY week_start, Genre ORDER BY play_seconds DESC, GameID))::INT
            AS chart_position,
        GameID, play_seconds, players
 FROM weekly

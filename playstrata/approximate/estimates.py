@@ -46,7 +46,10 @@ def distinct_players(sketches: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_players"),
         )
         .select(
-            "grain", F.coalesce("play_date", "month").alias("period_start"), "Genre", "approx_players"
+            "grain",
+            F.coalesce("play_date", "month").alias("period_start"),
+            "Genre",
+            "approx_players",
         )
     )
 
@@ -80,7 +83,9 @@ def heavy_games(activity: DataFrame, share: float = 0.005) -> DataFrame:
         started(having(activity, "GameID"))
         .groupBy(utc_month("StartTime").alias("play_month"))
         .agg(top.alias("top"), F.count("*").alias("month_activities"))
-        .select("play_month", F.inline("top").alias("GameID", "approx_activities"), "month_activities")
+        .select(
+            "play_month", F.inline("top").alias("GameID", "approx_activities"), "month_activities"
+        )
         .where(F.col("approx_activities") >= admitted_from * F.col("month_activities"))
     )
 

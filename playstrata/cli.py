@@ -11,15 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playstrata.incremental import compaction
 from playstrata.plans import bronze, export, gold, refresh, silver
-from playstrata.quality import landed_files
+from playstrata.quality import landed_files, reconciliation
 from playstrata.schemas import GAMES, PLAYERS
 from playstrata.session import build_session
 from playstrata.sources.landing import read_file_table
+from playstrata.sources.scratch import materialize
 from playstrata.sources.synthetic import SyntheticFeed
 from playstrata.sources.warehouse import Warehouse
 from playstrata.streaming import layers
 
-QUERY_PACKAGES = ("plans", "quality", "incremental", "analytics", "streaming", "approximate", "models")
+QUERY_PACKAGES = (
+    "plans",
+    "quality",
+    "incremental",
+    "analytics",
+    "streaming",
+    "approximate",
+    "models",
+)
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -46,7 +55,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild bronze, silver and gold from the landing folder."""
     policy = refresh.RetryPolicy(options.retries, options.retry_wait)
-    refresh.refresh(_warehouse(spark, options), options.landing, policy, options.resume)
+    switches = {"resume": options.resume, "infer_schema": options.infer_schema}
+    refresh.refresh(_warehouse(spark, options), options.landing, policy, **switches)
 
 
 def _bronze(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -74,6 +84,15 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
     landed_files.audit(_warehouse(spark, options), read_file_table(spark, options.landing))
 
 
+def _reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Compare each layer with the one before it, and fail if any figure differs."""
+    files = read_file_table(spark, options.landing)
+    balances = materialize(reconciliation.reconcile(_warehouse(spark, options), files))
+    balances.show()
+    if not balances.where("NOT is_balanced").isEmpty():
+        raise SystemExit("The layers are out of balance")
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy the landed records into few JSON Lines files per dataset and day."""
     files = read_file_table(spark, options.landing)
@@ -116,6 +135,8 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("--prefix", default="", help="text to put before the database names")
     landing = argparse.ArgumentParser(add_help=False)
     landing.add_argument("--landing", required=True, help="folder that holds Games and Players")
+    load = argparse.ArgumentParser(add_help=False, parents=[landing])
+    load.add_argument("--infer-schema", action="store_true", help="take the types from the files")
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="new folder to store the whole result in")
     result.add_argument("--show", type=int, default=20, help="rows to print without --output")
@@ -130,13 +151,12 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser.add_argument
 
-    option = add(_refresh, warehouse, landing)
+    option = add(_refresh, warehouse, load)
     option("--resume", action="store_true", help="continue the latest run where it stopped")
     option("--retries", type=int, default=refresh.RetryPolicy.retries, help="per failed layer")
     option("--retry-wait", type=float, default=refresh.RetryPolicy.wait_seconds, help="in seconds")
 
-    option = add(_bronze, warehouse, landing)
-    option("--infer-schema", action="store_true", help="take fields and types from the files")
+    add(_bronze, warehouse, load)
     add(_silver, warehouse)
     add(_gold, warehouse)
 
@@ -145,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--every", help="keep running and look for files at this interval, such as '1 minute'")
 
     add(_audit, warehouse, landing)
+    add(_reconcile, warehouse, landing)
     option = add(_compact, landing)
     option("--output", required=True, help="folder to hold the compacted records")
     option("--target-bytes", type=int, default=compaction.TARGET_FILE_BYTES, help="size per file")

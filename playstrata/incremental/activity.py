@@ -1,10 +1,10 @@
 """Adding a batch of activity to silver without rewriting what it does not touch."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstrata.functions.times import parse_time, utc_date, utc_week
-from playstrata.operators.rows import having, rebalanced, stack
+from playstrata.operators.rows import having, on_dates_of, rebalanced, stack
 from playstrata.plans.silver import ACTIVITY_COLUMNS, clean_activities
 from playstrata.schemas import ACTIVITY_FIELDS
 from playstrata.sources.warehouse import Table, Warehouse
@@ -42,12 +42,22 @@ def backfill_report(warehouse: Warehouse, batch: int) -> DataFrame:
     )
 
 
-def merge_sessions(warehouse: Warehouse, activity: DataFrame, batch: int) -> None:
-    """Merge a batch into the table of one current row per session.
+def current_records(activity: DataFrame, *aggregates: Column) -> DataFrame:
+    """The one raw record that stands for each SessionID, beside any ``aggregates`` of them all.
 
     A record with a readable end beats one without; then the latest delivery wins; then the
-    greatest raw values. Batches may be replayed or arrive in any order. Records without a
-    SessionID go to a side table.
+    greatest raw values.
+    """
+    closed = parse_time("EndTime").isNotNull().alias("closed")
+    winner = F.max(F.struct(closed, "landed_at", *ACTIVITY_FIELDS)).alias("winner")
+    sessions = having(activity, "SessionID").groupBy("SessionID").agg(winner, *aggregates)
+    return sessions.drop("SessionID").select("winner.*", "*").drop("winner", "closed")
+
+
+def merge_sessions(warehouse: Warehouse, activity: DataFrame, batch: int) -> None:
+    """Merge a batch into the silver table of :func:`current_records`.
+
+    Batches may be replayed or arrive in any order. Records without a SessionID go to a side table.
 
     A session stays in the partition of the week it was first seen in. Repeats follow within weeks,
     so a batch rewrites a few recent partitions and reads only the ids of the older ones.
@@ -60,10 +70,10 @@ def merge_sessions(warehouse: Warehouse, activity: DataFrame, batch: int) -> Non
     )
     if warehouse.exists(SESSIONS_TABLE):
         stored = warehouse.read(SESSIONS_TABLE, _winners(incoming).schema)
-        touched = stored.where(F.col("first_seen_week").isin(_touched_weeks(stored, incoming)))
+        touched = _touched_weeks(stored, incoming).withColumn("is_new", F.lit(False))
         as_delivered = {name: F.col("raw")[name] for name in _CLEANED_FIELDS}
-        candidates = stack([incoming, touched.withColumns({**as_delivered, "is_new": F.lit(False)})])
-    warehouse.replace_partitions(SESSIONS_TABLE, rebalanced(_winners(candidates), "first_seen_week"))
+        candidates = stack([incoming, touched.withColumns(as_delivered)])
+    warehouse.replace_partitions(SESSIONS_TABLE, _winners(candidates))
 
 
 def current_sessions(warehouse: Warehouse) -> DataFrame:
@@ -71,18 +81,15 @@ def current_sessions(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(SESSIONS_TABLE).select(*ACTIVITY_COLUMNS, "landed_at")
 
 
-def _touched_weeks(stored: DataFrame, incoming: DataFrame) -> list:
-    """The partitions that gain a session or hold one that came again; at most one per week."""
+def _touched_weeks(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The stored rows of the partitions that gain a session or hold one that came again."""
     repeated = stored.join(incoming.select("SessionID").distinct(), "SessionID", "left_semi")
-    weeks = stack(rows.select("first_seen_week") for rows in (repeated, incoming)).distinct()
-    return [row.first_seen_week for row in weeks.collect()]
+    weeks = stack(rows.select("first_seen_week") for rows in (repeated, incoming))
+    return stored.where(on_dates_of(weeks, "first_seen_week"))
 
 
 def _winners(candidates: DataFrame) -> DataFrame:
-    closed = parse_time("EndTime").isNotNull().alias("closed")
-    winners = candidates.groupBy("SessionID").agg(
-        F.max(F.struct(closed, "landed_at", *ACTIVITY_FIELDS)).alias("winner"),
-        F.min(F.struct("is_new", "first_seen_week")).alias("home"),
-    )
-    records = winners.select("winner.*", "home.first_seen_week").drop("closed")
+    """The cleaned current records. A stored session keeps its week; a new one takes its first."""
+    home = F.min(F.struct("is_new", "first_seen_week"))["first_seen_week"]
+    records = current_records(candidates, home.alias("first_seen_week"))
     return clean_activities(records.withColumn("raw", F.struct(*_CLEANED_FIELDS)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playstrata.functions.json_text import record_lines
 from playstrata.functions.measures import sum_or_zero
 from playstrata.functions.times import utc_date
-from playstrata.operators.rows import computed_once
+from playstrata.operators.rows import computed_once, spread_out
 from playstrata.sources.landing import delivered_files
 from playstrata.sources.scratch import materialize_with
 from playstrata.sources.storage import Folder
@@ -29,7 +29,7 @@ def compact(files: DataFrame, output: str, target_bytes: int = TARGET_FILE_BYTES
         raise ValueError("target_bytes must be positive")
     spark = files.sparkSession
     sources = (
-        delivered_files(files)
+        delivered_files(spread_out(files, "path"))
         .withColumn("lines", computed_once(record_lines(F.col("body"))))
         .where(F.array_size("lines") > 0)
         .select(

@@ -6,11 +6,12 @@ with the greatest raw values in column order. The first catalogue precedes all d
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstrata.operators.joins import lookup_as_of
 from playstrata.operators.rows import having, stack
+from playstrata.operators.scans import Scan
 from playstrata.operators.skew import SkewedKey
 from playstrata.operators.timing import started
 from playstrata.plans import gold, silver
@@ -40,10 +41,10 @@ def merge_updates(warehouse: Warehouse, updates: DataFrame) -> int:
     return warehouse.replace(silver.GAMES_TABLE, merged.select(*incoming.columns))
 
 
-def deliveries(games: DataFrame, updates: DataFrame) -> DataFrame:
+def deliveries(records: DataFrame) -> DataFrame:
     """The record that counts for each game and ``landed_at``, null for the first catalogue."""
     return (
-        having(stack([games, updates]), "GameID")
+        having(records, "GameID")
         .groupBy("GameID", "landed_at")
         .agg(F.max(F.struct(*GAME_ATTRIBUTES)).alias("record"))
         .select("GameID", "landed_at", "record.*")
@@ -75,25 +76,31 @@ def snapshot_diff(games: DataFrame, updates: DataFrame, old_at: datetime) -> Dat
 
 
 def change_history(games: DataFrame, updates: DataFrame) -> DataFrame:
-    """Every version of each game with the period in which it was valid.
-
-    The window sees one row per game and delivery, however often the game was sent in it.
-    """
-    in_order = Window.partitionBy("GameID").orderBy("landed_at")
-    record = F.struct(*GAME_ATTRIBUTES)
-    valid_to = F.lead("landed_at").over(in_order)
-    return (
-        deliveries(games, updates)
-        .withColumn("unchanged", F.lag(record).over(in_order).eqNullSafe(record))
-        .where(~F.col("unchanged"))
-        .select(
-            *GAME_FIELDS,
-            F.row_number().over(in_order).alias("version"),
-            F.col("landed_at").alias("valid_from"),
-            valid_to.alias("valid_to"),
-            valid_to.isNull().alias("is_current"),
+    """Every version of each game with the period in which it was valid."""
+    record, landed_at = F.struct(*GAME_ATTRIBUTES), F.col("landed_at")
+    newest_first = [landed_at.isNull(), -F.unix_micros(landed_at)]
+    number = (F.col("versions_total") - F.col("versions_so_far") + 1).cast("int")
+
+    def versions(records: DataFrame, scan: type[Scan]) -> DataFrame:
+        changes = (
+            scan(deliveries(records), ["GameID"], ["landed_at"])
+            .latest("previous", record)
+            .rows()
+            .where(~F.col("previous").eqNullSafe(record))
+            .select(*GAME_FIELDS, landed_at, F.lit(1).alias("versions"))
         )
-    )
+        return (
+            scan(changes, ["GameID"], newest_first)
+            .latest("valid_to", landed_at)
+            .sums("versions")
+            .rows()
+            .select(
+                *GAME_FIELDS, number.alias("version"), landed_at.alias("valid_from"), "valid_to"
+            )
+        )
+
+    history = SkewedKey.sampled(updates, "GameID").apply(stack([games, updates]), versions)
+    return history.withColumn("is_current", F.isnull("valid_to"))
 
 
 def genre_metrics_as_of_play(
@@ -101,7 +108,8 @@ def genre_metrics_as_of_play(
 ) -> DataFrame:
     """The genre report, with each session's game as it was known when the session started."""
     sessions = started(activity).select("GameID", "StartTime", "EndTime", "QuestsCompleted")
-    versions = deliveries(games, updates).select("GameID", "landed_at", "Genre", "Game_Length")
+    records = deliveries(stack([games, updates]))
+    versions = records.select("GameID", "landed_at", "Genre", "Game_Length")
     game = SkewedKey.sampled(activity, "GameID")
     paired = lookup_as_of(sessions, versions, game, at="StartTime", valid_from="landed_at")
     totals = gold.activity_totals(paired, "Genre", "Game_Length", measures=())

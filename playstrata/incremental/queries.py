@@ -91,11 +91,14 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     catalogue = warehouse.read(silver.GAMES_TABLE)
     activities = silver.clean_activities(PLAYERS_ACTIVITY.read(spark, data_dir))
 
-    month = F.unix_date(utc_month("landed_at"))
-    months = sorted(row[0] for row in activities.select(month).distinct().collect())
+    months = activities.groupBy(F.unix_date(utc_month("landed_at"))).agg(
+        F.unix_micros(F.min("landed_at")), F.unix_micros(F.max("landed_at"))
+    )
     # Without any activity, one empty increment still creates the tables.
-    for first_day in months or [0]:
-        increment = activities.where(month == first_day)
+    for first_day, *span in sorted(months.collect()) or [(0, 0, 0)]:
+        # A range of the plain column lets the scan skip the files of other months.
+        in_month = F.col("landed_at").between(*(F.timestamp_micros(F.lit(end)) for end in span))
+        increment = activities.where(in_month)
         reports.add_increment(warehouse, increment, catalogue, first_day, [gold.GENRE_TABLE])
 
     history = reports.genre_metrics_by_increment(warehouse.read(reports.TOTALS_TABLE))
@@ -109,6 +112,15 @@ def session_metrics_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.session_metrics_by_run(activities)
 
 
+def session_metrics_without_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session report over all records and over one per session: what re-sends do to it."""
+    records = PLAYERS_ACTIVITY.read(spark, data_dir)
+    return reports.compare_session_metrics(
+        records=silver.clean_activities(records),
+        sessions=silver.clean_activities(activity.current_records(records)),
+    )
+
+
 def games_snapshot_diff(
     spark: SparkSession, data_dir: str, old_at: datetime = CATALOGUE_CUT_OFF
 ) -> DataFrame:

@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstrata.functions.times import DAY, HOUR, add_seconds, utc_date
+from playstrata.operators.rows import stack
 from playstrata.plans import gold
 from playstrata.sources.warehouse import Table, Warehouse
 
 # A few rows per increment, from which all three reports follow.
 TOTALS_TABLE = Table("gold", "report_totals", ("increment",))
 _TOTALS_KEYS = ("catalogued", "Genre", "Level")
+_REPORTS = {
+    gold.SESSION_TABLE: gold.session_report,
+    gold.GENRE_TABLE: lambda totals: gold.genre_report(totals.where("catalogued")),
+    gold.LEVEL_TABLE: gold.level_report,
+}
 
 DAILY_RUN_HOUR = 20
 
@@ -34,17 +40,8 @@ def add_increment(
     sums = (F.sum(name).alias(name) for name in parts.columns if name not in _TOTALS_KEYS)
     totals = parts.groupBy(*_TOTALS_KEYS).agg(*sums).withColumn("increment", F.lit(increment))
     warehouse.replace_partitions(TOTALS_TABLE, totals)
-    current = reports_from(warehouse.read(TOTALS_TABLE))
-    warehouse.replace_all({table: current[table] for table in tables})
-
-
-def reports_from(totals: DataFrame) -> dict[Table, DataFrame]:
-    """The three gold reports over any selection of the stored totals."""
-    return {
-        gold.SESSION_TABLE: gold.session_report(totals),
-        gold.GENRE_TABLE: gold.genre_report(totals.where("catalogued")),
-        gold.LEVEL_TABLE: gold.level_report(totals),
-    }
+    stored = warehouse.read(TOTALS_TABLE)
+    warehouse.replace_all({table: _REPORTS[table](stored) for table in tables})
 
 
 def genre_metrics_by_increment(totals: DataFrame) -> DataFrame:
@@ -76,3 +73,12 @@ def session_metrics_by_run(activities: DataFrame, run_hour: int = DAILY_RUN_HOUR
     )
     totals = so_far.withColumnRenamed("activities", "total_rows")
     return gold.session_report(totals, "run_date", "new_rows", "total_rows")
+
+
+def compare_session_metrics(**bases: DataFrame) -> DataFrame:
+    """The session report of several sets of silver activity, one row for each named ``basis``."""
+    totals = stack(
+        gold.activity_totals(rows, measures=gold.SESSION_MEASURES).withColumn("basis", F.lit(basis))
+        for basis, rows in bases.items()
+    )
+    return gold.session_report(totals, "basis", "activities")

@@ -41,7 +41,7 @@ def recommend_games(
         .select("PlayerID", "GameID", F.nullif("previous.GameID", "GameID").alias("other"))
         .distinct()
     )
-    known = steps.select("PlayerID", "GameID").distinct()
+    known = materialize(steps.select("PlayerID", "GameID").distinct())
     pages = materialize(_pages(materialize(_chart_entries(steps, known))))
 
     unplayed = (
@@ -71,7 +71,7 @@ def _chart_entries(steps: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _pages(entries: DataFrame) -> DataFrame:
-    """The ``games`` with their scores on each ``page`` of each chart, and the chart's ``length``."""
+    """The scored ``games`` on each ``page`` of each chart, and the chart's ``length``."""
     score = F.col("count") / (F.col("count_total") + _SHRINKAGE)
     page = F.floor((F.col("places_so_far") - 1) / _PAGE).alias("page")
 

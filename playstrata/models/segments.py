@@ -31,8 +31,9 @@ def play_styles(activity: DataFrame) -> DataFrame:
 
 def segment_players(activity: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """:func:`play_styles` with a k-means ``segment``, features being scaled to unit variance."""
-    styles, players = materialize_with(play_styles(activity), F.count("*"))
-    if players < 2:
+    any_varies = F.greatest(*(F.max(name) > F.min(name) for name in STYLE_FEATURES))
+    styles, players_differ = materialize_with(play_styles(activity), any_varies)
+    if not players_differ:
         return styles.withColumn("segment", F.lit(0))
     vectors = VectorAssembler(inputCols=list(STYLE_FEATURES), outputCol="raw").transform(styles)
     scaled = StandardScaler(inputCol="raw", outputCol="features").fit(vectors).transform(vectors)

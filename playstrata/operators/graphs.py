@@ -45,7 +45,7 @@ def page_rank(
     tolerance: float = 0.001,
     edges_per_slice: int = 1_000_000,
 ) -> DataFrame:
-    """The PageRank ``rank`` of each distinct ``node`` under ``(source, target, weight)`` edges.
+    """Add its PageRank ``rank`` under ``(source, target, weight)`` edges to each distinct ``node``.
 
     Walkers jump to any node alike, also from dead ends. Dead ends then scale all ranks by the same
     factor, so scores are iterated without regard to them and normalised once at the end. Changes
@@ -66,7 +66,7 @@ def page_rank(
     fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
     with scoped_settings(spark, fixed_plan):
         ranks = _converged_ranks(links, keys, damping, tolerance)
-    return numbered.join(ranks, "id").select("node", "rank")
+    return numbered.join(ranks, "id").select(*nodes.columns, "rank")
 
 
 def _least_neighbours(links: DataFrame, node: str) -> DataFrame:

@@ -14,6 +14,17 @@ def having(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(reduce(lambda left, right: left & right, map(F.isnotnull, columns)))
 
 
+def on_dates_of(rows: DataFrame, column: str) -> Column:
+    """Whether the date ``column`` is null or has a value that it has in ``rows``.
+
+    The dates are fetched as constants, so that a scan skips all other partitions. The calendar
+    bounds their number. They travel as day numbers, which holds for any year.
+    """
+    day = F.unix_date(column)
+    days = [row[0] for row in rows.select(day).distinct().collect()]
+    return day.isin(days) | day.isNull()
+
+
 def computed_once(value: Column) -> Column:
     """A costly value to add with ``withColumn`` and then filter on.
 
@@ -33,6 +44,16 @@ def rebalanced(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.hint("rebalance", *columns)
 
 
+def spread_out(stored: DataFrame, key: str) -> DataFrame:
+    """Deal a stored table out by its unique ``key`` if its scan would leave most cores idle.
+
+    Scans are divided by compressed size, which understates the work in long text. A table that is
+    large enough passes without a shuffle.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores, key) if stored.rdd.getNumPartitions() < cores / 2 else stored
+
+
 def one_per_key(rows: DataFrame, keys: Sequence[str], prefer: Sequence[Column] = ()) -> DataFrame:
     """Keep one whole row per key, null being a key like any other.
 

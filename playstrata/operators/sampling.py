@@ -1,10 +1,11 @@
 """Repeatable samples of an exact size."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playstrata.functions.hashes import FINGERPRINT, fingerprint
 from playstrata.operators.joins import lookup
 from playstrata.operators.rows import explode_range
 from playstrata.sources.scratch import materialize
@@ -12,8 +13,6 @@ from playstrata.sources.scratch import materialize
 # Tickets fall into 2 ** 14 equal bins per stratum, by their leading bits.
 _BIN_BITS = 14
 
-_IDENTITY = ["_high", "_low"]
-
 
 def stratified_sample(
     rows: DataFrame, stratum: str, sample_size: Callable[[Column], Column], seed: int
@@ -22,28 +21,23 @@ def stratified_sample(
 
     Every row gets a ticket hashed from the seed, its values and its number among identical rows,
     and the lowest tickets win. The draw is therefore uniform and independent of row order and
-    partitioning. It is held among 128-bit hashes, and only the winners' rows are then fetched.
+    partitioning. It is held among fingerprints, and only the winners' rows are then fetched.
     """
     fields = rows.columns
-    identified = rows.withColumns({half: _hash(fields, half) for half in _IDENTITY})
-    copies = identified.groupBy(stratum, *_IDENTITY).agg(F.count("*").alias("_copies"))
+    identified = rows.withColumns(fingerprint(fields))
+    copies = identified.groupBy(stratum, *FINGERPRINT).agg(F.count("*").alias("_copies"))
     tickets = explode_range(copies, F.lit(1), F.col("_copies"), "_copy").withColumn(
-        "_ticket", F.xxhash64(F.lit(seed), "_copy", *_IDENTITY)
+        "_ticket", F.xxhash64(F.lit(seed), "_copy", *FINGERPRINT)
     )
     winners = materialize(
         _lowest_tickets(tickets, stratum, sample_size)
-        .groupBy(*_IDENTITY, "sample_weight")
+        .groupBy(*FINGERPRINT, "sample_weight")
         .agg(F.count("*").alias("_drawn"))
     )
-    drawn = lookup(identified, winners, _IDENTITY).distinct()
+    drawn = lookup(identified, winners, FINGERPRINT).distinct()
     return explode_range(drawn, F.lit(1), F.col("_drawn"), "_copy").select(*fields, "sample_weight")
 
 
-def _hash(fields: Sequence[str], salt: str) -> Column:
-    # The hash skips nulls, so their positions are hashed separately.
-    return F.xxhash64(F.lit(salt), *fields, *map(F.isnull, fields))
-
-
 def _lowest_tickets(
     tickets: DataFrame, stratum: str, sample_size: Callable[[Column], Column]
 ) -> DataFrame:
@@ -64,7 +58,8 @@ def _lowest_tickets(
         .where(F.col("_places") > 0)
     )
     in_bin = [F.col(stratum).eqNullSafe(F.col("_stratum")), F.col("_bin") == F.col("_winning_bin")]
-    place = F.row_number().over(Window.partitionBy(stratum, "_bin").orderBy("_ticket", *_IDENTITY))
+    by_ticket = Window.partitionBy(stratum, "_bin").orderBy("_ticket", *FINGERPRINT)
+    place = F.row_number().over(by_ticket)
     return (
         binned.join(winning_bins, in_bin)
         .withColumn("_place", place)

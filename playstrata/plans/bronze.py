@@ -14,6 +14,7 @@ def table_of(dataset: Dataset) -> Table:
 
 GAMES_TABLE = table_of(GAMES)
 ACTIVITY_TABLE = table_of(PLAYERS)
+TABLES = (GAMES_TABLE, ACTIVITY_TABLE)
 
 
 def run(

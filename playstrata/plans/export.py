@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playstrata.functions.times import parse_time, utc_date, utc_hour, utc_hour_of_day
+from playstrata.functions.times import utc_date, utc_hour, utc_hour_of_day
 from playstrata.schemas import Dataset
 from playstrata.sources.landing import write_files
 
@@ -31,14 +31,15 @@ def as_files(records: DataFrame, dataset: Dataset, limit: int = RECORDS_PER_FILE
     shard_counts = records.groupBy(hour.alias("hour")).agg(
         F.ceil(F.count("*") / (limit * _TARGET_FILL)).alias("shards")
     )
-    position = F.row_number().over(Window.partitionBy("hour", "shard").orderBy("line")) - 1
+    position = F.row_number().over(Window.partitionBy("hour", "shard").orderBy("hash")) - 1
     packed = (
         # Bounded by the calendar, not by the volume: 16 bytes per hour, 14 MB per century.
         lines.join(F.broadcast(shard_counts), "hour")
-        .withColumn("shard", F.pmod(F.xxhash64("line", "origin"), F.col("shards")))
+        .withColumn("hash", F.xxhash64("line", "origin"))
+        .withColumn("shard", F.pmod("hash", F.col("shards")))
         .withColumn("part", F.floor(position / limit))
         .groupBy("hour", "shard", "part")
-        .agg(F.array_join(F.sort_array(F.collect_list("line")), ",\n").alias("objects"))
+        .agg(F.array_join(F.collect_list("line"), ",\n").alias("objects"))
     )
     path = F.format_string(
         f"{dataset.folder}/%1$s/{dataset.table_name}_%1$s_%2$02d_%3$d-%4$d.json",
@@ -59,4 +60,5 @@ def land(records: DataFrame, dataset: Dataset, landing: str, limit: int = RECORD
 def batch_hour(path: Column | str) -> Column:
     """The UTC hour that the name of a landed file states."""
     stated = F.regexp_extract(path, r"_(\d{4}-\d\d-\d\d_\d\d)[^/]*\z", 1)
-    return parse_time(F.concat(F.translate(stated, "_", "T"), F.lit(":00:00")))
+    as_iso = F.concat(F.replace(stated, F.lit("_"), F.lit("T")), F.lit(":00:00Z"))
+    return as_iso.try_cast("timestamp")

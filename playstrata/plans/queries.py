@@ -39,8 +39,8 @@ def bronze_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw tables as bronze and clean them into silver; return the activity table."""
     warehouse = scratch_warehouse(spark)
-    warehouse.replace(bronze.GAMES_TABLE, GAMES_INFO.read(spark, data_dir))
-    warehouse.replace(bronze.ACTIVITY_TABLE, _activity(spark, data_dir))
+    games, activity = GAMES_INFO.read(spark, data_dir), _activity(spark, data_dir)
+    warehouse.replace_all({bronze.GAMES_TABLE: games, bronze.ACTIVITY_TABLE: activity})
     silver.run(warehouse)
     return warehouse.read(silver.ACTIVITY_TABLE)
 
@@ -55,19 +55,29 @@ def gold_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take all landed files through bronze, silver and gold; return the reports stacked."""
-    warehouse = scratch_warehouse(spark)
-    refresh.refresh(warehouse, scratch_landing(LANDING_FILES.read(spark, data_dir)))
-    return gold.stacked_reports(warehouse)
+    return gold.stacked_reports(refresh.scratch_refresh(LANDING_FILES.read(spark, data_dir)))
+
+
+def daily_refresh_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`daily_refresh` with inferred schemas, which keep numbers of the wrong type.
+
+    The total of quests is a double, since the files decide whether quests are whole numbers.
+    """
+    warehouse = refresh.scratch_refresh(LANDING_FILES.read(spark, data_dir), infer_schema=True)
+    quests = "Total_QuestsCompleted"
+    return gold.stacked_reports(warehouse).withColumn(quests, F.col(quests).cast("double"))
 
 
 def daily_refresh_load_log(
-    spark: SparkSession, data_dir: str, first_run_at: datetime = datetime(2024, 5, 4, 20, tzinfo=UTC)
+    spark: SparkSession,
+    data_dir: str,
+    first_run_at: datetime = datetime(2024, 5, 4, 20, tzinfo=UTC),
 ) -> DataFrame:
     """Refresh one warehouse at ``first_run_at`` and after the last file; return the load log."""
     warehouse, landing = scratch_warehouse(spark), scratch_folder(spark, "landing")
     for arrivals in split_by_arrival(LANDING_FILES.read(spark, data_dir), first_run_at):
         write_files(arrivals, landing)
-        refresh.refresh(warehouse, landing)
+        refresh.refresh(warehouse, landing, refresh.WITHOUT_WAITING)
     return refresh.load_log(warehouse)
 
 

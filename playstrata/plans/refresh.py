@@ -22,7 +22,8 @@ from pyspark.sql.types import (
 )
 
 from playstrata.plans import bronze, gold, silver
-from playstrata.sources.warehouse import Table, Warehouse
+from playstrata.sources.landing import scratch_landing
+from playstrata.sources.warehouse import Table, Warehouse, scratch_warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -54,19 +55,29 @@ class RetryPolicy:
             raise ValueError("retries and wait_seconds must not be negative")
 
 
+# For runs that someone is waiting for, as opposed to scheduled ones.
+WITHOUT_WAITING = RetryPolicy(wait_seconds=0)
+
+
 class LayerFailed(RuntimeError):
     """A layer failed in all its attempts, so the layers after it did not start."""
 
 
 def refresh(
-    warehouse: Warehouse, landing: str, policy: RetryPolicy = RetryPolicy(), resume: bool = False
+    warehouse: Warehouse,
+    landing: str,
+    policy: RetryPolicy = RetryPolicy(),
+    *,
+    resume: bool = False,
+    infer_schema: bool = False,
 ) -> int:
     """Rebuild all seven tables from the whole landing folder and return the run's number.
 
-    With ``resume``, the latest run is continued at its first unfinished layer instead.
+    With ``resume``, the latest run is continued at its first unfinished layer instead. With
+    ``infer_schema``, bronze takes its fields and types from the files and keeps undeclared ones.
     """
     jobs: dict[str, LayerJob] = {
-        "bronze": lambda: bronze.run(warehouse, landing),
+        "bronze": lambda: bronze.run(warehouse, landing, infer_schema=infer_schema),
         "silver": lambda: silver.run(warehouse),
         "gold": lambda: gold.run(warehouse),
     }
@@ -81,6 +92,13 @@ def refresh(
     return run
 
 
+def scratch_refresh(files: DataFrame, infer_schema: bool = False) -> Warehouse:
+    """Lay a file table out as a landing folder and refresh a new scratch warehouse from it."""
+    warehouse = scratch_warehouse(files.sparkSession)
+    refresh(warehouse, scratch_landing(files), WITHOUT_WAITING, infer_schema=infer_schema)
+    return warehouse
+
+
 def journal(warehouse: Warehouse) -> DataFrame:
     """Every attempt at every layer of every run."""
     return warehouse.read_or_empty(JOURNAL_TABLE, JOURNAL_SCHEMA)

@@ -17,6 +17,7 @@ from playstrata.sources.warehouse import Table, Warehouse
 
 GAMES_TABLE = Table("silver", "games_info")
 ACTIVITY_TABLE = Table("silver", "players_activity")
+TABLES = (GAMES_TABLE, ACTIVITY_TABLE)
 WIDE_ACTIVITY_TABLE = Table("silver", "activities_with_games")
 
 ACTIVITY_COLUMNS = (*ACTIVITY_FIELDS, "SessionDuration")

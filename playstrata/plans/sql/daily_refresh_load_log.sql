@@ -6,7 +6,8 @@ catalogue AS (SELECT DISTINCT ON (run, GameID) * FROM games),
 genres AS (SELECT DISTINCT run, Genre FROM plays JOIN catalogue USING (run, GameID)),
 bands AS (
     SELECT DISTINCT run,
-           CASE WHEN Level < 30 THEN 1 WHEN Level BETWEEN 31 AND 59 THEN 2 WHEN Level > 60 THEN 3 END
+           CASE WHEN Level < 30 THEN 1 WHEN Level BETWEEN 31 AND 59 THEN 2
+                WHEN Level > 60 THEN 3 END
     FROM plays
 ),
 counts AS (

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playstrata.functions.hashes import FINGERPRINT, fingerprint
 from playstrata.operators.intervals import overlapping_pairs
 from playstrata.operators.joins import lookup
 from playstrata.operators.rows import having
@@ -13,7 +14,7 @@ from playstrata.schemas import ACTIVITY_FIELDS, GAME_ATTRIBUTES, GAME_FIELDS
 
 
 def competing_game_records(updates: DataFrame) -> DataFrame:
-    """Per GameID, null included: its latest whole record, and how many records and versions vied."""
+    """Per GameID, null included: its latest whole record, and its records and versions in all."""
     versions = updates.groupBy(*GAME_FIELDS).agg(
         F.count("*").alias("records"), F.max("landed_at").alias("landed_at")
     )
@@ -43,11 +44,29 @@ def orphans(activity: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
+def misspelt_game_ids(activity: DataFrame, games: DataFrame) -> DataFrame:
+    """The uncatalogued GameIDs that differ from a catalogued one only in case or outer spaces.
+
+    Where several games are ``candidates``, ``catalogued_id`` is the smallest of them.
+    """
+    known, plain = catalogue(games), F.lower(F.trim("GameID"))
+    spellings = known.groupBy(plain.alias("plain")).agg(
+        F.min("GameID").alias("catalogued_id"), F.count("*").alias("candidates")
+    )
+    played = activity.groupBy("GameID").agg(F.count("*").alias("activities"))
+    unknown = played.join(known, "GameID", "left_anti").withColumn("plain", plain)
+    return lookup(unknown, spellings, "plain").drop("plain")
+
+
 def repeated_sessions(activity: DataFrame) -> DataFrame:
-    """The SessionIDs delivered more than once. A plain re-send has a single version."""
+    """The SessionIDs delivered more than once. A plain re-send has a single version.
+
+    Versions are told apart by their fingerprints, so whole records are never shuffled.
+    """
     versions = (
         having(activity, "SessionID")
-        .groupBy(*ACTIVITY_FIELDS)
+        .withColumns(fingerprint(ACTIVITY_FIELDS))
+        .groupBy("SessionID", *FINGERPRINT)
         .agg(
             F.count("*").alias("records"),
             F.count_if(F.isnull("EndTime")).alias("open_records"),

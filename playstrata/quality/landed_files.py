@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from playstrata.functions import json_text
 from playstrata.functions.times import HOUR, period_number, utc_date
+from playstrata.operators.joins import lookup
+from playstrata.operators.rows import spread_out
 from playstrata.schemas import DATASETS, DELIVERY_INTERVAL_HOURS
-from playstrata.sources.landing import dataset_of, delivered_files
+from playstrata.sources.landing import CORRUPT_FIELD, dataset_of, delivered_files
+from playstrata.sources.scratch import materialize
 from playstrata.sources.warehouse import Table, Warehouse
 
 AUDIT_TABLE = Table("ops", "landing_file_audit")
 QUARANTINE_TABLE = Table("ops", "quarantined_files")
 
-# The field that Spark adds to an inferred schema when a file cannot be parsed.
-CORRUPT_FIELD = "_corrupt_record"
-
 
 def classify(files: DataFrame) -> DataFrame:
     """Each file's dataset, status, number of records and size.
@@ -43,11 +43,32 @@ def classify(files: DataFrame) -> DataFrame:
 
 def audit(warehouse: Warehouse, files: DataFrame) -> None:
     """Store the classification, and the whole text of files that a load would lose records of."""
-    warehouse.replace(AUDIT_TABLE, classify(files))
+    warehouse.replace(AUDIT_TABLE, classify(spread_out(files, "path")))
     lossy = warehouse.read(AUDIT_TABLE).where(F.col("status").isin("broken", "trailing"))
     warehouse.replace(QUARANTINE_TABLE, lossy.select("path", "status").join(files, "path"))
 
 
+def resent_files(files: DataFrame) -> DataFrame:
+    """The files whose very text had already landed, at ``original_path``.
+
+    A load tells files apart by path, so the ``records`` of these are counted a second time.
+    """
+    content = ["dataset", "digest"]
+    digests = materialize(
+        delivered_files(spread_out(files, "path")).select(
+            "path",
+            "dataset",
+            "landed_at",
+            json_text.record_count(F.col("body")).cast("bigint").alias("records"),
+            F.sha2("body", 256).alias("digest"),
+        )
+    ).where(F.col("records") > 0)
+    first_path = F.min(F.struct("landed_at", "path"))["path"]
+    originals = digests.groupBy(*content).agg(first_path.alias("original_path"))
+    is_resent = F.col("path") != F.col("original_path")
+    return lookup(digests, originals, content).where(is_resent).drop("digest")
+
+
 def inferred_fields(files: DataFrame) -> DataFrame:
     """Each dataset's top-level fields, with the one type that holds all their non-null values.
 
@@ -59,7 +80,7 @@ def inferred_fields(files: DataFrame) -> DataFrame:
     fields = (
         delivered_files(files)
         .where(~json_text.is_blank(body))
-        .select("dataset", F.explode(F.coalesce(json_text.record_maps(body), broken)).alias("record"))
+        .withColumn("record", F.explode(F.coalesce(json_text.record_maps(body), broken)))
         .select("dataset", F.explode("record").alias("field", "value"))
         .select("dataset", "field", json_text.written_type(F.col("value")).alias("written"))
         .distinct()
@@ -80,7 +101,7 @@ def schema_drift(files: DataFrame) -> DataFrame:
     declared_types = _declared_types(F.col("dataset"))
     names = F.array_union(F.map_keys("record"), F.map_keys(declared_types))
     fields = (
-        delivered_files(files)
+        delivered_files(spread_out(files, "path"))
         .withColumn("landing_date", utc_date("landed_at"))
         .withColumn("record", F.explode(json_text.record_maps(F.col("body"))))
         .withColumn("field", F.explode(names))
@@ -144,5 +165,6 @@ def _declared_types(folder: Column) -> Column:
     schemas = []
     for dataset in DATASETS:
         types = [field.dataType.simpleString() for field in dataset.schema]
-        schemas += [F.lit(dataset.folder), F.map_from_arrays(F.lit(dataset.schema.names), F.lit(types))]
+        by_name = F.map_from_arrays(F.lit(dataset.schema.names), F.lit(types))
+        schemas += [F.lit(dataset.folder), by_name]
     return F.try_element_at(F.create_map(*schemas), folder)

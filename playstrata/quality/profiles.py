@@ -1,13 +1,15 @@
-"""Descriptions of the raw activity: what its columns hold and how late it arrives."""
+"""Descriptions of the raw activity: what its columns hold, and how late and evenly it arrives."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructField
 
 from playstrata.functions.measures import sum_or_zero
-from playstrata.functions.times import DAY, WEEK, seconds_between, utc_date
+from playstrata.functions.times import DAY, HOUR, WEEK, period_number, seconds_between, utc_date
 from playstrata.operators.rows import stack
 from playstrata.operators.timing import started
+from playstrata.schemas import DELIVERY_INTERVAL_HOURS
+from playstrata.sources.scratch import materialize_with
 
 # Each value goes in the slot of its own type, which keeps distinct counts exact beyond 2 ** 53.
 _SLOT_TYPES = {"whole": "bigint", "real": "double", "text": "string"}
@@ -59,6 +61,37 @@ def lateness(activity: DataFrame) -> DataFrame:
     )
 
 
+def delivery_volumes(records: DataFrame, days: int = 7, factor: float = 2) -> DataFrame:
+    """Each delivery slot's ``records`` beside the mean of the same slot on the ``days`` before.
+
+    The ``volume`` is ``low`` or ``high`` if they differ by more than ``factor``, else ``normal``.
+    Slots are left out until there is that much history, and where both figures are 0.
+    """
+    interval = DELIVERY_INTERVAL_HOURS * HOUR
+    per_day = DAY // interval
+    counts, (first, last) = materialize_with(
+        records.groupBy(period_number("landed_at", interval).alias("slot")).count(),
+        F.struct(F.min("slot"), F.max("slot")),
+    )
+    days_later, landed, usual = F.col("days_later"), F.col("records"), F.col("usual_records")
+    volume = (
+        F.when(landed * factor < usual, "low")
+        .when(landed > usual * factor, "high")
+        .otherwise("normal")
+    )
+    return (
+        counts.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(days))))
+        .withColumn("slot", F.col("slot") + days_later * per_day)
+        .where(F.col("slot").between(F.lit(first) + days * per_day, F.lit(last)))
+        .groupBy(F.timestamp_seconds(F.col("slot") * interval).alias("slot_start"))
+        .agg(
+            sum_or_zero(F.when(days_later == 0, F.col("count"))).alias("records"),
+            (sum_or_zero(F.when(days_later > 0, F.col("count"))) / days).alias("usual_records"),
+        )
+        .withColumn("volume", volume)
+    )
+
+
 def _cell(position: int, field: StructField) -> Column:
     if isinstance(field.dataType, NumericType):
         own_slot = "whole" if isinstance(field.dataType, IntegralType) else "real"

@@ -2,9 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playstrata.quality import keys, landed_files, profiles, validation
+from playstrata.plans.refresh import scratch_refresh
+from playstrata.quality import keys, landed_files, profiles, reconciliation, validation
 from playstrata.sources.landing import read_file_table, scratch_landing
-from playstrata.sources.tables import GAMES_INFO, GAMES_UPDATES, LANDING_FILES, PLAYERS_ACTIVITY
+from playstrata.sources.tables import (
+    GAMES_INFO,
+    GAMES_UPDATES,
+    LANDING_FILES,
+    PLAYERS_ACTIVITY,
+    activity_and_games,
+)
 from playstrata.sources.warehouse import scratch_warehouse
 
 
@@ -15,6 +22,11 @@ def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(landed_files.AUDIT_TABLE)
 
 
+def landing_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that repeat an earlier one, so that their records are loaded twice."""
+    return landed_files.resent_files(LANDING_FILES.read(spark, data_dir))
+
+
 def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types found in a landing folder when no schema is declared."""
     landing = scratch_landing(LANDING_FILES.read(spark, data_dir))
@@ -50,7 +62,12 @@ def dedupe_conflicting_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity that the genre report drops because its game is not catalogued."""
-    return keys.orphans(PLAYERS_ACTIVITY.read(spark, data_dir), GAMES_INFO.read(spark, data_dir))
+    return keys.orphans(*activity_and_games(spark, data_dir))
+
+
+def misspelt_game_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orphaned GameIDs that would match a game but for their case or outer spaces."""
+    return keys.misspelt_game_ids(*activity_and_games(spark, data_dir))
 
 
 def repeated_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +88,14 @@ def activity_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each day's records arrive, which tells when its figures have settled."""
     return profiles.lateness(PLAYERS_ACTIVITY.read(spark, data_dir))
+
+
+def delivery_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each activity delivery's size against the week before, to catch partial or doubled ones."""
+    return profiles.delivery_volumes(PLAYERS_ACTIVITY.read(spark, data_dir))
+
+
+def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh a warehouse from the landed files; return the balances between its layers."""
+    files = LANDING_FILES.read(spark, data_dir)
+    return reconciliation.reconcile(scratch_refresh(files), files)

@@ -1,8 +1,10 @@
 SELECT GameID, field, if(raw_value IS NULL, 'missing', 'invalid') AS problem, raw_value
 FROM (
     SELECT GameID,
-           unnest(['GameID', 'Genre', 'Publisher', 'Rating', 'Game_Length', 'ReleaseDate']) AS field,
-           unnest([GameID, Genre, Publisher, Rating, Game_Length::VARCHAR, ReleaseDate]) AS raw_value,
+           unnest(['GameID', 'Genre', 'Publisher', 'Rating', 'Game_Length', 'ReleaseDate'])
+               AS field,
+           unnest([GameID, Genre, Publisher, Rating, Game_Length::VARCHAR, ReleaseDate])
+               AS raw_value,
            unnest([
                GameID <> '',
                Genre IN ('MMO', 'FPS', 'RPG', 'Adventure', 'Strategy'),

@@ -15,7 +15,8 @@ QUARANTINE_TABLE = Table("ops", "quarantined_activity")
 def with_reasons(activity: DataFrame) -> DataFrame:
     """Add ``reasons``: the rules that a record breaks, joined by commas; empty if it is sound."""
     required = [name for name in schemas.ACTIVITY_FIELDS if name != "EndTime"]
-    start, end = parse_time("StartTime"), parse_time("EndTime")
+    parsed = {"_start": parse_time("StartTime"), "_end": parse_time("EndTime")}
+    start, end = parsed
     rules = {
         "missing_field": F.greatest(*map(F.isnull, required)),
         "bad_time": (F.isnull(start) & F.isnotnull("StartTime"))
@@ -27,7 +28,7 @@ def with_reasons(activity: DataFrame) -> DataFrame:
         | (F.least(*schemas.ACTIVITY_NUMBERS) < 0),
     }
     reasons = F.concat_ws(",", *(F.when(broken, rule) for rule, broken in rules.items()))
-    return activity.withColumn("reasons", computed_once(reasons))
+    return activity.withColumns(parsed).withColumn("reasons", computed_once(reasons)).drop(*parsed)
 
 
 def quarantine(warehouse: Warehouse, activity: DataFrame) -> dict[str, int]:

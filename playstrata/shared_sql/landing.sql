@@ -26,7 +26,8 @@ parsed_files AS (
                 THEN elements END AS records
     FROM (
         SELECT *,
-               json_extract(if(closer = '}', '[' || first_text || ']', first_text), '$[*]') AS elements
+               json_extract(if(closer = '}', '[' || first_text || ']', first_text), '$[*]')
+                   AS elements
         FROM first_values
     )
 ),

@@ -19,11 +19,14 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playstrata.functions.json_text import STRICT_JSON, is_blank, typed_records
 from playstrata.functions.measures import sum_or_zero
+from playstrata.operators.rows import spread_out
 from playstrata.schemas import DATASETS, Dataset
 from playstrata.session import parallelism, scoped_settings
 from playstrata.sources.scratch import scratch_folder
@@ -32,11 +35,16 @@ from playstrata.sources.tables import FILE_STREAM_OPTIONS
 
 logger = logging.getLogger(__name__)
 
+# The field that Spark adds to an inferred schema when a file cannot be parsed.
+CORRUPT_FIELD = "_corrupt_record"
+
 _FOLDERS = "|".join(dataset.folder for dataset in DATASETS)
 _DELIVERY_PATH = rf"^({_FOLDERS})/[^/]+/[^/]*\.json\z"
+_JSON_NAMES = "{*.json,%2Ejson}"
+_FILE_URI = "_metadata.file_path"
 
 # Executors list a folder tree in parallel, whereas a glob is expanded one folder at a time.
-_READ_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*json", **STRICT_JSON}
+_READ_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": _JSON_NAMES, **STRICT_JSON}
 
 
 def small_file_scans(spark: SparkSession) -> AbstractContextManager[None]:
@@ -71,11 +79,8 @@ def read_landing(
     With ``infer_schema``, fields and types come from an extra pass over all files.
     """
     reader = spark.read.options(multiLine=True, **_READ_OPTIONS)
-    if infer_schema:
-        records = reader.json(f"{landing}/{dataset.folder}/*/*.json")
-    else:
-        records = reader.schema(dataset.schema).json(f"{landing}/{dataset.folder}")
-    return _from_deliveries(records, landing)
+    schema = _inferred_schema(spark, landing, dataset) if infer_schema else dataset.schema
+    return _from_deliveries(reader.schema(schema).json(f"{landing}/{dataset.folder}"), landing)
 
 
 def stream_landing(spark: SparkSession, landing: str, dataset: Dataset) -> DataFrame:
@@ -97,8 +102,9 @@ def landed_records(files: DataFrame, dataset: Dataset) -> DataFrame:
 def read_file_table(spark: SparkSession, landing: str) -> DataFrame:
     """A landing folder as a file table. Spark's file scan leaves out files of zero bytes."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing)
+    below_root = F.regexp_replace(_FILE_URI, f"{_root_pattern(spark, landing)}/", "")
     return files.select(
-        _relative_path(spark, landing).alias("path"),
+        _decoded(below_root).alias("path"),
         F.col("modificationTime").alias("landed_at"),
         F.col("content").cast("string").alias("body"),
     )
@@ -130,7 +136,7 @@ def write_files(files: DataFrame, landing: str) -> int:
                 filesystem.move(partial, target)
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    stored = files.select("path", "body").mapInArrow(store, "files bigint")
+    stored = spread_out(files.select("path", "body"), "path").mapInArrow(store, "files bigint")
     written = stored.agg(sum_or_zero("files")).first()[0]
     logger.info("Wrote %d files to %s", written, root)
     return written
@@ -143,16 +149,43 @@ def scratch_landing(files: DataFrame) -> str:
     return landing
 
 
+def _inferred_schema(spark: SparkSession, landing: str, dataset: Dataset) -> StructType:
+    """The schema that Spark infers from all files, or the declared one if none has a record.
+
+    A table cannot hold names that differ only in case, so the declared or first spelling stays.
+    """
+    reader = spark.read.options(multiLine=True, **STRICT_JSON)
+    try:
+        with scoped_settings(spark, {"spark.sql.caseSensitive": "true"}):
+            found = reader.json(f"{landing}/{dataset.folder}/*/{_JSON_NAMES}").schema
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        found = StructType()
+    if not set(found.names) - {CORRUPT_FIELD}:
+        return dataset.schema
+    spellings = {name.lower(): name for name in [*reversed(found.names), *dataset.schema.names]}
+    if clashing := sorted(set(found.names) - set(spellings.values())):
+        logger.warning("Fields of %s left out for their case: %s", dataset.folder, clashing)
+    return StructType([field for field in found if field.name not in clashing])
+
+
 def _from_deliveries(records: DataFrame, landing: str) -> DataFrame:
-    located = records.withColumn("source_path", _relative_path(records.sparkSession, landing))
-    return located.where(F.col("source_path").rlike(_DELIVERY_PATH))
+    """The records of files that lie directly in a date folder; other files are never opened."""
+    at_depth = rf"{_root_pattern(records.sparkSession, landing)}(?:/[^/]++){{3}}\z"
+    path = _decoded(F.substring_index(_FILE_URI, "/", -3))
+    return records.where(F.col(_FILE_URI).rlike(at_depth)).withColumn("source_path", path)
+
+
+def _root_pattern(spark: SparkSession, landing: str) -> str:
+    """Matches the start of a file's URI up to ``landing``, however its scheme is spelt."""
+    return rf"^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{Folder(spark, landing).depth}}}"
 
 
-def _relative_path(spark: SparkSession, landing: str) -> Column:
-    """The scanned file's path below ``landing``, decoded as a URI and then as a stored name."""
-    scheme_and_root = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{Folder(spark, landing).depth}}}/"
-    below_root = F.regexp_replace("_metadata.file_path", scheme_and_root, "")
-    return _percent_decoded(_percent_decoded(below_root))
+def _decoded(uri_path: Column) -> Column:
+    """Part of a scanned file's URI, decoded as a URI and then as a stored name."""
+    twice = _percent_decoded(_percent_decoded(uri_path))
+    return F.when(uri_path.contains("%"), twice).otherwise(uri_path)
 
 
 def _percent_decoded(text: Column) -> Column:

@@ -92,7 +92,9 @@ class SyntheticFeed:
             (F.col("id") % each).alias("number"),
             F.timestamp_seconds(int(self.first_delivery.timestamp()) + offset).alias("landed_at"),
         )
-        fields = (values[field.name].cast(field.dataType).alias(field.name) for field in dataset.schema)
+        fields = (
+            values[field.name].cast(field.dataType).alias(field.name) for field in dataset.schema
+        )
         return numbered.select(*fields, "landed_at")
 
     def _between(self, field: str, low: Column | int, high: Column | int) -> Column:
@@ -104,7 +106,8 @@ class SyntheticFeed:
 
     def _uuid(self, field: str, number: Column) -> Column:
         name = F.concat_ws("/", F.lit(self.seed), F.lit(field), F.unix_seconds("landed_at"), number)
-        return F.regexp_replace(F.md5(name), "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-4$3-a$4-$5")
+        groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+        return F.regexp_replace(F.md5(name), groups, "$1-$2-4$3-a$4-$5")
 
 
 def _iso_text(second: Column) -> Column:

@@ -54,7 +54,7 @@ class Warehouse:
         self.table_format = table_format
         self.prefix = prefix
         self.scratch = scratch
-        self._transactional = table_format in TRANSACTIONAL_FORMATS
+        self.transactional = table_format in TRANSACTIONAL_FORMATS
         self._schemas: dict[Table, StructType] = {}
         self._catalog_lock = threading.Lock()
 
@@ -78,7 +78,7 @@ class Warehouse:
         """Read a table by its location, which needs no catalog."""
         reader = self.spark.read.format(self.table_format)
         schema = schema or self._schemas.get(table)
-        if schema and not self._transactional:
+        if schema and not self.transactional:
             reader = reader.schema(schema)
         location = str(self.location(table).last_complete())
         rows = reader.load(location)
@@ -94,7 +94,7 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Replace all rows of a table and return their number. A failure keeps the old rows."""
         location = self.location(table)
-        if self._transactional:
+        if self.transactional:
             written = self._write(table, rows, location, "overwrite", overwriteSchema="true")
         else:
             with location.replacement() as staging:
@@ -127,13 +127,13 @@ class Warehouse:
         entry = (self.spark, self.name(table), self.location(table), self.table_format)
         self._claim_database(table.layer)
         self._schemas[table] = schema
-        if self._transactional:
+        if self.transactional:
             catalog.adopt_table(*entry)
         else:
             catalog.declare_table(*entry, schema, table.partition_by)
 
     def sql(self, text: str, **parameters: object) -> DataFrame:
-        """Run SQL over the layers, first registering stored tables that the catalog lacks."""
+        """Run SQL over the layers as they now stand, whichever job or stream stored them."""
         for layer in LAYERS:
             for name in (self.root / layer).subfolders():
                 self._adopt(Table(layer, name))
@@ -143,10 +143,11 @@ class Warehouse:
         name = self.name(table)
         self._claim_database(table.layer)
         if self.spark.catalog.tableExists(name):
+            self.spark.catalog.refreshTable(name)
             return
         catalog.adopt_table(self.spark, name, self.location(table), self.table_format)
         partitioned = any(column.isPartition for column in self.spark.catalog.listColumns(name))
-        if partitioned and not self._transactional:
+        if partitioned and not self.transactional:
             self.spark.catalog.recoverPartitions(name)
 
     def _write(self, table: Table, rows: DataFrame, to: Folder, mode: str, **options: str) -> int:

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playstrata.functions.hashes import FINGERPRINT, fingerprint
 from playstrata.functions.times import DAY, add_seconds, parse_time, utc_hour, utc_month
-from playstrata.operators.rows import having
+from playstrata.operators.rows import having, on_dates_of
 from playstrata.operators.timing import started
 from playstrata.schemas import ACTIVITY_FIELDS
 from playstrata.sources.warehouse import Table, Warehouse
@@ -27,23 +28,20 @@ def start_dedupe(
 ) -> list[StreamingQuery]:
     """Store each distinct record once, however far apart its copies arrive.
 
-    The table itself is the memory, where ``dropDuplicates`` would keep a second copy of all history
-    as state. Copies share their start, so a batch is compared only with the SHA-256 digests of the
-    months that it was played in.
+    The table itself is the memory. ``dropDuplicates`` would hold all history as state, and send
+    every copy of a record to the same task. Copies share their start, so a batch is compared only
+    with the fingerprints of the months that it was played in.
     """
-    filing = {
-        "digest": F.unhex(F.sha2(F.to_json(F.struct(*ACTIVITY_FIELDS)), 256)),
-        "play_month": utc_month(parse_time("StartTime")),
-    }
+    month = utc_month(parse_time("StartTime"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        records = batch.distinct().withColumns(filing | {"batch": F.lit(batch_id)})
+        filing = {**fingerprint(ACTIVITY_FIELDS), "play_month": month, "batch": F.lit(batch_id)}
+        records = batch.distinct().withColumns(filing)
         if warehouse.exists(DISTINCT_TABLE):
-            months = [row[0] for row in batch.select(filing["play_month"]).distinct().collect()]
-            in_months = F.col("play_month").isin(months) | F.isnull("play_month")
+            in_months = on_dates_of(batch.withColumns(filing), "play_month")
             stored = warehouse.read(DISTINCT_TABLE, records.schema)
             seen = stored.where(in_months & (F.col("batch") < batch_id))
-            records = records.join(seen, "digest", "left_anti").select(*records.columns)
+            records = records.join(seen, list(FINGERPRINT), "left_anti").select(*records.columns)
         warehouse.replace_partitions(DISTINCT_TABLE, records)
 
     fields = activity.select(*ACTIVITY_FIELDS)

@@ -23,6 +23,8 @@ def load_new_files(
     """
     with small_file_scans(warehouse.spark):
         wait_for(start_bronze(warehouse, landing, run, every))
+    for table in bronze.TABLES:
+        warehouse.spark.catalog.refreshTable(warehouse.name(table))
 
 
 def start_bronze(
@@ -43,7 +45,7 @@ def loaded_files(warehouse: Warehouse) -> DataFrame:
     """Each file that :func:`load_new_files` stored rows of: its table, run and number of rows."""
     rows = stack(
         warehouse.read(table).select("source_path", F.lit(table.name).alias("table_name"), "run")
-        for table in map(bronze.table_of, DATASETS)
+        for table in bronze.TABLES
     )
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count"))
 

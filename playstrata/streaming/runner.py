@@ -30,7 +30,9 @@ def append_to(
     warehouse: Warehouse, table: Table, rows: DataFrame, every: str | None
 ) -> StreamingQuery:
     """Append a stream to a table, each row exactly once. The stream is the table's only writer."""
-    if warehouse.exists(table) and not warehouse.checkpoint(table).exists():
+    # Readers of plain files trust the sink's log alone, so it would hide all rows from before it.
+    has_log = warehouse.transactional or (warehouse.location(table) / "_spark_metadata").exists()
+    if warehouse.exists(table) and not (has_log and warehouse.checkpoint(table).exists()):
         raise ValueError(f"{warehouse.name(table)} already holds rows that no stream wrote")
     writer = rows.writeStream.format(warehouse.table_format).partitionBy(*table.partition_by)
     query = _start(warehouse, table, writer.option("path", str(warehouse.location(table))), every)
@@ -46,7 +48,8 @@ def for_each_batch(
     every: str | None,
 ) -> StreamingQuery:
     """Hand each batch's new or changed rows to ``store``, which must tolerate a repeated batch."""
-    return _start(warehouse, table, rows.writeStream.outputMode("update").foreachBatch(store), every)
+    writer = rows.writeStream.outputMode("update").foreachBatch(store)
+    return _start(warehouse, table, writer, every)
 
 
 def upsert_to(

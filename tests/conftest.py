@@ -56,6 +56,12 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def any_dir(request: pytest.FixtureRequest) -> str:
+    """Each folder of input tables that has rows."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse."""

@@ -33,7 +33,7 @@ def test_page_rank_with_a_sliced_hub_dead_ends_a_trap_and_a_loner(spark):
     nodes = range(33)
     ranks = page_rank(
         table_of(spark, "node int", [(node,) for node in nodes]),
-        table_of(spark, "source int, target int, weight int", [(*e, w) for e, w in weights.items()]),
+        table_of(spark, "source int, target int, weight int", [(*e, weights[e]) for e in weights]),
         edges_per_slice=8,
     )
     found = dict(rows_of(ranks))

@@ -37,7 +37,7 @@ def test_lookup_splits_a_hot_key_when_the_dimension_is_too_large_to_broadcast(sp
 
 def test_as_of_lookup_takes_the_latest_version_at_or_before_the_row(spark, key):
     versions = [("a", None, "first"), ("a", 10, None), ("a", 20, "third"), ("b", 10, "only")]
-    times = [("a", 9), ("a", 10), ("a", 20), ("a", 20), ("a", None), ("b", 9), ("b", 99), (None, 99)]
+    times = [("a", 9), ("a", 10), ("a", 20), ("a", 20), ("a", None), ("b", 9), ("b", 99), (None, 9)]
     found = lookup_as_of(
         table_of(spark, "key string, time int", times),
         table_of(spark, "key string, since int, value string", versions),

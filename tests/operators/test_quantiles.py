@@ -20,6 +20,7 @@ def test_quantiles_interpolate_as_numpy_does(spark, key):
     fractions = {"least": 0, "q1": 0.25, "p99": 0.99, "most": 1}
     result = exact_quantiles(table_of(spark, "key string, x double", rows), key, "x", fractions)
     expected = [
-        (name, len(own), *np.quantile(own, list(fractions.values()))) for name, own in values.items()
+        (name, len(own), *np.quantile(own, list(fractions.values())))
+        for name, own in values.items()
     ]
     assert_same_rows(rows_of(result), expected)

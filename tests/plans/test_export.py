@@ -32,4 +32,5 @@ def test_any_text_and_null_load_back_unchanged(spark, tmp_path):
     updates = updates_of(spark, records)
     export.land(updates, GAMES, str(tmp_path))
     loaded = read_landing(spark, str(tmp_path), GAMES)
-    assert rows_of(loaded.select(*GAME_FIELDS, export.batch_hour("source_path"))) == rows_of(updates)
+    with_hour = loaded.select(*GAME_FIELDS, export.batch_hour("source_path"))
+    assert rows_of(with_hour) == rows_of(updates)

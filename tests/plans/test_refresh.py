@@ -10,7 +10,7 @@ from playstrata.sources.landing import scratch_landing
 from tests.comparison import rows_of
 from tests.records import files_of, game, landed_file, play, stored_files
 
-INPUTS = (bronze.GAMES_TABLE, bronze.ACTIVITY_TABLE, silver.GAMES_TABLE, silver.ACTIVITY_TABLE)
+INPUTS = (*bronze.TABLES, *silver.TABLES)
 TABLES = (*INPUTS, *gold.TABLES)
 LEVEL_REPORT = [("Beginner", 3.0, 2.0), ("Unknown", None, None)]
 
@@ -32,13 +32,13 @@ def attempts(warehouse):
 
 def test_a_second_run_changes_no_rows_and_every_table_is_logged(spark, warehouse, landing, caplog):
     with caplog.at_level(logging.INFO, "playstrata"):
-        assert refresh.refresh(warehouse, landing) == 1
+        assert refresh.refresh(warehouse, landing, refresh.WITHOUT_WAITING) == 1
     assert all(f"rows to {warehouse.name(table)}" in caplog.text for table in TABLES)
     assert all(f"Read {warehouse.name(table)}" in caplog.text for table in INPUTS)
 
     first = [rows_of(warehouse.read(table)) for table in TABLES]
     assert [len(rows) for rows in first] == [2, 3, 1, 3, 1, 1, 2]
-    assert refresh.refresh(warehouse, landing) == 2
+    assert refresh.refresh(warehouse, landing, refresh.WITHOUT_WAITING) == 2
     assert [rows_of(spark.table(warehouse.name(table))) for table in TABLES] == first
 
 
@@ -53,12 +53,12 @@ def test_a_passing_fault_is_retried_after_five_minutes(warehouse, landing):
 
 def test_a_lasting_fault_stops_the_run_and_a_restart_resumes_it(spark, warehouse, landing):
     with patch.object(silver, "run", side_effect=OSError), pytest.raises(refresh.LayerFailed):
-        refresh.refresh(warehouse, landing, refresh.RetryPolicy(wait_seconds=0))
+        refresh.refresh(warehouse, landing, refresh.WITHOUT_WAITING)
     assert not any(map(warehouse.exists, gold.TABLES))
     bronze_files = stored_files(warehouse.root / "bronze")
 
     restarted = Warehouse(spark, str(warehouse.root), prefix=warehouse.prefix, scratch=True)
-    assert refresh.refresh(restarted, landing, resume=True) == 1
+    assert refresh.refresh(restarted, landing, refresh.WITHOUT_WAITING, resume=True) == 1
     assert stored_files(warehouse.root / "bronze") == bronze_files
     assert rows_of(restarted.read(gold.LEVEL_TABLE)) == LEVEL_REPORT
     assert attempts(restarted) == [

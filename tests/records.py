@@ -102,7 +102,9 @@ def deliver(data_dir: Path, table: InputTable, records: Iterable[dict]) -> None:
     """Add one file of records to an input table of a data folder."""
     folder = data_dir / f"{table.name}.parquet"
     folder.mkdir(exist_ok=True)
-    pq.write_table(_arrow(table, records, zoned=False), folder / f"{uuid.uuid4().hex}.parquet")
+    # Hidden until it is complete, since a stream may be watching the folder.
+    pq.write_table(_arrow(table, records, zoned=False), folder / ".partial")
+    (folder / ".partial").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def stored_files(location: object) -> dict[str, int]:

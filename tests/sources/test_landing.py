@@ -46,7 +46,8 @@ def test_only_the_first_value_of_a_file_counts(spark, source):
         files.append(landed_file(f"Games/day/{number}.json", body))
         expected += rows
     if source == "folder":
-        records = landing.read_landing(spark, landing.scratch_landing(files_of(spark, files)), GAMES)
+        folder = landing.scratch_landing(files_of(spark, files))
+        records = landing.read_landing(spark, folder, GAMES)
     else:
         records = landing.landed_records(files_of(spark, files), GAMES)
     loaded = [(row[0], row[4]) for row in rows_of(records.select(*GAME_FIELDS))]
