@@ -27,11 +27,17 @@ def parse_time(text: Column | str, zone: str = "UTC") -> Column:
     skipped by a clock change moves forward; one that occurs twice takes the earlier instant.
     The shape is checked first because Spark's cast alone also accepts text such as ``2024``.
     """
-    text, suffix = F.trim(text), _zone_suffix(zone)
+    text = F.col(text) if isinstance(text, str) else text
+    trimmed, suffix = F.trim(text), _zone_suffix(zone)
+    # A pattern costs far more than the cast, so the usual YYYY-MM-DDTHH:MM:SS goes without one. The
+    # cast allows the added fraction only right after the seconds, and 19 bytes that open with a
+    # four-digit year leave room for nothing but two digits in every other field.
+    is_usual = (F.octet_length(text) == 19) & (F.instr(text, "-") == 5) & (text > "0")
     zoned = (
-        F.when(text.rlike(rf"^{_DATE}{_CLOCK}\z"), F.concat(text, suffix))
-        .when(text.rlike(rf"^{_DATE}{_CLOCK}{_OFFSET}\z"), text)
-        .when(text.rlike(rf"^{_DATE}\z"), F.concat(text, F.lit("T00:00:00"), suffix))
+        F.when(is_usual, F.concat(text, F.lit(".0"), suffix))
+        .when(trimmed.rlike(rf"^{_DATE}{_CLOCK}\z"), F.concat(trimmed, suffix))
+        .when(trimmed.rlike(rf"^{_DATE}{_CLOCK}{_OFFSET}\z"), trimmed)
+        .when(trimmed.rlike(rf"^{_DATE}\z"), F.concat(trimmed, F.lit("T00:00:00"), suffix))
     )
     return zoned.try_cast("timestamp")
 

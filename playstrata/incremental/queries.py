@@ -19,6 +19,7 @@ from playstrata.sources.tables import (
     GAMES_UPDATES,
     LANDING_FILES,
     PLAYERS_ACTIVITY,
+    files_to_parse,
     split_by_arrival,
 )
 from playstrata.sources.warehouse import scratch_warehouse
@@ -48,7 +49,7 @@ def landing_compaction(
 ) -> DataFrame:
     """Rewrite the landed files as JSON Lines; return the counts of each dataset and day."""
     output = f"{scratch_folder(spark, 'compaction')}/records"
-    return compaction.compact(LANDING_FILES.read(spark, data_dir), output, target_bytes)
+    return compaction.compact(files_to_parse(spark, data_dir), output, target_bytes)
 
 
 def silver_games_upsert(

@@ -44,16 +44,6 @@ def rebalanced(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.hint("rebalance", *columns)
 
 
-def spread_out(stored: DataFrame, key: str) -> DataFrame:
-    """Deal a stored table out by its unique ``key`` if its scan would leave most cores idle.
-
-    Scans are divided by compressed size, which understates the work in long text. A table that is
-    large enough passes without a shuffle.
-    """
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores, key) if stored.rdd.getNumPartitions() < cores / 2 else stored
-
-
 def one_per_key(rows: DataFrame, keys: Sequence[str], prefer: Sequence[Column] = ()) -> DataFrame:
     """Keep one whole row per key, null being a key like any other.
 

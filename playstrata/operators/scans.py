@@ -4,13 +4,14 @@
 gives the same results for a key of any size, at the price of storing the rows once.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from playstrata.sources.scratch import materialize
+from playstrata.sources.scratch import materialize_with
 
 _EARLIER = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -51,26 +52,22 @@ class Scan:
 class SegmentedScan(Scan):
     """A :class:`Scan` that spreads each key over many tasks.
 
-    The rows are sorted across the cluster and cut into segments of at most ``segment_rows``. Each
-    segment is scanned on its own, and then corrected by what the key's earlier segments come to.
-    Only that correction is worked out per key, from one summary row per segment.
+    The rows are sorted across the cluster and cut into segments. Each segment is scanned on its
+    own, and then corrected by what the key's earlier segments come to. Only that correction is
+    worked out per key, from one summary row per segment. Segments hold the square root of all rows,
+    so that neither step gathers much more than that in one place.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[Column | str],
-        segment_rows: int = 50_000,
-    ) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> None:
         # The last sort key spreads even a mass of identical rows. Storing fixes their numbering.
         spread = rows.withColumn("_place", F.xxhash64(F.spark_partition_id(), *rows.columns))
-        numbered = materialize(
+        numbered, size = materialize_with(
             spread.repartitionByRange(*keys, *order, "_place")
             .sortWithinPartitions(*keys, *order)
-            .withColumn("_place", F.monotonically_increasing_id())
+            .withColumn("_place", F.monotonically_increasing_id()),
+            F.count("*"),
         )
-        segment = F.call_function("div", F.col("_place"), F.lit(segment_rows))
+        segment = F.call_function("div", F.col("_place"), F.lit(math.isqrt(size) + 1))
         super().__init__(numbered.withColumn("_segment", segment), [*keys, "_segment"], ["_place"])
         self._segment_keys = [*keys, "_segment"]
         self._segments = Window.partitionBy(*keys).orderBy("_segment")

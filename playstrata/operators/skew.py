@@ -13,6 +13,9 @@ from playstrata.session import parallelism
 # A key on the verge of being hot is expected in the sample this often.
 _SAMPLED_ROWS = 100
 
+# A segmented scan takes further passes, which pay off for a key that would fill this many tasks.
+_HOT_TASKS = 1.5
+
 # A key with fewer rows is never worth dividing, however many tasks there are.
 _LEAST_HOT_ROWS = 2_000
 
@@ -28,13 +31,13 @@ class SkewedKey:
 
     @classmethod
     def sampled(cls, rows: DataFrame, name: str) -> "SkewedKey":
-        """Find the values that would fill half a task or more, were ``rows`` spread evenly.
+        """Find the values that would overfill a task, were ``rows`` spread evenly.
 
-        There can be no more than about two of them per task, whatever the size of the data. Pass
-        a stored table: it is counted, and then its key column is sampled.
+        There are fewer of them than tasks, whatever the size of the data. Pass a stored table: it
+        is counted, and then its key column is sampled.
         """
-        half_a_task = max(rows.count() / (2 * parallelism(rows.sparkSession)), _LEAST_HOT_ROWS)
-        sample = having(rows, name).select(name).sample(_SAMPLED_ROWS / half_a_task, seed=0)
+        hot_rows = max(_HOT_TASKS * rows.count() / parallelism(rows.sparkSession), _LEAST_HOT_ROWS)
+        sample = having(rows, name).select(name).sample(_SAMPLED_ROWS / hot_rows, seed=0)
         frequent = sample.groupBy(name).count().where(F.col("count") >= _SAMPLED_ROWS)
         return cls(name, tuple(sorted(row[name] for row in frequent.collect())))
 

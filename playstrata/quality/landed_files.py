@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from playstrata.functions import json_text
 from playstrata.functions.times import HOUR, period_number, utc_date
 from playstrata.operators.joins import lookup
-from playstrata.operators.rows import spread_out
 from playstrata.schemas import DATASETS, DELIVERY_INTERVAL_HOURS
 from playstrata.sources.landing import CORRUPT_FIELD, dataset_of, delivered_files
 from playstrata.sources.scratch import materialize
@@ -43,7 +42,7 @@ def classify(files: DataFrame) -> DataFrame:
 
 def audit(warehouse: Warehouse, files: DataFrame) -> None:
     """Store the classification, and the whole text of files that a load would lose records of."""
-    warehouse.replace(AUDIT_TABLE, classify(spread_out(files, "path")))
+    warehouse.replace(AUDIT_TABLE, classify(files))
     lossy = warehouse.read(AUDIT_TABLE).where(F.col("status").isin("broken", "trailing"))
     warehouse.replace(QUARANTINE_TABLE, lossy.select("path", "status").join(files, "path"))
 
@@ -55,7 +54,7 @@ def resent_files(files: DataFrame) -> DataFrame:
     """
     content = ["dataset", "digest"]
     digests = materialize(
-        delivered_files(spread_out(files, "path")).select(
+        delivered_files(files).select(
             "path",
             "dataset",
             "landed_at",
@@ -101,7 +100,7 @@ def schema_drift(files: DataFrame) -> DataFrame:
     declared_types = _declared_types(F.col("dataset"))
     names = F.array_union(F.map_keys("record"), F.map_keys(declared_types))
     fields = (
-        delivered_files(spread_out(files, "path"))
+        delivered_files(files)
         .withColumn("landing_date", utc_date("landed_at"))
         .withColumn("record", F.explode(json_text.record_maps(F.col("body"))))
         .withColumn("field", F.explode(names))

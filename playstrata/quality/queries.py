@@ -11,6 +11,7 @@ from playstrata.sources.tables import (
     LANDING_FILES,
     PLAYERS_ACTIVITY,
     activity_and_games,
+    files_to_parse,
 )
 from playstrata.sources.warehouse import scratch_warehouse
 
@@ -18,13 +19,13 @@ from playstrata.sources.warehouse import scratch_warehouse
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every landed file and quarantine the lossy ones; return the stored audit."""
     warehouse = scratch_warehouse(spark)
-    landed_files.audit(warehouse, LANDING_FILES.read(spark, data_dir))
+    landed_files.audit(warehouse, files_to_parse(spark, data_dir))
     return warehouse.read(landed_files.AUDIT_TABLE)
 
 
 def landing_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that repeat an earlier one, so that their records are loaded twice."""
-    return landed_files.resent_files(LANDING_FILES.read(spark, data_dir))
+    return landed_files.resent_files(files_to_parse(spark, data_dir))
 
 
 def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undeclared, missing and mistyped fields per dataset and landing date."""
-    return landed_files.schema_drift(LANDING_FILES.read(spark, data_dir))
+    return landed_files.schema_drift(files_to_parse(spark, data_dir))
 
 
 def landing_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstrata.functions.measures import sum_or_zero
-from playstrata.operators.rows import spread_out, stack
+from playstrata.operators.rows import stack
 from playstrata.plans import bronze, gold, silver
 from playstrata.quality.landed_files import classify
 from playstrata.schemas import GAMES, PLAYERS, Dataset
@@ -22,7 +22,7 @@ def reconcile(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     )
     rows, quests = F.count("*"), F.sum("QuestsCompleted")
     per_game = activity.groupBy("GameID").agg(quests.alias("QuestsCompleted"))
-    landed = classify(spread_out(files, "path"))
+    landed = classify(files)
     expected = [
         _figures("bronze", landed, games=_rows_to_load(GAMES), activities=_rows_to_load(PLAYERS)),
         _figures("silver", bronze_games.select("GameID").distinct(), games=rows),

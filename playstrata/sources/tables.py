@@ -58,6 +58,16 @@ def activity_and_games(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return PLAYERS_ACTIVITY.read(spark, data_dir), GAMES_INFO.read(spark, data_dir)
 
 
+def files_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of landed files, dealt out anew if its scan would leave most cores idle.
+
+    Scans are divided by compressed size, which far understates the work in JSON text. A table that
+    is large enough passes without a shuffle.
+    """
+    files, cores = LANDING_FILES.read(spark, data_dir), spark.sparkContext.defaultParallelism
+    return files.repartition(cores, "path") if files.rdd.getNumPartitions() < cores / 2 else files
+
+
 def split_by_arrival(rows: DataFrame, cut_off: datetime) -> tuple[DataFrame, DataFrame]:
     """The rows that had landed before ``cut_off``, and the rest."""
     is_early = F.col("landed_at") < F.lit(cut_off)

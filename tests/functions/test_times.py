@@ -1,4 +1,6 @@
-from datetime import date
+import random
+import re
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
@@ -33,6 +35,9 @@ UNREADABLE = [
     "2024-03-01T10:00:0Z",
     "2024-03-01T10:00:0.",
     "2024-03-01T1:00:00Z",
+    "2024-3-1T1:0:0+5:30",
+    "    -2024-3-1T1:0:0",
+    "20240-3-01T10:00:00",
     "2024-02-30T10:00:00",
     "2024-03-01T24:00:00",
     "2024-03-01T10:00:00\n",
@@ -53,6 +58,32 @@ def test_only_iso_text_is_readable_in_any_session_zone(spark, session_zone):
         assert parsed(spark, UNREADABLE) == [None] * len(UNREADABLE)
 
 
+@pytest.mark.parametrize("session_zone", ["UTC", "Asia/Kolkata"])
+def test_randomly_damaged_times_read_as_python_reads_them(spark, session_zone):
+    def expected(text):
+        shape = r"\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?"
+        if not re.fullmatch(shape, text.strip(" ")):
+            return None
+        try:
+            time = datetime.fromisoformat(text.strip(" "))
+        except ValueError:
+            return None
+        return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+
+    draw, texts = random.Random(9), []
+    for _ in range(30_000):
+        characters = list(draw.choice(["2024-11-12T13:14:15", "1999-1-2 3:4:5"]))
+        for _ in range(draw.randrange(3)):
+            del characters[draw.randrange(len(characters))]
+        while len(characters) < 19 or draw.random() < 0.2:
+            place = draw.choice([0, 99, 99, draw.randrange(20)])
+            characters.insert(place, draw.choice("0123 \t-+:.TZ"))
+        texts.append("".join(characters))
+    with scoped_settings(spark, {"spark.sql.session.timeZone": session_zone}):
+        outcomes = zip(texts, parsed(spark, texts), strict=True)
+    assert [(text, time) for text, time in outcomes if time != expected(text)] == []
+
+
 @pytest.mark.parametrize("session_zone", ["UTC", "Europe/Paris"])
 def test_wall_clock_times_around_clock_changes(spark, session_zone):
     cases = {

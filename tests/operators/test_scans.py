@@ -1,5 +1,4 @@
 import random
-from functools import partial
 from itertools import groupby
 
 import pytest
@@ -11,7 +10,7 @@ from tests.comparison import assert_same_rows, rows_of, values_of
 from tests.records import table_of
 
 
-@pytest.mark.parametrize("scan", [Scan, partial(SegmentedScan, segment_rows=7)])
+@pytest.mark.parametrize("scan", [Scan, SegmentedScan])
 def test_scans_equal_a_walk_along_each_key(spark, scan):
     draw = random.Random(1)
     rows = [
@@ -36,7 +35,7 @@ def test_scans_equal_a_walk_along_each_key(spark, scan):
 
 def test_a_segmented_scan_counts_through_identical_rows(spark):
     ones = spark.range(500).select(F.lit("k").alias("key"), F.lit(1).alias("one"))
-    counted = SegmentedScan(ones, ["key"], ["one"], segment_rows=20).sums("one").rows()
+    counted = SegmentedScan(ones, ["key"], ["one"]).sums("one").rows()
     assert sorted(values_of(counted.select("one_so_far"))) == list(range(1, 501))
 
 
