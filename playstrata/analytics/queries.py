@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playstrata.analytics import catalogue, engagement, games, levels, load, networks, players
 from playstrata.functions.labels import Band
 from playstrata.sources.tables import PLAYERS_ACTIVITY, activity_and_games
-from playstrata.sources.warehouse import scratch_warehouse
+from playstrata.sources.warehouse import Warehouse, scratch_warehouse
 
 
 def custom_level_bands(
@@ -17,17 +17,21 @@ def custom_level_bands(
     return levels.compare_level_bands(PLAYERS_ACTIVITY.read(spark, data_dir), bands)
 
 
-def publisher_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def publisher_metrics(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store and return the gold report per publisher."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = warehouse or scratch_warehouse(spark)
     report = catalogue.publisher_metrics(*activity_and_games(spark, data_dir))
     warehouse.replace(catalogue.PUBLISHER_TABLE, report)
     return warehouse.read(catalogue.PUBLISHER_TABLE)
 
 
-def player_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_profiles(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store and return the gold table of one lifetime summary per player."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = warehouse or scratch_warehouse(spark)
     profiles = players.profiles(PLAYERS_ACTIVITY.read(spark, data_dir))
     warehouse.replace(players.PROFILES_TABLE, profiles)
     return warehouse.read(players.PROFILES_TABLE)

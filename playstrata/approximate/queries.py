@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playstrata.approximate import estimates
 from playstrata.sources.tables import PLAYERS_ACTIVITY, activity_and_games
-from playstrata.sources.warehouse import scratch_warehouse
+from playstrata.sources.warehouse import Warehouse, scratch_warehouse
 
 
-def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_players(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store a sketch per genre and day; return the players per day, month and overall from them."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = warehouse or scratch_warehouse(spark)
     sketches = estimates.daily_player_sketches(*activity_and_games(spark, data_dir))
     warehouse.replace(estimates.PLAYER_SKETCHES_TABLE, sketches)
     return estimates.distinct_players(warehouse.read(estimates.PLAYER_SKETCHES_TABLE))

@@ -1,4 +1,4 @@
-"""The command line: run the layers, stream into bronze, query the tables, make up deliveries."""
+"""The command line: run and keep up the layers, audit and query them, make up deliveries."""
 
 import argparse
 import inspect
@@ -9,7 +9,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playstrata.incremental import compaction
+from playstrata.incremental import activity, compaction, games, reports
 from playstrata.plans import bronze, export, gold, refresh, silver
 from playstrata.quality import landed_files, reconciliation
 from playstrata.schemas import GAMES, PLAYERS
@@ -17,6 +17,7 @@ from playstrata.session import build_session
 from playstrata.sources.landing import read_file_table
 from playstrata.sources.scratch import materialize
 from playstrata.sources.synthetic import SyntheticFeed
+from playstrata.sources.tables import GAMES_UPDATES, PLAYERS_ACTIVITY
 from playstrata.sources.warehouse import Warehouse
 from playstrata.streaming import layers
 
@@ -79,6 +80,30 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     layers.load_new_files(_warehouse(spark, options), options.landing, options.run, options.every)
 
 
+def _merge_games(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge a batch of later game records into the silver catalogue."""
+    games.merge_updates(_warehouse(spark, options), GAMES_UPDATES.read_files(spark, options.input))
+
+
+def _merge_sessions(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge a batch of activity into the silver table of one row per session."""
+    records = PLAYERS_ACTIVITY.read_files(spark, options.input)
+    activity.merge_sessions(_warehouse(spark, options), records, options.batch)
+
+
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add a batch of activity, however late, to the silver table that is stored by play date."""
+    records = PLAYERS_ACTIVITY.read_files(spark, options.input)
+    activity.add_by_play_date(_warehouse(spark, options), records, options.batch)
+
+
+def _update_gold(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add a batch of activity to the running totals and refresh the gold reports from them."""
+    warehouse = _warehouse(spark, options)
+    records = silver.clean_activities(PLAYERS_ACTIVITY.read_files(spark, options.input))
+    reports.add_increment(warehouse, records, warehouse.read(silver.GAMES_TABLE), options.batch)
+
+
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
     """Classify the landed files and quarantine those that a load would lose records of."""
     landed_files.audit(_warehouse(spark, options), read_file_table(spark, options.landing))
@@ -114,7 +139,12 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query on a folder of raw input tables."""
-    _present(named_queries()[options.name](spark, options.data), options)
+    query = named_queries()[options.name]
+    chosen = {"warehouse": options.warehouse and _warehouse(spark, options), "every": options.every}
+    arguments = {name: value for name, value in chosen.items() if value}
+    if unknown := arguments.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{options.name} does not take --{min(unknown)}")
+    _present(query(spark, options.data, **arguments), options)
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
@@ -128,11 +158,22 @@ def _present(result: DataFrame, options: argparse.Namespace) -> None:
         result.show(options.show, truncate=False)
 
 
+def _warehouse_options(required: bool) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    parser.add_argument("--warehouse", required=required, help="root folder of the layers")
+    parser.add_argument("--format", default="parquet", help="table format (default: parquet)")
+    parser.add_argument("--prefix", default="", help="text to put before the database names")
+    return parser
+
+
 def _parser() -> argparse.ArgumentParser:
-    warehouse = argparse.ArgumentParser(add_help=False)
-    warehouse.add_argument("--warehouse", required=True, help="root folder of the layers")
-    warehouse.add_argument("--format", default="parquet", help="table format (default: parquet)")
-    warehouse.add_argument("--prefix", default="", help="text to put before the database names")
+    warehouse = _warehouse_options(required=True)
+    records = argparse.ArgumentParser(add_help=False)
+    records.add_argument("--input", required=True, help="Parquet of raw records with landed_at")
+    batch = argparse.ArgumentParser(add_help=False, parents=[records])
+    batch.add_argument("--batch", type=int, required=True, help="its number; the same on a retry")
+    repeated = argparse.ArgumentParser(add_help=False)
+    repeated.add_argument("--every", help="keep a stream running, at an interval like '1 minute'")
     landing = argparse.ArgumentParser(add_help=False)
     landing.add_argument("--landing", required=True, help="folder that holds Games and Players")
     load = argparse.ArgumentParser(add_help=False, parents=[landing])
@@ -146,7 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Command, *parents: argparse.ArgumentParser) -> Callable[..., object]:
-        name, summary = command.__name__.lstrip("_"), command.__doc__
+        name, summary = command.__name__.lstrip("_").replace("_", "-"), command.__doc__
         subparser = commands.add_parser(name, parents=parents, help=summary, description=summary)
         subparser.set_defaults(command=command)
         return subparser.add_argument
@@ -160,9 +201,12 @@ def _parser() -> argparse.ArgumentParser:
     add(_silver, warehouse)
     add(_gold, warehouse)
 
-    option = add(_ingest, warehouse, landing)
+    option = add(_ingest, warehouse, landing, repeated)
     option("--run", type=int, default=1, help="number to store with the rows of this run")
-    option("--every", help="keep running and look for files at this interval, such as '1 minute'")
+    add(_merge_games, warehouse, records)
+    add(_merge_sessions, warehouse, batch)
+    add(_backfill, warehouse, batch)
+    add(_update_gold, warehouse, batch)
 
     add(_audit, warehouse, landing)
     add(_reconcile, warehouse, landing)
@@ -180,7 +224,7 @@ def _parser() -> argparse.ArgumentParser:
     option = add(_sql, warehouse, result)
     option("text", help="the SQL statement")
 
-    option = add(_query, result)
+    option = add(_query, result, _warehouse_options(required=False), repeated)
     option("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
     option("--data", required=True, help="folder that holds the raw input tables")
     return parser

@@ -15,6 +15,17 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _WHITE_SPACE = " \t\r\n"
 
+# How Spark's description of a variant begins, and the type that schema inference gives it.
+_VARIANT_FAMILIES = {
+    "STR": "string",
+    "BIG": "bigint",
+    "DEC": "double",
+    "DOU": "double",
+    "BOO": "boolean",
+    "ARR": "array",
+    "OBJ": "struct",
+}
+
 
 def is_blank(body: Column) -> Column:
     """Whether the text is empty or only JSON white space."""
@@ -63,25 +74,20 @@ def has_trailing_text(body: Column) -> Column:
     return in_array.isNull() | in_object.isNull()
 
 
-def written_type(value: Column) -> Column:
-    """How a variant was written: string, bigint, double, boolean, array or struct.
+def written_types(record: Column) -> Column:
+    """How each value of one of the :func:`record_maps` was written, in the order of its keys.
 
-    A number is a double if it has a fraction, even ``.0``, or an exponent. JSON null gives null.
+    That is as string, bigint, double, boolean, array or struct, and null for a JSON null. A number
+    is a double if it has a fraction, even ``.0``, or an exponent.
     """
-    described = F.schema_of_variant(value)
-    family = F.substring(described, 1, 3)
-    types = {
-        "STR": "string",
-        "BIG": "bigint",
-        "DEC": "double",
-        "DOU": "double",
-        "BOO": "boolean",
-        "ARR": "array",
-        "OBJ": "struct",
-    }
-    by_family = F.create_map(*(F.lit(text) for pair in types.items() for text in pair))
-    beyond_64_bits = (family == "DEC") & described.rlike(r"\((?:19|[23]\d),0\)")
-    return F.when(beyond_64_bits, "bigint").otherwise(F.try_element_at(by_family, family))
+    by_family = F.create_map(*(F.lit(text) for pair in _VARIANT_FAMILIES.items() for text in pair))
+
+    def type_name(described: Column) -> Column:
+        beyond_64_bits = described.isin(*(f"DECIMAL({digits},0)" for digits in range(19, 39)))
+        by_name = F.try_element_at(by_family, F.substring(described, 1, 3))
+        return F.when(beyond_64_bits, "bigint").otherwise(by_name)
+
+    return F.transform(F.transform(F.map_values(record), F.schema_of_variant), type_name)
 
 
 def _records_as(body: Column, of_array: Column, of_object: Column) -> Column:

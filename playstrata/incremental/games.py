@@ -33,7 +33,7 @@ def merge_updates(warehouse: Warehouse, updates: DataFrame) -> int:
     labelled = incoming.withColumn("Rating", silver.rating_label(F.col("Rating")))
     raw_values = ["rating_code" if name == "Rating" else name for name in GAME_ATTRIBUTES]
     merged = (
-        stack([warehouse.read(silver.GAMES_TABLE), labelled])
+        stack([warehouse.read_or_empty(silver.GAMES_TABLE, incoming.schema), labelled])
         .groupBy("GameID")
         .agg(F.max(F.struct("updated_at", *raw_values, "Rating")).alias("winner"))
         .select("GameID", "winner.*")

@@ -1,7 +1,7 @@
 """The incremental jobs, run on the input tables of a data folder.
 
-The deliveries in the tables are replayed in batches by their ``landed_at``, into a new scratch
-warehouse.
+The deliveries in the tables are replayed in batches by their ``landed_at``, into the given
+``warehouse`` or else a new scratch one.
 """
 
 from datetime import UTC, datetime
@@ -22,7 +22,7 @@ from playstrata.sources.tables import (
     files_to_parse,
     split_by_arrival,
 )
-from playstrata.sources.warehouse import scratch_warehouse
+from playstrata.sources.warehouse import Warehouse, scratch_warehouse
 from playstrata.streaming import layers
 
 # Where each feed is cut into an earlier and a later batch, unless the caller says otherwise.
@@ -53,10 +53,13 @@ def landing_compaction(
 
 
 def silver_games_upsert(
-    spark: SparkSession, data_dir: str, cut_off: datetime = CATALOGUE_CUT_OFF
+    spark: SparkSession,
+    data_dir: str,
+    cut_off: datetime = CATALOGUE_CUT_OFF,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Store the silver catalogue and merge the updates in two batches; return the result."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = warehouse or scratch_warehouse(spark)
     warehouse.replace(silver.GAMES_TABLE, silver.clean_games(GAMES_INFO.read(spark, data_dir)))
     for updates in split_by_arrival(GAMES_UPDATES.read(spark, data_dir), cut_off):
         games.merge_updates(warehouse, updates)
@@ -64,10 +67,13 @@ def silver_games_upsert(
 
 
 def silver_sessions_upsert(
-    spark: SparkSession, data_dir: str, cut_off: datetime = ACTIVITY_CUT_OFF
+    spark: SparkSession,
+    data_dir: str,
+    cut_off: datetime = ACTIVITY_CUT_OFF,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Merge the activity in two batches; return the one current row of each session."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = warehouse or scratch_warehouse(spark)
     batches = split_by_arrival(PLAYERS_ACTIVITY.read(spark, data_dir), cut_off)
     for number, batch in enumerate(batches, start=1):
         activity.merge_sessions(warehouse, batch, number)
@@ -75,19 +81,24 @@ def silver_sessions_upsert(
 
 
 def silver_late_backfill(
-    spark: SparkSession, data_dir: str, cut_off: datetime = ACTIVITY_CUT_OFF
+    spark: SparkSession,
+    data_dir: str,
+    cut_off: datetime = ACTIVITY_CUT_OFF,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Store the early activity by play date and add the rest; return what each date gained."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = warehouse or scratch_warehouse(spark)
     early, late = split_by_arrival(PLAYERS_ACTIVITY.read(spark, data_dir), cut_off)
     activity.add_by_play_date(warehouse, early, batch=1)
     activity.add_by_play_date(warehouse, late, batch=2)
     return activity.backfill_report(warehouse, batch=2)
 
 
-def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_incremental_refresh(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Refresh the genre report month by landing month; return it as it stood after each."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = warehouse or scratch_warehouse(spark)
     warehouse.replace(silver.GAMES_TABLE, silver.clean_games(GAMES_INFO.read(spark, data_dir)))
     catalogue = warehouse.read(silver.GAMES_TABLE)
     activities = silver.clean_activities(PLAYERS_ACTIVITY.read(spark, data_dir))
@@ -129,9 +140,11 @@ def games_snapshot_diff(
     return games.snapshot_diff(*_catalogue_and_updates(spark, data_dir), old_at)
 
 
-def games_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def games_change_history(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store and return every version of each game with its period of validity."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = warehouse or scratch_warehouse(spark)
     history = games.change_history(*_catalogue_and_updates(spark, data_dir))
     warehouse.replace(games.HISTORY_TABLE, history)
     return warehouse.read(games.HISTORY_TABLE)

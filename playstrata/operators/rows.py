@@ -26,10 +26,10 @@ def on_dates_of(rows: DataFrame, column: str) -> Column:
 
 
 def computed_once(value: Column) -> Column:
-    """A costly value to add with ``withColumn`` and then filter on.
+    """A costly value to add with ``withColumn`` and then filter on or repeat over many rows.
 
-    A filter that is pushed through a plain projection computes the value all over again. It
-    cannot pass the explode of a single element.
+    Spark may compute a plain projection again for each such use, as when it pushes a filter
+    through it. The explode of a single element pins the value down.
     """
     return F.explode(F.array(value))
 

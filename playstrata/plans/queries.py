@@ -1,6 +1,7 @@
 """The layer jobs and their steps, run on the input tables of a data folder.
 
-Jobs that store tables do so in a new scratch warehouse and return what they stored.
+Jobs that store tables do so in the given ``warehouse``, or else in a new scratch one, and return
+what they stored.
 """
 
 from datetime import UTC, datetime
@@ -13,7 +14,7 @@ from playstrata.schemas import ACTIVITY_FIELDS, GAMES, PLAYERS, Dataset
 from playstrata.sources.landing import read_landing, scratch_landing, write_files
 from playstrata.sources.scratch import scratch_folder
 from playstrata.sources.tables import GAMES_INFO, LANDING_FILES, PLAYERS_ACTIVITY, split_by_arrival
-from playstrata.sources.warehouse import scratch_warehouse
+from playstrata.sources.warehouse import Warehouse, scratch_warehouse
 
 _GENRES_AGAINST_OVERALL = """
     WITH catalogued AS (
@@ -29,25 +30,31 @@ _GENRES_AGAINST_OVERALL = """
 """
 
 
-def bronze_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_layer_job(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Load all landed files into both bronze tables; return the activity table."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = warehouse or scratch_warehouse(spark)
     bronze.run(warehouse, scratch_landing(LANDING_FILES.read(spark, data_dir)))
     return warehouse.read(bronze.ACTIVITY_TABLE)
 
 
-def silver_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_layer_job(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store the raw tables as bronze and clean them into silver; return the activity table."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = warehouse or scratch_warehouse(spark)
     games, activity = GAMES_INFO.read(spark, data_dir), _activity(spark, data_dir)
     warehouse.replace_all({bronze.GAMES_TABLE: games, bronze.ACTIVITY_TABLE: activity})
     silver.run(warehouse)
     return warehouse.read(silver.ACTIVITY_TABLE)
 
 
-def gold_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_layer_job(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store silver and compute the three gold tables from it; return their rows stacked."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = warehouse or scratch_warehouse(spark)
     silver.store(warehouse, GAMES_INFO.read(spark, data_dir), _activity(spark, data_dir))
     gold.run(warehouse)
     return gold.stacked_reports(warehouse)
@@ -121,9 +128,11 @@ def session_duration_local_zone(
     )
 
 
-def join_activities_games(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_activities_games(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store and return the wide silver table: each activity with its game's attributes."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = warehouse or scratch_warehouse(spark)
     games = GAMES_INFO.read(spark, data_dir)
     silver.store_wide_activity(warehouse, games, _activity(spark, data_dir))
     return warehouse.read(silver.WIDE_ACTIVITY_TABLE)
@@ -144,9 +153,11 @@ def player_level_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.player_level_metrics(clean_activities(spark, data_dir))
 
 
-def catalog_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_sql(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store silver and gold, then compare each genre with the overall session length in SQL."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = warehouse or scratch_warehouse(spark)
     silver.store(warehouse, GAMES_INFO.read(spark, data_dir), _activity(spark, data_dir))
     gold.run(warehouse)
     return warehouse.sql(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playstrata.functions import json_text
 from playstrata.functions.times import HOUR, period_number, utc_date
 from playstrata.operators.joins import lookup
+from playstrata.operators.rows import computed_once
 from playstrata.schemas import DATASETS, DELIVERY_INTERVAL_HOURS
 from playstrata.sources.landing import CORRUPT_FIELD, dataset_of, delivered_files
 from playstrata.sources.scratch import materialize
@@ -74,14 +75,11 @@ def inferred_fields(files: DataFrame) -> DataFrame:
     Whole and fractional numbers together are a double; any other mix, or no value, is a string.
     A broken file contributes only the field ``_corrupt_record``.
     """
-    body = F.col("body")
-    broken = F.array(F.create_map(F.lit(CORRUPT_FIELD), F.lit(None).cast("variant")))
+    only_corrupt = F.array(F.create_map(F.lit(CORRUPT_FIELD), F.lit(None).cast("variant")))
+    records = F.coalesce(json_text.record_maps(F.col("body")), only_corrupt)
     fields = (
-        delivered_files(files)
-        .where(~json_text.is_blank(body))
-        .withColumn("record", F.explode(F.coalesce(json_text.record_maps(body), broken)))
-        .select("dataset", F.explode("record").alias("field", "value"))
-        .select("dataset", "field", json_text.written_type(F.col("value")).alias("written"))
+        _record_shapes(files.where(~json_text.is_blank(F.col("body"))), records)
+        .select("dataset", F.explode("types").alias("field", "written"))
         .distinct()
     )
     data_type = (
@@ -98,34 +96,22 @@ def schema_drift(files: DataFrame) -> DataFrame:
     The ``issue`` is ``undeclared``, ``missing`` (an explicit null is present) or ``mistyped``.
     """
     declared_types = _declared_types(F.col("dataset"))
-    names = F.array_union(F.map_keys("record"), F.map_keys(declared_types))
-    fields = (
-        delivered_files(files)
-        .withColumn("landing_date", utc_date("landed_at"))
-        .withColumn("record", F.explode(json_text.record_maps(F.col("body"))))
-        .withColumn("field", F.explode(names))
-    )
-    value = F.try_element_at("record", F.col("field"))
-    per_file = fields.groupBy(
-        "dataset",
-        "landing_date",
-        "path",
-        "field",
-        value.isNotNull().alias("present"),
-        json_text.written_type(value).alias("written"),
-    ).count()
-
-    declared, written = F.try_element_at(declared_types, F.col("field")), F.col("written")
+    field = F.col("field")
+    declared, written = F.try_element_at(declared_types, field), F.try_element_at("types", field)
     fits = (written == declared) | ((written == "bigint") & (declared == "double"))
     issue = (
         F.when(declared.isNull(), "undeclared")
-        .when(~F.col("present"), "missing")
+        .when(~F.map_contains_key("types", field), "missing")
         .when(~fits, "mistyped")
     )
+    names = F.array_union(F.map_keys("types"), F.map_keys(declared_types))
     return (
-        per_file.groupBy("dataset", "landing_date", "field", issue.alias("issue"))
-        .agg(F.sum("count").alias("records"), F.count_distinct("path").alias("files"))
+        _record_shapes(files, json_text.record_maps(F.col("body")))
+        .withColumn("field", F.explode(names))
+        .withColumn("issue", issue)
         .where(F.col("issue").isNotNull())
+        .groupBy("dataset", utc_date("landed_at").alias("landing_date"), "field", "issue")
+        .agg(F.sum("records").alias("records"), F.count_distinct("path").alias("files"))
     )
 
 
@@ -159,6 +145,22 @@ def delivery_gaps(files: DataFrame, interval: int = DELIVERY_INTERVAL_HOURS * HO
     )
 
 
+def _record_shapes(files: DataFrame, records: Column) -> DataFrame:
+    """Each delivered file's distinct maps from field names to written ``types``, usually just one.
+
+    ``records`` gives a file's records; in the result it counts those of the shape.
+    """
+    names, types = F.map_keys("record"), json_text.written_types(F.col("record"))
+    return (
+        delivered_files(files)
+        .select("path", "landed_at", F.explode(records).alias("record"))
+        .groupBy("path", "landed_at", names.alias("names"), types.alias("types"))
+        .agg(F.count("*").alias("records"))
+        .withColumn("dataset", computed_once(dataset_of("path")))
+        .withColumn("types", computed_once(F.map_from_arrays("names", "types")))
+    )
+
+
 def _declared_types(folder: Column) -> Column:
     """The map from field name to declared type for the dataset in ``folder``."""
     schemas = []

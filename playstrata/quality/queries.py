@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playstrata.plans.refresh import scratch_refresh
 from playstrata.quality import keys, landed_files, profiles, reconciliation, validation
-from playstrata.sources.landing import read_file_table, scratch_landing
+from playstrata.sources.landing import read_file_table, scratch_landing, small_file_scans
+from playstrata.sources.scratch import materialize
 from playstrata.sources.tables import (
     GAMES_INFO,
     GAMES_UPDATES,
@@ -13,12 +14,14 @@ from playstrata.sources.tables import (
     activity_and_games,
     files_to_parse,
 )
-from playstrata.sources.warehouse import scratch_warehouse
+from playstrata.sources.warehouse import Warehouse, scratch_warehouse
 
 
-def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_file_audit(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Classify every landed file and quarantine the lossy ones; return the stored audit."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = warehouse or scratch_warehouse(spark)
     landed_files.audit(warehouse, files_to_parse(spark, data_dir))
     return warehouse.read(landed_files.AUDIT_TABLE)
 
@@ -31,7 +34,8 @@ def landing_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types found in a landing folder when no schema is declared."""
     landing = scratch_landing(LANDING_FILES.read(spark, data_dir))
-    return landed_files.inferred_fields(read_file_table(spark, landing))
+    with small_file_scans(spark):
+        return materialize(landed_files.inferred_fields(read_file_table(spark, landing)))
 
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +48,11 @@ def landing_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_files.delivery_gaps(LANDING_FILES.read(spark, data_dir))
 
 
-def activity_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_quarantine(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store sound and faulty activity apart; return the faulty records with their reasons."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = warehouse or scratch_warehouse(spark)
     validation.quarantine(warehouse, PLAYERS_ACTIVITY.read(spark, data_dir))
     return warehouse.read(validation.QUARANTINE_TABLE)
 

@@ -13,7 +13,12 @@ Result = TypeVar("Result")
 # Spark's default timestamp encoding has no statistics, so scans could not skip files by time.
 WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
-BASE_SETTINGS = WRITE_SETTINGS | {
+# At Spark's default cost per file, a task reads 32 files at most and writes a tiny one from them.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": str(256 * 1024)}
+
+BASE_SETTINGS = {
+    **WRITE_SETTINGS,
+    **SMALL_FILE_SETTINGS,
     # No result depends on the session zone, but times parse faster and print as UTC in this one.
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from playstrata.functions.json_text import STRICT_JSON, is_blank, typed_records
 from playstrata.functions.measures import sum_or_zero
 from playstrata.schemas import DATASETS, Dataset
-from playstrata.session import parallelism, scoped_settings
+from playstrata.session import SMALL_FILE_SETTINGS, parallelism, scoped_settings
 from playstrata.sources.scratch import scratch_folder
 from playstrata.sources.storage import Folder
 from playstrata.sources.tables import FILE_STREAM_OPTIONS
@@ -47,16 +47,10 @@ _READ_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": _JSON_NAMES, *
 
 
 def small_file_scans(spark: SparkSession) -> AbstractContextManager[None]:
-    """Tune the scans that run inside a block for very many small files.
-
-    By default Spark gives a task no more than 32 files to read, which also means as many tiny
-    output files, and a stream spends a whole task on looking up each new file.
-    """
-    settings = {
-        "spark.sql.files.openCostInBytes": str(256 * 1024),
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark)),
-    }
-    return scoped_settings(spark, settings)
+    """Tune the scans that run inside a block for very many small files."""
+    # By default a stream spends a whole task on looking up each new file.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))}
+    return scoped_settings(spark, SMALL_FILE_SETTINGS | listing)
 
 
 def dataset_of(path: Column | str) -> Column:

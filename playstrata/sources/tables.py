@@ -32,7 +32,11 @@ class InputTable:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """All rows of the table."""
-        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+        return self.read_files(spark, f"{data_dir}/{self.name}.parquet")
+
+    def read_files(self, spark: SparkSession, location: str) -> DataFrame:
+        """The rows of any Parquet file or folder that has the table's columns."""
+        return spark.read.schema(self.schema).parquet(location)
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table's rows as a stream; files added to a table folder arrive as new batches."""

@@ -1,4 +1,8 @@
-"""The streaming jobs, run on the input tables of a data folder until all rows have arrived."""
+"""The streaming jobs, run on the input tables of a data folder until all rows have arrived.
+
+They store into a new scratch warehouse. Given a lasting ``warehouse`` instead, they resume where
+they last stopped, and with an interval ``every`` they keep running.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,7 +10,7 @@ from playstrata.plans import bronze, gold, silver
 from playstrata.schemas import ACTIVITY_FIELDS, GAMES, PLAYERS
 from playstrata.sources.landing import landed_records, scratch_landing
 from playstrata.sources.tables import GAMES_INFO, LANDING_FILES, PLAYERS_ACTIVITY
-from playstrata.sources.warehouse import scratch_warehouse
+from playstrata.sources.warehouse import Warehouse, scratch_warehouse
 from playstrata.streaming import activity, layers, matching
 from playstrata.streaming.runner import wait_for
 
@@ -18,44 +22,63 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(bronze.ACTIVITY_TABLE).drop("run")
 
 
-def stream_silver_activities(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_activities(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
+) -> DataFrame:
     """Stream the activity into silver; return the stored table."""
-    warehouse = scratch_warehouse(spark)
-    wait_for(layers.start_silver(warehouse, PLAYERS_ACTIVITY.stream(spark, data_dir)))
+    warehouse = warehouse or scratch_warehouse(spark)
+    records = PLAYERS_ACTIVITY.stream(spark, data_dir)
+    wait_for(layers.start_silver(warehouse, records, every=every))
     return warehouse.read(silver.ACTIVITY_TABLE)
 
 
-def stream_gold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_gold_metrics(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
+) -> DataFrame:
     """Stream the activity into the three gold reports; return their rows stacked."""
-    warehouse, games = scratch_warehouse(spark), GAMES_INFO.read(spark, data_dir)
-    wait_for(layers.start_gold(warehouse, PLAYERS_ACTIVITY.stream(spark, data_dir), games))
+    warehouse = warehouse or scratch_warehouse(spark)
+    games = GAMES_INFO.read(spark, data_dir)
+    records = PLAYERS_ACTIVITY.stream(spark, data_dir)
+    wait_for(layers.start_gold(warehouse, records, games, every=every))
     return gold.stacked_reports(warehouse)
 
 
-def stream_activity_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_activity_dedupe(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
+) -> DataFrame:
     """Drop re-delivered records from the activity stream; return the stored distinct ones."""
-    warehouse = scratch_warehouse(spark)
-    wait_for(activity.start_dedupe(warehouse, PLAYERS_ACTIVITY.stream(spark, data_dir)))
+    warehouse = warehouse or scratch_warehouse(spark)
+    records = PLAYERS_ACTIVITY.stream(spark, data_dir)
+    wait_for(activity.start_dedupe(warehouse, records, every=every))
     return warehouse.read(activity.DISTINCT_TABLE).select(*ACTIVITY_FIELDS)
 
 
-def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_activity(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
+) -> DataFrame:
     """Stream the activity into hourly figures, setting late records aside; return the figures."""
-    warehouse = scratch_warehouse(spark)
-    wait_for(activity.start_hourly(warehouse, PLAYERS_ACTIVITY.stream(spark, data_dir)))
+    warehouse = warehouse or scratch_warehouse(spark)
+    records = PLAYERS_ACTIVITY.stream(spark, data_dir)
+    wait_for(activity.start_hourly(warehouse, records, every=every))
     return warehouse.read(activity.HOURLY_TABLE)
 
 
-def stream_open_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_open_sessions(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
+) -> DataFrame:
     """Follow sessions through the activity stream; return those still open at its end."""
-    warehouse = scratch_warehouse(spark)
-    wait_for(activity.start_open_sessions(warehouse, PLAYERS_ACTIVITY.stream(spark, data_dir)))
+    warehouse = warehouse or scratch_warehouse(spark)
+    records = PLAYERS_ACTIVITY.stream(spark, data_dir)
+    wait_for(activity.start_open_sessions(warehouse, records, every=every))
     return warehouse.read(activity.OPEN_SESSIONS_TABLE)
 
 
-def stream_activity_game_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_activity_game_match(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
+) -> DataFrame:
     """Match the streams of landed activity and landed games; return every activity's outcome."""
-    warehouse, files = scratch_warehouse(spark), LANDING_FILES.stream(spark, data_dir)
+    warehouse = warehouse or scratch_warehouse(spark)
+    files = LANDING_FILES.stream(spark, data_dir)
     records, games = landed_records(files, PLAYERS), landed_records(files, GAMES)
-    wait_for(matching.start_matching(warehouse, records, games))
+    wait_for(matching.start_matching(warehouse, records, games, every=every))
     return warehouse.read(matching.MATCHES_TABLE).drop("landing_date")

@@ -16,10 +16,13 @@ from tests.records import deliver
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A local session in a zone far from UTC, so that any reliance on the zone shows."""
+    """A local session that retries a failed task once.
+
+    Its zone is far from UTC, so that any reliance on the zone shows.
+    """
     session = build_session(
         overrides={
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -1,62 +1,27 @@
 """Streams that are stopped, fed out of order and made to repeat a batch lose and double nothing."""
 
 import random
-from collections.abc import Callable
 from pathlib import Path
-from typing import NamedTuple
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
 
 from playstrata import Warehouse
-from playstrata.plans import gold, silver
-from playstrata.schemas import ACTIVITY_FIELDS, GAMES, PLAYERS
-from playstrata.sources.landing import landed_records, write_files
-from playstrata.sources.tables import GAMES_INFO, LANDING_FILES, PLAYERS_ACTIVITY, InputTable
+from playstrata.sources.landing import write_files
+from playstrata.sources.tables import GAMES_INFO, LANDING_FILES, PLAYERS_ACTIVITY
 from playstrata.statements import statement
-from playstrata.streaming import activity, layers, matching
-from playstrata.streaming.runner import wait_for
+from playstrata.streaming import layers, queries
 from tests.comparison import assert_matches_sql, rows_of
 from tests.records import deliver, files_of, game, landed_file, play
 
-
-class Job(NamedTuple):
-    source: InputTable
-    start: Callable[[Warehouse, DataFrame, DataFrame], list]
-    result: Callable[[Warehouse], DataFrame]
-
-
-JOBS = {
-    "stream_silver_activities": Job(
-        PLAYERS_ACTIVITY,
-        lambda warehouse, rows, _: layers.start_silver(warehouse, rows),
-        lambda warehouse: warehouse.read(silver.ACTIVITY_TABLE),
-    ),
-    "stream_gold_metrics": Job(PLAYERS_ACTIVITY, layers.start_gold, gold.stacked_reports),
-    "stream_activity_dedupe": Job(
-        PLAYERS_ACTIVITY,
-        lambda warehouse, rows, _: activity.start_dedupe(warehouse, rows),
-        lambda warehouse: warehouse.read(activity.DISTINCT_TABLE).select(*ACTIVITY_FIELDS),
-    ),
-    "stream_hourly_activity": Job(
-        PLAYERS_ACTIVITY,
-        lambda warehouse, rows, _: activity.start_hourly(warehouse, rows),
-        lambda warehouse: warehouse.read(activity.HOURLY_TABLE),
-    ),
-    "stream_open_sessions": Job(
-        PLAYERS_ACTIVITY,
-        lambda warehouse, rows, _: activity.start_open_sessions(warehouse, rows),
-        lambda warehouse: warehouse.read(activity.OPEN_SESSIONS_TABLE),
-    ),
-    "stream_activity_game_match": Job(
-        LANDING_FILES,
-        lambda warehouse, files, _: matching.start_matching(
-            warehouse, landed_records(files, PLAYERS), landed_records(files, GAMES)
-        ),
-        lambda warehouse: warehouse.read(matching.MATCHES_TABLE).drop("landing_date"),
-    ),
-}
+STREAMS = (
+    queries.stream_silver_activities,
+    queries.stream_gold_metrics,
+    queries.stream_activity_dedupe,
+    queries.stream_hourly_activity,
+    queries.stream_open_sessions,
+    queries.stream_activity_game_match,
+)
 
 
 def restarted_before_the_last_commit(warehouse: Warehouse) -> Warehouse:
@@ -69,20 +34,23 @@ def restarted_before_the_last_commit(warehouse: Warehouse) -> Warehouse:
     return Warehouse(warehouse.spark, str(warehouse.root), prefix=warehouse.prefix, scratch=True)
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("stream", STREAMS)
 def test_an_interrupted_stream_ends_as_its_statement_says(
-    spark, warehouse, awkward_dir, tmp_path, name
+    spark, warehouse, awkward_dir, tmp_path, stream
 ):
-    job, games = JOBS[name], GAMES_INFO.read(spark, awkward_dir)
-    records = pq.read_table(f"{awkward_dir}/{job.source.name}.parquet").to_pylist()
-    random.Random(8).shuffle(records)
+    def shuffled(table):
+        records = pq.read_table(f"{awkward_dir}/{table.name}.parquet").to_pylist()
+        return random.Random(8).sample(sorted(records, key=str), len(records))
+
+    deliver(tmp_path, GAMES_INFO, shuffled(GAMES_INFO))
     for part in range(3):
-        deliver(tmp_path, job.source, records[part::3])
-        wait_for(job.start(warehouse, job.source.stream(spark, str(tmp_path)), games))
-        assert not job.result(warehouse).isEmpty()
+        for table in (PLAYERS_ACTIVITY, LANDING_FILES):
+            deliver(tmp_path, table, shuffled(table)[part::3])
+        result = stream(spark, str(tmp_path), warehouse)
+        assert not result.isEmpty()
         if part == 1:
             warehouse = restarted_before_the_last_commit(warehouse)
-    assert_matches_sql(job.result(warehouse), statement("streaming", name), awkward_dir)
+    assert_matches_sql(result, statement("streaming", stream.__name__), awkward_dir)
 
 
 def test_an_interrupted_load_takes_each_path_once(spark, warehouse, tmp_path):

@@ -4,7 +4,9 @@ from unittest.mock import patch
 import pytest
 
 from playstrata import cli
+from playstrata.sources.tables import GAMES_UPDATES, PLAYERS_ACTIVITY
 from tests.comparison import rows_of
+from tests.records import deliver, game, play
 
 
 @pytest.fixture
@@ -54,3 +56,30 @@ def test_landed_files_are_ingested_audited_and_compacted(spark, run, tmp_path, c
 def test_a_query_runs_by_name(run, data_dir, capsys):
     run(f"query player_level_metrics --data {data_dir}")
     assert "Mid-Level" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="does not take --warehouse"):
+        run(f"query player_level_metrics --data {data_dir} {{warehouse}}")
+
+
+def test_a_stream_resumes_in_a_lasting_warehouse(spark, run, tmp_path):
+    for session in ("first", "second"):
+        deliver(tmp_path, PLAYERS_ACTIVITY, [play(SessionID=session)])
+        run(f"query stream_silver_activities --data {tmp_path} {{warehouse}}")
+    stored = spark.read.parquet(f"{tmp_path}/warehouse/silver/players_activity")
+    assert rows_of(stored.select("SessionID")) == [("first",), ("second",)]
+
+
+def test_batches_are_added_to_a_stored_warehouse(spark, run, tmp_path):
+    deliver(tmp_path, GAMES_UPDATES, [game()])
+    run(f"merge-games --input {tmp_path}/games_updates.parquet {{warehouse}}")
+    for number, records in enumerate([[], [play(EndTime=None), play()]], start=1):
+        deliver(tmp_path, PLAYERS_ACTIVITY, records)
+        batch = f"--input {tmp_path}/players_activity.parquet --batch {number}"
+        for command in ("merge-sessions", "backfill", "update-gold"):
+            run(f"{command} {batch} {{warehouse}}")
+    figures = """
+        SELECT (SELECT count(*) FROM {0}silver.sessions) AS sessions,
+               (SELECT count(*) FROM {0}silver.activity_by_play_date) AS records,
+               (SELECT Total_QuestsCompleted FROM {0}gold.games_genre_metrics) AS quests
+    """
+    run("sql {warehouse} {output}", figures)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/output")) == [(1, 2, 4)]
