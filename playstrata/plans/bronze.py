@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 
 from playstrata.schemas import DATASETS, GAMES, PLAYERS, Dataset
-from playstrata.sources.landing import read_landing, small_file_scans
+from playstrata.sources.inference import as_inferred
+from playstrata.sources.landing import read_file_table, read_landing, small_file_scans
 from playstrata.sources.warehouse import Table, Warehouse
 
 
@@ -25,12 +26,17 @@ def run(
     infer_schema: bool = False,
     keep_source_path: bool = False,
 ) -> dict[str, int]:
-    """Replace the bronze tables with the whole landed history; return their row counts."""
+    """Replace the bronze tables with the whole landed history; return their row counts.
+
+    With ``infer_schema``, fields and types come from an extra pass over all files.
+    """
     unwanted = [] if keep_source_path else ["source_path"]
     spark = warehouse.spark
     with small_file_scans(spark):
+        if infer_schema:
+            datasets = as_inferred(datasets, read_file_table(spark, landing))
         tables = {
-            table_of(dataset): read_landing(spark, landing, dataset, infer_schema).drop(*unwanted)
+            table_of(dataset): read_landing(spark, landing, dataset).drop(*unwanted)
             for dataset in datasets
         }
         return warehouse.replace_all(tables)

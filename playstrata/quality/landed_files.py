@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from playstrata.functions import json_text
 from playstrata.functions.times import HOUR, period_number, utc_date
 from playstrata.operators.joins import lookup
-from playstrata.operators.rows import computed_once
 from playstrata.schemas import DATASETS, DELIVERY_INTERVAL_HOURS
-from playstrata.sources.landing import CORRUPT_FIELD, dataset_of, delivered_files
+from playstrata.sources.inference import record_shapes
+from playstrata.sources.landing import dataset_of, delivered_files
 from playstrata.sources.scratch import materialize
 from playstrata.sources.warehouse import Table, Warehouse
 
@@ -69,27 +69,6 @@ def resent_files(files: DataFrame) -> DataFrame:
     return lookup(digests, originals, content).where(is_resent).drop("digest")
 
 
-def inferred_fields(files: DataFrame) -> DataFrame:
-    """Each dataset's top-level fields, with the one type that holds all their non-null values.
-
-    Whole and fractional numbers together are a double; any other mix, or no value, is a string.
-    A broken file contributes only the field ``_corrupt_record``.
-    """
-    only_corrupt = F.array(F.create_map(F.lit(CORRUPT_FIELD), F.lit(None).cast("variant")))
-    records = F.coalesce(json_text.record_maps(F.col("body")), only_corrupt)
-    fields = (
-        _record_shapes(files.where(~json_text.is_blank(F.col("body"))), records)
-        .select("dataset", F.explode("types").alias("field", "written"))
-        .distinct()
-    )
-    data_type = (
-        F.when(F.count("written") == 1, F.max("written"))
-        .when(F.bool_and(F.col("written").isin("bigint", "double")), "double")
-        .otherwise("string")
-    )
-    return fields.groupBy("dataset", "field").agg(data_type.alias("data_type"))
-
-
 def schema_drift(files: DataFrame) -> DataFrame:
     """Per dataset, landing date and field: the records and files that depart from the schema.
 
@@ -106,7 +85,7 @@ def schema_drift(files: DataFrame) -> DataFrame:
     )
     names = F.array_union(F.map_keys("types"), F.map_keys(declared_types))
     return (
-        _record_shapes(files, json_text.record_maps(F.col("body")))
+        record_shapes(files, json_text.record_maps(F.col("body")))
         .withColumn("field", F.explode(names))
         .withColumn("issue", issue)
         .where(F.col("issue").isNotNull())
@@ -145,22 +124,6 @@ def delivery_gaps(files: DataFrame, interval: int = DELIVERY_INTERVAL_HOURS * HO
     )
 
 
-def _record_shapes(files: DataFrame, records: Column) -> DataFrame:
-    """Each delivered file's distinct maps from field names to written ``types``, usually just one.
-
-    ``records`` gives a file's records; in the result it counts those of the shape.
-    """
-    names, types = F.map_keys("record"), json_text.written_types(F.col("record"))
-    return (
-        delivered_files(files)
-        .select("path", "landed_at", F.explode(records).alias("record"))
-        .groupBy("path", "landed_at", names.alias("names"), types.alias("types"))
-        .agg(F.count("*").alias("records"))
-        .withColumn("dataset", computed_once(dataset_of("path")))
-        .withColumn("types", computed_once(F.map_from_arrays("names", "types")))
-    )
-
-
 def _declared_types(folder: Column) -> Column:
     """The map from field name to declared type for the dataset in ``folder``."""
     schemas = []

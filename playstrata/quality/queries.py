@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playstrata.plans.refresh import scratch_refresh
 from playstrata.quality import keys, landed_files, profiles, reconciliation, validation
+from playstrata.sources.inference import inferred_fields
 from playstrata.sources.landing import read_file_table, scratch_landing, small_file_scans
 from playstrata.sources.scratch import materialize
 from playstrata.sources.tables import (
@@ -35,7 +36,7 @@ def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types found in a landing folder when no schema is declared."""
     landing = scratch_landing(LANDING_FILES.read(spark, data_dir))
     with small_file_scans(spark):
-        return materialize(landed_files.inferred_fields(read_file_table(spark, landing)))
+        return materialize(inferred_fields(read_file_table(spark, landing)))
 
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

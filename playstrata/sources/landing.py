@@ -19,10 +19,8 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from playstrata.functions.json_text import STRICT_JSON, is_blank, typed_records
 from playstrata.functions.measures import sum_or_zero
@@ -34,16 +32,12 @@ from playstrata.sources.tables import FILE_STREAM_OPTIONS
 
 logger = logging.getLogger(__name__)
 
-# The field that Spark adds to an inferred schema when a file cannot be parsed.
-CORRUPT_FIELD = "_corrupt_record"
-
 _FOLDERS = "|".join(dataset.folder for dataset in DATASETS)
 _DELIVERY_PATH = rf"^({_FOLDERS})/[^/]+/[^/]*\.json\z"
-_JSON_NAMES = "{*.json,%2Ejson}"
 _FILE_URI = "_metadata.file_path"
 
 # Executors list a folder tree in parallel, whereas a glob is expanded one folder at a time.
-_READ_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": _JSON_NAMES, **STRICT_JSON}
+_READ_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "{*.json,%2Ejson}", **STRICT_JSON}
 
 
 def small_file_scans(spark: SparkSession) -> AbstractContextManager[None]:
@@ -63,17 +57,14 @@ def delivered_files(files: DataFrame) -> DataFrame:
     return files.withColumn("dataset", dataset_of("path")).where(F.col("dataset").isNotNull())
 
 
-def read_landing(
-    spark: SparkSession, landing: str, dataset: Dataset, infer_schema: bool = False
-) -> DataFrame:
+def read_landing(spark: SparkSession, landing: str, dataset: Dataset) -> DataFrame:
     """Every landed record of a dataset, with the relative ``source_path`` of its file.
 
     Only a file's first JSON value counts. A broken file gives one all-null row, a blank one none.
-    With ``infer_schema``, fields and types come from an extra pass over all files.
     """
     reader = spark.read.options(multiLine=True, **_READ_OPTIONS)
-    schema = _inferred_schema(spark, landing, dataset) if infer_schema else dataset.schema
-    return _from_deliveries(reader.schema(schema).json(f"{landing}/{dataset.folder}"), landing)
+    records = reader.schema(dataset.schema).json(f"{landing}/{dataset.folder}")
+    return _from_deliveries(records, landing)
 
 
 def stream_landing(spark: SparkSession, landing: str, dataset: Dataset) -> DataFrame:
@@ -142,27 +133,6 @@ def scratch_landing(files: DataFrame) -> str:
     return landing
 
 
-def _inferred_schema(spark: SparkSession, landing: str, dataset: Dataset) -> StructType:
-    """The schema that Spark infers from all files, or the declared one if none has a record.
-
-    A table cannot hold names that differ only in case, so the declared or first spelling stays.
-    """
-    reader = spark.read.options(multiLine=True, **STRICT_JSON)
-    try:
-        with scoped_settings(spark, {"spark.sql.caseSensitive": "true"}):
-            found = reader.json(f"{landing}/{dataset.folder}/*/{_JSON_NAMES}").schema
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        found = StructType()
-    if not set(found.names) - {CORRUPT_FIELD}:
-        return dataset.schema
-    spellings = {name.lower(): name for name in [*reversed(found.names), *dataset.schema.names]}
-    if clashing := sorted(set(found.names) - set(spellings.values())):
-        logger.warning("Fields of %s left out for their case: %s", dataset.folder, clashing)
-    return StructType([field for field in found if field.name not in clashing])
-
-
 def _from_deliveries(records: DataFrame, landing: str) -> DataFrame:
     """The records of files that lie directly in a date folder; other files are never opened."""
     at_depth = rf"{_root_pattern(records.sparkSession, landing)}(?:/[^/]++){{3}}\z"

@@ -38,26 +38,6 @@ def test_every_file_is_classified_and_lossy_ones_are_kept_whole(spark, warehouse
     assert rows_of(warehouse.read(landed_files.QUARANTINE_TABLE).select("path", "body")) == lossy
 
 
-def test_one_value_can_change_an_inferred_type(spark):
-    bodies = [
-        '[{"whole": 1, "fraction": 1, "power": 1, "mixed": 1, "unset": null, "flag": true}]',
-        '{"whole": -2, "fraction": 7.0, "power": 1e3, "mixed": false, "list": [], "object": {}}',
-        "[{",
-    ]
-    files = files_of(spark, [landed_file(f"Games/d/{n}.json", b) for n, b in enumerate(bodies)])
-    assert dict(rows_of(landed_files.inferred_fields(files).drop("dataset"))) == {
-        "whole": "bigint",
-        "fraction": "double",
-        "power": "double",
-        "mixed": "string",
-        "unset": "string",
-        "flag": "boolean",
-        "list": "array",
-        "object": "struct",
-        "_corrupt_record": "string",
-    }
-
-
 def test_drift_tells_an_explicit_null_from_a_missing_field(spark):
     drifted = game(Rating=None, Game_Length=7.0, genre=None)
     del drifted["Genre"]
