@@ -42,8 +42,12 @@ _READ_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "{*.json,%2Ejs
 
 def small_file_scans(spark: SparkSession) -> AbstractContextManager[None]:
     """Tune the scans that run inside a block for very many small files."""
-    # By default a stream spends a whole task on looking up each new file.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))}
+    listing = {
+        # Even a few date folders hold too many files to list one after the other.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "4",
+        # By default a stream spends a whole task on looking up each new file.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark)),
+    }
     return scoped_settings(spark, SMALL_FILE_SETTINGS | listing)
 
 
