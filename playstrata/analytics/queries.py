@@ -20,7 +20,7 @@ def custom_level_bands(
 def publisher_metrics(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store and return the gold report per publisher."""
+    """Store and return each publisher's catalogue size, audience, play time and spending."""
     warehouse = warehouse or scratch_warehouse(spark)
     report = catalogue.publisher_metrics(*activity_and_games(spark, data_dir))
     warehouse.replace(catalogue.PUBLISHER_TABLE, report)
@@ -48,7 +48,7 @@ def genre_rating_level_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_games_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most played games of each genre and week."""
+    """Weekly charts: the ten games of each genre with the most seconds played."""
     return catalogue.weekly_charts(*activity_and_games(spark, data_dir))
 
 
@@ -58,17 +58,17 @@ def release_age_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact median and tail session lengths per game."""
+    """Exact median and tail session lengths per game, which the means in gold hide."""
     return games.duration_percentiles(PLAYERS_ACTIVITY.read(spark, data_dir))
 
 
 def experience_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions that earned far more experience than is usual in their game."""
+    """Sessions with far more experience than is usual in their game, as leads on cheating."""
     return games.experience_outliers(PLAYERS_ACTIVITY.read(spark, data_dir))
 
 
 def game_economy_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Currency earned, spent and left in circulation per game and day."""
+    """Currency earned, spent and left in circulation per game and day, to spot inflation."""
     return games.daily_economy(PLAYERS_ACTIVITY.read(spark, data_dir))
 
 
@@ -78,22 +78,22 @@ def game_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def game_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of games that share players."""
+    """The pairs of games that share two or more players, for cross-promotion and bundles."""
     return games.audience_overlap(PLAYERS_ACTIVITY.read(spark, data_dir))
 
 
 def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most simultaneous sessions that each game has had, and when."""
+    """The most simultaneous sessions that each game has had, and when, for capacity planning."""
     return load.peak_concurrent_sessions(PLAYERS_ACTIVITY.read(spark, data_dir))
 
 
 def hourly_play_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The load per clock hour and genre."""
+    """The load per clock hour and genre, with each session spread over the hours it covers."""
     return load.hourly_play_time(*activity_and_games(spark, data_dir))
 
 
 def player_spend_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All players ranked by in-game spending, with cumulative shares."""
+    """All players ranked by in-game spending, showing how much the top spenders account for."""
     return players.spend_ranking(PLAYERS_ACTIVITY.read(spark, data_dir))
 
 
@@ -113,7 +113,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def play_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's longest run of play days and longest absence."""
+    """Each player's longest run of play days and longest absence, as measures of habit."""
     return engagement.play_streaks(PLAYERS_ACTIVITY.read(spark, data_dir))
 
 

@@ -100,6 +100,8 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 def _update_gold(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add a batch of activity to the running totals and refresh the gold reports from them."""
     warehouse = _warehouse(spark, options)
+    if warehouse.checkpoint(reports.TOTALS_TABLE).exists():
+        raise SystemExit("A stream keeps this warehouse's totals, under batch numbers of its own")
     records = silver.clean_activities(PLAYERS_ACTIVITY.read_files(spark, options.input))
     reports.add_increment(warehouse, records, warehouse.read(silver.GAMES_TABLE), options.batch)
 

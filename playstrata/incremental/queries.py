@@ -34,7 +34,7 @@ LANDING_CUT_OFF = datetime(2024, 5, 4, 20, tzinfo=UTC)
 def bronze_incremental_load(
     spark: SparkSession, data_dir: str, cut_off: datetime = LANDING_CUT_OFF
 ) -> DataFrame:
-    """Load the early files, then the rest, then nothing new; return each file's run and rows."""
+    """Append only unseen files to bronze in three runs; return each file's run and rows."""
     warehouse, landing = scratch_warehouse(spark), scratch_folder(spark, "landing")
     early, late = split_by_arrival(LANDING_FILES.read(spark, data_dir), cut_off)
     for run, arrivals in enumerate([early, late, None], start=1):
@@ -47,7 +47,7 @@ def bronze_incremental_load(
 def landing_compaction(
     spark: SparkSession, data_dir: str, target_bytes: int = compaction.TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Rewrite the landed files as JSON Lines; return the counts of each dataset and day."""
+    """Rewrite the many small files as few splittable ones; return counts per dataset and day."""
     output = f"{scratch_folder(spark, 'compaction')}/records"
     return compaction.compact(files_to_parse(spark, data_dir), output, target_bytes)
 
@@ -97,7 +97,7 @@ def silver_late_backfill(
 def gold_incremental_refresh(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Refresh the genre report month by landing month; return it as it stood after each."""
+    """Keep the genre report current from each month's new rows alone; return every stage."""
     warehouse = warehouse or scratch_warehouse(spark)
     warehouse.replace(silver.GAMES_TABLE, silver.clean_games(GAMES_INFO.read(spark, data_dir)))
     catalogue = warehouse.read(silver.GAMES_TABLE)
@@ -119,7 +119,7 @@ def gold_incremental_refresh(
 
 
 def session_metrics_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The session report as each daily 20:00 run would have shown it."""
+    """The session report as each 20:00 run showed it: the history that overwrites erase."""
     activities = silver.clean_activities(PLAYERS_ACTIVITY.read(spark, data_dir))
     return reports.session_metrics_by_run(activities)
 

@@ -12,7 +12,7 @@ CUT_OFF = date(2024, 4, 1)
 
 
 def player_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's play-style features and one of five segments."""
+    """Each player's style of play and one of five segments, a finer grouping than levels."""
     return segments.segment_players(PLAYERS_ACTIVITY.read(spark, data_dir))
 
 
@@ -29,10 +29,10 @@ def churn_prediction(spark: SparkSession, data_dir: str, cut_off: date = CUT_OFF
 def session_duration_model(
     spark: SparkSession, data_dir: str, cut_off: date = CUT_OFF
 ) -> DataFrame:
-    """The predicted length of each session started from the cut-off on, beside the actual one."""
+    """Each later session's length as predicted at its start, so that open ones get an estimate."""
     return durations.predict_durations(*activity_and_games(spark, data_dir), cut_off)
 
 
 def game_recommendations(spark: SparkSession, data_dir: str, cut_off: date = CUT_OFF) -> DataFrame:
-    """Ten games for each player that they had not played by the cut-off."""
+    """Ten unplayed games for each player, learned from how others move between games."""
     return recommendations.recommend_games(*activity_and_games(spark, data_dir), cut_off)

@@ -40,7 +40,7 @@ def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Undeclared, missing and mistyped fields per dataset and landing date."""
+    """Undeclared, missing and mistyped fields per day, which show when the source changed."""
     return landed_files.schema_drift(files_to_parse(spark, data_dir))
 
 
@@ -89,7 +89,7 @@ def overlapping_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values, range and longest text of each activity field."""
+    """Nulls, distinct values, range and longest text of each field, for a first look at a feed."""
     return profiles.column_profile(PLAYERS_ACTIVITY.read(spark, data_dir).drop("landed_at"))
 
 

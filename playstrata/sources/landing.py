@@ -138,7 +138,7 @@ def scratch_landing(files: DataFrame) -> str:
 
 
 def _from_deliveries(records: DataFrame, landing: str) -> DataFrame:
-    """The records of files that lie directly in a date folder; other files are never opened."""
+    """The records of files that lie directly in a date folder, with their ``source_path``."""
     at_depth = rf"{_root_pattern(records.sparkSession, landing)}(?:/[^/]++){{3}}\z"
     path = _decoded(F.substring_index(_FILE_URI, "/", -3))
     return records.where(F.col(_FILE_URI).rlike(at_depth)).withColumn("source_path", path)

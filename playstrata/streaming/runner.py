@@ -48,6 +48,9 @@ def for_each_batch(
     every: str | None,
 ) -> StreamingQuery:
     """Hand each batch's new or changed rows to ``store``, which must tolerate a repeated batch."""
+    # A new stream numbers its batches from 0, and would overwrite what is filed under those.
+    if warehouse.exists(table) and not warehouse.checkpoint(table).exists():
+        raise ValueError(f"{warehouse.name(table)} holds rows, but its stream has no checkpoint")
     writer = rows.writeStream.outputMode("update").foreachBatch(store)
     return _start(warehouse, table, writer, every)
 

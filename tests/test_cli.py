@@ -4,7 +4,7 @@ from unittest.mock import patch
 import pytest
 
 from playstrata import cli
-from playstrata.sources.tables import GAMES_UPDATES, PLAYERS_ACTIVITY
+from playstrata.sources.tables import GAMES_INFO, GAMES_UPDATES, PLAYERS_ACTIVITY
 from tests.comparison import rows_of
 from tests.records import deliver, game, play
 
@@ -68,6 +68,18 @@ def test_a_stream_resumes_in_a_lasting_warehouse(spark, run, tmp_path):
     assert rows_of(stored.select("SessionID")) == [("first",), ("second",)]
 
 
+@pytest.mark.parametrize("stream_first", [True, False])
+def test_batches_and_a_stream_never_share_the_gold_totals(run, tmp_path, stream_first):
+    deliver(tmp_path, GAMES_INFO, [game()])
+    deliver(tmp_path, PLAYERS_ACTIVITY, [play()])
+    run(f"query silver_layer_job --data {tmp_path} {{warehouse}}")
+    stream = f"query stream_gold_metrics --data {tmp_path} {{warehouse}}"
+    batch = f"update-gold --input {tmp_path}/players_activity.parquet --batch 0 {{warehouse}}"
+    run(stream if stream_first else batch)
+    with pytest.raises((SystemExit, ValueError), match="A stream keeps|has no checkpoint"):
+        run(batch if stream_first else stream)
+
+
 def test_batches_are_added_to_a_stored_warehouse(spark, run, tmp_path):
     deliver(tmp_path, GAMES_UPDATES, [game()])
     run(f"merge-games --input {tmp_path}/games_updates.parquet {{warehouse}}")
