@@ -68,6 +68,7 @@ def merge_sessions(warehouse: Warehouse, activity: DataFrame, batch: int) -> Non
     candidates = incoming = having(activity, "SessionID").withColumns(
         {"first_seen_week": utc_week("landed_at"), "is_new": F.lit(True)}
     )
+    warehouse.recover(SESSIONS_TABLE)
     if warehouse.exists(SESSIONS_TABLE):
         stored = warehouse.read(SESSIONS_TABLE, _winners(incoming).schema)
         touched = _touched_weeks(stored, incoming).withColumn("is_new", F.lit(False))

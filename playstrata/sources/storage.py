@@ -66,16 +66,40 @@ class Folder:
         The current contents stay readable meanwhile, also to the job that replaces them, and a
         failure leaves them as they were. They are never deleted: they move to ``_previous``.
         """
-        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        stamp = _new_stamp()
         staging = self.parent / f"_staging/{self.name}-{stamp}"
         try:
             yield staging
         except Exception:
             self._fs.delete(staging._path, True)
             raise
-        if self.exists():
-            self._move_to(self._previous_versions() / stamp)
-        staging._move_to(self)
+        self._swap_in(staging, self._previous_versions() / stamp, levels=0)
+
+    @contextmanager
+    def partial_replacement(self, levels: int) -> Iterator["Folder"]:
+        """A :meth:`replacement` of only those folders, ``levels`` down, that the new one holds.
+
+        That takes many moves. If the process dies among them, :meth:`recover` makes the rest.
+        """
+        self.recover(levels)
+        staging = self._staged_parts() / _new_stamp()
+        try:
+            yield staging
+        except Exception:
+            self._fs.delete(staging._path, True)
+            raise
+        # The folder for the old parts is also the sign that the new ones are complete.
+        self._previous_parts(staging.name).create()
+        self.recover(levels)
+
+    def recover(self, levels: int) -> None:
+        """Finish any :meth:`partial_replacement` that was written in full but not yet moved in."""
+        for stamp in self._staged_parts().subfolders():
+            staging, set_aside = self._staged_parts() / stamp, self._previous_parts(stamp)
+            if set_aside.exists():
+                self._swap_in(staging, set_aside, levels)
+                if staging.exists():
+                    staging._move_to(set_aside / "_finished")
 
     def last_complete(self) -> "Folder":
         """This folder, or its newest earlier version if a replacement stopped between its moves."""
@@ -96,7 +120,28 @@ class Folder:
     def _previous_versions(self) -> "Folder":
         return self.parent / f"_previous/{self.name}"
 
+    def _staged_parts(self) -> "Folder":
+        return self.parent / f"_staging/{self.name}"
+
+    def _previous_parts(self, stamp: str) -> "Folder":
+        """Hidden among the previous versions, since it is not a whole one."""
+        return self._previous_versions() / f"_parts-{stamp}"
+
+    def _swap_in(self, new: "Folder", set_aside: "Folder", levels: int) -> None:
+        if not self.exists():
+            new._move_to(self)
+        elif levels:
+            for name in new.subfolders():
+                (self / name)._swap_in(new / name, set_aside / name, levels - 1)
+        else:
+            self._move_to(set_aside)
+            new._move_to(self)
+
     def _move_to(self, target: "Folder") -> None:
         target.parent.create()
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
+
+
+def _new_stamp() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"

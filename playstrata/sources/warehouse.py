@@ -97,6 +97,7 @@ class Warehouse:
         if self.transactional:
             written = self._write(table, rows, location, "overwrite", overwriteSchema="true")
         else:
+            self.recover(table)
             with location.replacement() as staging:
                 written = self._write(table, rows, staging, "errorifexists")
         return self._publish(table, rows.schema, written)
@@ -109,14 +110,30 @@ class Warehouse:
         return {table.name: count for table, count in zip(tables, counts, strict=True)}
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> int:
-        """Replace the partitions that ``rows`` fall in, leaving all other files untouched."""
+        """Replace the partitions that ``rows`` fall in, leaving all other files untouched.
+
+        Spark's own overwrite of plain files deletes each partition before it moves the new one
+        in, so a process that died in between would lose it. Here, :meth:`recover` completes it.
+        """
         if not table.partition_by:
             raise ValueError(f"{self.name(table)} has no partitions")
-        written = self._write(
-            table, rows, self.location(table), "overwrite", partitionOverwriteMode="dynamic"
-        )
+        folder = self.location(table)
+        if self.transactional:
+            dynamic = {"partitionOverwriteMode": "dynamic"}
+            written = self._write(table, rows, folder, "overwrite", **dynamic)
+        else:
+            with folder.partial_replacement(len(table.partition_by)) as staging:
+                written = self._write(table, rows, staging, "errorifexists")
         return self._publish(table, rows.schema, written)
 
+    def recover(self, table: Table) -> None:
+        """Finish a :meth:`replace_partitions` whose process died while moving partitions in.
+
+        Replacing does so by itself. A writer that first reads the table must call it before that.
+        """
+        if table.partition_by and not self.transactional:
+            self.location(table).recover(len(table.partition_by))
+
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows to a table and return their number."""
         written = self._write(table, rows, self.location(table), "append")

@@ -5,6 +5,7 @@ import pytest
 from playstrata.incremental import activity
 from playstrata.plans import silver
 from tests.comparison import rows_of
+from tests.crashes import dying_after
 from tests.records import activity_of, at, play, stored_files
 
 JANUARY, MARCH, MAY = at("2024-01-02T00:00"), at("2024-03-02T00:00"), at("2024-05-02T00:00")
@@ -42,6 +43,19 @@ def test_merged_sessions_do_not_depend_on_order_or_replays(spark, warehouse, ord
     assert warehouse.read(activity.UNIDENTIFIED_TABLE).count() == 2
 
 
+def test_a_merge_that_died_with_a_week_moved_out_loses_no_session(spark, warehouse):
+    first = [play(SessionID="bystander", Deaths=1), play(SessionID="corrected", Deaths=1)]
+    correction = activity_of(spark, [play(SessionID="corrected", Deaths=2, landed_at=MAY)])
+    activity.merge_sessions(warehouse, activity_of(spark, first), 1)
+    with dying_after(moves=2):
+        activity.merge_sessions(warehouse, correction, 2)
+    assert stored_files(warehouse.location(activity.SESSIONS_TABLE)) == {}
+
+    activity.merge_sessions(warehouse, correction, 2)
+    merged = activity.current_sessions(warehouse).select("SessionID", "Deaths")
+    assert rows_of(merged) == [("bystander", 1), ("corrected", 2)]
+
+
 def test_a_merge_leaves_weeks_without_repeats_untouched(spark, warehouse):
     january = warehouse.location(activity.SESSIONS_TABLE) / "first_seen_week=2024-01-01"
     activity.merge_sessions(warehouse, activity_of(spark, BATCHES[1]), 1)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playstrata import Table, Warehouse
 from playstrata.sources.warehouse import scratch_warehouse
 from tests.comparison import rows_of
+from tests.crashes import dying_after
 from tests.records import stored_files, table_of
 
 PLAIN = Table("gold", "Mixed_Case")
@@ -72,6 +73,35 @@ def test_replacing_partitions_leaves_the_others_untouched(spark, warehouse):
     assert stored_files(warehouse.location(DIVIDED) / "day=1") == first_day != {}
 
 
+@pytest.mark.parametrize("moves", range(5))
+def test_the_next_writer_finishes_a_replacement_of_partitions_that_died(spark, warehouse, moves):
+    nested = Table("silver", "nested", ("day", "label"))
+
+    def replace(*rows):
+        warehouse.replace_partitions(nested, table_of(spark, "n int, day int, label string", rows))
+
+    replace((0, 1, "50%: a/b"), (1, 1, "kept"))
+    with dying_after(moves):
+        replace((2, 1, "50%: a/b"), (3, 1, None), (4, None, "new"))
+    replace((5, 2, "later"))
+    assert rows_of(spark.table(warehouse.name(nested))) == [
+        (1, 1, "kept"),
+        (2, 1, "50%: a/b"),
+        (3, 1, None),
+        (4, None, "new"),
+        (5, 2, "later"),
+    ]
+
+
+def test_partitions_of_a_process_that_died_while_writing_are_never_moved_in(spark, warehouse):
+    warehouse.replace_partitions(DIVIDED, table_of(spark, "n int, day int", [(1, 1)]))
+    with pytest.raises(SystemExit), warehouse.location(DIVIDED).partial_replacement(1) as staging:
+        table_of(spark, "n int, day int", [(2, 1)]).write.parquet(str(staging), partitionBy="day")
+        raise SystemExit
+    warehouse.recover(DIVIDED)
+    assert rows_of(warehouse.read(DIVIDED)) == [(1, 1)]
+
+
 def test_sql_finds_tables_that_another_session_stored(spark, tmp_path):
     lasting_warehouse(spark, tmp_path).replace(DIVIDED, table_of(spark, "n int, day int", [(5, 1)]))
     later = lasting_warehouse(spark, tmp_path)
