@@ -16,8 +16,8 @@ AUDIT_TABLE = Table("ops", "landing_file_audit")
 QUARANTINE_TABLE = Table("ops", "quarantined_files")
 
 
-def classify(files: DataFrame) -> DataFrame:
-    """Each file's dataset, status, number of records and size.
+def classify(files: DataFrame, *kept: str) -> DataFrame:
+    """Each file's dataset, status, number of records and size, beside the ``kept`` columns.
 
     The status is the first that applies of ``ignored`` (outside the landing layout), ``blank``,
     ``broken``, ``trailing`` (text follows the first value), ``empty`` and ``ok``.
@@ -38,14 +38,20 @@ def classify(files: DataFrame) -> DataFrame:
         status.alias("status"),
         F.coalesce(count, F.lit(0)).alias("records"),
         F.octet_length(body).cast("bigint").alias("size_bytes"),
+        *kept,
     )
 
 
 def audit(warehouse: Warehouse, files: DataFrame) -> None:
-    """Store the classification, and the whole text of files that a load would lose records of."""
-    warehouse.replace(AUDIT_TABLE, classify(files))
-    lossy = warehouse.read(AUDIT_TABLE).where(F.col("status").isin("broken", "trailing"))
-    warehouse.replace(QUARANTINE_TABLE, lossy.select("path", "status").join(files, "path"))
+    """Store the classification, and the whole text of files that a load would lose records of.
+
+    The files are read once, and the text of the sound ones never leaves the task that read it.
+    """
+    is_lossy = F.col("status").isin("broken", "trailing")
+    lossy_text = F.when(is_lossy, F.col("body"))
+    judged = materialize(classify(files, "body").withColumn("body", lossy_text))
+    quarantined = judged.where(is_lossy).select("path", "status", "body")
+    warehouse.replace_all({AUDIT_TABLE: judged.drop("body"), QUARANTINE_TABLE: quarantined})
 
 
 def resent_files(files: DataFrame) -> DataFrame:
