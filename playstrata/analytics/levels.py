@@ -9,9 +9,9 @@ from playstrata.functions.labels import Band
 from playstrata.functions.times import HOUR
 from playstrata.operators.joins import lookup
 from playstrata.operators.rows import having, stack
-from playstrata.operators.timing import started, with_times
+from playstrata.operators.timing import started
 from playstrata.plans import gold
-from playstrata.plans.silver import STANDARD_LEVEL_BANDS, level_label, with_game
+from playstrata.plans.silver import STANDARD_LEVEL_BANDS, level_label, with_duration, with_game
 
 # Bands that cover the documented levels, 1 to 100, and nothing else.
 GAPLESS_LEVEL_BANDS = (
@@ -27,7 +27,7 @@ def compare_level_bands(activity: DataFrame, bands: Sequence[Band]) -> DataFrame
         "standard_label": level_label(F.col("Level")),
         "custom_label": level_label(F.col("Level"), bands),
     }
-    totals = gold.activity_totals(with_times(activity).withColumns(labels), *labels)
+    totals = gold.activity_totals(with_duration(activity).withColumns(labels), *labels)
     return totals.groupBy(*labels).agg(F.sum("activities").alias("activities"), *gold.level_means())
 
 

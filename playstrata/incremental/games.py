@@ -107,7 +107,9 @@ def genre_metrics_as_of_play(
     activity: DataFrame, games: DataFrame, updates: DataFrame
 ) -> DataFrame:
     """The genre report, with each session's game as it was known when the session started."""
-    sessions = started(activity).select("GameID", "StartTime", "EndTime", "QuestsCompleted")
+    sessions = silver.with_duration(started(activity)).select(
+        "GameID", "StartTime", "SessionDuration", "QuestsCompleted"
+    )
     records = deliveries(stack([games, updates]))
     versions = records.select("GameID", "landed_at", "Genre", "Game_Length")
     game = SkewedKey.sampled(activity, "GameID")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstrata.functions.measures import partial_mean, rounded_mean
-from playstrata.functions.times import MINUTE, seconds_between
+from playstrata.functions.times import MINUTE
 from playstrata.operators.rows import stack
 from playstrata.plans import silver
 from playstrata.sources.warehouse import Table, Warehouse
@@ -41,10 +41,11 @@ def activity_totals(
     Durations are summed in whole seconds, so that a mean on an exact half cannot tip either way
     with the order of the rows. The other sums behind means are doubles, which cannot overflow.
     """
+    seconds = F.rint(F.col("SessionDuration") * MINUTE).cast("bigint")
     return activities.groupBy(*keys).agg(
         F.count("*").alias("activities"),
         F.sum("QuestsCompleted").alias("quests"),
-        *partial_mean(seconds_between("StartTime", "EndTime"), "seconds"),
+        *partial_mean(seconds, "seconds"),
         *(part for name in measures for part in partial_mean(F.col(name).cast("double"), name)),
     )
 

@@ -73,6 +73,6 @@ def start_gold(
 
     # Columns are not pruned across the batch boundary, so only the needed ones are passed on.
     needed = silver.clean_activities(activity).select(
-        "GameID", "Level", "StartTime", "EndTime", *gold.MEASURES
+        "GameID", "Level", "SessionDuration", *gold.MEASURES
     )
     return [for_each_batch(warehouse, TOTALS_TABLE, needed, store, every)]
