@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playstrata.incremental import activity, compaction, games, reports
 from playstrata.plans import bronze, export, gold, refresh, silver
-from playstrata.quality import landed_files, reconciliation
+from playstrata.quality import landed_files, reconciliation, salvage
 from playstrata.schemas import GAMES, PLAYERS
 from playstrata.session import build_session
 from playstrata.sources.landing import read_file_table
@@ -111,6 +111,11 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
     landed_files.audit(_warehouse(spark, options), read_file_table(spark, options.landing))
 
 
+def _salvage(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Land the whole records of the files that the last audit quarantined as sound files."""
+    salvage.salvage(_warehouse(spark, options), options.landing)
+
+
 def _reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compare each layer with the one before it, and fail if any figure differs."""
     files = read_file_table(spark, options.landing)
@@ -211,6 +216,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_update_gold, warehouse, batch)
 
     add(_audit, warehouse, landing)
+    add(_salvage, warehouse, landing)
     add(_reconcile, warehouse, landing)
     option = add(_compact, landing)
     option("--output", required=True, help="folder to hold the compacted records")

@@ -1,6 +1,6 @@
 """Audits of the keys that the source documents but does not enforce."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstrata.functions.hashes import FINGERPRINT, fingerprint
@@ -10,7 +10,8 @@ from playstrata.operators.rows import having
 from playstrata.operators.skew import SkewedKey
 from playstrata.operators.timing import finished
 from playstrata.plans.silver import catalogue
-from playstrata.schemas import ACTIVITY_FIELDS, GAME_ATTRIBUTES, GAME_FIELDS
+from playstrata.schemas import ACTIVITY_FIELDS, ACTIVITY_NUMBERS, GAME_ATTRIBUTES, GAME_FIELDS
+from playstrata.sources.scratch import materialize
 
 
 def competing_game_records(updates: DataFrame) -> DataFrame:
@@ -87,6 +88,33 @@ def repeated_sessions(activity: DataFrame) -> DataFrame:
     )
 
 
+def session_corrections(activity: DataFrame) -> DataFrame:
+    """Per field in which the records of some session disagree, the number of such ``sessions``.
+
+    Of those, ``changed`` have two different values and ``filled`` have a value beside a null; a
+    session can be both. The few disputed sessions are found first, so only theirs are unpivoted.
+    """
+    disputed = materialize(repeated_sessions(activity).where("versions > 1").select("SessionID"))
+    cells = (
+        F.struct(F.lit(name).alias("field"), _comparable_text(name).alias("value"))
+        for name in ACTIVITY_FIELDS
+    )
+    return (
+        lookup(activity, disputed, "SessionID", "left_semi")
+        .select("SessionID", F.inline(F.array(*cells)))
+        .distinct()
+        .groupBy("SessionID", "field")
+        .agg(F.count("*").alias("variants"), F.count("value").alias("values"))
+        .where(F.col("variants") > 1)
+        .groupBy("field")
+        .agg(
+            F.count("*").alias("sessions"),
+            F.count_if(F.col("values") > 1).alias("changed"),
+            F.count_if(F.col("values") < F.col("variants")).alias("filled"),
+        )
+    )
+
+
 def overlapping_sessions(activity: DataFrame) -> DataFrame:
     """The pairs of one player's sessions that ran at the same time for at least a second.
 
@@ -100,3 +128,8 @@ def overlapping_sessions(activity: DataFrame) -> DataFrame:
         F.greatest("earlier", "later").alias("session_b"),
         F.col("overlap").alias("overlap_seconds"),
     )
+
+
+def _comparable_text(field: str) -> Column:
+    """An activity field as text. Adding 0 to a number makes -0.0 the same as 0.0."""
+    return (F.col(field) + 0).cast("string") if field in ACTIVITY_NUMBERS else F.col(field)

@@ -3,10 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playstrata.plans.refresh import scratch_refresh
-from playstrata.quality import keys, landed_files, profiles, reconciliation, validation
+from playstrata.quality import (
+    drift,
+    keys,
+    landed_files,
+    profiles,
+    progress,
+    reconciliation,
+    salvage,
+    validation,
+)
+from playstrata.schemas import PLAYERS
 from playstrata.sources.inference import inferred_fields
-from playstrata.sources.landing import read_file_table, scratch_landing, small_file_scans
-from playstrata.sources.scratch import materialize
+from playstrata.sources.landing import (
+    read_file_table,
+    read_landing,
+    scratch_landing,
+    small_file_scans,
+)
+from playstrata.sources.scratch import materialize, scratch_folder
 from playstrata.sources.tables import (
     GAMES_INFO,
     GAMES_UPDATES,
@@ -27,6 +42,14 @@ def landing_file_audit(
     return warehouse.read(landed_files.AUDIT_TABLE)
 
 
+def landing_file_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the whole records of damaged files anew; return the activity that a load then gains."""
+    warehouse, landing = scratch_warehouse(spark), scratch_folder(spark, "landing")
+    landed_files.audit(warehouse, files_to_parse(spark, data_dir))
+    salvage.salvage(warehouse, landing)
+    return read_landing(spark, landing, PLAYERS)
+
+
 def landing_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that repeat an earlier one, so that their records are loaded twice."""
     return landed_files.resent_files(files_to_parse(spark, data_dir))
@@ -83,6 +106,16 @@ def repeated_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.repeated_sessions(PLAYERS_ACTIVITY.read(spark, data_dir))
 
 
+def session_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields in which the records of a session disagree, so that a first value may not last."""
+    return keys.session_corrections(PLAYERS_ACTIVITY.read(spark, data_dir))
+
+
+def level_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per game, how often a player's level fell between sessions, a sign of lost progress."""
+    return progress.level_regressions(PLAYERS_ACTIVITY.read(spark, data_dir))
+
+
 def overlapping_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Simultaneous sessions of one player, a sign of shared accounts or faulty clocks."""
     return keys.overlapping_sessions(PLAYERS_ACTIVITY.read(spark, data_dir))
@@ -93,6 +126,11 @@ def activity_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.column_profile(PLAYERS_ACTIVITY.read(spark, data_dir).drop("landed_at"))
 
 
+def activity_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each field's values have shifted from week to week while its type stayed the same."""
+    return drift.weekly_drift(PLAYERS_ACTIVITY.read(spark, data_dir))
+
+
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each day's records arrive, which tells when its figures have settled."""
     return profiles.lateness(PLAYERS_ACTIVITY.read(spark, data_dir))

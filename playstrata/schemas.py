@@ -54,6 +54,23 @@ GAME_LENGTH_RANGE = (0, 99)
 LEVEL_RANGE = (1, 100)
 SESSION_MINUTES_RANGE = (30, 300)
 
+# The usual range, bounds included, of each numeric activity field.
+ACTIVITY_RANGES = {
+    "Level": LEVEL_RANGE,
+    "ExperiencePoints": (100, 10_000),
+    "AchievementsUnlocked": (0, 10),
+    "CurrencyEarned": (100, 5_000),
+    "CurrencySpent": (0, 3_000),
+    "QuestsCompleted": (0, 20),
+    "EnemiesDefeated": (0, 50),
+    "ItemsCollected": (0, 100),
+    "Deaths": (0, 10),
+    "DistanceTraveled": (1, 10_000),
+    "ChatMessagesSent": (0, 100),
+    "TeamEventsParticipated": (0, 5),
+    "SkillLevelUp": (0, 10),
+}
+
 DELIVERY_INTERVAL_HOURS = 2
 
 

@@ -13,26 +13,10 @@ from pyspark.sql import functions as F
 
 from playstrata import schemas
 from playstrata.functions.times import DAY, HOUR, MINUTE, utc_date, utc_month
+from playstrata.operators.rows import explode_range
 
 PUBLISHERS = tuple(f"Studio {number:02}" for number in range(1, 16))
 
-# The usual range, bounds included, of each numeric activity field.
-ACTIVITY_RANGES = {
-    "Level": schemas.LEVEL_RANGE,
-    "ExperiencePoints": (100, 10_000),
-    "AchievementsUnlocked": (0, 10),
-    "CurrencyEarned": (100, 5_000),
-    "CurrencySpent": (0, 3_000),
-    "QuestsCompleted": (0, 20),
-    "EnemiesDefeated": (0, 50),
-    "ItemsCollected": (0, 100),
-    "Deaths": (0, 10),
-    "DistanceTraveled": (1, 10_000),
-    "ChatMessagesSent": (0, 100),
-    "TeamEventsParticipated": (0, 5),
-    "SkillLevelUp": (0, 10),
-}
-
 _TEN_YEARS_IN_DAYS = 3652
 _ROWS_PER_TASK = 1_000_000
 
@@ -55,6 +39,43 @@ class SyntheticFeed:
 
     def games(self, spark: SparkSession) -> DataFrame:
         """The game records with their ``landed_at``, released in the ten years before it."""
+        return _Draws(self.seed).games(self._numbered(spark, self.games_per_delivery))
+
+    def activities(self, spark: SparkSession) -> DataFrame:
+        """The activity records with their ``landed_at``, started earlier in the same month."""
+        draws, numbered = _Draws(self.seed), self._numbered(spark, self.activities_per_delivery)
+        return draws.activities(numbered, draws.game_among(self.games_per_delivery))
+
+    def _numbered(self, spark: SparkSession, each: int) -> DataFrame:
+        total = self.deliveries * each
+        offset = F.floor(F.col("id") / each) * schemas.DELIVERY_INTERVAL_HOURS * HOUR
+        return spark.range(total, numPartitions=total // _ROWS_PER_TASK + 1).select(
+            (F.col("id") % each).alias("number"),
+            F.timestamp_seconds(int(self.first_delivery.timestamp()) + offset).alias("landed_at"),
+        )
+
+
+def stand_in_activity(activity: DataFrame, times: int = 1, seed: int = 0) -> DataFrame:
+    """Made-up records, ``times`` as many per game and delivery as the real ``activity`` has.
+
+    They load a warehouse as the real feed does, busiest game and peak hours included, and join with
+    the real catalogue. Nothing is read of the real records but their GameID and ``landed_at``.
+    """
+    if times < 1:
+        raise ValueError("times must be positive")
+    volumes = activity.groupBy("GameID", "landed_at").count()
+    records = explode_range(volumes, F.lit(1), F.col("count") * times, "place")
+    numbered = records.withColumn("number", F.concat_ws("/", "place", "GameID"))
+    return _Draws(seed).activities(numbered, F.col("GameID"))
+
+
+@dataclass(frozen=True)
+class _Draws:
+    """Makes a record of each row, which its ``landed_at`` and ``number`` tell from all others."""
+
+    seed: int
+
+    def games(self, numbered: DataFrame) -> DataFrame:
         age_in_days = self._between("ReleaseDate", 0, _TEN_YEARS_IN_DAYS).cast("int")
         values = {
             "GameID": self._uuid("GameID", F.col("number")),
@@ -64,38 +85,27 @@ class SyntheticFeed:
             "Game_Length": self._between("Game_Length", *schemas.GAME_LENGTH_RANGE),
             "ReleaseDate": F.date_sub(utc_date("landed_at"), age_in_days),
         }
-        return self._records(spark, self.games_per_delivery, schemas.GAMES, values)
+        return _as_records(numbered, schemas.GAMES, values)
 
-    def activities(self, spark: SparkSession) -> DataFrame:
-        """The activity records with their ``landed_at``, started earlier in the same month."""
+    def activities(self, numbered: DataFrame, game_id: Column) -> DataFrame:
         month_start = F.unix_date(utc_month("landed_at")).cast("bigint") * DAY
-        start = self._between("StartTime", month_start, F.unix_seconds("landed_at"))
-        minutes = self._between("EndTime", *schemas.SESSION_MINUTES_RANGE)
+        drawn_start = self._between("StartTime", month_start, F.unix_seconds("landed_at"))
+        start, minutes = F.col("start"), self._between("EndTime", *schemas.SESSION_MINUTES_RANGE)
         values = {
             "PlayerID": self._uuid("PlayerID", F.col("number")),
-            "GameID": self._uuid("GameID", self._between("game", 0, self.games_per_delivery - 1)),
+            "GameID": game_id,
             "SessionID": self._uuid("SessionID", F.col("number")),
             "StartTime": _iso_text(start),
             "EndTime": _iso_text(start + minutes * MINUTE),
             "ActivityType": self._one_of("ActivityType", schemas.ACTIVITY_TYPES),
             "PlayMode": self._one_of("PlayMode", schemas.PLAY_MODES),
-            **{field: self._between(field, *bounds) for field, bounds in ACTIVITY_RANGES.items()},
+            **{name: self._between(name, *span) for name, span in schemas.ACTIVITY_RANGES.items()},
         }
-        return self._records(spark, self.activities_per_delivery, schemas.PLAYERS, values)
+        return _as_records(numbered.withColumn("start", drawn_start), schemas.PLAYERS, values)
 
-    def _records(
-        self, spark: SparkSession, each: int, dataset: schemas.Dataset, values: dict[str, Column]
-    ) -> DataFrame:
-        total = self.deliveries * each
-        offset = F.floor(F.col("id") / each) * schemas.DELIVERY_INTERVAL_HOURS * HOUR
-        numbered = spark.range(total, numPartitions=total // _ROWS_PER_TASK + 1).select(
-            (F.col("id") % each).alias("number"),
-            F.timestamp_seconds(int(self.first_delivery.timestamp()) + offset).alias("landed_at"),
-        )
-        fields = (
-            values[field.name].cast(field.dataType).alias(field.name) for field in dataset.schema
-        )
-        return numbered.select(*fields, "landed_at")
+    def game_among(self, games: int) -> Column:
+        """The id of one of the first ``games`` games of the same delivery."""
+        return self._uuid("GameID", self._between("game", 0, games - 1))
 
     def _between(self, field: str, low: Column | int, high: Column | int) -> Column:
         drawn = F.xxhash64(F.lit(self.seed), F.lit(field), "landed_at", "number")
@@ -110,11 +120,12 @@ class SyntheticFeed:
         return F.regexp_replace(F.md5(name), groups, "$1-$2-4$3-a$4-$5")
 
 
+def _as_records(rows: DataFrame, dataset: schemas.Dataset, values: dict[str, Column]) -> DataFrame:
+    fields = (values[field.name].cast(field.dataType).alias(field.name) for field in dataset.schema)
+    return rows.select(*fields, "landed_at")
+
+
 def _iso_text(second: Column) -> Column:
-    return F.format_string(
-        "%sT%02d:%02d:%02d",
-        utc_date(F.timestamp_seconds(second)).cast("string"),
-        F.floor(second % DAY / HOUR),
-        F.floor(second % HOUR / MINUTE),
-        second % MINUTE,
-    )
+    zoneless_epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    clock = F.timestamp_add("SECOND", second, zoneless_epoch).cast("string")
+    return F.replace(clock, F.lit(" "), F.lit("T"))

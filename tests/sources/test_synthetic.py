@@ -1,12 +1,14 @@
 import uuid
+from collections import Counter
 from dataclasses import replace
 
 import pytest
 
 from playstrata.plans.silver import clean_activities
 from playstrata.quality import keys, validation
-from playstrata.schemas import SESSION_MINUTES_RANGE
-from playstrata.sources.synthetic import ACTIVITY_RANGES, SyntheticFeed
+from playstrata.schemas import ACTIVITY_RANGES, SESSION_MINUTES_RANGE
+from playstrata.sources.synthetic import SyntheticFeed, stand_in_activity
+from playstrata.sources.tables import PLAYERS_ACTIVITY
 from tests.comparison import rows_of
 from tests.records import at, instant
 
@@ -44,3 +46,14 @@ def test_a_feed_needs_a_zone_and_something_to_deliver():
         SyntheticFeed(at("2024-05-20T22:00"))
     with pytest.raises(ValueError, match="at least one"):
         replace(FEED, games_per_delivery=0)
+
+
+def test_stand_ins_keep_the_real_volumes_and_nothing_else(spark, awkward_dir):
+    real = PLAYERS_ACTIVITY.read(spark, awkward_dir)
+    made_up = stand_in_activity(real, times=2)
+    deliveries = ["GameID", "landed_at"]
+    volumes = Counter(rows_of(real.select(*deliveries)) * 2)
+    assert Counter(rows_of(made_up.select(*deliveries))) == volumes
+    assert made_up.join(real, "PlayerID").isEmpty() and keys.repeated_sessions(made_up).isEmpty()
+    assert validation.with_reasons(made_up).where("reasons != '' AND GameID IS NOT NULL").isEmpty()
+    assert rows_of(stand_in_activity(real.repartition(5), times=2)) == rows_of(made_up)

@@ -43,7 +43,7 @@ def test_reconcile_fails_once_the_warehouse_is_behind(run):
 
 
 def test_landed_files_are_ingested_audited_and_compacted(spark, run, tmp_path, capsys):
-    for line in ("ingest", "ingest --run 2", "audit"):
+    for line in ("ingest", "ingest --run 2", "audit", "salvage"):
         run(line + " {warehouse} {landing}")
     run("compact {landing} {output}")
     assert spark.read.text(f"{tmp_path}/output").count() == 120
