@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playstrata.session import parallelism
+
 _RANGE_CHUNK = 4096
 
 
@@ -78,7 +80,8 @@ def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> Da
     )
     chunk_end = F.least(F.col("_chunk") + (_RANGE_CHUNK - 1), last)
     return (
-        chunks.repartition(*chunks.columns)
+        # Without a number of tasks, Spark would merge them by the small size of the chunks.
+        chunks.repartition(parallelism(rows.sparkSession), *chunks.columns)
         .withColumn(name, F.explode(F.sequence("_chunk", chunk_end)))
         .drop("_chunk")
     )

@@ -29,3 +29,9 @@ def test_ranges_may_be_empty_or_longer_than_a_chunk(spark):
     rows = table_of(spark, "low int, high int", [(3, 2), (5, 5), (None, 1), (-1, 10_000)])
     numbers = explode_range(rows, F.col("low"), F.col("high"), "n").select("low", "n")
     assert rows_of(numbers) == [*((-1, n) for n in range(-1, 10_001)), (5, 5)]
+
+
+def test_one_long_range_is_spread_over_many_tasks(spark):
+    numbers = explode_range(spark.range(1), F.lit(1), F.lit(1_000_000), "number")
+    per_task = [row["count"] for row in numbers.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1_000_000 and max(per_task) < 250_000
