@@ -10,7 +10,7 @@ from playstrata.operators.rows import having
 from playstrata.operators.skew import SkewedKey
 from playstrata.operators.timing import finished
 from playstrata.plans.silver import catalogue
-from playstrata.schemas import ACTIVITY_FIELDS, ACTIVITY_NUMBERS, GAME_ATTRIBUTES, GAME_FIELDS
+from playstrata.schemas import ACTIVITY_FIELDS, GAME_ATTRIBUTES, GAME_FIELDS
 from playstrata.sources.scratch import materialize
 
 
@@ -92,25 +92,40 @@ def session_corrections(activity: DataFrame) -> DataFrame:
     """Per field in which the records of some session disagree, the number of such ``sessions``.
 
     Of those, ``changed`` have two different values and ``filled`` have a value beside a null; a
-    session can be both. The few disputed sessions are found first, so only theirs are unpivoted.
+    session can be both. Fingerprints single out the few disputed sessions first, so that only
+    their records are compared field by field.
     """
-    disputed = materialize(repeated_sessions(activity).where("versions > 1").select("SessionID"))
-    cells = (
-        F.struct(F.lit(name).alias("field"), _comparable_text(name).alias("value"))
-        for name in ACTIVITY_FIELDS
+
+    def differs(column: str) -> Column:
+        return F.min(column) != F.max(column)
+
+    def finding(field: str) -> Column:
+        return F.struct(
+            F.lit(field).alias("field"),
+            differs(field).alias("changed"),
+            F.count(field).between(1, F.count("*") - 1).alias("filled"),
+        )
+
+    disputed = materialize(
+        having(activity, "SessionID")
+        .withColumns(fingerprint(ACTIVITY_FIELDS))
+        .groupBy("SessionID")
+        .agg(F.greatest(*map(differs, FINGERPRINT)).alias("is_disputed"))
+        .where("is_disputed")
+        .select("SessionID")
     )
+    findings = F.array(*(finding(name) for name in ACTIVITY_FIELDS if name != "SessionID"))
     return (
         lookup(activity, disputed, "SessionID", "left_semi")
-        .select("SessionID", F.inline(F.array(*cells)))
-        .distinct()
-        .groupBy("SessionID", "field")
-        .agg(F.count("*").alias("variants"), F.count("value").alias("values"))
-        .where(F.col("variants") > 1)
+        .groupBy("SessionID")
+        .agg(findings.alias("findings"))
+        .select(F.inline("findings"))
+        .where(F.col("changed") | F.col("filled"))
         .groupBy("field")
         .agg(
             F.count("*").alias("sessions"),
-            F.count_if(F.col("values") > 1).alias("changed"),
-            F.count_if(F.col("values") < F.col("variants")).alias("filled"),
+            F.count_if("changed").alias("changed"),
+            F.count_if("filled").alias("filled"),
         )
     )
 
@@ -128,8 +143,3 @@ def overlapping_sessions(activity: DataFrame) -> DataFrame:
         F.greatest("earlier", "later").alias("session_b"),
         F.col("overlap").alias("overlap_seconds"),
     )
-
-
-def _comparable_text(field: str) -> Column:
-    """An activity field as text. Adding 0 to a number makes -0.0 the same as 0.0."""
-    return (F.col(field) + 0).cast("string") if field in ACTIVITY_NUMBERS else F.col(field)
