@@ -2,14 +2,25 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from playstrata.session import scoped_settings
+from playstrata.sources.storage import Folder
+
+# Once a step is stored, its shuffle files serve no recovery, so they need not wait for a cleaner.
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that no other run uses and that every executor can reach."""
-    return f"{_shared_folder(spark).rstrip('/')}/playstrata/{purpose}-{uuid.uuid4().hex}"
+    parent = _steps_folder.get() or f"{_shared_folder(spark).rstrip('/')}/playstrata"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -31,6 +42,20 @@ def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any
     return stored, observed.get["value"]
 
 
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``steps`` returns, and free all that it materialized on the way.
+
+    The steps work in a folder made for this call, which goes whether they succeed or fail.
+    """
+    folder, context = scratch_folder(spark, "steps"), copy_context()
+    context.run(_steps_folder.set, folder)
+    try:
+        with scoped_settings(spark, _PROMPT_CLEANUP):
+            return materialize(context.run(steps))
+    finally:
+        Folder(spark, folder).remove()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -53,6 +53,14 @@ class Folder:
         """Create the folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path)
 
+    def remove(self) -> None:
+        """Delete the folder with its contents. Meant only for folders that the caller made."""
+        self._fs.delete(self._path, True)
+
+    def size(self) -> int:
+        """The number of bytes stored at the location."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def subfolders(self) -> list[str]:
         """The sorted names of the folders directly inside, hidden ones aside."""
         entries = self._fs.listStatus(self._path) if self.exists() else []
