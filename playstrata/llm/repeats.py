@@ -133,19 +133,12 @@ def _texts(docs: DataFrame, search: RepeatSearch) -> DataFrame:
 def _search(texts: DataFrame, search: RepeatSearch, report: _Report) -> DataFrame:
     """The report's rows for ``texts`` (text_id, copies, data), with starts in those texts."""
     window, anchor_bytes, capacity = search
-    segments = materialize(
-        texts.mapInArrow(lambda batches: cut_segments(batches, window, anchor_bytes), SEGMENTS)
-    )
-    uses = segments.groupBy("anchor").agg(F.sum(F.col("copies") * F.col("anchors")).alias("uses"))
-    recurring = uses.where(F.col("uses") > 1).select("anchor")
-    shared = materialize(
-        lookup(segments, recurring, "anchor", "left_semi")
-        .groupBy("text_id", "start", "length", "anchor", "digest")
-        .agg(F.sum("copies").alias("copies"))
-    )
+    shared = materialize_steps(texts.sparkSession, lambda: _shared_segments(texts, search))
     variants, total = materialize_with(_distinct_segments(shared, texts), F.count("*"))
 
-    crowded = variants.groupBy("anchor").count().where(F.col("count") > capacity).select("anchor")
+    # Once stored, the crowded anchors have a known size, so joining them need not move the bytes.
+    sizes = variants.groupBy("anchor").count()
+    crowded = materialize(sizes.where(F.col("count") > capacity).select("anchor"))
     found = []
     if anchor_bytes < window and not crowded.isEmpty():
         finer = search._replace(anchor_bytes=window - (window - anchor_bytes) // _SPLIT_FACTOR)
@@ -160,6 +153,20 @@ def _search(texts: DataFrame, search: RepeatSearch, report: _Report) -> DataFram
     return placed.withColumn("start", F.col("start") + F.col("offset")).drop("digest", "offset")
 
 
+def _shared_segments(texts: DataFrame, search: RepeatSearch) -> DataFrame:
+    """The places of the segments whose anchor occurs twice, with equal texts folded."""
+    window, anchor_bytes, _ = search
+    segments = materialize(
+        texts.mapInArrow(lambda batches: cut_segments(batches, window, anchor_bytes), SEGMENTS)
+    )
+    uses = segments.groupBy("anchor").agg(F.sum(F.col("copies") * F.col("anchors")).alias("uses"))
+    return (
+        lookup(segments, uses.where(F.col("uses") > 1), "anchor", "left_semi")
+        .groupBy("text_id", "start", "length", "anchor", "digest")
+        .agg(F.sum("copies").alias("copies"))
+    )
+
+
 def _distinct_segments(shared: DataFrame, texts: DataFrame) -> DataFrame:
     """Each distinct segment as a text of its own, with its bytes cut from one of its places."""
     place = F.min(F.struct("text_id", "start", "length", "anchor")).alias("place")
@@ -178,8 +185,8 @@ def _distinct_segments(shared: DataFrame, texts: DataFrame) -> DataFrame:
         )
 
     pieces = let(F.col("data"), lambda data: F.transform("wanted", lambda one: cut(data, one)))
-    sources = lookup(texts.select("text_id", "data"), wanted, "text_id")
-    return sources.select(F.inline(pieces)).distinct()
+    sources = texts.select("text_id", "data").dropDuplicates(["text_id"])
+    return sources.join(wanted, "text_id").select(F.inline(pieces))
 
 
 def _covered_spans(segments: pa.Table, min_bytes: int) -> pa.Table:
