@@ -33,6 +33,7 @@ def parse_time(text: Column | str, zone: str = "UTC") -> Column:
     # cast allows the added fraction only right after the seconds, and 19 bytes that open with a
     # four-digit year leave room for nothing but two digits in every other field.
     is_usual = (F.octet_length(text) == 19) & (F.instr(text, "-") == 5) & (text > "0")
+    is_usual &= F.instr(text, ":") == 14
     zoned = (
         F.when(is_usual, F.concat(text, F.lit(".0"), suffix))
         .when(trimmed.rlike(rf"^{_DATE}{_CLOCK}\z"), F.concat(trimmed, suffix))

@@ -29,13 +29,21 @@ def play_styles(activity: DataFrame) -> DataFrame:
     )
 
 
-def segment_players(activity: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
-    """:func:`play_styles` with a k-means ``segment``, features being scaled to unit variance."""
+def segment_players(
+    activity: DataFrame, segments: int = 5, seed: int = 0, max_iterations: int = 500
+) -> DataFrame:
+    """:func:`play_styles` with a k-means ``segment``, features being scaled to unit variance.
+
+    A fit that has not settled before ``max_iterations`` is an error.
+    """
     any_varies = F.greatest(*(F.max(name) > F.min(name) for name in STYLE_FEATURES))
     styles, players_differ = materialize_with(play_styles(activity), any_varies)
     if not players_differ:
         return styles.withColumn("segment", F.lit(0))
     vectors = VectorAssembler(inputCols=list(STYLE_FEATURES), outputCol="raw").transform(styles)
     scaled = StandardScaler(inputCol="raw", outputCol="features").fit(vectors).transform(vectors)
-    k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment")
-    return k_means.fit(scaled).transform(scaled).drop("raw", "features")
+    k_means = KMeans(k=segments, seed=seed, maxIter=max_iterations, tol=0.01)
+    model = k_means.setPredictionCol("segment").fit(scaled)
+    if model.summary.numIter >= max_iterations:
+        raise RuntimeError(f"The segments did not settle in {max_iterations} iterations")
+    return model.transform(scaled).drop("raw", "features")

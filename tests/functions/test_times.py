@@ -129,3 +129,14 @@ def test_dates_must_be_real_and_written_exactly(spark):
     rows = table_of(spark, "text string", [(text,) for text in texts])
     dates = values_of(rows.select(times.parse_date(F.col("text"))))
     assert dates == [date(2020, 2, 29), None, None, None, None, None]
+
+
+def test_no_number_of_surrounding_spaces_changes_a_time(spark):
+    padded = {
+        " " * before + text.strip() + " " * after: text
+        for text in READABLE
+        for before in range(13)
+        for after in range(13)
+    }
+    found = parsed(spark, list(padded))
+    assert None not in found and found == parsed(spark, list(padded.values()))

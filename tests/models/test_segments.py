@@ -36,3 +36,9 @@ def test_five_compact_segments(spark, data_dir):
 def test_players_who_are_all_alike_share_a_segment(spark, players):
     activity = activity_of(spark, [play(PlayerID=f"p{n}") for n in range(players)])
     assert rows_of(segments.segment_players(activity).select("segment")) == [(0,)] * players
+
+
+def test_a_fit_that_has_not_settled_is_an_error(spark):
+    plays = [play(PlayerID=str(n), EnemiesDefeated=n, QuestsCompleted=n % 7) for n in range(60)]
+    with pytest.raises(RuntimeError, match="did not settle"):
+        segments.segment_players(activity_of(spark, plays), max_iterations=1)
