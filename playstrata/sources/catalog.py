@@ -4,6 +4,7 @@ All entries are external tables, so nothing here ever touches a data file.
 """
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -13,6 +14,12 @@ from playstrata.sources.storage import Folder
 _LASTING_COMMENT = "playstrata layer"
 _SCRATCH_COMMENT = "playstrata scratch layer"
 
+# The batches that are added to a version of a table lie in folders of their own inside it.
+_WITH_BATCHES = "OPTIONS (recursiveFileLookup 'true')"
+
+# How Spark spells null in the name of a partition's folder.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def is_available(spark: SparkSession, database: str) -> bool:
     """Whether the name is unused, or used by a scratch warehouse that will give it up."""
@@ -53,32 +60,63 @@ def declare_table(
     table_format: str,
     schema: StructType,
     partition_by: Sequence[str],
+    written: Sequence[str] | None = None,
 ) -> None:
-    """Create the entry of a table of plain files, or bring it up to date with them."""
-    if spark.catalog.tableExists(name):
-        spark.catalog.refreshTable(name)
-        column_types = {field.name: field.dataType.simpleString() for field in schema}
+    """Create the entry of a table of plain files, or bring it up to date with them.
+
+    Given the folders of the partitions just ``written``, an existing entry gains only those.
+    """
+    column_types = {field.name: field.dataType.simpleString() for field in schema}
+    is_entered = spark.catalog.tableExists(name)
+    if is_entered:
+        point_at(spark, name, location)
         if dict(spark.table(name).dtypes) != column_types:
             _forget(spark, name)
-    partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({schema.toNullable().toDDL()}) "
-        f"USING {table_format} {partitions} LOCATION {_literal(str(location))}"
-    )
-    if partition_by:
+            is_entered = False
+    if not is_entered:
+        layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else _WITH_BATCHES
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({schema.toNullable().toDDL()}) "
+            f"USING {table_format} {layout} LOCATION {_literal(str(location))}"
+        )
+    if partition_by and (written is None or not is_entered):
         spark.catalog.recoverPartitions(name)
+    elif written:
+        partitions = " ".join(_partition(location, folder) for folder in written)
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
 
 
-def adopt_table(spark: SparkSession, name: str, location: Folder, table_format: str) -> None:
+def adopt_table(
+    spark: SparkSession, name: str, location: Folder, table_format: str, versioned: bool = False
+) -> None:
     """Create an entry, unless there is one, that takes its layout from the stored files."""
-    path = _literal(str(location))
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING {table_format} LOCATION {path}")
+    options, path = _WITH_BATCHES if versioned else "", _literal(str(location))
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING {table_format} {options} LOCATION {path}")
+
+
+def point_at(spark: SparkSession, name: str, location: Folder) -> None:
+    """In one step, let new readers of an entry see the files that are now at ``location``."""
+    _require_external(spark, name)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(str(location))}")
+
+
+def _partition(location: Folder, folder: str) -> str:
+    pairs = (part.split("=", 1) for part in folder.split("/"))
+    values = (
+        f"{column} = {'null' if value == _NULL_PARTITION else _literal(unquote(value))}"
+        for column, value in pairs
+    )
+    return f"PARTITION ({', '.join(values)}) LOCATION {_literal(str(location / folder))}"
 
 
 def _forget(spark: SparkSession, name: str) -> None:
+    _require_external(spark, name)
+    spark.sql(f"DROP TABLE {name}")
+
+
+def _require_external(spark: SparkSession, name: str) -> None:
     if spark.catalog.getTable(name).tableType != "EXTERNAL":
         raise ValueError(f"{name} is managed by the catalog, so it cannot be registered anew")
-    spark.sql(f"DROP TABLE {name}")
 
 
 def _literal(text: str) -> str:

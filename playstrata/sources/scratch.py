@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
-from contextvars import ContextVar, copy_context
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -43,16 +44,23 @@ def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any
 
 
 def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
-    """:func:`materialize` what ``steps`` returns, and free all that it materialized on the way.
+    """:func:`materialize` what ``steps`` returns, and free all that it materialized on the way."""
+    location = scratch_folder(spark, "rows")
+    with working_folder(spark), scoped_settings(spark, _PROMPT_CLEANUP):
+        rows = steps()
+        rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
 
-    The steps work in a folder made for this call, which goes whether they succeed or fail.
-    """
-    folder, context = scratch_folder(spark, "steps"), copy_context()
-    context.run(_steps_folder.set, folder)
+
+@contextmanager
+def working_folder(spark: SparkSession) -> Iterator[None]:
+    """Keep a block's working data in a folder made for it, which goes when the block ends."""
+    folder = scratch_folder(spark, "steps")
+    outer = _steps_folder.set(folder)
     try:
-        with scoped_settings(spark, _PROMPT_CLEANUP):
-            return materialize(context.run(steps))
+        yield
     finally:
+        _steps_folder.reset(outer)
         Folder(spark, folder).remove()
 
 

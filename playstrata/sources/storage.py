@@ -1,6 +1,7 @@
 """Folder operations on whichever file system Spark is configured for."""
 
 import copy
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -67,6 +68,33 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that a glob pattern finds inside, relative to the folder."""
+        found = self._fs.globStatus(self._as_path(f"{literal_glob(str(self))}/{pattern}")) or []
+        return sorted(entry.getPath().toString().removeprefix(f"{self}/") for entry in found)
+
+    def descendants(self, levels: int) -> list[str]:
+        """The relative paths of the folders ``levels`` down, hidden ones aside."""
+        names = self.subfolders()
+        if levels == 1:
+            return names
+        return [f"{top}/{rest}" for top in names for rest in (self / top).descendants(levels - 1)]
+
+    def numbered(self) -> list["Folder"]:
+        """The folders that :meth:`next_numbered` has made inside, oldest first."""
+        return [self / name for name in self.matches("v*") if re.fullmatch(r"v\d{8}", name)]
+
+    @contextmanager
+    def next_numbered(self, staging_area: "Folder") -> Iterator["Folder"]:
+        """Yield a new folder to fill, which moves in under the next number once the block succeeds.
+
+        That is one move, and nothing that is already there changes place.
+        """
+        with (staging_area / _new_stamp())._removed_on_failure() as staging:
+            yield staging
+        last = max((int(folder.name[1:]) for folder in self.numbered()), default=0)
+        staging._move_to(self / f"v{last + 1:08}")
+
     @contextmanager
     def replacement(self) -> Iterator["Folder"]:
         """Yield a new folder to fill, which takes this one's place once the block succeeds.
@@ -75,12 +103,8 @@ class Folder:
         failure leaves them as they were. They are never deleted: they move to ``_previous``.
         """
         stamp = _new_stamp()
-        staging = self.parent / f"_staging/{self.name}-{stamp}"
-        try:
+        with (self.parent / f"_staging/{self.name}-{stamp}")._removed_on_failure() as staging:
             yield staging
-        except Exception:
-            self._fs.delete(staging._path, True)
-            raise
         self._swap_in(staging, self._previous_versions() / stamp, levels=0)
 
     @contextmanager
@@ -90,31 +114,39 @@ class Folder:
         That takes many moves. If the process dies among them, :meth:`recover` makes the rest.
         """
         self.recover(levels)
-        staging = self._staged_parts() / _new_stamp()
-        try:
+        with (self._staged_parts() / _new_stamp())._removed_on_failure() as staging:
             yield staging
-        except Exception:
-            self._fs.delete(staging._path, True)
-            raise
         # The folder for the old parts is also the sign that the new ones are complete.
         self._previous_parts(staging.name).create()
         self.recover(levels)
 
-    def recover(self, levels: int) -> None:
-        """Finish any :meth:`partial_replacement` that was written in full but not yet moved in."""
-        for stamp in self._staged_parts().subfolders():
+    def recover(self, levels: int) -> bool:
+        """Finish any :meth:`partial_replacement` that was written in full but not yet moved in.
+
+        Returns whether there was one.
+        """
+        staged = self._staged_parts().subfolders()
+        complete = [stamp for stamp in staged if self._previous_parts(stamp).exists()]
+        for stamp in complete:
             staging, set_aside = self._staged_parts() / stamp, self._previous_parts(stamp)
-            if set_aside.exists():
-                self._swap_in(staging, set_aside, levels)
-                if staging.exists():
-                    staging._move_to(set_aside / "_finished")
-
-    def last_complete(self) -> "Folder":
-        """This folder, or its newest earlier version if a replacement stopped between its moves."""
-        if self.exists():
-            return self
-        versions = self._previous_versions().subfolders()
-        return self._previous_versions() / versions[-1] if versions else self
+            self._swap_in(staging, set_aside, levels)
+            if staging.exists():
+                staging._move_to(set_aside / "_finished")
+        return bool(complete)
+
+    def set_aside(self) -> list["Folder"]:
+        """What finished replacements have moved out of this folder."""
+        previous = self._previous_versions()
+        pending = {self._previous_parts(stamp).name for stamp in self._staged_parts().subfolders()}
+        return [previous / name for name in previous.matches("*") if name not in pending]
+
+    @contextmanager
+    def _removed_on_failure(self) -> Iterator["Folder"]:
+        try:
+            yield self
+        except Exception:
+            self.remove()
+            raise
 
     @property
     def _path(self) -> JavaObject:
@@ -151,5 +183,10 @@ class Folder:
             raise OSError(f"Could not move {self} to {target}")
 
 
+def literal_glob(path: str) -> str:
+    """A glob pattern that matches nothing but the path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _new_stamp() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"

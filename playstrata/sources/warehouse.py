@@ -2,7 +2,7 @@
 
 import logging
 import threading
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,6 +23,9 @@ LAYERS = ("bronze", "silver", "gold", "ops")
 # Formats that keep their own schema and partition list, and commit atomically.
 TRANSACTIONAL_FORMATS = ("delta",)
 
+# Stores something about a write in the given folder, which takes effect together with the rows.
+Note = Callable[[Folder], object]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -39,6 +42,9 @@ class Warehouse:
     Every write registers its table, so SQL can query it at once. ``prefix`` goes before the
     database names and lets several warehouses share a catalog. A ``scratch`` warehouse gives up
     its database names to the next warehouse that needs them. A table takes one writer at a time.
+
+    Replacing a table of plain files without partitions adds a numbered version to its folder, so
+    running readers keep theirs. Versions before the newest ``keep_versions`` are expired.
     """
 
     def __init__(
@@ -48,13 +54,18 @@ class Warehouse:
         table_format: str = "parquet",
         prefix: str = "",
         scratch: bool = False,
+        keep_versions: int = 2,
     ) -> None:
+        if keep_versions < 1:
+            raise ValueError("At least the current version must be kept")
         self.spark = spark
         self.root = Folder(spark, root)
         self.table_format = table_format
         self.prefix = prefix
         self.scratch = scratch
         self.transactional = table_format in TRANSACTIONAL_FORMATS
+        self.keep_versions = keep_versions
+        self._own_versions: set[str] = set()
         self._schemas: dict[Table, StructType] = {}
         self._catalog_lock = threading.Lock()
 
@@ -63,8 +74,20 @@ class Warehouse:
         return f"{self.prefix}{table.layer}.{table.name}"
 
     def location(self, table: Table) -> Folder:
-        """The table's folder, in lower case like its catalog entry."""
-        return self.root / f"{table.layer}/{table.name.lower()}"
+        """The folder of the table's current rows: its newest version, if it has versions."""
+        return (self.versions(table) or [self._home(table)])[-1]
+
+    def versions(self, table: Table) -> list[Folder]:
+        """The stored versions of the table, oldest first."""
+        return self._home(table).numbered()
+
+    def parts(self, table: Table) -> list[Folder]:
+        """The current version, if any, and then the batches that were added to it."""
+        return [part for last in self.versions(table)[-1:] for part in (last, *last.numbered())]
+
+    def tables(self) -> list[Table]:
+        """All stored tables, without their partitioning."""
+        return [Table(layer, name) for layer in LAYERS for name in (self.root / layer).subfolders()]
 
     def checkpoint(self, table: Table) -> Folder:
         """Where the stream that maintains the table keeps its progress and state."""
@@ -72,7 +95,7 @@ class Warehouse:
 
     def exists(self, table: Table) -> bool:
         """Whether the table has been written."""
-        return self.location(table).last_complete().exists()
+        return self._home(table).exists()
 
     def read(self, table: Table, schema: StructType | None = None) -> DataFrame:
         """Read a table by its location, which needs no catalog."""
@@ -80,8 +103,9 @@ class Warehouse:
         schema = schema or self._schemas.get(table)
         if schema and not self.transactional:
             reader = reader.schema(schema)
-        location = str(self.location(table).last_complete())
-        rows = reader.load(location)
+        versions = self.versions(table)
+        location = str(versions[-1] if versions else self._home(table))
+        rows = reader.load(location, recursiveFileLookup=bool(versions))
         logger.info("Read %s from %s", self.name(table), location)
         return rows
 
@@ -91,40 +115,103 @@ class Warehouse:
             return self.read(table, schema)
         return self.spark.createDataFrame([], schema).limit(0)
 
-    def replace(self, table: Table, rows: DataFrame) -> int:
-        """Replace all rows of a table and return their number. A failure keeps the old rows."""
-        location = self.location(table)
+    def replace(self, table: Table, rows: DataFrame, note: Note | None = None) -> int:
+        """Replace all rows of a table and return their number. A failure keeps the old rows.
+
+        The ``note`` is stored with the new version, where the table has versions.
+        """
+        home = self._home(table)
         if self.transactional:
-            written = self._write(table, rows, location, "overwrite", overwriteSchema="true")
-        else:
+            written = self._write(table, rows, home, "overwrite", overwriteSchema="true")
+        elif table.partition_by:
             self.recover(table)
-            with location.replacement() as staging:
+            with home.replacement() as staging:
                 written = self._write(table, rows, staging, "errorifexists")
-        return self._publish(table, rows.schema, written)
+        else:
+            written = self._write_numbered(table, rows, home, note)
+            self._own_versions.add(str(self.location(table)))
+        self._publish(table, rows.schema, written)
+        self.expire(table, self.keep_versions)
+        return written
 
-    def replace_all(self, tables: Mapping[Table, DataFrame]) -> dict[str, int]:
+    def replace_all(
+        self, tables: Mapping[Table, DataFrame], notes: Mapping[Table, Note] | None = None
+    ) -> dict[str, int]:
         """Replace tables that do not depend on each other; return their row counts by name."""
-        jobs = [partial(self.replace, table, rows) for table, rows in tables.items()]
+        note_of = (notes or {}).get
+        jobs = [partial(self.replace, table, tables[table], note_of(table)) for table in tables]
         with scoped_settings(self.spark, WRITE_SETTINGS):
             counts = side_by_side(self.spark, jobs)
         return {table.name: count for table, count in zip(tables, counts, strict=True)}
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> int:
+    def add_batch(self, table: Table, rows: DataFrame, note: Note | None = None) -> int:
+        """Add rows and their ``note`` to the current version, all or nothing; return the count."""
+        if not self.versions(table):
+            raise ValueError(f"{self.name(table)} has no version to add a batch to")
+        written = self._write_numbered(table, rows, self.location(table), note)
+        return self._publish(table, rows.schema, written)
+
+    def derived_from(self, source: Table) -> Note:
+        """A note that rows stand for all that ``source`` now holds, for :meth:`follow`."""
+        origins = [self._origin(source, part) for part in self.parts(source)[-1:]]
+        return lambda notes: [(notes / origin).create() for origin in origins]
+
+    def follow(self, source: Table, target: Table, derive: Callable[[DataFrame], DataFrame]) -> int:
+        """Add what ``derive`` makes of the batches of ``source`` that ``target`` has not seen.
+
+        A target that does not stem from the source's current version is rebuilt instead. Returns
+        the number of rows written.
+        """
+        parts, note = self.parts(source), self.derived_from(source)
+        seen = {name for last in self.parts(target)[-1:] for name in notes_of(last).subfolders()}
+        known = [at for at, part in enumerate(parts, 1) if self._origin(source, part) in seen]
+        if not known:
+            return self.replace(target, derive(self.read(source)), note)
+        if not (unseen := [str(part) for part in parts[known[0] :]]):
+            return 0
+        return self.add_batch(target, derive(self.spark.read.load(unseen, self.table_format)), note)
+
+    def expire(self, table: Table, keep: int) -> None:
+        """Remove the versions before the newest ``keep`` that this very object has written.
+
+        What earlier runs stored is never deleted from here; :meth:`expired` lists it.
+        """
+        for version in self.versions(table)[:-keep]:
+            if str(version) in self._own_versions:
+                version.remove()
+                self._own_versions.remove(str(version))
+
+    def expired(self, table: Table, keep: int) -> list[Folder]:
+        """The table's stored versions before the newest ``keep``, and its replaced partitions."""
+        return [*self.versions(table)[:-keep], *self._home(table).set_aside()]
+
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, even_if_empty: Sequence[str] = ()
+    ) -> int:
         """Replace the partitions that ``rows`` fall in, leaving all other files untouched.
 
+        In a table divided by one column, so are those of the dates or numbers ``even_if_empty``.
+
         Spark's own overwrite of plain files deletes each partition before it moves the new one
         in, so a process that died in between would lose it. Here, :meth:`recover` completes it.
         """
         if not table.partition_by:
             raise ValueError(f"{self.name(table)} has no partitions")
-        folder = self.location(table)
+        folder, levels = self._home(table), len(table.partition_by)
         if self.transactional:
-            dynamic = {"partitionOverwriteMode": "dynamic"}
-            written = self._write(table, rows, folder, "overwrite", **dynamic)
-        else:
-            with folder.partial_replacement(len(table.partition_by)) as staging:
-                written = self._write(table, rows, staging, "errorifexists")
-        return self._publish(table, rows.schema, written)
+            scope = {"partitionOverwriteMode": "dynamic"}
+            if even_if_empty:
+                values = ", ".join(map(repr, even_if_empty))
+                scope = {"replaceWhere": f"{table.partition_by[0]} IN ({values})"}
+            written = self._write(table, rows, folder, "overwrite", **scope)
+            return self._publish(table, rows.schema, written)
+        self.recover(table)
+        with folder.partial_replacement(levels) as staging:
+            written = self._write(table, rows, staging, "errorifexists")
+            for value in even_if_empty:
+                (staging / f"{table.partition_by[0]}={value}").create()
+            partitions = staging.descendants(levels)
+        return self._publish(table, rows.schema, written, partitions)
 
     def recover(self, table: Table) -> None:
         """Finish a :meth:`replace_partitions` whose process died while moving partitions in.
@@ -132,37 +219,51 @@ class Warehouse:
         Replacing does so by itself. A writer that first reads the table must call it before that.
         """
         if table.partition_by and not self.transactional:
-            self.location(table).recover(len(table.partition_by))
+            finished = self._home(table).recover(len(table.partition_by))
+            if finished and self.spark.catalog.tableExists(self.name(table)):
+                self.spark.catalog.recoverPartitions(self.name(table))
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows to a table and return their number."""
         written = self._write(table, rows, self.location(table), "append")
         return self._publish(table, rows.schema, written)
 
-    def register(self, table: Table, schema: StructType) -> None:
-        """Enter a table in the catalog, or bring its entry up to date with its files."""
+    def register(
+        self, table: Table, schema: StructType, partitions: Sequence[str] | None = None
+    ) -> None:
+        """Enter a table in the catalog, or update its entry with all or the given partitions."""
         entry = (self.spark, self.name(table), self.location(table), self.table_format)
         self._claim_database(table.layer)
         self._schemas[table] = schema
         if self.transactional:
             catalog.adopt_table(*entry)
         else:
-            catalog.declare_table(*entry, schema, table.partition_by)
+            catalog.declare_table(*entry, schema, table.partition_by, partitions)
 
     def sql(self, text: str, **parameters: object) -> DataFrame:
         """Run SQL over the layers as they now stand, whichever job or stream stored them."""
-        for layer in LAYERS:
-            for name in (self.root / layer).subfolders():
-                self._adopt(Table(layer, name))
+        for table in self.tables():
+            self._adopt(table)
         return self.spark.sql(text, args=parameters)
 
+    def _home(self, table: Table) -> Folder:
+        """The table's folder, in lower case like its catalog entry."""
+        return self.root / f"{table.layer}/{table.name.lower()}"
+
+    def _origin(self, source: Table, part: Folder) -> str:
+        return "from" + str(part).removeprefix(str(self._home(source))).replace("/", "-")
+
     def _adopt(self, table: Table) -> None:
-        name = self.name(table)
+        name, versions = self.name(table), self.versions(table)
         self._claim_database(table.layer)
         if self.spark.catalog.tableExists(name):
-            self.spark.catalog.refreshTable(name)
+            if versions and str(versions[-1]) not in self._own_versions:
+                catalog.point_at(self.spark, name, versions[-1])
+            else:
+                self.spark.catalog.refreshTable(name)
             return
-        catalog.adopt_table(self.spark, name, self.location(table), self.table_format)
+        location = self.location(table)
+        catalog.adopt_table(self.spark, name, location, self.table_format, bool(versions))
         partitioned = any(column.isPartition for column in self.spark.catalog.listColumns(name))
         if partitioned and not self.transactional:
             self.spark.catalog.recoverPartitions(name)
@@ -174,8 +275,17 @@ class Warehouse:
             writer.save(str(to), self.table_format, mode, list(table.partition_by), **options)
         return written.get["rows"]
 
-    def _publish(self, table: Table, schema: StructType, written: int) -> int:
-        self.register(table, schema)
+    def _write_numbered(self, table: Table, rows: DataFrame, to: Folder, note: Note | None) -> int:
+        with to.next_numbered(self.root / f"{table.layer}/_staging") as staging:
+            written = self._write(table, rows, staging, "errorifexists")
+            if note:
+                note(notes_of(staging))
+        return written
+
+    def _publish(
+        self, table: Table, schema: StructType, written: int, partitions: list[str] | None = None
+    ) -> int:
+        self.register(table, schema, partitions)
         logger.info("Wrote %d rows to %s", written, self.name(table))
         return written
 
@@ -184,10 +294,16 @@ class Warehouse:
             catalog.claim_database(self.spark, self.prefix + layer, self.root / layer, self.scratch)
 
 
-def scratch_warehouse(spark: SparkSession) -> Warehouse:
+def scratch_warehouse(spark: SparkSession, keep_versions: int = 2) -> Warehouse:
     """A new, empty warehouse in the shared working folder.
 
     It uses the plain layer names unless a lasting warehouse holds them in the same catalog.
     """
     prefix = "" if all(catalog.is_available(spark, layer) for layer in LAYERS) else "scratch_"
-    return Warehouse(spark, scratch_folder(spark, "warehouse"), prefix=prefix, scratch=True)
+    root = scratch_folder(spark, "warehouse")
+    return Warehouse(spark, root, prefix=prefix, scratch=True, keep_versions=keep_versions)
+
+
+def notes_of(part: Folder) -> Folder:
+    """Where the notes of a version or batch lie, hidden from readers of its rows."""
+    return part / "_notes"

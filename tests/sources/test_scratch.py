@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playstrata.sources import scratch
+from playstrata.sources.storage import Folder
 from tests.comparison import rows_of
 
 
@@ -21,3 +22,14 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     session.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_folder(session, "rows")
+
+
+def test_only_the_result_of_several_steps_is_kept(spark):
+    between = []
+
+    def steps():
+        between.append(scratch.materialize(spark.range(3)))
+        return between[0].where("id > 0")
+
+    assert rows_of(scratch.materialize_steps(spark, steps)) == [(1,), (2,)]
+    assert not any(Folder(spark, path).exists() for path in between[0].inputFiles())

@@ -26,10 +26,12 @@ def failing_rows(spark):
 @pytest.mark.parametrize("table_format", ["parquet", "orc"])
 def test_a_table_reads_the_same_by_name_and_by_location(spark, tmp_path, table_format):
     warehouse = lasting_warehouse(spark, tmp_path / "it's here", table_format)
-    for size in (3, 2):
+    for version, size in enumerate((3, 2), start=1):
         assert warehouse.replace(PLAIN, spark.range(size)) == size
         by_name = spark.table(warehouse.name(PLAIN).upper())
-        by_path = spark.read.format(table_format).load(f"{tmp_path}/it's here/gold/mixed_case")
+        path = f"{tmp_path}/it's here/gold/mixed_case/v{version:08}"
+        assert str(warehouse.location(PLAIN)).endswith(path)
+        by_path = spark.read.format(table_format).load(path)
         assert rows_of(by_name) == rows_of(by_path) == [(n,) for n in range(size)]
     assert spark.catalog.getDatabase(f"{warehouse.prefix}gold").locationUri.endswith("here/gold")
 
@@ -56,13 +58,30 @@ def test_a_failed_first_write_leaves_no_table(spark, warehouse):
     assert not warehouse.exists(PLAIN)
 
 
-def test_a_stop_between_the_two_moves_of_a_replacement_loses_nothing(spark, tmp_path):
-    warehouse = lasting_warehouse(spark, tmp_path)
+def test_a_stop_before_a_replacement_is_moved_in_loses_nothing(spark, warehouse):
     warehouse.replace(PLAIN, spark.range(2))
-    set_aside = tmp_path / "gold/_previous/mixed_case"
-    set_aside.mkdir(parents=True)
-    (tmp_path / "gold/mixed_case").rename(set_aside / "20240501T200000")
-    assert rows_of(warehouse.read(PLAIN)) == [(0,), (1,)]
+    with dying_after(moves=0):
+        warehouse.replace(PLAIN, spark.range(5))
+    by_name = spark.table(warehouse.name(PLAIN))
+    assert rows_of(warehouse.read(PLAIN)) == rows_of(by_name) == [(0,), (1,)]
+
+
+def test_readers_keep_their_version_and_older_ones_are_removed(spark, warehouse):
+    for size in (1, 2):
+        warehouse.replace(PLAIN, spark.range(size))
+    readers = [spark.table(warehouse.name(PLAIN)), warehouse.read(PLAIN)]
+    warehouse.replace(PLAIN, spark.range(3))
+    assert [rows_of(reader) for reader in readers] == [[(0,), (1,)]] * 2
+    assert [version.name for version in warehouse.versions(PLAIN)] == ["v00000002", "v00000003"]
+
+
+def test_versions_of_an_earlier_run_are_listed_but_never_removed(spark, tmp_path):
+    earlier, later = lasting_warehouse(spark, tmp_path), lasting_warehouse(spark, tmp_path)
+    earlier.replace(PLAIN, spark.range(1))
+    for size in (2, 3, 4):
+        later.replace(PLAIN, spark.range(size))
+    assert [folder.name for folder in later.expired(PLAIN, keep=2)] == ["v00000001"]
+    assert earlier.sql(f"SELECT * FROM {earlier.name(PLAIN)}").count() == 4
 
 
 def test_replacing_partitions_leaves_the_others_untouched(spark, warehouse):
