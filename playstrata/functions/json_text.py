@@ -1,41 +1,47 @@
-"""Reading the text of a landed JSON file without leaving the JVM.
+"""Reading the text of a landed JSON file by the same rules as Spark's JSON source.
 
 A file's records are its first JSON value, which must be an array of objects or a lone object.
 Any other text is either blank or broken, and the functions that return records give null for it.
+A byte-order mark is skipped, and of a name that a record repeats, the last value counts.
 """
 
-from collections.abc import Callable
+import json
+import re
+from collections.abc import Callable, Iterator
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 # Spark's parser accepts these two extensions of JSON unless told otherwise.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_WHITE_SPACE = " \t\r\n"
+BETWEEN_RECORDS = re.compile(r"[\ufeff \t\r\n\[\],]*")
 
-# How Spark's description of a variant begins, and the type that schema inference gives it.
-_VARIANT_FAMILIES = {
-    "STR": "string",
-    "BIG": "bigint",
-    "DEC": "double",
-    "DOU": "double",
-    "BOO": "boolean",
-    "ARR": "array",
-    "OBJ": "struct",
-}
+_WHITE_SPACE = " \t\r\n"
+_BYTE_ORDER_MARK = "\ufeff"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
 
 def is_blank(body: Column) -> Column:
     """Whether the text is empty or only JSON white space."""
-    return F.ltrim(body, F.lit(_WHITE_SPACE)) == ""
+    return F.ltrim(_unmarked(body), F.lit(_WHITE_SPACE)) == ""
 
 
 def typed_records(body: Column, schema: StructType) -> Column:
-    """The records as an array of ``schema``; missing and mistyped values are null."""
+    """The records as an array of ``schema``; missing and mistyped values are null.
+
+    A text field takes a number just as it was written, and an array or object as compact JSON.
+    """
+    text = _unmarked(body)
+    if names := [field.name for field in schema if field.dataType == StringType()]:
+        keys = "|".join(re.escape(json.dumps(name, ensure_ascii=False)[1:]) for name in names)
+        text = F.regexp_replace(text, rf'("(?:{keys})\s*+:\s*+)({_NUMBER})', '$1"$2"')
     return _using(
-        F.from_json(body, ArrayType(schema), STRICT_JSON),
+        F.from_json(text, ArrayType(schema), STRICT_JSON),
         lambda records: F.when(F.forall(records, F.isnotnull), records),
     )
 
@@ -46,21 +52,36 @@ def record_count(body: Column) -> Column:
 
 
 def record_maps(body: Column) -> Column:
-    """The records as maps from each field name, declared or not, to its value as a variant."""
-    return _records_as(
-        body,
-        of_array=F.from_json(body, "array<map<string, variant>>", STRICT_JSON),
-        of_object=F.from_json(body, "map<string, variant>", STRICT_JSON),
-    )
+    """The records as maps from each field name, declared or not, for :func:`written_types`.
+
+    A value is its JSON text, except that strings are emptied to tell them from all others.
+    """
+    up_to_a_value = rf'\G((?:[^"]++|{_STRING}(?=\s*+:))*+)'
+    text = F.regexp_replace(_unmarked(body), up_to_a_value + _STRING, '$1""')
+    of_array = F.from_json(text, "array<map<string, string>>", STRICT_JSON)
+    of_object = F.from_json(text, "map<string, string>", STRICT_JSON)
+    return F.when(record_count(body).isNotNull(), F.coalesce(of_array, F.array(of_object)))
 
 
 def record_lines(body: Column) -> Column:
-    """The records as one line of JSON each, with all their fields."""
-    return _records_as(
-        body,
-        of_array=F.from_json(body, "array<string>", STRICT_JSON),
-        of_object=F.get_json_object(body, "$"),
-    )
+    """The records' own text, each without the line breaks and indentation between its tokens.
+
+    Spark's parsers cannot tell where a value ends, and would rewrite its numbers. Python's can.
+    """
+
+    def lines_of(text: str) -> Iterator[str]:
+        decoder, end = json.JSONDecoder(parse_int=str, parse_float=str), 0
+        while True:
+            start = BETWEEN_RECORDS.match(text, end).end()
+            _, end = decoder.raw_decode(text, start)
+            yield re.sub(r"[\r\n][ \t\r\n]*", "", text[start:end])
+
+    def lines(texts: pa.Array, counts: pa.Array) -> pa.Array:
+        files = zip(texts.to_pylist(), counts.to_pylist(), strict=True)
+        found = [None if n is None else list(islice(lines_of(text), n)) for text, n in files]
+        return pa.array(found, pa.list_(pa.string()))
+
+    return F.arrow_udf(lines, "array<string>")(F.make_valid_utf8(body), record_count(body))
 
 
 def has_trailing_text(body: Column) -> Column:
@@ -69,8 +90,8 @@ def has_trailing_text(body: Column) -> Column:
     Spark's parsers stop after the first value, so the text is nested to make them read on. Only
     a single value is valid both as the content of an array and as the value of an object member.
     """
-    in_array = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
-    in_object = F.json_object_keys(F.concat(F.lit('{"value":'), body, F.lit("}")))
+    in_array = F.json_array_length(F.concat(F.lit("["), _unmarked(body), F.lit("]")))
+    in_object = F.json_object_keys(F.concat(F.lit('{"value":'), _unmarked(body), F.lit("}")))
     return in_array.isNull() | in_object.isNull()
 
 
@@ -78,20 +99,24 @@ def written_types(record: Column) -> Column:
     """How each value of one of the :func:`record_maps` was written, in the order of its keys.
 
     That is as string, bigint, double, boolean, array or struct, and null for a JSON null. A number
-    is a double if it has a fraction, even ``.0``, or an exponent.
+    of any length is a double if it has a fraction, even ``.0``, or an exponent.
     """
-    by_family = F.create_map(*(F.lit(text) for pair in _VARIANT_FAMILIES.items() for text in pair))
 
-    def type_name(described: Column) -> Column:
-        beyond_64_bits = described.isin(*(f"DECIMAL({digits},0)" for digits in range(19, 39)))
-        by_name = F.try_element_at(by_family, F.substring(described, 1, 3))
-        return F.when(beyond_64_bits, "bigint").otherwise(by_name)
+    def type_name(text: Column) -> Column:
+        return (
+            F.when(text == "", "string")
+            .when(F.ltrim(text, F.lit("-0123456789")) == "", "bigint")
+            .when(text.isin("true", "false"), "boolean")
+            .when(text.startswith("["), "array")
+            .when(text.startswith("{"), "struct")
+            .when(text.isNotNull(), "double")
+        )
 
-    return F.transform(F.transform(F.map_values(record), F.schema_of_variant), type_name)
+    return F.transform(F.map_values(record), type_name)
 
 
-def _records_as(body: Column, of_array: Column, of_object: Column) -> Column:
-    return F.when(record_count(body).isNotNull(), F.coalesce(of_array, F.array(of_object)))
+def _unmarked(body: Column) -> Column:
+    return F.when(body.startswith(_BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
 
 
 def _using(value: Column, expression: Callable[[Column], Column]) -> Column:

@@ -2,10 +2,22 @@
 
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from playstrata.schemas import DATASETS, GAMES, PLAYERS, Dataset
 from playstrata.sources.inference import as_inferred
-from playstrata.sources.landing import read_file_table, read_landing, small_file_scans
-from playstrata.sources.warehouse import Table, Warehouse
+from playstrata.sources.landing import (
+    paths_read_by,
+    read_file_table,
+    read_landing,
+    small_file_scans,
+)
+from playstrata.sources.warehouse import Note, Table, Warehouse, notes_of
+
+# Holds each row's path while it is loaded, since a landed field may be named ``source_path``.
+PATH_COLUMN = "_playstrata_path"
+
+_LEDGER = "loaded_files"
 
 
 def table_of(dataset: Dataset) -> Table:
@@ -28,15 +40,32 @@ def run(
 ) -> dict[str, int]:
     """Replace the bronze tables with the whole landed history; return their row counts.
 
-    With ``infer_schema``, fields and types come from an extra pass over all files.
+    With ``infer_schema``, fields and types come from an extra pass over all files. Each table
+    keeps a :func:`ledger` of its files, from which incremental loads go on.
     """
-    unwanted = [] if keep_source_path else ["source_path"]
-    spark = warehouse.spark
+    spark, tables, notes = warehouse.spark, {}, {}
     with small_file_scans(spark):
         if infer_schema:
             datasets = as_inferred(datasets, read_file_table(spark, landing))
-        tables = {
-            table_of(dataset): read_landing(spark, landing, dataset).drop(*unwanted)
-            for dataset in datasets
-        }
-        return warehouse.replace_all(tables)
+        for dataset in datasets:
+            records = read_landing(spark, landing, dataset, PATH_COLUMN)
+            notes[table_of(dataset)] = ledger_note(records, landing)
+            if not keep_source_path:
+                records = records.drop(PATH_COLUMN)
+            elif "source_path" not in map(str.lower, records.columns):
+                records = records.withColumnRenamed(PATH_COLUMN, "source_path")
+            tables[table_of(dataset)] = records
+        return warehouse.replace_all(tables, notes)
+
+
+def ledger_note(records: DataFrame, landing: str) -> Note:
+    """A note of the files behind landed ``records``, to be stored together with them."""
+    return lambda notes: paths_read_by(records, landing).write.parquet(str(notes / _LEDGER))
+
+
+def ledger(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The ``source_path`` of every file that a bronze table has been loaded from."""
+    folders = [notes_of(part) / _LEDGER for part in warehouse.parts(table)]
+    if not folders or not folders[0].exists():
+        raise ValueError(f"{warehouse.name(table)} has no ledger of files; load it in full first")
+    return warehouse.spark.read.schema("source_path string").parquet(*map(str, folders))

@@ -4,9 +4,9 @@ The rules are those of Spark's JSON source. Its own inference is not used, since
 files it takes minutes on just a few thousand of them.
 """
 
-import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +15,7 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, Str
 from playstrata.functions import json_text
 from playstrata.operators.rows import computed_once
 from playstrata.schemas import Dataset
-from playstrata.sources.landing import dataset_of, delivered_files
-
-logger = logging.getLogger(__name__)
-
-# The field in which Spark's JSON source keeps the text of a file that it cannot parse.
-CORRUPT_FIELD = "_corrupt_record"
+from playstrata.sources.landing import CORRUPT_FIELD, LANDED_NAME, dataset_of, delivered_files
 
 # All other inferred types are loaded as text, which for arrays and objects is their JSON.
 _LOADED_AS = {"bigint": LongType(), "double": DoubleType(), "boolean": BooleanType()}
@@ -38,7 +33,7 @@ def record_shapes(files: DataFrame, records: Column) -> DataFrame:
         .groupBy("path", "landed_at", names.alias("names"), types.alias("types"))
         .agg(F.count("*").alias("records"))
         .withColumn("dataset", computed_once(dataset_of("path")))
-        .withColumn("types", computed_once(F.map_from_arrays("names", "types")))
+        .withColumn("types", computed_once(_last_of_each("names", "types")))
     )
 
 
@@ -48,7 +43,7 @@ def inferred_fields(files: DataFrame) -> DataFrame:
     Whole and fractional numbers together are a double; any other mix, or no value, is a string.
     A broken file contributes only the field ``_corrupt_record``.
     """
-    only_corrupt = F.array(F.create_map(F.lit(CORRUPT_FIELD), F.lit(None).cast("variant")))
+    only_corrupt = F.array(F.create_map(F.lit(CORRUPT_FIELD), F.lit(None).cast("string")))
     records = F.coalesce(json_text.record_maps(F.col("body")), only_corrupt)
     fields = (
         record_shapes(files.where(~json_text.is_blank(F.col("body"))), records)
@@ -63,22 +58,42 @@ def inferred_fields(files: DataFrame) -> DataFrame:
     return fields.groupBy("dataset", "field").agg(data_type.alias("data_type"))
 
 
-def as_inferred(datasets: Sequence[Dataset], files: DataFrame) -> list[Dataset]:
-    """The datasets with the schemas found in a file table. One without records keeps its own."""
-    found = inferred_fields(files).collect()
+def as_inferred(
+    datasets: Sequence[Dataset], files: DataFrame, max_fields: int = 10_000
+) -> list[Dataset]:
+    """The datasets with the schemas found in a file table. One without records keeps its own.
+
+    More than ``max_fields`` names, as when a source uses ids as keys, are an error.
+    """
+    found = inferred_fields(files).take(max_fields + 1)
+    if len(found) > max_fields:
+        raise ValueError(f"The files hold more than {max_fields} field names; declare a schema")
     return [
         _with_fields(dataset, {f.field: f.data_type for f in found if f.dataset == dataset.folder})
         for dataset in datasets
     ]
 
 
+def _last_of_each(names: str, values: str) -> Column:
+    def last_value(name: Column) -> Column:
+        return F.element_at(values, -F.array_position(F.reverse(names), name).cast("int"))
+
+    distinct = F.array_distinct(names)
+    return F.map_from_arrays(distinct, F.transform(distinct, last_value))
+
+
 def _with_fields(dataset: Dataset, types: Mapping[str, str]) -> Dataset:
+    """A table cannot hold names that differ only in case, so all but one of them get a number.
+
+    The declared spelling never gets one, and no other takes its place.
+    """
     if types.keys() <= {CORRUPT_FIELD}:
         return dataset
-    # A table cannot hold names that differ only in case, so the declared or last spelling stays.
-    spellings = {name.lower(): name for name in [*sorted(types), *dataset.schema.names]}
-    kept = sorted(types.keys() & spellings.values())
-    if clashing := sorted(types.keys() - kept):
-        logger.warning("Fields of %s left out for their case: %s", dataset.folder, clashing)
-    fields = [StructField(name, _LOADED_AS.get(types[name], StringType())) for name in kept]
+    owners = {name.lower(): name for name in [*sorted(types, reverse=True), *dataset.schema.names]}
+    fields = []
+    for name in sorted(types):
+        spellings = (f"{name}_{number}" if number > 1 else name for number in count(1))
+        column = next(free for free in spellings if owners.setdefault(free.lower(), name) == name)
+        data_type = _LOADED_AS.get(types[name], StringType())
+        fields.append(StructField(column, data_type, metadata={LANDED_NAME: name}))
     return replace(dataset, schema=StructType(fields))

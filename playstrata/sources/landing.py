@@ -4,8 +4,9 @@ Landed files come in two forms. One is the folder itself, which Spark's JSON sou
 other is a *file table* with a row ``(path, landed_at, body)`` per file, which audits work on.
 ``read_file_table`` and ``write_files`` convert between the two.
 
-Names in the folder are percent-encoded, so that any path can be stored and read back: Spark
-skips names that start with ``_`` or ``.``, and Hadoop rejects colons.
+Spark skips names that start with ``_`` or ``.``, and Hadoop rejects colons. So that any path can be
+stored and read back, ``write_files`` percent-encodes unusual names and marks them as encoded. All
+other names, such as those of a source's own files, are taken as they are.
 """
 
 import functools
@@ -13,7 +14,7 @@ import logging
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager
 from urllib.parse import quote
 
@@ -21,13 +22,14 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from playstrata.functions.json_text import STRICT_JSON, is_blank, typed_records
 from playstrata.functions.measures import sum_or_zero
 from playstrata.schemas import DATASETS, Dataset
 from playstrata.session import SMALL_FILE_SETTINGS, parallelism, scoped_settings
 from playstrata.sources.scratch import scratch_folder
-from playstrata.sources.storage import Folder
+from playstrata.sources.storage import Folder, literal_glob
 from playstrata.sources.tables import FILE_STREAM_OPTIONS
 
 logger = logging.getLogger(__name__)
@@ -35,9 +37,17 @@ logger = logging.getLogger(__name__)
 _FOLDERS = "|".join(dataset.folder for dataset in DATASETS)
 _DELIVERY_PATH = rf"^({_FOLDERS})/[^/]+/[^/]*\.json\z"
 _FILE_URI = "_metadata.file_path"
+_ENCODED = "~encoded~"
+
+# The field in which Spark's JSON source keeps the text of a file that it cannot parse.
+CORRUPT_FIELD = "_corrupt_record"
+
+# The key under which the metadata of an inferred column holds its field's name in the files.
+LANDED_NAME = "landed_name"
 
 # Executors list a folder tree in parallel, whereas a glob is expanded one folder at a time.
-_READ_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "{*.json,%2Ejson}", **STRICT_JSON}
+_LIST_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
+_READ_OPTIONS = _LIST_OPTIONS | STRICT_JSON
 
 
 def small_file_scans(spark: SparkSession) -> AbstractContextManager[None]:
@@ -61,15 +71,49 @@ def delivered_files(files: DataFrame) -> DataFrame:
     return files.withColumn("dataset", dataset_of("path")).where(F.col("dataset").isNotNull())
 
 
-def read_landing(spark: SparkSession, landing: str, dataset: Dataset) -> DataFrame:
-    """Every landed record of a dataset, with the relative ``source_path`` of its file.
+def read_landing(
+    spark: SparkSession,
+    landing: str,
+    dataset: Dataset,
+    path_column: str = "source_path",
+    locations: Sequence[str] | None = None,
+) -> DataFrame:
+    """Every landed record of a dataset, with the relative path of its file in ``path_column``.
 
     Only a file's first JSON value counts. A broken file gives one all-null row, a blank one none.
+    Given ``locations`` from :func:`list_deliveries`, only those files are read.
     """
-    reader = spark.read.options(multiLine=True, **_READ_OPTIONS)
+    paths = [*map(literal_glob, locations or [f"{landing}/{dataset.folder}"])]
     with small_file_scans(spark):
-        records = reader.schema(dataset.schema).json(f"{landing}/{dataset.folder}")
-    return _from_deliveries(records, landing)
+        if _as_landed(dataset.schema).names == dataset.schema.names:
+            reader = spark.read.options(multiLine=True, **_READ_OPTIONS).schema(dataset.schema)
+            return _from_deliveries(reader.json(paths), landing, path_column)
+        # The JSON source refuses names that differ only in case.
+        files = _from_deliveries(spark.read.load(paths, "binaryFile", **_LIST_OPTIONS), landing)
+    body, path = F.col("content").cast("string"), F.col("source_path").alias(path_column)
+    return files.where(~is_blank(body)).select(F.inline(_records(body, dataset.schema)), path)
+
+
+def list_deliveries(spark: SparkSession, landing: str, folders: Sequence[Folder]) -> DataFrame:
+    """The ``location`` and ``source_path`` of the files in some date folders; none is opened."""
+    with small_file_scans(spark):
+        paths = [literal_glob(str(folder)) for folder in folders]
+        files = spark.read.load(paths, "binaryFile", **_LIST_OPTIONS)
+    return _from_deliveries(files, landing).select(F.col("path").alias("location"), "source_path")
+
+
+def paths_read_by(records: DataFrame, landing: str) -> DataFrame:
+    """The ``source_path`` of each file behind a result of :func:`read_landing`; none is opened."""
+    listed = pa.table({"uri": pa.array(records.inputFiles(), pa.string())})
+    files = records.sparkSession.createDataFrame(listed).coalesce(listed.num_rows // 1_000_000 + 1)
+    return _from_deliveries(files, landing, uri="uri").select("source_path")
+
+
+def hidden_deliveries(spark: SparkSession, landing: str) -> list[str]:
+    """The paths in the landing layout that no load sees, as a name starts with ``_`` or ``.``."""
+    root, patterns = Folder(spark, landing), ("*/[_.]*.json", "[_.]*/*.json")
+    globs = (f"{dataset.folder}/{pattern}" for dataset in DATASETS for pattern in patterns)
+    return sorted({path for glob in globs for path in root.matches(glob)})
 
 
 def stream_landing(spark: SparkSession, landing: str, dataset: Dataset) -> DataFrame:
@@ -82,9 +126,8 @@ def stream_landing(spark: SparkSession, landing: str, dataset: Dataset) -> DataF
 def landed_records(files: DataFrame, dataset: Dataset) -> DataFrame:
     """The records of :func:`read_landing` taken from a file table, each with its ``landed_at``."""
     body = F.col("body")
-    broken = F.array(F.lit(None).cast(dataset.schema))
     return files.where((dataset_of("path") == dataset.folder) & ~is_blank(body)).select(
-        F.inline(F.coalesce(typed_records(body, dataset.schema), broken)), "landed_at"
+        F.inline(_records(body, dataset.schema)), "landed_at"
     )
 
 
@@ -111,13 +154,16 @@ def write_files(files: DataFrame, landing: str) -> int:
         (root / dataset.folder).create()
     uri = re.sub(r"^s3[an]:", "s3:", root.uri)
 
+    def stored_name(name: str) -> str:
+        is_plain = quote(name) == name and not name.startswith(("_", ".", _ENCODED))
+        return name if is_plain else _ENCODED + quote(name)
+
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = FileSystem.from_uri(uri)
         create_folder = functools.cache(filesystem.create_dir)
         for batch in batches:
             for path, body in zip(batch["path"].to_pylist(), batch["body"], strict=True):
-                visible = re.sub(r"(?<![^/])[._]", lambda hit: f"%{ord(hit[0]):X}", quote(path))
-                target = f"{base}/{visible}"
+                target = "/".join([base, *map(stored_name, path.split("/"))])
                 folder = posixpath.dirname(target)
                 partial = f"{folder}/.{uuid.uuid4().hex}"
                 create_folder(folder)
@@ -139,11 +185,29 @@ def scratch_landing(files: DataFrame) -> str:
     return landing
 
 
-def _from_deliveries(records: DataFrame, landing: str) -> DataFrame:
-    """The records of files that lie directly in a date folder, with their ``source_path``."""
-    at_depth = rf"{_root_pattern(records.sparkSession, landing)}(?:/[^/]++){{3}}\z"
-    path = _decoded(F.substring_index(_FILE_URI, "/", -3))
-    return records.where(F.col(_FILE_URI).rlike(at_depth)).withColumn("source_path", path)
+def _as_landed(schema: StructType) -> StructType:
+    """The schema under the names that its fields have in the files."""
+    names = (field.metadata.get(LANDED_NAME, field.name) for field in schema)
+    return StructType([StructField(name, field.dataType) for name, field in zip(names, schema)])
+
+
+def _records(body: Column, schema: StructType) -> Column:
+    """The rows that the JSON source makes of a file that is not blank."""
+    broken = F.lit(None).cast(schema)
+    if CORRUPT_FIELD in schema.names:
+        values = (body if name == CORRUPT_FIELD else F.lit(None) for name in schema.names)
+        broken = F.struct(*values).cast(schema)
+    parsed = F.transform(typed_records(body, _as_landed(schema)), lambda row: row.cast(schema))
+    return F.coalesce(parsed, F.array(broken))
+
+
+def _from_deliveries(
+    rows: DataFrame, landing: str, path_column: str = "source_path", uri: str = _FILE_URI
+) -> DataFrame:
+    """The rows of files that lie directly in a date folder, with their relative path."""
+    at_depth = rf"{_root_pattern(rows.sparkSession, landing)}(?:/[^/]++){{3}}\z"
+    path = _decoded(F.substring_index(uri, "/", -3))
+    return rows.where(F.col(uri).rlike(at_depth)).withColumn(path_column, path)
 
 
 def _root_pattern(spark: SparkSession, landing: str) -> str:
@@ -152,9 +216,15 @@ def _root_pattern(spark: SparkSession, landing: str) -> str:
 
 
 def _decoded(uri_path: Column) -> Column:
-    """Part of a scanned file's URI, decoded as a URI and then as a stored name."""
-    twice = _percent_decoded(_percent_decoded(uri_path))
-    return F.when(uri_path.contains("%"), twice).otherwise(uri_path)
+    """Part of a scanned file's URI, decoded as a URI and then in the names marked as encoded."""
+
+    def original(name: Column) -> Column:
+        decoded = _percent_decoded(F.substr(name, F.lit(len(_ENCODED) + 1)))
+        return F.when(name.startswith(_ENCODED), decoded).otherwise(name)
+
+    names = F.transform(F.split(_percent_decoded(uri_path), "/"), original)
+    is_plain = ~uri_path.contains("%") & ~uri_path.contains(_ENCODED)
+    return F.when(is_plain, uri_path).otherwise(F.array_join(names, "/"))
 
 
 def _percent_decoded(text: Column) -> Column:

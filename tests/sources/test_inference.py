@@ -1,3 +1,5 @@
+import pytest
+
 from playstrata.schemas import DATASETS, PLAYERS
 from playstrata.sources.inference import as_inferred, inferred_fields
 from playstrata.sources.landing import read_landing, scratch_landing
@@ -41,4 +43,11 @@ def test_nested_values_load_as_json_and_the_declared_spelling_wins(spark):
     files = files_of(spark, [landed_file("Games/day/a.json", body)])
     games, _ = as_inferred(DATASETS, files)
     loaded = read_landing(spark, scratch_landing(files), games).drop("source_path")
-    assert loaded.first().asDict() == {"GameID": "g", "Shop": '{"open":true}', "Tags": '["a"]'}
+    nested = {"Shop": '{"open":true}', "Tags": '["a"]'}
+    assert loaded.first().asDict() == {"GameID": "g", "gameid_2": 1, **nested}
+
+
+def test_too_many_field_names_are_an_error(spark):
+    files = files_of(spark, [landed_file("Games/day/a.json", game())])
+    with pytest.raises(ValueError, match="more than 5 field names"):
+        as_inferred(DATASETS, files, max_fields=5)

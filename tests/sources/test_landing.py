@@ -69,3 +69,12 @@ def test_a_file_table_survives_being_written_and_read(spark):
     files = files_of(spark, [landed_file(path, "é\r\n\U0001f3ae") for path in paths])
     read_back = landing.read_file_table(spark, landing.scratch_landing(files))
     assert rows_of(read_back.select("path", "body")) == rows_of(files.select("path", "body"))
+
+
+def test_a_sources_own_names_are_taken_as_they_are_and_hidden_ones_reported(spark, tmp_path):
+    (tmp_path / "Games/day").mkdir(parents=True)
+    for name in ("b%41 c.json", "_a.json"):
+        (tmp_path / "Games/day" / name).write_text(json.dumps(game()))
+    paths = landing.read_landing(spark, str(tmp_path), GAMES).select("source_path")
+    assert rows_of(paths) == [("Games/day/b%41 c.json",)]
+    assert landing.hidden_deliveries(spark, str(tmp_path)) == ["Games/day/_a.json"]
