@@ -1,7 +1,9 @@
 """The audits, run on the input tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from playstrata.operators.rows import stack
 from playstrata.plans.refresh import scratch_refresh
 from playstrata.quality import (
     drift,
@@ -13,7 +15,7 @@ from playstrata.quality import (
     salvage,
     validation,
 )
-from playstrata.schemas import PLAYERS
+from playstrata.schemas import DATASETS
 from playstrata.sources.inference import inferred_fields
 from playstrata.sources.landing import (
     read_file_table,
@@ -21,7 +23,7 @@ from playstrata.sources.landing import (
     scratch_landing,
     small_file_scans,
 )
-from playstrata.sources.scratch import materialize, scratch_folder
+from playstrata.sources.scratch import materialize
 from playstrata.sources.tables import (
     GAMES_INFO,
     GAMES_UPDATES,
@@ -43,11 +45,18 @@ def landing_file_audit(
 
 
 def landing_file_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the whole records of damaged files anew; return the activity that a load then gains."""
-    warehouse, landing = scratch_warehouse(spark), scratch_folder(spark, "landing")
+    """Land the whole records of damaged files anew; return the rows that a load then gains."""
+    warehouse = scratch_warehouse(spark)
+    landing = scratch_landing(LANDING_FILES.read(spark, data_dir))
     landed_files.audit(warehouse, files_to_parse(spark, data_dir))
     salvage.salvage(warehouse, landing)
-    return read_landing(spark, landing, PLAYERS)
+    is_salvaged = F.col("_metadata.file_name").endswith(salvage.SALVAGED_SUFFIX)
+    return stack(
+        read_landing(spark, landing, dataset)
+        .where(is_salvaged)
+        .select(F.lit(dataset.folder).alias("dataset"), "source_path", *dataset.schema.names)
+        for dataset in DATASETS
+    )
 
 
 def landing_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:

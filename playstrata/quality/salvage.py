@@ -1,70 +1,123 @@
 """Recovering the records that a load loses from quarantined files.
 
-A load takes nothing from a file that was cut off, and only the first of two arrays in a row. The
-records that are whole in such files can be landed again, as sound files beside the damaged ones.
+A load takes nothing from a file that was cut off or garbled, and only the first of two arrays in a
+row. The records that are whole in such files, on either side of any damage, can be landed again as
+sound files beside the damaged ones. A source often sends records again after a failure, so those
+that a load already gets are left out, and those in several damaged places are landed once.
 """
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
-from itertools import islice
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playstrata.functions.json_text import record_count
-from playstrata.operators.rows import computed_once
+from playstrata.functions.json_text import BETWEEN_RECORDS, record_count, typed_records
+from playstrata.operators.joins import lookup
+from playstrata.operators.rows import one_per_key
 from playstrata.quality.landed_files import QUARANTINE_TABLE
-from playstrata.sources.landing import write_files
+from playstrata.schemas import ACTIVITY_FIELDS, DATASETS, GAME_FIELDS
+from playstrata.sources.landing import dataset_of, read_file_table, small_file_scans, write_files
+from playstrata.sources.scratch import materialize, working_folder
 from playstrata.sources.warehouse import Warehouse
 
 SALVAGED_SUFFIX = ".salvaged.json"
 
-_BETWEEN_RECORDS = re.compile(r"[ \t\r\n\[\],]*")
+_DECLARED_FIELDS = frozenset(ACTIVITY_FIELDS + GAME_FIELDS)
+
+# The start of an object. The group tells one that is the value of a field, and so no record.
+_OBJECT_START = re.compile(r'(":\s*)?\{(?=\s*")')
 
 
 def salvage(warehouse: Warehouse, landing: str) -> int:
     """Land what the last audit's quarantine still holds; return the number of files written.
 
-    The next load picks them up. Their names are fixed, so salvaging again doubles no record.
+    The next load picks them up. They then count as delivered, so salvaging again doubles no record.
     """
-    return write_files(salvaged_files(warehouse.read(QUARANTINE_TABLE)), landing)
-
+    spark, damaged = warehouse.spark, warehouse.read(QUARANTINE_TABLE)
+    with small_file_scans(spark), working_folder(spark):
+        files = materialize(salvaged_files(damaged, read_file_table(spark, landing)))
+        return write_files(files, landing)
 
-def salvaged_files(damaged: DataFrame) -> DataFrame:
-    """A sound file ``(path, body)`` for each damaged one that has whole records a load misses."""
-    body = F.col("body")
-    loaded = F.coalesce(record_count(body), F.lit(0))
-    return damaged.select(
-        F.concat("path", F.lit(SALVAGED_SUFFIX)).alias("path"),
-        computed_once(_missed_records(body, loaded)).alias("body"),
-    ).where(record_count(body) > 0)
 
+def salvaged_files(damaged: DataFrame, landed: DataFrame | None = None) -> DataFrame:
+    """A sound file ``(path, body)`` for each damaged one that has whole records a load misses.
 
-def _missed_records(body: Column, loaded: Column) -> Column:
-    """A JSON array of the outermost objects between the first ``loaded`` and the first damage.
-
-    Spark's parsers cannot tell where a value ends. Python's can, so each stays as it was written.
+    A record is left out if loading the ``landed`` files, by default the damaged ones alone, gives
+    one of the same dataset with the same declared values.
+    """
+    found = damaged.select("path", F.posexplode(_missed_records(F.col("body"))))
+    dataset = F.coalesce(dataset_of("path"), "path").alias("dataset")
+    records = found.select("path", "pos", "col.*", dataset)
+    readable = records.where(record_count(F.col("text")) == 1)
+    distinct = one_per_key(readable, ["dataset", "content", "copy"], [F.col("path"), F.col("pos")])
+    loaded = (damaged if landed is None else landed).select(
+        F.explode(_loaded_rows(F.col("body"))).alias("row")
+    )
+    keyed = distinct.withColumn("row", F.get(_loaded_rows(F.col("text")), 0))
+    texts = F.array_join(F.sort_array(F.collect_list(F.struct("pos", "text")))["text"], ",\n")
+    missed = lookup(keyed, loaded.distinct(), "row", "left_anti")
+    return missed.groupBy(F.concat("path", F.lit(SALVAGED_SUFFIX)).alias("path")).agg(
+        F.concat(F.lit("["), texts, F.lit("]")).alias("body")
+    )
+
+
+def _loaded_rows(body: Column) -> Column:
+    """A digest of each bronze row that the text gives under the dataset of its ``path``."""
+
+    def digest(row: Column) -> Column:
+        return F.unhex(F.md5(F.to_json(row, {"ignoreNullFields": "false"})))
+
+    folder = dataset_of("path")
+    rows = {dataset.folder: typed_records(body, dataset.schema) for dataset in DATASETS}
+    return F.coalesce(*(F.when(folder == name, F.transform(rows[name], digest)) for name in rows))
+
+
+def _missed_records(body: Column) -> Column:
+    """The whole records after those that a load takes, each with its own ``text``.
+
+    ``content`` is the same for records that differ only in layout, and ``copy`` numbers equal ones
+    within an undamaged stretch of one array. Spark's parsers cannot tell where a value ends, so
+    Python's finds the records.
     """
 
     def reject(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
-    def whole_records(text: str) -> Iterator[str]:
-        decoder, end = json.JSONDecoder(parse_constant=reject), 0
-        while True:
-            start = _BETWEEN_RECORDS.match(text, end).end()
-            try:
-                value, end = decoder.raw_decode(text, start)
-            except (ValueError, RecursionError):
-                return
-            if isinstance(value, dict):
-                yield text[start:end]
-
-    @F.pandas_udf("string")
-    def missed(texts: pd.Series, skips: pd.Series) -> pd.Series:
-        found = (islice(whole_records(text), skip, None) for text, skip in zip(texts, skips))
-        return pd.Series(["[" + ",\n".join(records) + "]" for records in found])
-
-    return missed(body, loaded)
+    def value_at(text: str, start: int) -> tuple[object, int]:
+        """The value that starts there and its end, which is 0 if it is damaged."""
+        try:
+            return json.JSONDecoder(parse_constant=reject).raw_decode(text, start)
+        except (ValueError, RecursionError):
+            return None, 0
+
+    def next_record(text: str, after: int) -> int:
+        """Within damage, only a declared field tells a record from an object nested in one."""
+        for match in _OBJECT_START.finditer(text, after):
+            if not match[1] and _DECLARED_FIELDS & set(value_at(text, match.start())[0] or ()):
+                return match.start()
+        return len(text)
+
+    def whole_records(text: str) -> Iterator[tuple[str, str, int]]:
+        copies, position, last_end = Counter(), 0, 0
+        while (start := BETWEEN_RECORDS.match(text, position).end()) < len(text):
+            value, position = value_at(text, start)
+            if not position:
+                position = next_record(text, last_end)
+            elif isinstance(value, dict):
+                if text[last_end:start].strip(", \t\r\n"):
+                    copies.clear()
+                content, last_end = json.dumps(value, sort_keys=True), position
+                copies[content] += 1
+                yield text[start:position], content, copies[content]
+
+    def missed(texts: pa.Array, loaded: pa.Array) -> pa.Array:
+        record = pa.struct({"text": pa.string(), "content": pa.string(), "copy": pa.int64()})
+        files = zip(texts.to_pylist(), loaded.to_pylist(), strict=True)
+        return pa.array([[*whole_records(text)][skip:] for text, skip in files], pa.list_(record))
+
+    records = F.arrow_udf(missed, "array<struct<text: string, content: string, copy: bigint>>")
+    return records(F.make_valid_utf8(body), record_count(body))

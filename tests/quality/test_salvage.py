@@ -1,11 +1,13 @@
 """All files here are made up, and damaged on purpose."""
 
 import json
+import re
 from itertools import accumulate
 
 from playstrata.plans import bronze
 from playstrata.quality import landed_files, queries, salvage
 from playstrata.sources.landing import read_file_table, scratch_landing
+from playstrata.sources.tables import LANDING_FILES
 from tests.comparison import rows_of, sql_rows
 from tests.records import files_of, game, landed_file, play
 
@@ -48,9 +50,9 @@ def test_the_next_load_holds_each_whole_record_once(spark, warehouse):
         landed_file("Games/day/cut.json", json.dumps([game()])[:-1]),
     ]
     landing = scratch_landing(files_of(spark, files))
-    for _ in range(2):
+    for new_files in (3, 0):
         landed_files.audit(warehouse, read_file_table(spark, landing))
-        assert salvage.salvage(warehouse, landing) == 3
+        assert salvage.salvage(warehouse, landing) == new_files
     bronze.run(warehouse, landing)
     sessions = warehouse.read(bronze.ACTIVITY_TABLE).select("SessionID")
     assert rows_of(sessions) == [(None,), ("a",), ("b",), ("c",), ("d",)]
@@ -64,3 +66,40 @@ def test_salvaged_sessions_stand_in_the_files_they_are_credited_to(spark, any_di
     for record in records:
         damaged = bodies[record.source_path.removesuffix(salvage.SALVAGED_SUFFIX)]
         assert (record.SessionID or "") in damaged
+
+
+def test_records_on_both_sides_of_any_damage_are_recovered(spark):
+    def damaged(number, cut):
+        records = [game(GameID=f"{number}{name}", Client={"GameID": "nested"}) for name in "abc"]
+        before, hit, after = map(json.dumps, records)
+        forms = [f"[{before},{hit[:cut]}[{after}]", f"[{before},{hit[:cut]}\n<log>\n,{after}]"]
+        return forms[number % 2], [records[0], records[2]]
+
+    size = len(json.dumps(game(GameID="0b", Client={"GameID": "nested"})))
+    bodies, expected = zip(*(damaged(number, number // 2) for number in range(2, 2 * size)))
+    assert salvaged(spark, bodies) == list(expected)
+
+
+def test_records_that_were_sent_again_are_landed_once_or_not_at_all(spark):
+    plays = [play(SessionID=name) for name in "abcdef"]
+    damaged = [
+        landed_file("Players/day/1.json", json.dumps(plays[:3])[:-1]),
+        landed_file("Players/day/2.json", json.dumps(plays[3:5])[:-1] + json.dumps(plays[3:])),
+        landed_file("Players/day/3.json", json.dumps(plays[3:], indent=2)[:-9]),
+    ]
+    landed = [*damaged, landed_file("Players/day/4.json", plays[:2])]
+    files = rows_of(salvage.salvaged_files(files_of(spark, damaged), files_of(spark, landed)))
+    assert [json.loads(body) for _, body in files] == [plays[2:3], plays[3:]]
+
+
+def test_no_whole_flat_record_of_a_faulty_uploader_stays_lost(spark, warehouse, data_dir):
+    files = LANDING_FILES.read_files(spark, f"{data_dir}/landing_incidents.parquet")
+    landing = scratch_landing(files)
+    landed_files.audit(warehouse, files)
+    assert salvage.salvage(warehouse, landing) > 0
+    bronze.run(warehouse, landing, infer_schema=True)
+    loaded = {row[0] for row in warehouse.read(bronze.ACTIVITY_TABLE).select("SessionID").collect()}
+    member = r'\s*"\w+":\s*(?:"[^"\n]*"|[-\d.]+|null)\s*'
+    for row in files.where(files.path.rlike(r"^Players/[^/]+/[^/]+\.json$")).collect():
+        for text in re.findall(rf"\{{{member}(?:,{member})*\}}", row.body):
+            assert json.loads(text).get("SessionID") in loaded
