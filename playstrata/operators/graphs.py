@@ -5,14 +5,15 @@ executor costs one pass at most. No node's neighbours are ever gathered in one p
 """
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstrata.operators.joins import lookup
 from playstrata.operators.rows import stack
-from playstrata.session import parallelism, scoped_settings
-from playstrata.sources.scratch import materialize, materialize_with
+from playstrata.session import own_session, parallelism
+from playstrata.sources.scratch import materialize, materialize_steps, materialize_with
 
 _STEPS_PER_WRITE = 8
 
@@ -64,8 +65,9 @@ def page_rank(
     # All steps are alike and balanced, so planning each of them anew would only add delay.
     tasks = min(parallelism(spark), size // _LEAST_LINKS_PER_TASK + 1)
     fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
-    with scoped_settings(spark, fixed_plan):
-        ranks = _converged_ranks(links, keys, damping, tolerance)
+    reader = own_session(spark, fixed_plan).read.schema(links.schema)
+    links = reader.parquet(*map(unquote, links.inputFiles()))
+    ranks = materialize_steps(spark, lambda: _converged_ranks(links, keys, damping, tolerance))
     return numbered.join(ranks, "id").select(*nodes.columns, "rank")
 
 

@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstrata.functions.times import utc_date, utc_hour, utc_hour_of_day
+from playstrata.operators.joins import lookup
 from playstrata.schemas import Dataset
 from playstrata.sources.landing import write_files
+from playstrata.sources.scratch import materialize
 
 RECORDS_PER_FILE = 10_000
 
@@ -33,8 +35,8 @@ def as_files(records: DataFrame, dataset: Dataset, limit: int = RECORDS_PER_FILE
     )
     position = F.row_number().over(Window.partitionBy("hour", "shard").orderBy("hash")) - 1
     packed = (
-        # Bounded by the calendar, not by the volume: 16 bytes per hour, 14 MB per century.
-        lines.join(F.broadcast(shard_counts), "hour")
+        # Once stored, the counts have a known size, by which Spark decides whether to broadcast.
+        lookup(lines, materialize(shard_counts), "hour")
         .withColumn("hash", F.xxhash64("line", "origin"))
         .withColumn("shard", F.pmod("hash", F.col("shards")))
         .withColumn("part", F.floor(position / limit))

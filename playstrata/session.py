@@ -75,6 +75,16 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(key, value)
 
 
+def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like the caller's but for ``settings``, which no other query is affected by."""
+    session = spark.newSession()
+    initial = session.conf.getAll
+    for key, value in (spark.conf.getAll | dict(settings)).items():
+        if initial.get(key) != value and session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent jobs at once, so that a small one does not leave the cluster idle.
 
