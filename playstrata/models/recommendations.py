@@ -12,7 +12,7 @@ from playstrata.operators.rows import explode_range, having, stack, top_per_grou
 from playstrata.operators.scans import Scan
 from playstrata.operators.skew import SkewedKey
 from playstrata.plans.silver import with_game
-from playstrata.sources.scratch import materialize
+from playstrata.sources.scratch import materialize, materialize_steps, materialize_with
 
 # Added to a chart's total weight, so that thin evidence counts for less.
 _SHRINKAGE = 5
@@ -32,9 +32,13 @@ def recommend_games(
     overall chart by audience. A game's ``score`` is its greatest share of the overall chart or of
     the chart of any game that the player knows.
 
-    The lists are exact for that score without setting a player against all games: someone who
-    knows n games finds their best new ones within the first n + ``count`` places of each chart.
+    The lists are exact for that score without setting a player against all games. Everyone reads
+    the first page of their charts, and reads on only in those that could still change their list.
     """
+    return materialize_steps(activity.sparkSession, lambda: _lists(activity, games, cut_off, count))
+
+
+def _lists(activity: DataFrame, games: DataFrame, cut_off: date, count: int) -> DataFrame:
     history = with_game(plays(activity).where(utc_date("StartTime") < F.lit(cut_off)), games)
     steps = materialize(
         with_previous(history, SkewedKey.sampled(activity, "PlayerID"), "GameID")
@@ -44,8 +48,22 @@ def recommend_games(
     known = materialize(steps.select("PlayerID", "GameID").distinct())
     pages = materialize(_pages(materialize(_chart_entries(steps, known))))
 
+    everyone = known.select("PlayerID", F.lit(_OVERALL_CHART).alias("chart")).distinct()
+    readings = stack([known.select("PlayerID", _chart_of("GameID")), everyone])
+    lists, first_page, unfinished = [], 0, True
+    while unfinished:
+        next_page = 4 * first_page + 1
+        offered = _candidates(readings, pages, first_page, next_page - 1)
+        lists = [materialize(_best_unplayed(stack([offered, *lists]), known, count))]
+        promising = _worth_reading(readings, pages, next_page, lists[0], count)
+        readings, unfinished = materialize_with(promising, F.count("*"))
+        first_page = next_page
+    return lists[0]
+
+
+def _best_unplayed(candidates: DataFrame, known: DataFrame, count: int) -> DataFrame:
     unplayed = (
-        stack([_candidates(known, pages, count), known])
+        stack([candidates, known])
         .groupBy("PlayerID", "GameID")
         .agg(F.max("score").alias("score"), F.bool_and(F.isnotnull("score")).alias("is_new"))
         .where("is_new")
@@ -71,7 +89,7 @@ def _chart_entries(steps: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _pages(entries: DataFrame) -> DataFrame:
-    """The scored ``games`` on each ``page`` of each chart, and the chart's ``length``."""
+    """The scored ``games`` on each ``page`` of each chart, and the page's ``best`` score."""
     score = F.col("count") / (F.col("count_total") + _SHRINKAGE)
     page = F.floor((F.col("places_so_far") - 1) / _PAGE).alias("page")
 
@@ -80,24 +98,28 @@ def _pages(entries: DataFrame) -> DataFrame:
             scan(rows.withColumn("places", F.lit(1)), ["chart"], [-F.col("count"), "GameID"])
             .sums("places", "count")
             .rows()
-            .groupBy("chart", page, F.col("places_total").alias("length"))
-            .agg(F.collect_list(F.struct("GameID", score.alias("score"))).alias("games"))
+            .groupBy("chart", page)
+            .agg(
+                F.collect_list(F.struct("GameID", score.alias("score"))).alias("games"),
+                F.max(score).alias("best"),
+            )
         )
 
     return SkewedKey.sampled(entries, "chart").apply(entries, paginate)
 
 
-def _candidates(known: DataFrame, pages: DataFrame, count: int) -> DataFrame:
-    """The scored games on as many pages of each player's charts as could matter to them."""
-    depths = known.groupBy("PlayerID").agg((F.count("*") + count).alias("depth"))
-    readings = stack(
-        [
-            lookup(known, depths, "PlayerID").select("PlayerID", "depth", _chart_of("GameID")),
-            depths.withColumn("chart", F.lit(_OVERALL_CHART)),
-        ]
-    )
-    lengths = pages.where(F.col("page") == 0).select("chart", "length")
-    last_page = F.floor((F.least("depth", "length") - 1) / _PAGE)
-    wanted = explode_range(lookup(readings, lengths, "chart"), F.lit(0), last_page, "page")
-    fetched = lookup(wanted.select("PlayerID", "chart", "page"), pages, ["chart", "page"])
-    return fetched.select("PlayerID", F.inline("games"))
+def _candidates(readings: DataFrame, pages: DataFrame, first: int, last: int) -> DataFrame:
+    """The scored games on some pages of the charts that each player is reading."""
+    wanted = explode_range(readings, F.lit(first), F.lit(last), "page")
+    return lookup(wanted, pages, ["chart", "page"]).select("PlayerID", F.inline("games"))
+
+
+def _worth_reading(
+    readings: DataFrame, pages: DataFrame, page: int, lists: DataFrame, count: int
+) -> DataFrame:
+    """The readings whose chart has that page, with a score that could still enter the list."""
+    tops = pages.where(F.col("page") == page).select("chart", "best")
+    bars = lists.where(F.col("list_position") == count).select("PlayerID", "score")
+    compared = lookup(lookup(readings, tops, "chart"), bars, "PlayerID", "left")
+    can_enter = F.isnull("score") | (F.col("best") >= F.col("score"))
+    return compared.where(can_enter).select("PlayerID", "chart")

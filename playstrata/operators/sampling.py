@@ -7,61 +7,104 @@ from pyspark.sql import functions as F
 
 from playstrata.functions.hashes import FINGERPRINT, fingerprint
 from playstrata.operators.joins import lookup
-from playstrata.operators.rows import explode_range
-from playstrata.sources.scratch import materialize
+from playstrata.operators.rows import explode_range, stack
+from playstrata.sources.scratch import materialize, materialize_steps
 
-# Tickets fall into 2 ** 14 equal bins per stratum, by their leading bits.
-_BIN_BITS = 14
+# Tickets lie between 0 and 1, in so many equal bins per stratum.
+_BINS = 2**14
+
+# Filters reach the scan as constants. Hashing into slots bounds their size, and can only let more
+# rows through.
+_STRATUM_SLOTS = 2**10
+_FINGERPRINT_SLOTS = 2**20
 
 
 def stratified_sample(
-    rows: DataFrame, stratum: str, sample_size: Callable[[Column], Column], seed: int
+    rows: DataFrame,
+    stratum: str,
+    sample_size: Callable[[Column], Column],
+    seed: int,
+    margin: float = 6,
 ) -> DataFrame:
     """Draw exactly ``sample_size(n)`` of each stratum's n rows and add their ``sample_weight``.
 
     Every row gets a ticket hashed from the seed, its values and its number among identical rows,
     and the lowest tickets win. The draw is therefore uniform and independent of row order and
-    partitioning. It is held among fingerprints, and only the winners' rows are then fetched.
-    """
-    fields = rows.columns
-    identified = rows.withColumns(fingerprint(fields))
-    copies = identified.groupBy(stratum, *FINGERPRINT).agg(F.count("*").alias("_copies"))
-    tickets = explode_range(copies, F.lit(1), F.col("_copies"), "_copy").withColumn(
-        "_ticket", F.xxhash64(F.lit(seed), "_copy", *FINGERPRINT)
-    )
-    winners = materialize(
-        _lowest_tickets(tickets, stratum, sample_size)
-        .groupBy(*FINGERPRINT, "sample_weight")
-        .agg(F.count("*").alias("_drawn"))
-    )
-    drawn = lookup(identified, winners, FINGERPRINT).distinct()
-    return explode_range(drawn, F.lit(1), F.col("_drawn"), "_copy").select(*fields, "sample_weight")
+    partitioning. Only fingerprints are shuffled in full, to number the identical rows.
 
+    Tickets are ranked only up to a bar, ``margin`` standard deviations above where the sample is
+    expected to end, and the bar is raised if a stratum falls short. That changes no result.
+    """
+    identified = rows.withColumns(fingerprint(rows.columns)).withColumn("_in", F.struct(stratum))
 
-def _lowest_tickets(
-    tickets: DataFrame, stratum: str, sample_size: Callable[[Column], Column]
-) -> DataFrame:
-    """The winning tickets. Counting per bin first means that only the winning bins are sorted."""
-    binned = tickets.withColumn("_bin", F.shiftrightunsigned("_ticket", 64 - _BIN_BITS))
-    in_stratum = Window.partitionBy(stratum)
-    stratum_rows = F.sum("count").over(in_stratum)
-    in_earlier_bins = F.sum("count").over(in_stratum.orderBy("_bin")) - F.col("count")
-    winning_bins = (
-        binned.groupBy(stratum, "_bin")
-        .count()
-        .select(
-            F.col(stratum).alias("_stratum"),
-            F.col("_bin").alias("_winning_bin"),
-            (sample_size(stratum_rows) - in_earlier_bins).alias("_places"),
-            F.try_divide(stratum_rows, sample_size(stratum_rows)).alias("sample_weight"),
+    def draw() -> DataFrame:
+        copies = materialize(identified.groupBy("_in", *FINGERPRINT).count())
+        sizes = copies.groupBy("_in").agg(F.sum("count").alias("_rows"))
+        places = F.least("_rows", sample_size(F.col("_rows")))
+        strata = materialize(sizes.withColumn("_places", places))
+        winners = materialize(
+            _lowest_tickets(_enough_tickets(copies, strata, seed, margin), strata)
+            .groupBy("_in", *FINGERPRINT, "sample_weight")
+            .agg(F.count("*").alias("_drawn"), F.max("_ticket").alias("_ticket"))
         )
-        .where(F.col("_places") > 0)
-    )
-    in_bin = [F.col(stratum).eqNullSafe(F.col("_stratum")), F.col("_bin") == F.col("_winning_bin")]
-    by_ticket = Window.partitionBy(stratum, "_bin").orderBy("_ticket", *FINGERPRINT)
-    place = F.row_number().over(by_ticket)
-    return (
-        binned.join(winning_bins, in_bin)
-        .withColumn("_place", place)
-        .where(F.col("_place") <= F.col("_places"))
+        likely = identified.where(_may_have_won(winners, seed))
+        drawn = lookup(likely, winners.drop("_in"), FINGERPRINT).distinct()
+        repeated = explode_range(drawn, F.lit(1), F.col("_drawn"), "_copy")
+        return repeated.select(*rows.columns, "sample_weight")
+
+    return materialize_steps(rows.sparkSession, draw)
+
+
+def _ticket(copy: Column, seed: int) -> Column:
+    hashed = F.xxhash64(F.lit(seed), copy.cast("bigint"), *FINGERPRINT)
+    return F.shiftrightunsigned(hashed, 11) / 2.0**53
+
+
+def _per_stratum(rows: DataFrame, value: Column) -> Column:
+    """A constant for each stratum that is at least the greatest ``value`` of its ``rows``."""
+    slot = F.pmod(F.hash("_in"), F.lit(_STRATUM_SLOTS))
+    greatest = dict(rows.groupBy(slot).agg(F.max(value)).collect())
+    constants = ",".join(str(greatest.get(number, 0)) for number in range(_STRATUM_SLOTS))
+    return F.get(F.split(F.lit(constants), ",").cast("array<double>"), slot)
+
+
+def _enough_tickets(copies: DataFrame, strata: DataFrame, seed: int, margin: float) -> DataFrame:
+    """The lowest tickets of each stratum: at least as many as it has places, and few more."""
+    later = explode_range(copies, F.lit(2), F.col("count"), "_copy")
+    numbered = stack([copies.withColumn("_copy", F.lit(1)), later])
+    tickets = numbered.withColumn("_ticket", _ticket(F.col("_copy"), seed))
+    bar = (F.col("_places") + margin * (F.sqrt("_places") + 1)) / F.col("_rows")
+    while True:
+        low = materialize(tickets.where(F.col("_ticket") <= _per_stratum(strata, bar)))
+        balance = stack([strata, low.select("_in", F.lit(-1).alias("_places"))])
+        unfilled = balance.groupBy("_in").agg(F.sum("_places").alias("_places"))
+        if unfilled.where(F.col("_places") > 0).isEmpty():
+            return low
+        bar *= 2
+
+
+def _lowest_tickets(tickets: DataFrame, strata: DataFrame) -> DataFrame:
+    """The winning tickets. Counting per bin first means that no stratum is sorted in one piece."""
+    binned = tickets.withColumn("_bin", F.floor(F.col("_ticket") * _BINS))
+    so_far = F.sum("count").over(Window.partitionBy("_in").orderBy("_bin"))
+    bins = lookup(binned.groupBy("_in", "_bin").count(), strata, "_in").select(
+        "_in",
+        "_bin",
+        (F.col("_places") - so_far + F.col("count")).alias("_left"),
+        F.try_divide("_rows", "_places").alias("sample_weight"),
     )
+    by_ticket = Window.partitionBy("_in", "_bin").orderBy("_ticket", *FINGERPRINT)
+    placed = lookup(binned, bins, ["_in", "_bin"])
+    return placed.withColumn("_place", F.row_number().over(by_ticket)).where("_place <= _left")
+
+
+def _may_have_won(winners: DataFrame, seed: int) -> Column:
+    """True for the winners' rows and few others, judged within the scan.
+
+    A row's first ticket follows from its values. The few rows that won only by a later copy are
+    recognised by their fingerprints.
+    """
+    is_low = _ticket(F.lit(1), seed) <= _per_stratum(winners, F.col("_ticket"))
+    slot = f"pmod({FINGERPRINT[0]}, {_FINGERPRINT_SLOTS})"
+    slots = [row[0] for row in winners.where(~is_low).selectExpr(slot).distinct().collect()]
+    return is_low | F.expr(f"{slot} IN ({', '.join(map(str, slots))})") if slots else is_low

@@ -1,9 +1,12 @@
+import random
 from collections import Counter, defaultdict
+from datetime import timedelta
 from itertools import pairwise
 
-from playstrata.models import queries
+from playstrata.models import queries, recommendations
+from playstrata.sources.tables import GAMES_INFO, GAMES_UPDATES, LANDING_FILES, PLAYERS_ACTIVITY
 from tests.comparison import assert_same_rows, rows_of, sql_rows
-from tests.records import at
+from tests.records import at, deliver, game, play
 
 PLAYS = """
     WITH {layers}
@@ -28,8 +31,8 @@ def best_ten(scores, known):
     return sorted(scores.keys() - known, key=lambda game: (-scores[game], game))[:10]
 
 
-def test_lists_equal_scoring_every_game_for_every_player(spark, any_dir):
-    history, _ = split_plays(any_dir)
+def scoring_every_game(data_dir):
+    history, _ = split_plays(data_dir)
     known = games_by_player(history)
     charts = defaultdict(Counter, {None: Counter(g for games in known.values() for g in games)})
     switches = {(a[0], a[2], b[2]) for a, b in pairwise(history) if a[0] == b[0] and a[2] != b[2]}
@@ -46,7 +49,38 @@ def test_lists_equal_scoring_every_game_for_every_player(spark, any_dir):
                 scores[game] = max(scores[game], count / total)
         places = enumerate(best_ten(scores, games), start=1)
         expected += [(player, place, game, scores[game]) for place, game in places]
-    assert_same_rows(rows_of(queries.game_recommendations(spark, any_dir)), expected)
+    return expected
+
+
+def test_lists_equal_scoring_every_game_for_every_player(spark, any_dir):
+    lists = queries.game_recommendations(spark, any_dir)
+    assert_same_rows(rows_of(lists), scoring_every_game(any_dir))
+
+
+def test_a_player_of_thousands_of_games_reads_about_a_page_of_each(spark, tmp_path, monkeypatch):
+    chance, games = random.Random(0), [f"g{number}" for number in range(2500)]
+    tours = {"collector": games[:2000]} | {f"p{n}": chance.sample(games, 800) for n in range(60)}
+    starts = [(at("2024-01-01") + timedelta(minutes=step)).isoformat() for step in range(2000)]
+    plays = [
+        play(PlayerID=player, GameID=played, StartTime=start)
+        for player, tour in tours.items()
+        for played, start in zip(tour, starts)
+    ]
+    deliver(tmp_path, GAMES_INFO, [game(GameID=name) for name in games])
+    deliver(tmp_path, PLAYERS_ACTIVITY, plays)
+    for table in (GAMES_UPDATES, LANDING_FILES):
+        deliver(tmp_path, table, [])
+    candidates, offered = recommendations._candidates, []
+
+    def counted(*arguments):
+        rows = candidates(*arguments)
+        offered.append(rows.where("PlayerID = 'collector'").count())
+        return rows
+
+    monkeypatch.setattr(recommendations, "_candidates", counted)
+    lists = queries.game_recommendations(spark, str(tmp_path))
+    assert_same_rows(rows_of(lists), scoring_every_game(str(tmp_path)))
+    assert sum(offered) < 20 * 2000
 
 
 def test_lists_foresee_more_new_games_than_popularity_does(spark, data_dir):

@@ -2,6 +2,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from playstrata.operators import sampling
+from playstrata.operators.joins import lookup
 from playstrata.operators.sampling import stratified_sample
 from tests.comparison import rows_of
 from tests.records import table_of
@@ -9,9 +11,9 @@ from tests.records import table_of
 ROWS = [("a", n) for n in range(1000)] + [("a", -1)] * 1000 + [(None, None)] * 7 + [("b", 1)]
 
 
-def drawn(spark, rows, seed):
+def drawn(spark, rows, seed, **options):
     table = table_of(spark, "stratum string, value int", rows)
-    return rows_of(stratified_sample(table, "stratum", lambda n: F.ceil(n / 5), seed))
+    return rows_of(stratified_sample(table, "stratum", lambda n: F.ceil(n / 5), seed, **options))
 
 
 def test_sizes_are_exact_and_copies_are_drawn_one_by_one(spark):
@@ -25,3 +27,21 @@ def test_sizes_are_exact_and_copies_are_drawn_one_by_one(spark):
 
 def test_the_seed_alone_decides_the_draw(spark):
     assert drawn(spark, ROWS, seed=1) == drawn(spark, ROWS[::-1], seed=1) != drawn(spark, ROWS, 2)
+
+
+def test_a_bar_that_is_too_low_changes_no_result(spark):
+    assert drawn(spark, ROWS, seed=1, margin=-0.4) == drawn(spark, ROWS, seed=1)
+
+
+def test_few_more_rows_than_the_winners_leave_the_scan(spark, monkeypatch):
+    fetched = []
+
+    def counting_lookup(rows, *arguments):
+        if "wide" in rows.columns:
+            fetched.append(rows.count())
+        return lookup(rows, *arguments)
+
+    monkeypatch.setattr(sampling, "lookup", counting_lookup)
+    rows = spark.range(50_000).selectExpr("id % 2 AS stratum", "id % 45000 AS wide")
+    assert stratified_sample(rows, "stratum", lambda n: F.ceil(n / 100), 0).count() == 500
+    assert len(fetched) == 1 and fetched[0] < 700
