@@ -7,6 +7,7 @@ from playstrata.functions.times import parse_time, utc_date, utc_week
 from playstrata.operators.rows import having, on_dates_of, rebalanced, stack
 from playstrata.plans.silver import ACTIVITY_COLUMNS, clean_activities
 from playstrata.schemas import ACTIVITY_FIELDS
+from playstrata.sources.scratch import materialize, working_folder
 from playstrata.sources.warehouse import Table, Warehouse
 
 ACTIVITY_BY_DATE_TABLE = Table("silver", "activity_by_play_date", ("play_date", "batch"))
@@ -63,18 +64,17 @@ def merge_sessions(warehouse: Warehouse, activity: DataFrame, batch: int) -> Non
     so a batch rewrites a few recent partitions and reads only the ids of the older ones.
     """
     unidentified = activity.where(F.isnull("SessionID")).withColumn("batch", F.lit(batch))
-    warehouse.replace_partitions(UNIDENTIFIED_TABLE, unidentified)
+    warehouse.replace_partitions(UNIDENTIFIED_TABLE, rebalanced(unidentified))
 
-    candidates = incoming = having(activity, "SessionID").withColumns(
+    incoming = having(activity, "SessionID").withColumns(
         {"first_seen_week": utc_week("landed_at"), "is_new": F.lit(True)}
     )
+    merged = _winners(incoming)
     warehouse.recover(SESSIONS_TABLE)
-    if warehouse.exists(SESSIONS_TABLE):
-        stored = warehouse.read(SESSIONS_TABLE, _winners(incoming).schema)
-        touched = _touched_weeks(stored, incoming).withColumn("is_new", F.lit(False))
-        as_delivered = {name: F.col("raw")[name] for name in _CLEANED_FIELDS}
-        candidates = stack([incoming, touched.withColumns(as_delivered)])
-    warehouse.replace_partitions(SESSIONS_TABLE, _winners(candidates))
+    with working_folder(warehouse.spark):
+        if warehouse.exists(SESSIONS_TABLE):
+            merged = _merged_weeks(warehouse.read(SESSIONS_TABLE, merged.schema), incoming)
+        warehouse.replace_partitions(SESSIONS_TABLE, rebalanced(merged, "first_seen_week"))
 
 
 def current_sessions(warehouse: Warehouse) -> DataFrame:
@@ -82,11 +82,19 @@ def current_sessions(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(SESSIONS_TABLE).select(*ACTIVITY_COLUMNS, "landed_at")
 
 
-def _touched_weeks(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The stored rows of the partitions that gain a session or hold one that came again."""
-    repeated = stored.join(incoming.select("SessionID").distinct(), "SessionID", "left_semi")
+def _merged_weeks(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The new rows of the partitions that gain a session or hold one that came again.
+
+    Only the sessions of the batch are contested. The others are carried over as they are.
+    """
+    ids = materialize(incoming.select("SessionID").distinct())
+    repeated = stored.join(ids, "SessionID", "left_semi")
     weeks = stack(rows.select("first_seen_week") for rows in (repeated, incoming))
-    return stored.where(on_dates_of(weeks, "first_seen_week"))
+    touched = stored.where(on_dates_of(weeks, "first_seen_week"))
+    as_delivered = {name: F.col("raw")[name] for name in _CLEANED_FIELDS} | {"is_new": F.lit(False)}
+    contested = touched.join(ids, "SessionID", "left_semi").withColumns(as_delivered)
+    carried = touched.join(ids, "SessionID", "left_anti")
+    return stack([_winners(stack([incoming, contested])), carried])
 
 
 def _winners(candidates: DataFrame) -> DataFrame:

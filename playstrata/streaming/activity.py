@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playstrata.functions.hashes import FINGERPRINT, fingerprint
-from playstrata.functions.times import DAY, add_seconds, parse_time, utc_hour, utc_month
-from playstrata.operators.rows import having, on_dates_of
+from playstrata.functions.times import DAY, add_seconds, parse_time, utc_date, utc_hour, utc_month
+from playstrata.operators.rows import having, on_dates_of, rebalanced
 from playstrata.operators.timing import started
 from playstrata.schemas import ACTIVITY_FIELDS
+from playstrata.sources.scratch import materialize, working_folder
 from playstrata.sources.warehouse import Table, Warehouse
 from playstrata.streaming.runner import append_to, for_each_batch, upsert_to
 
 DISTINCT_TABLE = Table("bronze", "distinct_activity", ("play_month", "batch"))
-HOURLY_TABLE = Table("gold", "hourly_activity")
+HOURLY_TABLE = Table("gold", "hourly_activity", ("play_date",))
 SET_ASIDE_TABLE = Table("ops", "set_aside_activity")
-OPEN_SESSIONS_TABLE = Table("silver", "open_sessions")
+OPEN_SESSIONS_TABLE = Table("silver", "open_sessions", ("last_landed_on",))
 
 
 def start_dedupe(
@@ -36,13 +37,16 @@ def start_dedupe(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         filing = {**fingerprint(ACTIVITY_FIELDS), "play_month": month, "batch": F.lit(batch_id)}
-        records = batch.distinct().withColumns(filing)
-        if warehouse.exists(DISTINCT_TABLE):
-            in_months = on_dates_of(batch.withColumns(filing), "play_month")
-            stored = warehouse.read(DISTINCT_TABLE, records.schema)
-            seen = stored.where(in_months & (F.col("batch") < batch_id))
-            records = records.join(seen, list(FINGERPRINT), "left_anti").select(*records.columns)
-        warehouse.replace_partitions(DISTINCT_TABLE, records)
+        records, keys = batch.distinct().withColumns(filing), list(FINGERPRINT)
+        with working_folder(warehouse.spark):
+            if warehouse.exists(DISTINCT_TABLE):
+                records = materialize(records)
+                earlier = on_dates_of(records, "play_month") & (F.col("batch") < batch_id)
+                stored = warehouse.read(DISTINCT_TABLE, records.schema).where(earlier)
+                # The batch is the small side, so the stored fingerprints need not be shuffled.
+                seen = materialize(stored.select(*keys).join(records, keys, "left_semi"))
+                records = records.join(seen, keys, "left_anti").select(*records.columns)
+            warehouse.replace_partitions(DISTINCT_TABLE, rebalanced(records, "play_month"))
 
     fields = activity.select(*ACTIVITY_FIELDS)
     return [for_each_batch(warehouse, DISTINCT_TABLE, fields, store, every)]
@@ -69,6 +73,7 @@ def start_hourly(
             F.sum("ExperiencePoints").alias("experience"),
             F.sum("CurrencySpent").alias("currency_spent"),
         )
+        .withColumn("play_date", utc_date("hour_start"))
     )
     set_aside = activity.where(~on_time(parse_time("StartTime")))
     return [
@@ -98,5 +103,6 @@ def start_open_sessions(
             F.count("*").alias("records"),
             F.bool_or("closes").alias("closed"),
         )
+        .withColumn("last_landed_on", utc_date("last_landed"))
     )
     return [upsert_to(warehouse, OPEN_SESSIONS_TABLE, sessions, ["SessionID"], every, "closed")]

@@ -1,8 +1,9 @@
 """Matching the activity feed with the game feed, whose records may land after the first sessions.
 
 A stream-stream join does not fit: it emits a row for every re-sent game, and it can never revise
-a match when an earlier record turns up. Instead, both feeds are logged by landing date, and each
-batch matches anew the dates it can affect. With arrivals in order, those are the last two.
+a match when an earlier record turns up. Instead, the activity and each game's first record are
+logged by landing date. A batch matches anew only the dates that gain activity, or that hold
+activity in a game whose first record has changed.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playstrata.functions.times import DAY, add_seconds, utc_date
 from playstrata.operators.joins import lookup
-from playstrata.operators.rows import rebalanced, stack
+from playstrata.operators.rows import having, on_dates_of, one_per_key, rebalanced, stack
+from playstrata.sources.scratch import materialize, working_folder
 from playstrata.sources.warehouse import Table, Warehouse
 from playstrata.streaming.runner import for_each_batch
 
@@ -48,16 +50,40 @@ def start_matching(
         ]
     ).withColumn("landing_date", utc_date("landed_at"))
     is_game = F.col("feed") == "games"
-    reaches_back_to = F.when(is_game, utc_date(add_seconds("landed_at", -wait_seconds)))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        warehouse.replace_partitions(ARRIVALS_TABLE, batch.withColumn("batch", F.lit(batch_id)))
-        logged = warehouse.read(ARRIVALS_TABLE)
-        earliest = F.min(F.coalesce(reaches_back_to, "landing_date"))
-        since = logged.where(F.col("batch") == batch_id).agg(earliest).first()[0]
-        affected = logged.where(~is_game & (F.col("landing_date") >= F.lit(since)))
-        matches = match_games(affected, logged.where(is_game), wait_seconds)
-        dated = matches.withColumn("landing_date", utc_date("landed_at"))
-        warehouse.replace_partitions(MATCHES_TABLE, rebalanced(dated, "landing_date"))
+        with working_folder(warehouse.spark):
+            arrived = materialize(batch.withColumn("batch", F.lit(batch_id)))
+            earlier = warehouse.read_or_empty(ARRIVALS_TABLE, arrived.schema)
+            known = earlier.where(is_game & (F.col("batch") < batch_id))
+            firsts = materialize(_new_first_records(arrived.where(is_game), known, batch_id))
+            news = rebalanced(stack([arrived.where(~is_game), firsts]), "feed", "landing_date")
+            warehouse.replace_partitions(ARRIVALS_TABLE, news)
+
+            logged = warehouse.read(ARRIVALS_TABLE)
+            revised = _within_reach(logged.where(~is_game), firsts, wait_seconds)
+            changes = stack([arrived.where(~is_game), revised])
+            affected = logged.where(~is_game & on_dates_of(changes, "landing_date"))
+            played = affected.select("GameID").distinct()
+            records = lookup(logged.where(is_game), played, "GameID", "left_semi")
+            matches = match_games(affected, records, wait_seconds)
+            dated = matches.withColumn("landing_date", utc_date("landed_at"))
+            warehouse.replace_partitions(MATCHES_TABLE, rebalanced(dated, "landing_date"))
 
     return [for_each_batch(warehouse, MATCHES_TABLE, arrivals, store, every)]
+
+
+def _new_first_records(games: DataFrame, known: DataFrame, batch_id: int) -> DataFrame:
+    """The records of a batch that precede all ``known`` ones of their game."""
+    rivals = lookup(known, games.select("GameID"), "GameID", "left_semi")
+    order = [F.col("landed_at"), F.col("Genre"), F.col("batch")]
+    firsts = one_per_key(stack([having(games, "GameID"), rivals]), ["GameID"], order)
+    return firsts.where(F.col("batch") == batch_id)
+
+
+def _within_reach(activity: DataFrame, games: DataFrame, wait_seconds: int) -> DataFrame:
+    """The logged activity that the given records, one per game, have landed in time for."""
+    reach = games.select("GameID", add_seconds("landed_at", -wait_seconds).alias("reach"))
+    since = reach.agg(F.unix_date(utc_date(F.min("reach")))).first()[0]
+    recent = activity.where(F.unix_date("landing_date") >= F.lit(since))
+    return lookup(recent, reach, "GameID").where(F.col("landed_at") >= F.col("reach"))

@@ -60,7 +60,7 @@ def stream_hourly_activity(
     warehouse = warehouse or scratch_warehouse(spark)
     records = PLAYERS_ACTIVITY.stream(spark, data_dir)
     wait_for(activity.start_hourly(warehouse, records, every=every))
-    return warehouse.read(activity.HOURLY_TABLE)
+    return warehouse.read(activity.HOURLY_TABLE).drop("play_date")
 
 
 def stream_open_sessions(
@@ -70,7 +70,7 @@ def stream_open_sessions(
     warehouse = warehouse or scratch_warehouse(spark)
     records = PLAYERS_ACTIVITY.stream(spark, data_dir)
     wait_for(activity.start_open_sessions(warehouse, records, every=every))
-    return warehouse.read(activity.OPEN_SESSIONS_TABLE)
+    return warehouse.read(activity.OPEN_SESSIONS_TABLE).drop("last_landed_on")
 
 
 def stream_activity_game_match(

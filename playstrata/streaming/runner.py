@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from playstrata.operators.rows import one_per_key, stack
+from playstrata.operators.rows import on_dates_of, rebalanced, stack
 from playstrata.session import WRITE_SETTINGS, scoped_settings
+from playstrata.sources.scratch import materialize, materialize_steps, working_folder
 from playstrata.sources.warehouse import Table, Warehouse
 
 # State that must last for good belongs on disk, and only its changes in each checkpoint.
@@ -65,17 +66,26 @@ def upsert_to(
 ) -> StreamingQuery:
     """Mirror a streaming aggregation in a table, each changed row replacing that of its ``keys``.
 
-    A row whose boolean column ``remove_if`` is true takes its key out of the table instead.
+    A row whose boolean column ``remove_if`` is true takes its key out of the table instead. The
+    table is divided by one date column. A batch rewrites only the dates that gain or lose a row,
+    and reads only the keys of the others.
     """
-
-    def store(changed: DataFrame, _: int) -> None:
-        schema, current = (changed.drop(remove_if) if remove_if else changed).schema, changed
-        if warehouse.exists(table):
-            both = stack([warehouse.read(table, schema), changed.withColumn("_new", F.lit(True))])
-            current = one_per_key(both, keys, [F.desc_nulls_last("_new")])
-        if remove_if:
-            current = current.where(~F.col(remove_if).eqNullSafe(True))
-        warehouse.replace(table, current.select(*schema.names))
+    (date,) = table.partition_by
+
+    def store(batch: DataFrame, _: int) -> None:
+        warehouse.recover(table)
+        with working_folder(warehouse.spark):
+            # Stored, the batch leaves the stream's session, which lacks adaptive execution.
+            changed = materialize_steps(warehouse.spark, lambda: batch)
+            current = changed.where(~F.col(remove_if)).drop(remove_if) if remove_if else changed
+            stored = warehouse.read_or_empty(table, current.schema)
+            same_key = [stored[key].eqNullSafe(changed[key]) for key in keys]
+            outdated = stored.join(changed, same_key, "left_semi")
+            dates = materialize(stack([outdated.select(date), current.select(date)]).distinct())
+            carried = stored.where(on_dates_of(dates, date)).join(changed, same_key, "left_anti")
+            touched = [row[0] for row in dates.select(F.col(date).cast("string")).collect()]
+            rewritten = rebalanced(stack([current, carried]), date)
+            warehouse.replace_partitions(table, rewritten, even_if_empty=touched)
 
     return for_each_batch(warehouse, table, rows, store, every)
 

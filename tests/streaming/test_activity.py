@@ -13,7 +13,7 @@ def test_a_record_is_on_time_up_to_exactly_a_day_after_its_start(spark, warehous
     records = [play(StartTime=start, landed_at=at("2024-03-02T10:00")) for start in starts]
     deliver(tmp_path, PLAYERS_ACTIVITY, records)
     wait_for(activity.start_hourly(warehouse, PLAYERS_ACTIVITY.stream(spark, str(tmp_path))))
-    hourly = warehouse.read(activity.HOURLY_TABLE)
+    hourly = warehouse.read(activity.HOURLY_TABLE).drop("play_date")
     assert rows_of(hourly) == [(at("2024-03-01T10:00"), "Solo", 1, 500.0, 200.0)]
     set_aside = warehouse.read(activity.SET_ASIDE_TABLE).select("StartTime")
     assert rows_of(set_aside) == [(start,) for start in starts[1:]]
