@@ -9,18 +9,20 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playstrata.incremental import activity, compaction, games, reports
+from playstrata.incremental import activity, compaction, erasure, files, games, reports
 from playstrata.plans import bronze, export, gold, refresh, silver
 from playstrata.quality import landed_files, reconciliation, salvage
 from playstrata.schemas import GAMES, PLAYERS
 from playstrata.session import build_session
-from playstrata.sources.landing import read_file_table
+from playstrata.sources.landing import hidden_deliveries, read_file_table
 from playstrata.sources.scratch import materialize
 from playstrata.sources.synthetic import SyntheticFeed
 from playstrata.sources.tables import GAMES_UPDATES, PLAYERS_ACTIVITY
 from playstrata.sources.warehouse import Warehouse
 from playstrata.streaming import layers
 
+logger = logging.getLogger(__name__)
+
 QUERY_PACKAGES = (
     "plans",
     "quality",
@@ -77,7 +79,32 @@ def _gold(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append only newly landed files to bronze, once or continuously."""
-    layers.load_new_files(_warehouse(spark, options), options.landing, options.run, options.every)
+    warehouse = _warehouse(spark, options)
+    if options.every or warehouse.transactional or _is_streamed(warehouse):
+        layers.load_new_files(warehouse, options.landing, options.run, options.every)
+    else:
+        files.load_new_files(warehouse, options.landing, options.run)
+
+
+def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Carry only newly landed files through bronze, silver and gold."""
+    files.catch_up(_warehouse(spark, options), options.landing)
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Erase the players of whom nothing has landed since a given time, and correct gold."""
+    try:
+        erasure.erase_dormant_players(_warehouse(spark, options), options.silent_since)
+    except erasure.ErasureIncomplete as error:
+        raise SystemExit(str(error)) from error
+
+
+def _expired(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the folders of old versions and replaced partitions, which are safe to remove."""
+    warehouse = _warehouse(spark, options)
+    for table in warehouse.tables():
+        for folder in warehouse.expired(table, warehouse.keep_versions):
+            print(folder)
 
 
 def _merge_games(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -109,6 +136,8 @@ def _update_gold(spark: SparkSession, options: argparse.Namespace) -> None:
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
     """Classify the landed files and quarantine those that a load would lose records of."""
     landed_files.audit(_warehouse(spark, options), read_file_table(spark, options.landing))
+    for path in hidden_deliveries(spark, options.landing):
+        logger.warning("No load sees %s, as a name in it starts with _ or .", path)
 
 
 def _salvage(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -118,8 +147,8 @@ def _salvage(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compare each layer with the one before it, and fail if any figure differs."""
-    files = read_file_table(spark, options.landing)
-    balances = materialize(reconciliation.reconcile(_warehouse(spark, options), files))
+    landed = read_file_table(spark, options.landing)
+    balances = materialize(reconciliation.reconcile(_warehouse(spark, options), landed))
     balances.show()
     if not balances.where("NOT is_balanced").isEmpty():
         raise SystemExit("The layers are out of balance")
@@ -127,14 +156,14 @@ def _reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy the landed records into few JSON Lines files per dataset and day."""
-    files = read_file_table(spark, options.landing)
-    compaction.compact(files, options.output, options.target_bytes).show(truncate=False)
+    landed = read_file_table(spark, options.landing)
+    compaction.compact(landed, options.output, options.target_bytes).show(truncate=False)
 
 
 def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write made-up deliveries into a landing folder."""
-    first = options.first.replace(tzinfo=options.first.tzinfo or UTC)
-    feed = SyntheticFeed(first, options.deliveries, options.games, options.activities, options.seed)
+    sizes = (options.deliveries, options.games, options.activities)
+    feed = SyntheticFeed(options.first, *sizes, options.seed)
     export.land(feed.games(spark), GAMES, options.landing)
     export.land(feed.activities(spark), PLAYERS, options.landing)
 
@@ -155,7 +184,18 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, options.warehouse, options.format, options.prefix)
+    layout = (options.warehouse, options.format, options.prefix)
+    return Warehouse(spark, *layout, keep_versions=options.keep_versions)
+
+
+def _is_streamed(warehouse: Warehouse) -> bool:
+    table = bronze.ACTIVITY_TABLE
+    return warehouse.checkpoint(table).exists() and not warehouse.versions(table)
+
+
+def _utc_time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time.replace(tzinfo=time.tzinfo or UTC)
 
 
 def _present(result: DataFrame, options: argparse.Namespace) -> None:
@@ -170,6 +210,7 @@ def _warehouse_options(required: bool) -> argparse.ArgumentParser:
     parser.add_argument("--warehouse", required=required, help="root folder of the layers")
     parser.add_argument("--format", default="parquet", help="table format (default: parquet)")
     parser.add_argument("--prefix", default="", help="text to put before the database names")
+    parser.add_argument("--keep-versions", type=int, default=2, help="retention of each table")
     return parser
 
 
@@ -210,11 +251,16 @@ def _parser() -> argparse.ArgumentParser:
 
     option = add(_ingest, warehouse, landing, repeated)
     option("--run", type=int, default=1, help="number to store with the rows of this run")
+    add(_catch_up, warehouse, landing)
     add(_merge_games, warehouse, records)
     add(_merge_sessions, warehouse, batch)
     add(_backfill, warehouse, batch)
     add(_update_gold, warehouse, batch)
 
+    option = add(_erase, warehouse)
+    option("--silent-since", type=_utc_time, required=True, help="ISO time")
+    add(_expired, warehouse)
+
     add(_audit, warehouse, landing)
     add(_salvage, warehouse, landing)
     add(_reconcile, warehouse, landing)
@@ -223,7 +269,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--target-bytes", type=int, default=compaction.TARGET_FILE_BYTES, help="size per file")
 
     option = add(_generate, landing)
-    option("--first", type=datetime.fromisoformat, default=datetime.now(UTC), help="ISO time")
+    option("--first", type=_utc_time, default=datetime.now(UTC), help="ISO time")
     option("--deliveries", type=int, default=SyntheticFeed.deliveries)
     option("--games", type=int, default=SyntheticFeed.games_per_delivery, help="per delivery")
     option("--activities", type=int, default=SyntheticFeed.activities_per_delivery, help="likewise")

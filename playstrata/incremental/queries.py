@@ -4,16 +4,17 @@ The deliveries in the tables are replayed in batches by their ``landed_at``, int
 ``warehouse`` or else a new scratch one.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playstrata.functions.times import utc_month
-from playstrata.incremental import activity, compaction, games, reports
-from playstrata.plans import gold, silver
+from playstrata.incremental import activity, compaction, erasure, files, games, reports
+from playstrata.operators.rows import stack
+from playstrata.plans import bronze, gold, refresh, silver
 from playstrata.sources.landing import write_files
-from playstrata.sources.scratch import scratch_folder
+from playstrata.sources.scratch import materialize, scratch_folder, working_folder
 from playstrata.sources.tables import (
     GAMES_INFO,
     GAMES_UPDATES,
@@ -30,6 +31,11 @@ CATALOGUE_CUT_OFF = datetime(2024, 3, 1, tzinfo=UTC)
 ACTIVITY_CUT_OFF = datetime(2024, 4, 1, 20, tzinfo=UTC)
 LANDING_CUT_OFF = datetime(2024, 5, 4, 20, tzinfo=UTC)
 
+# When the runs before the last one start, in the jobs that make three.
+RUN_TIMES = (LANDING_CUT_OFF, datetime(2024, 5, 6, 20, tzinfo=UTC))
+
+DORMANCY_CUT_OFF = datetime(2024, 2, 1, tzinfo=UTC)
+
 
 def bronze_incremental_load(
     spark: SparkSession, data_dir: str, cut_off: datetime = LANDING_CUT_OFF
@@ -40,10 +46,57 @@ def bronze_incremental_load(
     for run, arrivals in enumerate([early, late, None], start=1):
         if arrivals is not None:
             write_files(arrivals, landing)
-        layers.load_new_files(warehouse, landing, run)
+        files.load_new_files(warehouse, landing, run)
     return layers.loaded_files(warehouse)
 
 
+def warehouse_catch_up(
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = RUN_TIMES
+) -> DataFrame:
+    """Refresh in full once, then from new files alone; return the reports after each run."""
+    warehouse, landing, results = scratch_warehouse(spark), scratch_folder(spark, "landing"), []
+    batches = split_by_arrival(LANDING_FILES.read(spark, data_dir), *run_times)
+    for run, arrivals in enumerate(batches, start=1):
+        write_files(arrivals, landing)
+        if run == 1:
+            refresh.refresh(warehouse, landing, refresh.WITHOUT_WAITING)
+        else:
+            files.catch_up(warehouse, landing, run)
+        numbered = gold.stacked_reports(warehouse).select(F.lit(run).alias("run"), "*")
+        results.append(materialize(numbered))
+    return stack(results)
+
+
+def snapshot_reads(
+    spark: SparkSession,
+    data_dir: str,
+    run_times: Sequence[datetime] = RUN_TIMES,
+    keep_versions: int = 2,
+) -> DataFrame:
+    """Refresh three times; return what readers opened on the retained versions of silver see."""
+    warehouse, landing = scratch_warehouse(spark, keep_versions), scratch_folder(spark, "landing")
+    batches, readers = split_by_arrival(LANDING_FILES.read(spark, data_dir), *run_times), []
+    for arrivals in batches:
+        write_files(arrivals, landing)
+        run = refresh.refresh(warehouse, landing, refresh.WITHOUT_WAITING)
+        opened = spark.table(warehouse.name(silver.ACTIVITY_TABLE))
+        readers.append(opened.select(F.lit(run).alias("opened_after_run"), "*"))
+    return stack(readers[-keep_versions:])
+
+
+def dormant_player_erasure(
+    spark: SparkSession, data_dir: str, cut_off: datetime = DORMANCY_CUT_OFF
+) -> DataFrame:
+    """Store all layers, then erase the players silent since ``cut_off``; return silver activity."""
+    warehouse = scratch_warehouse(spark)
+    raw = {bronze.GAMES_TABLE: GAMES_INFO, bronze.ACTIVITY_TABLE: PLAYERS_ACTIVITY}
+    warehouse.replace_all({table: source.read(spark, data_dir) for table, source in raw.items()})
+    silver.run(warehouse)
+    gold.run(warehouse)
+    erasure.erase_dormant_players(warehouse, cut_off)
+    return warehouse.read(silver.ACTIVITY_TABLE).select(*silver.ACTIVITY_COLUMNS)
+
+
 def landing_compaction(
     spark: SparkSession, data_dir: str, target_bytes: int = compaction.TARGET_FILE_BYTES
 ) -> DataFrame:
@@ -103,15 +156,12 @@ def gold_incremental_refresh(
     catalogue = warehouse.read(silver.GAMES_TABLE)
     activities = silver.clean_activities(PLAYERS_ACTIVITY.read(spark, data_dir))
 
-    months = activities.groupBy(F.unix_date(utc_month("landed_at"))).agg(
-        F.unix_micros(F.min("landed_at")), F.unix_micros(F.max("landed_at"))
-    )
-    # Without any activity, one empty increment still creates the tables.
-    for first_day, *span in sorted(months.collect()) or [(0, 0, 0)]:
-        # A range of the plain column lets the scan skip the files of other months.
-        in_month = F.col("landed_at").between(*(F.timestamp_micros(F.lit(end)) for end in span))
-        increment = activities.where(in_month)
-        reports.add_increment(warehouse, increment, catalogue, first_day, [gold.GENRE_TABLE])
+    with working_folder(spark):
+        # Without any activity, one empty increment still creates the tables.
+        increments = reports.monthly_increments(activities) or {0: activities}
+        for first_day, rows in increments.items():
+            tables = [gold.GENRE_TABLE]
+            reports.add_increment(warehouse, rows, catalogue, first_day, tables, on_full_run=False)
 
     history = reports.genre_metrics_by_increment(warehouse.read(reports.TOTALS_TABLE))
     landing_month = F.date_from_unix_date("increment").alias("landing_month")

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playstrata.functions.times import DAY, HOUR, add_seconds, utc_date
+from playstrata.functions.times import DAY, HOUR, add_seconds, utc_date, utc_month
 from playstrata.operators.rows import stack
 from playstrata.plans import gold
+from playstrata.sources.scratch import scratch_folder
+from playstrata.sources.storage import Folder
 from playstrata.sources.warehouse import Table, Warehouse
 
 # A few rows per increment, from which all three reports follow.
@@ -28,20 +30,47 @@ def add_increment(
     games: DataFrame,
     increment: int,
     tables: Sequence[Table] = gold.TABLES,
+    on_full_run: bool = True,
 ) -> None:
     """Add new silver activity to the stored totals and refresh the gold ``tables`` from them.
 
     The totals are filed under ``increment``, so a replay replaces them instead of counting twice.
     Activity keeps the genre that its game had in ``games`` when it was added.
+
+    The reports cover the last full gold run, if any, and the increments since. A caller that feeds
+    the whole history as increments turns ``on_full_run`` off.
     """
+    has_base = on_full_run and warehouse.exists(gold.GAME_TOTALS_TABLE)
+    base = warehouse.location(gold.GAME_TOTALS_TABLE).name if has_base else ""
+    filing = {"base": F.lit(base), "increment": F.lit(increment)}
+    totals = _by_genre(gold.game_totals(activities), games).withColumns(filing)
+    warehouse.replace_partitions(TOTALS_TABLE, totals)
+    parts = [warehouse.read(TOTALS_TABLE).where(F.coalesce("base", F.lit("")) == base)]
+    if has_base:
+        parts.append(_by_genre(warehouse.read(gold.GAME_TOTALS_TABLE), games))
+    warehouse.replace_all({table: _REPORTS[table](stack(parts)) for table in tables})
+
+
+def _by_genre(per_game: DataFrame, games: DataFrame) -> DataFrame:
     known = games.select("GameID", "Genre", "Game_Length", F.lit(True).alias("catalogued"))
-    per_game = gold.activity_totals(activities, "GameID", "Level").join(known, "GameID", "left")
-    parts = gold.with_length_totals(per_game).drop("GameID").fillna({"catalogued": False})
+    parts = gold.with_length_totals(per_game.join(known, "GameID", "left")).drop("GameID")
     sums = (F.sum(name).alias(name) for name in parts.columns if name not in _TOTALS_KEYS)
-    totals = parts.groupBy(*_TOTALS_KEYS).agg(*sums).withColumn("increment", F.lit(increment))
-    warehouse.replace_partitions(TOTALS_TABLE, totals)
-    stored = warehouse.read(TOTALS_TABLE)
-    warehouse.replace_all({table: _REPORTS[table](stored) for table in tables})
+    return parts.fillna({"catalogued": False}).groupBy(*_TOTALS_KEYS).agg(*sums)
+
+
+def monthly_increments(activities: DataFrame) -> dict[int, DataFrame]:
+    """What the reports need of silver activity, by the day number of its landing month.
+
+    One pass stores each month in a folder of its own, so that an increment reads no other's rows.
+    """
+    spark = activities.sparkSession
+    folder = Folder(spark, scratch_folder(spark, "months"))
+    month = F.unix_date(utc_month("landed_at")).alias("month")
+    needed = activities.select("GameID", "Level", "SessionDuration", *gold.MEASURES, month)
+    needed.write.parquet(str(folder), partitionBy="month")
+    reader = spark.read.schema(needed.drop("month").schema)
+    days = sorted(int(name.removeprefix("month=")) for name in folder.subfolders())
+    return {day: reader.parquet(str(folder / f"month={day}")) for day in days}
 
 
 def genre_metrics_by_increment(totals: DataFrame) -> DataFrame:

@@ -21,6 +21,9 @@ GENRE_TABLE = Table("gold", "games_genre_metrics")
 LEVEL_TABLE = Table("gold", "player_level_metrics")
 TABLES = (SESSION_TABLE, GENRE_TABLE, LEVEL_TABLE)
 
+# Totals per game and level label. Without genres, they also serve games that land later.
+GAME_TOTALS_TABLE = Table("ops", "game_totals")
+
 # The activity fields that the session report and the level report average.
 SESSION_MEASURES = (
     "ExperiencePoints",
@@ -97,9 +100,7 @@ def game_genre_metrics(activities: DataFrame, games: DataFrame) -> DataFrame:
 
     Joining totals instead of records leaves the busiest game with one row, like any other.
     """
-    totals = activity_totals(activities, "GameID", measures=())
-    paired = totals.join(games.select("GameID", "Genre", "Game_Length"), "GameID")
-    return genre_report(with_length_totals(paired))
+    return _genre_report_of_games(activity_totals(activities, "GameID", measures=()), games)
 
 
 def player_level_metrics(activities: DataFrame) -> DataFrame:
@@ -107,15 +108,25 @@ def player_level_metrics(activities: DataFrame) -> DataFrame:
     return level_report(activity_totals(activities, "Level", measures=LEVEL_MEASURES))
 
 
+def game_totals(activities: DataFrame) -> DataFrame:
+    """The totals of silver activity from which all three reports follow."""
+    return activity_totals(activities, "GameID", "Level")
+
+
 def run(warehouse: Warehouse) -> dict[str, int]:
-    """Replace the three gold tables from the stored silver ones; return their row counts."""
-    games, activities = warehouse.read(silver.GAMES_TABLE), warehouse.read(silver.ACTIVITY_TABLE)
-    reports = {
-        SESSION_TABLE: session_metrics(activities),
-        GENRE_TABLE: game_genre_metrics(activities, games),
-        LEVEL_TABLE: player_level_metrics(activities),
-    }
-    return warehouse.replace_all(reports)
+    """Replace the three gold tables from the stored silver ones; return their row counts.
+
+    The activity is read once. Its totals are stored, so that later runs can add to them.
+    """
+    origin = warehouse.derived_from(silver.ACTIVITY_TABLE)
+    warehouse.replace(GAME_TOTALS_TABLE, game_totals(warehouse.read(silver.ACTIVITY_TABLE)), origin)
+    return _store_reports(warehouse)
+
+
+def catch_up(warehouse: Warehouse) -> dict[str, int]:
+    """Arrive at the tables of :func:`run`, reading only the activity that silver has gained."""
+    warehouse.follow(silver.ACTIVITY_TABLE, GAME_TOTALS_TABLE, game_totals)
+    return _store_reports(warehouse)
 
 
 def stacked_reports(warehouse: Warehouse) -> DataFrame:
@@ -125,6 +136,21 @@ def stacked_reports(warehouse: Warehouse) -> DataFrame:
     return rows.select(*keys, *(name for name in rows.columns if name not in keys))
 
 
+def _genre_report_of_games(totals: DataFrame, games: DataFrame) -> DataFrame:
+    paired = totals.join(games.select("GameID", "Genre", "Game_Length"), "GameID")
+    return genre_report(with_length_totals(paired))
+
+
+def _store_reports(warehouse: Warehouse) -> dict[str, int]:
+    totals, games = warehouse.read(GAME_TOTALS_TABLE), warehouse.read(silver.GAMES_TABLE)
+    reports = {
+        SESSION_TABLE: session_report(totals),
+        GENRE_TABLE: _genre_report_of_games(totals, games),
+        LEVEL_TABLE: level_report(totals),
+    }
+    return warehouse.replace_all(reports)
+
+
 def _mean_duration() -> Column:
     return rounded_mean("seconds", MINUTE).alias("Avg_SessionDuration_minutes")
 

@@ -13,7 +13,6 @@ from playstrata.plans import bronze, export, gold, refresh, silver
 from playstrata.schemas import ACTIVITY_FIELDS, GAMES, PLAYERS, Dataset
 from playstrata.sources.landing import read_landing, scratch_landing, write_files
 from playstrata.sources.scratch import scratch_folder
-from playstrata.sources.synthetic import stand_in_activity
 from playstrata.sources.tables import GAMES_INFO, LANDING_FILES, PLAYERS_ACTIVITY, split_by_arrival
 from playstrata.sources.warehouse import Warehouse, scratch_warehouse
 
@@ -107,13 +106,6 @@ def land_json_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landing(spark, landing, PLAYERS).select(*ACTIVITY_FIELDS, hour)
 
 
-def synthetic_activity(
-    spark: SparkSession, data_dir: str, times: int = 1, seed: int = 0
-) -> DataFrame:
-    """Made-up activity with the real volume per game and delivery, for load tests and demos."""
-    return stand_in_activity(PLAYERS_ACTIVITY.read(spark, data_dir), times, seed)
-
-
 def clean_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver game catalogue: one row per game, with rating labels."""
     return silver.clean_games(GAMES_INFO.read(spark, data_dir))

@@ -85,9 +85,24 @@ def store_wide_activity(warehouse: Warehouse, games: DataFrame, activity: DataFr
 
 def run(warehouse: Warehouse) -> dict[str, int]:
     """Replace both silver tables from the stored bronze ones; return their row counts."""
-    games = _conformed(warehouse.read(bronze.GAMES_TABLE), GAMES.schema)
-    activity = _conformed(warehouse.read(bronze.ACTIVITY_TABLE), PLAYERS.schema)
-    return store(warehouse, games, activity)
+    origin = {ACTIVITY_TABLE: warehouse.derived_from(bronze.ACTIVITY_TABLE)}
+    activity = _from_bronze_activity(warehouse.read(bronze.ACTIVITY_TABLE))
+    cleaned = {GAMES_TABLE: _from_bronze_games(warehouse), ACTIVITY_TABLE: activity}
+    return warehouse.replace_all(cleaned, origin)
+
+
+def catch_up(warehouse: Warehouse) -> None:
+    """Arrive at the tables of :func:`run`, cleaning only the activity that bronze has gained."""
+    warehouse.replace(GAMES_TABLE, _from_bronze_games(warehouse))
+    warehouse.follow(bronze.ACTIVITY_TABLE, ACTIVITY_TABLE, _from_bronze_activity)
+
+
+def _from_bronze_games(warehouse: Warehouse) -> DataFrame:
+    return clean_games(_conformed(warehouse.read(bronze.GAMES_TABLE), GAMES.schema))
+
+
+def _from_bronze_activity(activity: DataFrame) -> DataFrame:
+    return clean_activities(_conformed(activity, PLAYERS.schema))
 
 
 def _conformed(rows: DataFrame, declared: StructType) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from playstrata import schemas
 from playstrata.functions.times import DAY, HOUR, MINUTE, utc_date, utc_month
-from playstrata.operators.rows import explode_range
 
 PUBLISHERS = tuple(f"Studio {number:02}" for number in range(1, 16))
 
@@ -55,20 +54,6 @@ class SyntheticFeed:
         )
 
 
-def stand_in_activity(activity: DataFrame, times: int = 1, seed: int = 0) -> DataFrame:
-    """Made-up records, ``times`` as many per game and delivery as the real ``activity`` has.
-
-    They load a warehouse as the real feed does, busiest game and peak hours included, and join with
-    the real catalogue. Nothing is read of the real records but their GameID and ``landed_at``.
-    """
-    if times < 1:
-        raise ValueError("times must be positive")
-    volumes = activity.groupBy("GameID", "landed_at").count()
-    records = explode_range(volumes, F.lit(1), F.col("count") * times, "place")
-    numbered = records.withColumn("number", F.concat_ws("/", "place", "GameID"))
-    return _Draws(seed).activities(numbered, F.col("GameID"))
-
-
 @dataclass(frozen=True)
 class _Draws:
     """Makes a record of each row, which its ``landed_at`` and ``number`` tell from all others."""

@@ -72,7 +72,11 @@ def files_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.repartition(cores, "path") if files.rdd.getNumPartitions() < cores / 2 else files
 
 
-def split_by_arrival(rows: DataFrame, cut_off: datetime) -> tuple[DataFrame, DataFrame]:
-    """The rows that had landed before ``cut_off``, and the rest."""
-    is_early = F.col("landed_at") < F.lit(cut_off)
-    return rows.where(is_early), rows.where(~is_early)
+def split_by_arrival(rows: DataFrame, *cut_offs: datetime) -> list[DataFrame]:
+    """The rows that had newly landed before each of the ascending ``cut_offs``, and the rest."""
+    batches = []
+    for cut_off in cut_offs:
+        is_early = F.col("landed_at") < F.lit(cut_off)
+        batches.append(rows.where(is_early))
+        rows = rows.where(~is_early)
+    return [*batches, rows]

@@ -18,8 +18,8 @@ def load_new_files(
 ) -> None:
     """Append each landed file to its bronze table once, with its ``source_path`` and this ``run``.
 
-    The checkpoint is the lasting record of loaded paths. Without ``every`` this is an incremental
-    batch load: it reads the files that are new since the last run and returns.
+    The checkpoint is the lasting record of loaded paths, and Spark holds all of them in memory.
+    For a history of many millions of files, ``incremental.files`` does without that.
     """
     with small_file_scans(warehouse.spark):
         wait_for(start_bronze(warehouse, landing, run, every))
@@ -69,7 +69,7 @@ def start_gold(
     catalogue = silver.clean_games(games)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        add_increment(warehouse, batch, catalogue, batch_id)
+        add_increment(warehouse, batch, catalogue, batch_id, on_full_run=False)
 
     # Columns are not pruned across the batch boundary, so only the needed ones are passed on.
     needed = silver.clean_activities(activity).select(

@@ -1,7 +1,8 @@
 from playstrata.incremental import reports
 from playstrata.plans import gold, silver
+from playstrata.sources.tables import PLAYERS_ACTIVITY
 from tests.comparison import rows_of
-from tests.records import activity_of, game, games_of, play
+from tests.records import activity_of, at, deliver, game, games_of, play
 
 INCREMENTS = {
     1: [play(EndTime="2024-03-01T10:00:24"), play(GameID="shooter")],
@@ -29,3 +30,30 @@ def test_increments_add_up_to_a_full_run_even_if_one_is_replayed(spark, warehous
         ("RPG", 2, 6),
         ("RPG", 3, 6),
     ]
+
+
+def test_increments_go_on_from_the_last_full_run(spark, warehouse):
+    games = games_of(spark, [game(), game(GameID="shooter", Genre="FPS")])
+
+    def full_run(*numbers):
+        records = [record for number in numbers for record in INCREMENTS[number]]
+        silver.store(warehouse, games, activity_of(spark, records))
+        gold.run(warehouse)
+        return rows_of(gold.stacked_reports(warehouse))
+
+    def after_adding(number):
+        increment = silver.clean_activities(activity_of(spark, INCREMENTS[number]))
+        reports.add_increment(warehouse, increment, silver.clean_games(games), number)
+        return rows_of(gold.stacked_reports(warehouse))
+
+    full_run(1)
+    assert after_adding(2) == full_run(1, 2)
+    assert after_adding(3) == full_run(1, 2, 3)
+
+
+def test_each_month_is_read_from_files_of_its_own(spark, tmp_path):
+    times = ["2024-01-31T23:59", "2024-02-01T00:00", "2024-02-29T12:00"]
+    deliver(tmp_path, PLAYERS_ACTIVITY, [play(landed_at=at(time)) for time in times])
+    activities = silver.clean_activities(PLAYERS_ACTIVITY.read(spark, str(tmp_path)))
+    months = reports.monthly_increments(activities).values()
+    assert [spark.read.parquet(*month.inputFiles()).count() for month in months] == [1, 2]

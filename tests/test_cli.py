@@ -34,12 +34,16 @@ def test_layers_run_one_at_a_time_and_answer_sql(spark, run, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/output")) == [(1,)]
 
 
-def test_reconcile_fails_once_the_warehouse_is_behind(run):
+def test_reconcile_fails_while_the_warehouse_is_behind(run, capsys):
     run("refresh {warehouse} {landing} --retry-wait 0")
     run("reconcile {warehouse} {landing}")
     run("generate {landing} --first 2024-05-02T00:00 --activities 5")
     with pytest.raises(SystemExit, match="out of balance"):
         run("reconcile {warehouse} {landing}")
+    for line in ("ingest", "catch-up", "reconcile"):
+        run(line + " {warehouse} {landing}")
+    run("expired {warehouse} --keep-versions 1")
+    assert "gold/session_metrics/v00000001" in capsys.readouterr().out
 
 
 def test_landed_files_are_ingested_audited_and_compacted(spark, run, tmp_path, capsys):
