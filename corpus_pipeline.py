@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 works on all that the stage before it kept. All but the last return the columns of their input.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from playstrata.llm.repeats import remove_repeats
 from playstrata.llm.secret_scan import SecretScanner
 from playstrata.llm.tables import read_documents, read_table
 from playstrata.llm.vocabularies import BYTE_BPE, BYTE_BPE_RANKS, tokenizer_file
+from playstrata.session import build_session
 from playstrata.sources.scratch import materialize, materialize_steps
 
 
@@ -85,7 +88,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return materialize_steps(spark, stages)
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Clean documents and pack them for training.")
+    parser.add_argument("--data", required=True, help="folder that holds documents and labels")
+    parser.add_argument("--output", required=True, help="new folder to store the pieces in")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    main()
