@@ -5,13 +5,15 @@ from pathlib import Path
 import pytest
 
 import playstrata
-from playstrata.cli import named_queries
+from playstrata.cli import QUERY_PACKAGES, named_queries
 from playstrata.statements import statement
 from tests.comparison import assert_matches_sql
 
 QUERIES = named_queries()
 PACKAGE_OF = {
-    path.stem: path.parts[-3] for path in Path(playstrata.__file__).parent.glob("*/sql/*.sql")
+    path.stem: package
+    for package in QUERY_PACKAGES
+    for path in Path(playstrata.__file__).parent.glob(f"{package}/sql/*.sql")
 }
 
 
