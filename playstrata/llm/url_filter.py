@@ -3,8 +3,16 @@
 FP-growth finds the combinations of URL tokens that go with the label "block". Those with enough
 support and confidence become rules, and an inverted index lets a URL meet only the rules that hold
 one of its tokens. Judging URLs needs no shuffle, so a hot host costs nothing.
+
+A URL with n frequent tokens has 2**n combinations. Three steps tame that and lose no rule:
+
+1. A token that is a rule by itself is combined with no other, as that could block nothing more.
+2. Other tokens that occur in exactly the same URLs, like those of one template, are one item.
+3. A basket that is still long is mined in overlapping parts, one for each choice of as many blocks
+   as a rule may have items. That can only overcount, so all candidates are counted again exactly.
 """
 
+import math
 import string
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
@@ -23,7 +31,8 @@ from playstrata.sources.scratch import materialize, materialize_steps, materiali
 ALLOW, BLOCK = "allow", "block"
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
-_MINED = "antecedent array<string>, confidence double, support double"
+_MINED = "items array<string>, tokens array<string>, confidence double, support double"
+_BLOCK_ITEMS = 3
 
 
 class HostRule(NamedTuple):
@@ -90,39 +99,55 @@ def mine_token_rules(
     min_support: float = 0.005,
     min_confidence: float = 0.9,
     min_urls: int = 5,
-    basket_tokens: int = 10,
+    rule_items: int = 4,
+    max_rules: int = 500_000,
 ) -> list[TokenRule]:
     """The most general blocking rules in rows of ``url`` and ``verdict``, most confident first.
 
     A rule needs ``min_urls`` blocked URLs, which are ``min_support`` of all labelled ones, and
-    ``min_confidence``. Rows with another verdict than allow or block are ignored, repeated rows
-    count again, and no rows give no rules.
+    ``min_confidence``. It has up to ``rule_items`` items and asks for all tokens of each. Every
+    token of every URL counts. Rows with another verdict than allow or block are ignored, repeated
+    rows count again, and no rows give no rules.
 
-    A URL with n frequent tokens has 2**n combinations, so it is mined by its ``basket_tokens`` most
-    telling ones. That proves a bound of ``2**basket_tokens / min_support`` rules.
+    The rules go to every task that judges URLs, so finding more than ``max_rules`` is an error.
     """
-    known = labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
+    if rule_items < 1:
+        raise ValueError("A rule must be allowed at least one item")
+    spark, known = labelled.sparkSession, labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
 
     def mine() -> DataFrame:
-        urls, (total, blocked) = materialize_with(
+        urls, total = materialize_with(
             known.select(
                 F.monotonically_increasing_id().alias("url_id"),
                 tokens_of("url").alias("tokens"),
                 (F.col("verdict") == BLOCK).alias("blocked"),
             ),
-            F.struct(F.count("*"), F.count_if("blocked")),
+            F.count("*"),
+        )
+        least = max(math.ceil(min_support * total), min_urls, 1)
+        postings = urls.select("url_id", "blocked", F.explode("tokens").alias("token"))
+        items, frequent = materialize_with(_items(postings, least, min_confidence), F.count("*"))
+        if not frequent:
+            return spark.createDataFrame([], _MINED)
+        baskets = materialize(_baskets(postings, items))
+        counted = _counted(_candidates(baskets, least, rule_items), baskets)
+        rules = counted.where((F.col("hits") >= least) & (_confidence() >= min_confidence))
+        return _with_tokens(rules, items).select(
+            "items",
+            "tokens",
+            _confidence().alias("confidence"),
+            (F.col("hits") / total).alias("support"),
         )
-        least = max(min_support * total, min_urls - 0.5)
-        if blocked < least:
-            return labelled.sparkSession.createDataFrame([], _MINED)
-        growth = FPGrowth(minSupport=least / total, minConfidence=min_confidence)
-        rules = growth.fit(materialize(_baskets(urls, least, basket_tokens))).associationRules
-        blocking = rules.where(F.col("consequent")[0] == BLOCK)
-        return blocking.select("antecedent", "confidence", "support")
 
-    found = materialize_steps(labelled.sparkSession, mine).collect()
-    rules = _most_general([TokenRule(tuple(sorted(tokens)), *rest) for tokens, *rest in found])
-    return sorted(rules, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
+    found = materialize_steps(spark, mine)
+    if (count := found.count()) > max_rules:
+        raise ValueError(f"{count} rules are more than max_rules; raise that or min_support")
+    rules = {
+        tuple(items): TokenRule(tuple(tokens), *figures)
+        for items, tokens, *figures in found.collect()
+    }
+    general = _most_general(rules)
+    return sorted(general, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
 
 
 def first_matching(url: Column | str, rules: Sequence[TokenRule]) -> Column:
@@ -166,28 +191,72 @@ def _part(url: Column | str, group: int) -> Column:
     return F.regexp_extract(text_or_empty(url), _URL_PARTS, group)
 
 
-def _baskets(urls: DataFrame, least: float, size: int) -> DataFrame:
-    """Each URL's ``items``: its tokens that are frequent among blocked URLs, and the label."""
-    postings = urls.select("url_id", "blocked", F.explode_outer("tokens").alias("token"))
-    frequent = (
+def _tallies() -> list[Column]:
+    return [F.count_if("blocked").alias("hits"), F.count("*").alias("uses")]
+
+
+def _confidence() -> Column:
+    return F.col("hits") / F.col("uses")
+
+
+def _items(postings: DataFrame, least: int, min_confidence: float) -> DataFrame:
+    """The frequent items, each named by the least ``token`` of its ``tokens``.
+
+    These all lie in one URL, which bounds them. ``alone`` is set for a rule of a single token.
+    """
+    same_urls = [F.bit_xor(F.xxhash64(F.lit(seed), "url_id")) for seed in (1, 2)]
+    return (
         postings.groupBy("token")
-        .agg(F.count_if("blocked").alias("hits"), F.count("*").alias("uses"))
+        .agg(*_tallies(), F.array(*same_urls).alias("urls"))
         .where(F.col("hits") >= least)
-        .select("token", (F.col("hits") / F.col("uses")).alias("confidence"))
+        .groupBy("urls", F.when(_confidence() >= min_confidence, F.col("token")).alias("alone"))
+        .agg(F.min("token").alias("token"), F.collect_list("token").alias("tokens"))
+        .drop("urls")
     )
-    telling = F.when(F.col("confidence").isNotNull(), F.struct("confidence", "token"))
-    ranked = F.sort_array(F.collect_list(telling), asc=False)["token"]
-    items = F.array_append(F.slice(ranked, 1, size), F.when(F.col("blocked"), BLOCK))
-    grouped = lookup(postings, frequent, "token", "left").groupBy("url_id", "blocked")
-    return grouped.agg(F.array_compact(items).alias("items")).select("items")
 
 
-def _most_general(rules: list[TokenRule]) -> list[TokenRule]:
-    """Leave out each rule that only adds tokens to another, as it could block nothing more."""
-    known = {rule.tokens for rule in rules}
+def _baskets(postings: DataFrame, items: DataFrame) -> DataFrame:
+    """Per URL, one ``basket`` for each item that is a rule alone, and one for all its others."""
+    return (
+        lookup(postings, items.select("token", "alone"), "token")
+        .groupBy("url_id", "blocked", "alone")
+        .agg(F.sort_array(F.collect_list("token")).alias("basket"))
+        .select("blocked", "basket")
+    )
+
+
+def _candidates(baskets: DataFrame, least: int, rule_items: int) -> DataFrame:
+    """Sets of ``items``, among them all of a rule's size that ``least`` blocked URLs have."""
+    blocks = F.greatest(F.ceil(F.size("basket") / _BLOCK_ITEMS).cast("int"), F.lit(rule_items))
+    block = F.slice("basket", F.col("block") * _BLOCK_ITEMS + 1, _BLOCK_ITEMS)
+    parts = baskets.where("blocked").withColumns({"block": F.lit(-1), "items": F.array()})
+    for to_choose in range(rule_items, 0, -1):
+        choices = F.explode(F.sequence(F.col("block") + 1, blocks - to_choose))
+        parts = parts.withColumn("block", choices).withColumn("items", F.concat("items", block))
+    parts, count = materialize_with(parts.select("items"), F.count("*"))
+    frequent = FPGrowth(minSupport=(least - 0.5) / count).fit(parts).freqItemsets
+    short = frequent.where(F.size("items") <= rule_items)
+    return short.select(F.sort_array("items").alias("items"), F.col("items")[0].alias("key"))
+
+
+def _counted(candidates: DataFrame, baskets: DataFrame) -> DataFrame:
+    """The exact ``hits`` and ``uses`` of each candidate. It meets the baskets with its ``key``."""
+    distinct = baskets.groupBy("basket").agg(*_tallies()).withColumn("key", F.explode("basket"))
+    matches = distinct.join(candidates, "key").where(F.size(F.array_except("items", "basket")) == 0)
+    return matches.groupBy("items").agg(*(F.sum(name).alias(name) for name in ("hits", "uses")))
+
+
+def _with_tokens(rules: DataFrame, items: DataFrame) -> DataFrame:
+    spelt = lookup(rules.withColumn("token", F.explode("items")), items, "token")
+    tokens = F.sort_array(F.flatten(F.collect_list("tokens")))
+    return spelt.groupBy(*rules.columns).agg(tokens.alias("tokens"))
+
+
+def _most_general(rules: dict[tuple[str, ...], TokenRule]) -> list[TokenRule]:
+    """Leave out each rule that only adds items to another, as it could block nothing more."""
 
-    def is_implied(tokens: tuple[str, ...]) -> bool:
-        sizes = range(1, len(tokens))
-        return any(part in known for size in sizes for part in combinations(tokens, size))
+    def is_implied(items: tuple[str, ...]) -> bool:
+        sizes = range(1, len(items))
+        return any(part in rules for size in sizes for part in combinations(items, size))
 
-    return [rule for rule in rules if not is_implied(rule.tokens)]
+    return [rule for items, rule in rules.items() if not is_implied(items)]

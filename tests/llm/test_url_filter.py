@@ -3,6 +3,8 @@
 import random
 from itertools import combinations
 
+import pytest
+
 from playstrata.llm.queries import HOST_RULES
 from playstrata.llm.url_filter import TokenRule, judge_urls, mine_token_rules
 from tests.llm.corpus import with_clashing_columns
@@ -47,17 +49,20 @@ def test_mined_rules_decide_only_where_no_host_rule_fits(spark):
     assert [row[3:] for row in found] == [*expected.values()] * 2
 
 
-def test_mining_finds_the_rules_that_counting_all_combinations_finds(spark):
+@pytest.mark.parametrize("filler_words", [0, 16])
+def test_mining_finds_the_rules_that_counting_all_combinations_finds(spark, filler_words):
     chance, words = random.Random(0), ["free", "pills", "casino", "news", "shop", "blog", "win"]
     baskets = [set(chance.sample(words, 3)) for _ in range(400)]
     blocked = [
         ({"free", "pills"} <= basket or "casino" in basket) != (chance.random() < 0.03)
         for basket in baskets
     ]
+    fillers = [f"item{number}" for number in range(filler_words)]
+    baskets = [basket | {word for word in fillers if chance.random() < 0.8} for basket in baskets]
     expected = {}
-    for tokens in (set(part) for size in (1, 2, 3) for part in combinations(words, size)):
+    for tokens in (set(part) for n in (1, 2, 3, 4) for part in combinations(words + fillers, n)):
         verdicts = [is_blocked for basket, is_blocked in zip(baskets, blocked) if tokens <= basket]
-        is_rule = sum(verdicts) >= 8 and sum(verdicts) >= 0.9 * len(verdicts)
+        is_rule = sum(verdicts) >= 8 and sum(verdicts) / len(verdicts) >= 0.9
         if is_rule and not any(set(known) < tokens for known in expected):
             expected[tuple(sorted(tokens))] = (sum(verdicts) / len(verdicts), sum(verdicts) / 400)
     rows = [
@@ -77,11 +82,27 @@ def test_a_hot_url_of_many_tokens_does_not_explode(spark):
     odd = [(None, "block"), ("", "allow"), ("http://a.test/", None)]
     rows = [(hot, "block")] * 30 + [(f"http://s{n}.test/", "allow") for n in range(58)] + odd
     mined = mine_token_rules(labelled(spark, rows))
-    assert [rule[1:] for rule in mined] == [(1, 30 / 90)] * 10
+    assert [rule[1:] for rule in mined] == [(1, 30 / 90)] * 501
     verdicts = [row[3] for row in judged(spark, [hot, "http://s1.test/"], (), mined)]
     assert verdicts == ["block", "allow"]
 
 
+def test_the_tokens_of_a_long_template_are_one_item(spark):
+    template = [f"w{number}" for number in range(500)]
+    rows = [
+        (f"http://a.test/bet?{'&'.join(template)}", "block"),
+        (f"http://a.test/news?{'&'.join(template)}", "allow"),
+        ("http://a.test/bet", "allow"),
+    ]
+    tokens = ("path:bet", *sorted(f"query:{word}" for word in template))
+    assert mine_token_rules(labelled(spark, rows * 10)) == [TokenRule(tokens, 1, 10 / 30)]
+
+
+def test_too_many_rules_are_an_error_and_never_cut_short(spark):
+    with pytest.raises(ValueError, match="3 rules"):
+        mine_token_rules(labelled(spark, [("http://a.test/bet", "block")] * 5), max_rules=2)
+
+
 def test_no_rows_give_no_rules_and_no_verdicts(spark):
     assert mine_token_rules(labelled(spark, [])) == []
     assert judged(spark, [], HOST_RULES) == []
