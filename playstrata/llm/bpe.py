@@ -41,8 +41,7 @@ class BpeTokenizer:
         model = self._model
 
         def encode(texts: pa.Array) -> pa.Array:
-            parts = map(model().encoder.encode, portions(texts, _PORTION_BYTES))
-            return pa.concat_arrays([pa.ListArray.from_arrays(at, ids) for ids, at in parts])
+            return model().encode(texts)
 
         return F.arrow_udf(encode, "array<int>")(text)
 
@@ -55,12 +54,23 @@ class BpeTokenizer:
         model = self._model
 
         def decode(rows: pa.Array) -> pa.Array:
-            firsts = range(0, max(len(rows), 1), _DECODED_ROWS)
-            parts = (rows.slice(first, _DECODED_ROWS) for first in firsts)
-            return pa.concat_arrays(list(map(model().decode, parts)))
+            return model().decode(rows)
 
         return F.arrow_udf(decode, "string")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` by :meth:`encode`, and of what they are ``decoded`` to.
+
+        Asked for both by the separate functions, Spark would encode every text twice.
+        """
+        model = self._model
+
+        def round_trip(texts: pa.Array) -> pa.Array:
+            ids = model().encode(texts)
+            return pa.StructArray.from_arrays([ids, model().decode(ids)], ["ids", "decoded"])
+
+        return F.arrow_udf(round_trip, "struct<ids: array<int>, decoded: string>")(text)
+
 
 class BpeModel:
     """The tables of one tokenizer file, as a task holds them."""
@@ -104,8 +114,17 @@ class BpeModel:
                 heappush(queue, (rank, left))
         return [symbol for symbol in symbols if symbol != _MERGED_AWAY]
 
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The list of ids of each text."""
+        parts = map(self.encoder.encode, portions(texts, _PORTION_BYTES))
+        return pa.concat_arrays([pa.ListArray.from_arrays(at, ids) for ids, at in parts])
+
     def decode(self, rows: pa.Array) -> pa.Array:
         """The text of each list of ids."""
+        firsts = range(0, max(len(rows), 1), _DECODED_ROWS)
+        return pa.concat_arrays([self._decode(rows.slice(at, _DECODED_ROWS)) for at in firsts])
+
+    def _decode(self, rows: pa.Array) -> pa.Array:
         ids, unknown = rows.flatten().fill_null(-1).to_numpy(), len(self._strings) - 1
         strings = self._strings.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
         data, offsets = joined_bytes(strings)

@@ -77,12 +77,14 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; return its number of tokens and digests of both results."""
     tokenizer = BpeTokenizer(spark, tokenizer_file(BYTE_BPE))
-    encoded = read_documents(spark, data_dir).withColumn("ids", tokenizer.encode("text"))
+    encoded = read_documents(spark, data_dir).withColumn("trip", tokenizer.round_trip("text"))
+    # As JSON, the ids are joined by commas without making a string of each.
+    joined = F.btrim(F.to_json("trip.ids"), F.lit("[]"))
     return encoded.select(
         "doc_id",
-        _count("ids").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        _count("trip.ids").alias("n_tokens"),
+        F.sha2(joined, 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

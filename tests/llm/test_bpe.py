@@ -58,6 +58,16 @@ def test_odd_long_and_repeated_rows_make_the_round_trip(spark, library_tokenizer
     assert documents(spark, []).select(tokenizer.decode(tokenizer.encode("text"))).collect() == []
 
 
+def test_a_round_trip_gives_both_results_from_one_encoding(spark, library_tokenizer):
+    texts = [*ODD_TEXTS, *(prose(seed, 5) for seed in range(1100))]
+    tokenizer = BpeTokenizer(spark, tokenizer_file(BYTE_BPE))
+    docs = documents(spark, texts).coalesce(1).withColumn("trip", tokenizer.round_trip("text"))
+    both = docs.select("doc_id", "trip.*")
+    assert values_by_id(both, "ids") == [library_tokenizer.encode(t or "").ids for t in texts]
+    assert values_by_id(both, "decoded") == [text or "" for text in texts]
+    assert both._jdf.queryExecution().optimizedPlan().toString().count("round_trip(") == 1
+
+
 def test_null_and_unknown_ids_decode_to_nothing(spark):
     rows = spark.createDataFrame([(None,), ([64, None, -5, 10**6, 65],)], "ids array<bigint>")
     decoded = rows.select(BpeTokenizer(spark, tokenizer_file(BYTE_BPE)).decode("ids"))
