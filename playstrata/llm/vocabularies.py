@@ -28,7 +28,7 @@ _BYTE_KINDS = byte_table(
     string.ascii_letters.encode(), bytes(range(128, 256)), _WIDE_SPACE_LEADS, WHITE_SPACE, b" "
 )
 
-_CACHE_BYTES = 160 * 2**20
+_CACHE_BYTES = 80 * 2**20
 _BYTES_PER_ENTRY = 140
 
 
@@ -87,7 +87,7 @@ class WordwiseEncoder:
 
     def _packed_ids(self, words: list[str]) -> list[bytes]:
         if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
+            self._forget_latest()
         found = list(map(self._known.get, words))
         missing = [at for at, packed in enumerate(found) if packed is None]
         for at, ids in zip(missing, self._encode_words([words[at] for at in missing]), strict=True):
@@ -95,6 +95,12 @@ class WordwiseEncoder:
             self._known_bytes += _BYTES_PER_ENTRY + len(words[at]) + len(found[at])
         return found
 
+    def _forget_latest(self) -> None:
+        """Free a quarter of the memory. Frequent words tend to be met early, so those stay."""
+        while self._known_bytes > _CACHE_BYTES * 3 // 4:
+            word, packed = self._known.popitem()
+            self._known_bytes -= _BYTES_PER_ENTRY + len(word) + len(packed)
+
     def _cuts(self, data: bytes, offsets: np.ndarray) -> np.ndarray:
         kinds = classify(data, _BYTE_KINDS)
         this, following = kinds[:-1], kinds[1:]
