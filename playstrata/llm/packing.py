@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from playstrata.llm.arrays import expand, split_bytes
 from playstrata.llm.columns import range_number, range_starts, text_or_empty
 from playstrata.llm.vocabularies import WordwiseEncoder, once_per_worker
+from playstrata.session import parallelism
 
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, "
@@ -29,6 +30,7 @@ _PIECES = (
 )
 _ID_BYTES = 4
 _DOCUMENTS_PER_RANGE = 2048
+_RANGES_PER_TASK = 16
 _RANGE_SHIFT = 44
 
 _SENTENCE_END = re.compile(r"""[.!?…]["')\]”»]*\Z""")
@@ -66,11 +68,13 @@ def pack_documents(
         raise ValueError("A window must hold at least one token")
     packer = once_per_worker(docs.sparkSession, tokenizer_path, partial(_Packer, layout=layout))
     starts = range_starts(docs, "doc_id", _DOCUMENTS_PER_RANGE)
+    tasks = max(parallelism(docs.sparkSession), len(starts) // _RANGES_PER_TASK)
+    # The ranges are dealt out in turn. Hashing so few keys would give some tasks many of them.
     texts = docs.select(
-        range_number("doc_id", starts).cast("bigint").alias("range"),
+        range_number("doc_id", starts).alias("range"),
         F.col("doc_id").cast("bigint"),
         text_or_empty("text").alias("text"),
-    )
+    ).repartitionById(min(tasks, len(starts) or 1), "range")
     earlier = Window.partitionBy("range").orderBy("doc_id", "text")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     position = F.coalesce(F.sum(F.octet_length("text") + 1).over(earlier), F.lit(0))

@@ -3,6 +3,7 @@ from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from playstrata.llm import packing
 from playstrata.llm.packing import Layout, assemble_sequences, cheapest_cuts, pack_documents
@@ -78,3 +79,11 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
         (6, [64, 257, 257, 257, 257, 9, 0, 0]),
         (4, [65, 275, 275, 9]),
     ]
+
+
+def test_one_shuffle_deals_the_documents_evenly_to_the_tasks(spark):
+    docs = spark.range(16 * 2048).select(F.col("id").alias("doc_id"), F.lit("Hi.").alias("text"))
+    pieces = pack_documents(docs, tokenizer_file(BYTE_BPE))
+    assert pieces._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    loads = [row["count"] for row in pieces.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(loads) >= 8 and max(loads) < 1.75 * sum(loads) / len(loads)
