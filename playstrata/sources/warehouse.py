@@ -66,6 +66,7 @@ class Warehouse:
         self.transactional = table_format in TRANSACTIONAL_FORMATS
         self.keep_versions = keep_versions
         self._own_versions: set[str] = set()
+        self._queried_parts: dict[str, str] = {}
         self._schemas: dict[Table, StructType] = {}
         self._catalog_lock = threading.Lock()
 
@@ -224,8 +225,10 @@ class Warehouse:
                 self.spark.catalog.recoverPartitions(self.name(table))
 
     def append(self, table: Table, rows: DataFrame) -> int:
-        """Add rows to a table and return their number."""
-        written = self._write(table, rows, self.location(table), "append")
+        """Add rows to a table, as a batch if it has versions, and return their number."""
+        if self.versions(table):
+            return self.add_batch(table, rows)
+        written = self._write(table, rows, self._home(table), "append")
         return self._publish(table, rows.schema, written)
 
     def register(
@@ -241,7 +244,10 @@ class Warehouse:
             catalog.declare_table(*entry, schema, table.partition_by, partitions)
 
     def sql(self, text: str, **parameters: object) -> DataFrame:
-        """Run SQL over the layers as they now stand, whichever job or stream stored them."""
+        """Run SQL over the layers as they now stand, whichever job or stream stored them.
+
+        The files of a table with versions are listed anew only after it has changed.
+        """
         for table in self.tables():
             self._adopt(table)
         return self.spark.sql(text, args=parameters)
@@ -254,16 +260,20 @@ class Warehouse:
         return "from" + str(part).removeprefix(str(self._home(source))).replace("/", "-")
 
     def _adopt(self, table: Table) -> None:
-        name, versions = self.name(table), self.versions(table)
+        name, parts = self.name(table), self.parts(table)
         self._claim_database(table.layer)
-        if self.spark.catalog.tableExists(name):
-            if versions and str(versions[-1]) not in self._own_versions:
-                catalog.point_at(self.spark, name, versions[-1])
-            else:
-                self.spark.catalog.refreshTable(name)
-            return
-        location = self.location(table)
-        catalog.adopt_table(self.spark, name, location, self.table_format, bool(versions))
+        if not self.spark.catalog.tableExists(name):
+            self._enter(table, versioned=bool(parts))
+        elif not parts:
+            self.spark.catalog.refreshTable(name)
+        elif str(parts[-1]) not in {self._queried_parts.get(name), *self._own_versions}:
+            catalog.point_at(self.spark, name, parts[0])
+        if parts:
+            self._queried_parts[name] = str(parts[-1])
+
+    def _enter(self, table: Table, versioned: bool) -> None:
+        name = self.name(table)
+        catalog.adopt_table(self.spark, name, self.location(table), self.table_format, versioned)
         partitioned = any(column.isPartition for column in self.spark.catalog.listColumns(name))
         if partitioned and not self.transactional:
             self.spark.catalog.recoverPartitions(name)

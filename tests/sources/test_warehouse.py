@@ -127,6 +127,24 @@ def test_sql_finds_tables_that_another_session_stored(spark, tmp_path):
     assert rows_of(later.sql(f"SELECT n FROM {later.name(DIVIDED)} WHERE day = :d", d=1)) == [(5,)]
 
 
+def test_sql_lists_the_files_of_a_table_again_only_after_it_changed(spark, tmp_path):
+    reader, writer = lasting_warehouse(spark, tmp_path), lasting_warehouse(spark, tmp_path)
+
+    def rows_and_listing() -> tuple[int, int]:
+        rows = reader.sql(f"SELECT * FROM {reader.name(PLAIN)}")
+        listing = rows._jdf.queryExecution().optimizedPlan().relation().location()
+        return rows.count(), spark._jvm.System.identityHashCode(listing)
+
+    changes = [(writer.replace, 2), (writer.append, 4), (reader.replace, 2), (writer.add_batch, 4)]
+    listings = set()
+    for change, expected in changes:
+        change(PLAIN, spark.range(2))
+        count, listing = rows_and_listing()
+        assert (count, listing) == rows_and_listing() and count == expected
+        listings.add(listing)
+    assert len(listings) == len(changes)
+
+
 def test_a_database_is_never_taken_from_a_lasting_warehouse(spark, tmp_path):
     first = lasting_warehouse(spark, tmp_path / "first")
     first.replace(PLAIN, spark.range(1))
