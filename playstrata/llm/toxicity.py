@@ -3,6 +3,9 @@
 Its features are the hashed words, word pairs and skip-grams that occur in a text. Each has its own
 learning rate, so a rare insult is learned from few examples, and the L1 penalty leaves nearly all
 weights at exactly zero, so the model is small enough to send to every task.
+
+Single words also count by their stems. In a language that inflects or compounds, each form of an
+insult is too rare to be learned alone, and many never occur among the labelled texts.
 """
 
 from typing import NamedTuple
@@ -12,14 +15,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from playstrata.llm.arrays import joined_bytes, portions, sigmoid
+from playstrata.llm.arrays import joined_bytes, mix, portions, sigmoid
 from playstrata.llm.columns import map_texts
 from playstrata.llm.training import Examples, labelled_sample
-from playstrata.llm.words import ALPHANUMERIC, Tally, grams, split_words, tally
+from playstrata.llm.words import ALPHANUMERIC, Tally, grams, split_words, stems, tally
 
 # Word distances within a gram: words, pairs, and pairs that skip one or two words.
 GRAM_SHAPES = ((0,), (0, 1), (0, 2), (0, 3))
 
+# Stems are cut at several lengths in bytes, which needs no knowledge of the language.
+STEM_BYTES = (4, 5, 6, 7, 8)
+
 _HASH_BITS = 32
 
 
@@ -43,8 +49,9 @@ class ToxicityModel(NamedTuple):
     def score(self, text: Column | str) -> Column:
         """The chance, from 0 to 1, that a whole text has label 1. It needs no shuffle.
 
-        A gram counts once however often it occurs, so length does not dilute an insult. Case and
-        punctuation are ignored. Null and empty texts get the score of the bias alone.
+        A gram counts once however often it occurs, so length does not dilute an insult. A stem that
+        recurs in the text has a second weight. Case and punctuation are ignored. Null and empty
+        texts get the score of the bias alone, and equal texts score alike.
         """
 
         def scores(texts: pa.Array) -> pa.Array:
@@ -74,9 +81,20 @@ def fit_toxicity_model(
 
 def _grams_of(texts: pa.Array) -> Tally:
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pN\pM]", " ")
-    words = split_words(*joined_bytes(plain), ALPHANUMERIC)
-    owners, hashes = zip(*(grams(words, shape) for shape in GRAM_SHAPES))
-    return tally(np.concatenate(owners), np.concatenate(hashes), _HASH_BITS)
+    data, offsets = joined_bytes(plain)
+    words = split_words(data, offsets, ALPHANUMERIC)
+    found = [grams(words, shape) for shape in GRAM_SHAPES]
+    for length in STEM_BYTES:
+        stemmed = stems(data, words, length)
+        found += [stemmed, _used_again(*stemmed)]
+    return tally(*map(np.concatenate, zip(*found)), _HASH_BITS)
+
+
+def _used_again(owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A new hash for each that recurs in its text. One harmless word may have a stem by chance."""
+    uses = tally(owners, hashes, _HASH_BITS)
+    recurs = uses.counts > 1
+    return uses.owners[recurs], mix(uses.values[recurs])
 
 
 def _positions_in(vocabulary: np.ndarray, found: Tally) -> tuple[np.ndarray, np.ndarray]:

@@ -73,6 +73,13 @@ def grams(words: Words, picks: Sequence[int], at_least: int = 0) -> tuple[np.nda
     return np.repeat(texts, counts), mix(hashes[ranges(firsts[:-1], counts)])
 
 
+def stems(data: bytes, words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text and a hash of the first ``length`` bytes, up to 8, of each word that has so many."""
+    long_enough = words.lengths >= length
+    owners = np.arange(len(words.counts)).repeat(words.counts)[long_enough]
+    return owners, mix(eight_bytes(data)[words.starts[long_enough]] & _LOW_BYTES[length])
+
+
 def tally(owners: np.ndarray, hashes: np.ndarray, bits: int) -> Tally:
     """Count each owner's hashes by their top ``bits``. The owners must fit in the other bits."""
     keys = owners.astype(np.uint64) << bits | hashes >> (64 - bits)

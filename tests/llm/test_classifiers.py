@@ -104,6 +104,17 @@ def test_an_insult_counts_at_the_end_of_a_long_text(spark, toxicity_model):
     assert polite < 0.3 < rude
 
 
+def test_an_insult_is_known_in_forms_that_no_label_showed(spark):
+    def example(seed: int) -> tuple[str, int]:
+        is_rude = seed % 4 == 0
+        stem = "dummkopf" if is_rude else "nachbar"
+        return inserted(prose(seed, 80), f"{stem}{seed}en {stem}{seed}s", seed), int(is_rude)
+
+    model = fitted(spark, fit_toxicity_model, map(example, range(100)))
+    texts, labels = zip(*map(example, range(1000, 1040)))
+    assert [int(score >= 0.3) for score in scores(spark, model, texts)] == list(labels)
+
+
 def test_few_toxicity_weights_are_not_zero(toxicity_model):
     assert 4 <= len(toxicity_model.weights) < 300
 
