@@ -50,14 +50,22 @@ DETECTORS = (
 RANDOM = "random"
 
 _CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
+_UNBROKEN = re.compile(r"[A-Za-z0-9]{20,}")
 _NAME_PART = r"(?:[A-Z]?[a-z]+[0-9]*|[A-Z]+[0-9]*|[0-9]+)"
 
-# Strings that look random but are public by nature.
-_HARMLESS_FORMS = {
+# Strings that look random but are public by nature, also as a part of a path or name.
+_IDENTIFIER_FORMS = {
     "hexadecimal digest": r"(?:0x)?(?:[0-9a-fA-F]{8}){4,16}",
     "integrity digest": r"(?:md5|sha1|sha256|sha384|sha512)-.*",
     "UUID": r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     "ULID": r"0[0-9A-HJKMNP-TV-Z]{25}",
+}
+_IDENTIFIER = re.compile(
+    rf"(?<![A-Za-z0-9])(?:{'|'.join(_IDENTIFIER_FORMS.values())})(?![A-Za-z0-9])"
+)
+
+# Strings that may tokenize badly, but whose form shows that people or clocks made them.
+_HARMLESS_FORMS = {
     "number, date or ruler": r"[0-9TZ+/_=-]+",
     "path or separated name": rf"[+/_-]*{_NAME_PART}(?:[+/_-]+{_NAME_PART})+[+/_=-]*",
     "camel-case name": r"[a-z]*(?:[A-Z][a-z]{2,}){2,}[0-9]*=*",
@@ -77,8 +85,10 @@ class SecretScanner:
     """Column functions that scan whole texts under the tiktoken vocabulary at ``ranks_path``.
 
     A string of 20 or more key characters is random if it has fewer than ``max_chars_per_token``
-    characters per token. Each row is treated alone, without a shuffle, so repeated rows get equal
-    results and other columns play no part.
+    characters per token. Digests and identifiers in it are left out first. If it is not random as
+    a whole, its parts between separators are tested, so that a wordy path cannot hide a key. Each
+    row is treated alone, without a shuffle, so repeated rows get equal results and other columns
+    play no part.
     """
 
     def __init__(
@@ -118,8 +128,7 @@ class SecretScanner:
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[group]) >= least_length
         ]
-        candidates = re.finditer(_CANDIDATE, text)
-        spans += [Span(RANDOM, *match.span()) for match in candidates if self._is_random(match[0])]
+        spans += [Span(RANDOM, *match.span()) for match in self._random_strings(text)]
         kept, covered = [], 0
         for span in sorted(spans, key=lambda span: span.start):
             if span.kind != RANDOM or span.end > covered:
@@ -127,6 +136,15 @@ class SecretScanner:
             covered = max(covered, span.end)
         return kept
 
+    def _random_strings(self, text: str) -> Iterator[re.Match]:
+        unknown = re.sub(_CANDIDATE, lambda match: _without_identifiers(match[0]), text)
+        for whole in re.finditer(_CANDIDATE, unknown):
+            if self._is_random(whole[0]):
+                yield whole
+            else:
+                parts = _UNBROKEN.finditer(unknown, *whole.span())
+                yield from (part for part in parts if self._is_random(part[0]))
+
     def _is_random(self, candidate: str) -> bool:
         if _HARMLESS.fullmatch(candidate):
             return False
@@ -136,6 +154,11 @@ class SecretScanner:
         return len(candidate) < self._max_chars_per_token * tokens
 
 
+def _without_identifiers(candidate: str) -> str:
+    """The string with spaces over its digests and identifiers, so that all else keeps its place."""
+    return _IDENTIFIER.sub(lambda match: " " * len(match[0]), candidate)
+
+
 def _encoding_of(rank_file: str) -> tiktoken.Encoding:
     lines = (line.split() for line in rank_file.splitlines() if line)
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}

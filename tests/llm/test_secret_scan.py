@@ -10,6 +10,7 @@ from playstrata.llm.vocabularies import BYTE_BPE_RANKS, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose, values_by_id
 
 KEY = "q7Zp2XvK9mWc4RtY8bLn3HsJ6dFg"
+UUID = "9f1c2b7e-4d3a-4b8f-a6e1-0c5d7f2e9a3b"
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +70,24 @@ def test_digests_identifiers_and_words_are_left_alone(scan):
     assert scan(harmless) == [[]] * len(harmless)
 
 
+def test_identifiers_inside_paths_and_names_are_left_alone(scan):
+    harmless = [
+        f"https://shop.example/orders/{UUID}",
+        f"req-{UUID}",
+        "blob/DA39A3EE5E6B4B0D3255BFEF95601890AFD80709/README",
+        "evt_01ARZ3NDEKTSV4RRFFQ69G5FAV",
+    ]
+    assert scan(harmless) == [[]] * len(harmless)
+
+
+def test_neither_a_wordy_path_nor_an_identifier_hides_a_key(scan):
+    path = "services/notifications/production/database/credentials/"
+    assert scan([f"{path}{KEY}/settings", f"{UUID}/{KEY}"]) == [
+        [("random", len(path), len(path) + len(KEY))],
+        [("random", len(UUID), len(UUID) + 1 + len(KEY))],
+    ]
+
+
 def test_odd_long_and_repeated_rows(scan):
     long_text = f"{prose(1, 100_000)} {KEY}"
     at_the_end = [("random", len(long_text) - len(KEY), len(long_text))]
