@@ -23,11 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstrata.llm.arrays import joined_bytes, portions, split_bytes
-from playstrata.llm.columns import content_id, map_texts
+from playstrata.llm.columns import content_id, map_texts, text_or_empty
 from playstrata.llm.dart_minhash import shingle_sets, signatures
 from playstrata.operators.graphs import connected_components
 from playstrata.operators.joins import lookup
-from playstrata.operators.rows import explode_range, having, stack
+from playstrata.operators.rows import explode_range, having, one_per_key, stack
 from playstrata.sources.scratch import materialize, materialize_steps, materialize_with
 
 # In a block, a text counts as one more document for each so many bytes.
@@ -117,37 +117,38 @@ def duplicate_classes(docs: DataFrame, matching: Matching = Matching()) -> DataF
 
     Whole texts are compared. Null, empty and blank texts form one class, and other texts shorter
     than a shingle match only those with the same words. Rows with a null id take no part. Rows that
-    repeat an id give one row. Other columns are ignored, and no rows give no rows.
+    repeat an id give one row; if their texts differ, only the one with the least SHA-256 counts.
+    Other columns are ignored, and no rows give no rows.
     """
-    texts = having(docs, "doc_id").select(F.col("doc_id").cast("bigint"), "text")
+    texts = having(docs, "doc_id").select(
+        F.col("doc_id").cast("bigint"), text_or_empty("text").alias("text")
+    )
     return materialize_steps(docs.sparkSession, lambda: _classes(texts, matching))
 
 
 def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Keep one whole row of each of the :func:`duplicate_classes`, the one with the least id."""
+    """Keep one whole row of each of the :func:`duplicate_classes`, the one with the least id.
+
+    Of several rows with that id, one with the text that was compared stays: the first by its other
+    columns, written as text.
+    """
     first = duplicate_classes(docs, matching).where(F.col("doc_id") == F.col("class_id"))
-    return docs.dropDuplicates(["doc_id"]).join(first, "doc_id", "left_semi").select(docs.columns)
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    order = [content_id("row.text"), F.col("row").dropFields("text").cast("string")]
+    return one_per_key(rows, ["doc_id"], order).join(first, "doc_id", "left_semi").select("row.*")
 
 
 def _classes(texts: DataFrame, matching: Matching) -> DataFrame:
-    signed = materialize(
-        texts.select(
-            "doc_id",
-            content_id("text").alias("content"),
-            matching.signature("text").alias("signature"),
-            (1 + F.coalesce(F.octet_length("text"), F.lit(0)) / _BYTES_PER_DOCUMENT)
-            .cast("int")
-            .alias("load"),
-        )
-    )
+    texts = texts.withColumn("content", content_id("text"))
+    load = (1 + F.octet_length("text") / _BYTES_PER_DOCUMENT).cast("int")
+    described = texts.withColumns({"signature": matching.signature("text"), "load": load})
+    signed = materialize(one_per_key(described.drop("text"), ["doc_id"], [F.col("content")]))
     least = [F.min(name).alias(name) for name in ("doc_id", "signature", "load")]
     distinct = materialize(signed.groupBy("content").agg(*least))
     members = materialize(_shared_buckets(distinct, matching))
     homes = members.groupBy("doc_id").agg(F.min("least").alias("home"))
-    sketches = distinct.drop("content").join(homes, "doc_id")
-    candidates = materialize(
-        lookup(texts, sketches, "doc_id").distinct().withColumn("class_id", F.col("doc_id"))
-    )
+    fetched = lookup(texts, distinct.join(homes, "doc_id"), ["doc_id", "content"]).drop("content")
+    candidates = materialize(fetched.distinct().withColumn("class_id", F.col("doc_id")))
 
     first_moves = _moves(_home_tiles(candidates, matching), matching)
     gathered = materialize(_moved(candidates.drop("text", "home"), first_moves))
@@ -157,8 +158,7 @@ def _classes(texts: DataFrame, matching: Matching) -> DataFrame:
 
     alone = distinct.select("content", F.col("doc_id").alias("class_id"))
     classes = _moved(_moved(alone, first_moves), last_moves)
-    every_row = lookup(signed.select("doc_id", "content"), classes, "content")
-    return every_row.groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
+    return lookup(signed.select("doc_id", "content"), classes, "content").drop("content")
 
 
 def _shared_buckets(signed: DataFrame, matching: Matching) -> DataFrame:

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from hashlib import sha256
 from itertools import combinations
 
 import numpy as np
@@ -114,5 +115,14 @@ def test_one_whole_row_of_each_class_stays(spark):
     assert values_by_id(kept, "text") == [dict(rows)[at] for at in (3, 7, 8, 9, 11)]
 
 
+def test_an_id_with_many_texts_is_judged_and_kept_by_the_same_one(spark):
+    texts = [prose(seed, 60) for seed in range(200)]
+    judged, ignored, *_ = sorted(texts, key=lambda text: sha256(text.encode()).digest())
+    rows = [(1, text, "b") for text in texts]
+    rows += [(1, judged, "a"), (2, f"{judged} more", "c"), (3, ignored, "d")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, _position string")
+    assert sorted(drop_near_duplicates(docs).collect()) == [(1, judged, "a"), (3, ignored, "d")]
+
+
 def test_no_documents_give_no_classes(spark):
     assert duplicate_classes(documents(spark, [])).collect() == []
