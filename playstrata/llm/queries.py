@@ -102,7 +102,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(parts, ",")
 
     scanner = SecretScanner(spark, tokenizer_file(BYTE_BPE_RANKS))
-    scanned = read_documents(spark, data_dir).select("doc_id", scanner.find("text").alias("found"))
+    found = scanner.find("text", whole_matches=True)
+    scanned = read_documents(spark, data_dir).select("doc_id", found.alias("found"))
     return scanned.select(
         "doc_id",
         *(count_of(detector.kind) for detector in DETECTORS),

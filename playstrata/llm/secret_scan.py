@@ -97,15 +97,16 @@ class SecretScanner:
         self._encoding = once_per_worker(spark, ranks_path, _encoding_of)
         self._max_chars_per_token = max_chars_per_token
 
-    def find(self, text: Column | str) -> Column:
+    def find(self, text: Column | str, whole_matches: bool = False) -> Column:
         """A text's :class:`Span` structs, by start and then in the order of ``DETECTORS``.
 
         Spans of different detectors may overlap. A random string is added unless one of them
-        covers it. Null and empty texts have no spans.
+        covers it. Null and empty texts have no spans. A span is the secret alone, or with
+        ``whole_matches`` all that its pattern matched, such as an assignment from its name on.
         """
 
         def find(texts: pa.Array) -> pa.Array:
-            found = {at: self._spans(text) for at, text in _suspects(texts)}
+            found = {at: self._spans(text, whole_matches) for at, text in _suspects(texts)}
             return pa.array([found.get(at, []) for at in range(len(texts))], _SPANS)
 
         return map_texts(text, find, "array<struct<kind: string, start: bigint, end: bigint>>")
@@ -121,9 +122,9 @@ class SecretScanner:
 
         return map_texts(text, redact, "string")
 
-    def _spans(self, text: str) -> list[Span]:
+    def _spans(self, text: str, whole_matches: bool = False) -> list[Span]:
         spans = [
-            Span(kind, *match.span(group))
+            Span(kind, *match.span(0 if whole_matches else group))
             for kind, pattern, group, least_length in DETECTORS
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[group]) >= least_length

@@ -79,7 +79,7 @@ def test_secret_spans(spark, data_dir, texts):
     assert len(rows) == len(texts) and any(row.n_assign for row in rows)
     for row in rows:
         spans = [
-            (kind, *match.span(1))
+            (kind, *match.span())
             for kind, (pattern, least) in kinds.items()
             for match in re.finditer(pattern, texts[row.doc_id])
             if len(match[1]) >= least

@@ -2,9 +2,11 @@
 
 import random
 import string
+from hashlib import sha256
 
 import pytest
 
+from playstrata.llm.queries import secret_spans
 from playstrata.llm.secret_scan import SecretScanner
 from playstrata.llm.vocabularies import BYTE_BPE_RANKS, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose, values_by_id
@@ -99,3 +101,18 @@ def test_redacting_masks_overlapping_spans_once(spark, scanner):
     texts = [None, "", "clean", f"é secret=0123456789abcdef and {KEY}", KEY]
     redacted = documents(spark, texts).withColumn("text", scanner.redact("text", "#"))
     assert values_by_id(redacted, "text") == [None, "", "clean", "é secret=# and #", "#"]
+
+
+def test_the_report_gives_an_assignment_from_its_name_on(spark, tmp_path):
+    expected = {
+        '🙂 "ApiKey" : "twelve.chars"': "assign:3:26",
+        "secret=0123456789abcdef": "assign:0:23,hex:7:23",
+        "0123456789abcdeapi_key=twelve.chars": "hex:0:16,assign:15:35",
+        "password=elevenchars": "",
+        None: "",
+    }
+    documents(spark, expected).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(row.spans, row.base_sha256) for row in rows] == [
+        (spans, sha256(spans.encode()).hexdigest()) for spans in expected.values()
+    ]
