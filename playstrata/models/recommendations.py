@@ -1,5 +1,6 @@
 """Recommending games from how other players move between them."""
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from playstrata.operators.rows import explode_range, having, stack, top_per_grou
 from playstrata.operators.scans import Scan
 from playstrata.operators.skew import SkewedKey
 from playstrata.plans.silver import with_game
+from playstrata.session import parallelism, scoped_settings
 from playstrata.sources.scratch import materialize, materialize_steps, materialize_with
 
 # Added to a chart's total weight, so that thin evidence counts for less.
@@ -22,6 +24,15 @@ _PAGE = 16
 
 _OVERALL_CHART = "overall"
 
+# A task ranks about this many candidates at most, so more players take more tasks.
+_CANDIDATES_PER_TASK = 250_000
+
+# Players are dealt to the tasks in shards. Several for each task even out the load.
+_SHARDS_PER_TASK = 8
+
+# A request for a page is far smaller than the page, so a task takes fewer bytes than usual.
+_SMALL_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
+
 
 def recommend_games(
     activity: DataFrame, games: DataFrame, cut_off: date, count: int = 10
@@ -45,34 +56,45 @@ def _lists(activity: DataFrame, games: DataFrame, cut_off: date, count: int) ->
         .select("PlayerID", "GameID", F.nullif("previous.GameID", "GameID").alias("other"))
         .distinct()
     )
-    known = materialize(steps.select("PlayerID", "GameID").distinct())
+    known, pairs = materialize_with(steps.select("PlayerID", "GameID").distinct(), F.count("*"))
     pages = materialize(_pages(materialize(_chart_entries(steps, known))))
 
     everyone = known.select("PlayerID", F.lit(_OVERALL_CHART).alias("chart")).distinct()
     readings = stack([known.select("PlayerID", _chart_of("GameID")), everyone])
-    lists, first_page, unfinished = [], 0, True
-    while unfinished:
+    spark, unfinished = activity.sparkSession, readings.count()
+    lists, listed, first_page = [], 0, 0
+    while unfinished or not lists:
         next_page = 4 * first_page + 1
-        offered = _candidates(readings, pages, first_page, next_page - 1)
-        lists = [materialize(_best_unplayed(stack([offered, *lists]), known, count))]
-        promising = _worth_reading(readings, pages, next_page, lists[0], count)
+        most_rows = unfinished * (next_page - first_page) * _PAGE + pairs + listed
+        tasks = max(parallelism(spark), math.ceil(most_rows / _CANDIDATES_PER_TASK))
+        with scoped_settings(spark, {"spark.sql.shuffle.partitions": str(tasks), **_SMALL_TASKS}):
+            offered = _candidates(readings, pages, first_page, next_page - 1, tasks)
+            best = _best_unplayed(offered, stack([known, *lists]), count, tasks)
+            best, listed = materialize_with(best, F.count("*"))
+        lists = [best]
+        promising = _worth_reading(readings, pages, next_page, best, count)
         readings, unfinished = materialize_with(promising, F.count("*"))
         first_page = next_page
     return lists[0]
 
 
-def _best_unplayed(candidates: DataFrame, known: DataFrame, count: int) -> DataFrame:
+def _best_unplayed(candidates: DataFrame, held: DataFrame, count: int, tasks: int) -> DataFrame:
+    """Rank candidates in their shard's task, with the games ``held``. Known ones have no score."""
     unplayed = (
-        stack([candidates, known])
-        .groupBy("PlayerID", "GameID")
+        stack([candidates, _sharded(held, tasks).repartition(tasks, "shard")])
+        .groupBy("shard", "PlayerID", "GameID")
         .agg(F.max("score").alias("score"), F.bool_and(F.isnotnull("score")).alias("is_new"))
         .where("is_new")
     )
     best_first = [F.desc("score"), "GameID"]
-    lists = top_per_group(unplayed, ["PlayerID"], best_first, count, "list_position")
+    lists = top_per_group(unplayed, ["shard", "PlayerID"], best_first, count, "list_position")
     return lists.select("PlayerID", "list_position", "GameID", "score")
 
 
+def _sharded(rows: DataFrame, tasks: int) -> DataFrame:
+    return rows.withColumn("shard", F.pmod(F.xxhash64("PlayerID"), F.lit(tasks * _SHARDS_PER_TASK)))
+
+
 def _chart_of(game: str) -> Column:
     return F.concat(F.lit("near "), game).alias("chart")
 
@@ -108,10 +130,23 @@ def _pages(entries: DataFrame) -> DataFrame:
     return SkewedKey.sampled(entries, "chart").apply(entries, paginate)
 
 
-def _candidates(readings: DataFrame, pages: DataFrame, first: int, last: int) -> DataFrame:
-    """The scored games on some pages of the charts that each player is reading."""
-    wanted = explode_range(readings, F.lit(first), F.lit(last), "page")
-    return lookup(wanted, pages, ["chart", "page"]).select("PlayerID", F.inline("games"))
+def _candidates(
+    readings: DataFrame, pages: DataFrame, first: int, last: int, tasks: int
+) -> DataFrame:
+    """The scored games on some pages of the charts that each player is reading.
+
+    A page is fetched once for a ``shard`` and unpacked for its readers in the shard's task, so a
+    chart that everyone reads weighs on all tasks alike.
+    """
+    readers = F.collect_list("PlayerID").alias("readers")
+    requests = _sharded(readings, tasks).groupBy("shard", "chart").agg(readers)
+    wanted = explode_range(requests, F.lit(first), F.lit(last), "page")
+    return (
+        lookup(wanted, pages, ["chart", "page"])
+        .repartition(tasks, "shard")
+        .withColumn("PlayerID", F.explode("readers"))
+        .select("shard", "PlayerID", F.inline("games"))
+    )
 
 
 def _worth_reading(

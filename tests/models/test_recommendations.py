@@ -3,7 +3,10 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import pairwise
 
+from pyspark.sql import functions as F
+
 from playstrata.models import queries, recommendations
+from playstrata.session import scoped_settings
 from playstrata.sources.tables import GAMES_INFO, GAMES_UPDATES, LANDING_FILES, PLAYERS_ACTIVITY
 from tests.comparison import assert_same_rows, rows_of, sql_rows
 from tests.records import at, deliver, game, play
@@ -83,6 +86,27 @@ def test_a_player_of_thousands_of_games_reads_about_a_page_of_each(spark, tmp_pa
     assert sum(offered) < 20 * 2000
 
 
+def test_a_chart_that_everyone_reads_overfills_no_task(spark, tmp_path, monkeypatch):
+    plays = [play(PlayerID=f"p{n}", GameID=f"g{n % 16}") for n in range(2000)]
+    deliver(tmp_path, GAMES_INFO, [game(GameID=f"g{n}") for n in range(16)])
+    deliver(tmp_path, PLAYERS_ACTIVITY, plays)
+    for table in (GAMES_UPDATES, LANDING_FILES):
+        deliver(tmp_path, table, [])
+    candidates, loads = recommendations._candidates, []
+
+    def counted(*arguments):
+        rows = candidates(*arguments)
+        loads.extend(Counter(rows_of(rows.select(F.spark_partition_id()))).values())
+        return rows
+
+    monkeypatch.setattr(recommendations, "_candidates", counted)
+    monkeypatch.setattr(recommendations, "_CANDIDATES_PER_TASK", 2000, raising=False)
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        lists = queries.game_recommendations(spark, str(tmp_path))
+    assert_same_rows(rows_of(lists), scoring_every_game(str(tmp_path)))
+    assert sum(loads) == 16 * 2000 and max(loads) < 3000
+
+
 def test_lists_foresee_more_new_games_than_popularity_does(spark, data_dir):
     known, later = map(games_by_player, split_plays(data_dir))
     audience = Counter(game for games in known.values() for game in games)
