@@ -85,10 +85,11 @@ def read_landing(
     """
     paths = [*map(literal_glob, locations or [f"{landing}/{dataset.folder}"])]
     with small_file_scans(spark):
-        if _as_landed(dataset.schema).names == dataset.schema.names:
+        if not any(LANDED_NAME in field.metadata for field in dataset.schema):
             reader = spark.read.options(multiLine=True, **_READ_OPTIONS).schema(dataset.schema)
             return _from_deliveries(reader.json(paths), landing, path_column)
-        # The JSON source refuses names that differ only in case.
+        # An inferred schema does not suit the JSON source, which refuses names that differ only in
+        # case, and goes back to the file for every number in a text column and every corrupt row.
         files = _from_deliveries(spark.read.load(paths, "binaryFile", **_LIST_OPTIONS), landing)
     body, path = F.col("content").cast("string"), F.col("source_path").alias(path_column)
     return files.where(~is_blank(body)).select(F.inline(_records(body, dataset.schema)), path)

@@ -47,6 +47,18 @@ def test_nested_values_load_as_json_and_the_declared_spelling_wins(spark):
     assert loaded.first().asDict() == {"GameID": "g", "gameid_2": 1, **nested}
 
 
+def test_a_quoted_number_does_not_make_the_load_read_its_file_again(spark):
+    records = [game(Game_Length=length) for length in ("7", *range(2000))]
+    landed = landed_file("Games/day/a.json", records)
+    files = files_of(spark, [landed])
+    games, _ = as_inferred(DATASETS, files)
+    loaded = read_landing(spark, scratch_landing(files), games).select("Game_Length")
+    disk = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+    before = disk.getLong("bytesRead")
+    assert rows_of(loaded) == sorted((str(record["Game_Length"]),) for record in records)
+    assert 0 < disk.getLong("bytesRead") - before < 2 * len(landed["body"])
+
+
 def test_too_many_field_names_are_an_error(spark):
     files = files_of(spark, [landed_file("Games/day/a.json", game())])
     with pytest.raises(ValueError, match="more than 5 field names"):
