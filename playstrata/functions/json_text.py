@@ -77,7 +77,7 @@ def record_lines(body: Column) -> Column:
             yield re.sub(r"[\r\n][ \t\r\n]*", "", text[start:end])
 
     def lines(texts: pa.Array, counts: pa.Array) -> pa.Array:
-        files = zip(texts.to_pylist(), counts.to_pylist(), strict=True)
+        files = zip((text.as_py() for text in texts), counts.to_pylist(), strict=True)
         found = [None if n is None else list(islice(lines_of(text), n)) for text, n in files]
         return pa.array(found, pa.list_(pa.string()))
 

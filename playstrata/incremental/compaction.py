@@ -9,6 +9,7 @@ from playstrata.functions.json_text import record_lines
 from playstrata.functions.measures import sum_or_zero
 from playstrata.functions.times import utc_date
 from playstrata.operators.rows import computed_once
+from playstrata.session import scoped_settings
 from playstrata.sources.landing import delivered_files
 from playstrata.sources.scratch import materialize_with
 from playstrata.sources.storage import Folder
@@ -17,6 +18,9 @@ TARGET_FILE_BYTES = 128 * 1024**2
 
 _FOLDER_KEYS = ["dataset", "landing_date"]
 
+# A row is a whole file, so a worker would hold thousands of files in a batch of the usual size.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(1024**2)}
+
 
 def compact(files: DataFrame, output: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Replace ``output`` with the records of a file table, in a folder per dataset and day.
@@ -39,7 +43,8 @@ def compact(files: DataFrame, output: str, target_bytes: int = TARGET_FILE_BYTES
             F.array_join("lines", "\n").alias("text"),
         )
     )
-    sources, total_bytes = materialize_with(sources, sum_or_zero(F.octet_length("text")))
+    with scoped_settings(spark, _SMALL_BATCHES):
+        sources, total_bytes = materialize_with(sources, sum_or_zero(F.octet_length("text")))
     ranges = max(1, math.ceil(total_bytes / target_bytes))
     dealt = sources.repartitionByRange(ranges, *_FOLDER_KEYS, "place").drop("place")
     with Folder(spark, output).replacement() as staging:

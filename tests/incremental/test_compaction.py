@@ -1,6 +1,9 @@
 import json
 from datetime import date
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from playstrata.incremental.compaction import compact
 from playstrata.sources.landing import read_file_table, scratch_landing
 from tests.comparison import rows_of
@@ -33,3 +36,22 @@ def test_a_rerun_replaces_the_output_with_files_of_the_new_target_size(spark, tm
         report = compact(files, str(tmp_path / "out"), target_bytes)
         assert rows_of(report) == [("Games", date(2024, 5, 1), 40, 40, 40, output_files)]
         assert written_records(tmp_path / "out") == games
+
+
+def test_a_worker_holds_only_a_few_files_at_a_time(spark, tmp_path, monkeypatch):
+    arrow_udf, log = F.arrow_udf, tmp_path / "batch_sizes"
+
+    def logging_udf(function, result):
+        def logged(texts: pa.Array, counts: pa.Array) -> pa.Array:
+            with log.open("a") as sizes:
+                print(texts.nbytes, file=sizes)
+            return function(texts, counts)
+
+        return arrow_udf(logged, result)
+
+    monkeypatch.setattr(F, "arrow_udf", logging_udf)
+    record, lengths = game(Publisher="x" * 10_000), [10] * 100 + [150]
+    files = [landed_file(f"Games/d/{n}.json", [record] * size) for n, size in enumerate(lengths)]
+    report = compact(files_of(spark, files).coalesce(1), str(tmp_path / "out"))
+    assert rows_of(report) == [("Games", date(2024, 5, 1), 101, 1150, 1, 1)]
+    assert max(map(int, log.read_text().split())) < 3 * 1024**2
