@@ -7,7 +7,7 @@ from playstrata.functions.times import parse_time, utc_date, utc_week
 from playstrata.operators.rows import having, on_dates_of, rebalanced, stack
 from playstrata.plans.silver import ACTIVITY_COLUMNS, clean_activities
 from playstrata.schemas import ACTIVITY_FIELDS
-from playstrata.sources.scratch import materialize, working_folder
+from playstrata.session import scoped_settings
 from playstrata.sources.warehouse import Table, Warehouse
 
 ACTIVITY_BY_DATE_TABLE = Table("silver", "activity_by_play_date", ("play_date", "batch"))
@@ -17,6 +17,9 @@ UNIDENTIFIED_TABLE = Table("ops", "activity_without_session", ("batch",))
 # The fields that cleaning changes. Sessions keep their raw values too, as those break ties.
 _CLEANED_FIELDS = ("StartTime", "EndTime", "Level")
 
+# Most of a stored session is random ids, which Spark's default codec hardly shortens.
+_COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
+
 
 def add_by_play_date(warehouse: Warehouse, activity: DataFrame, batch: int) -> int:
     """Clean a batch and file it under its play dates, however old; return its row count.
@@ -62,6 +65,9 @@ def merge_sessions(warehouse: Warehouse, activity: DataFrame, batch: int) -> Non
 
     A session stays in the partition of the week it was first seen in. Repeats follow within weeks,
     so a batch rewrites a few recent partitions and reads only the ids of the older ones.
+
+    Whole records are shuffled once, by SessionID. The task that picks the winners also stores
+    them, in one file for each of their weeks.
     """
     unidentified = activity.where(F.isnull("SessionID")).withColumn("batch", F.lit(batch))
     warehouse.replace_partitions(UNIDENTIFIED_TABLE, rebalanced(unidentified))
@@ -71,10 +77,10 @@ def merge_sessions(warehouse: Warehouse, activity: DataFrame, batch: int) -> Non
     )
     merged = _winners(incoming)
     warehouse.recover(SESSIONS_TABLE)
-    with working_folder(warehouse.spark):
-        if warehouse.exists(SESSIONS_TABLE):
-            merged = _merged_weeks(warehouse.read(SESSIONS_TABLE, merged.schema), incoming)
-        warehouse.replace_partitions(SESSIONS_TABLE, rebalanced(merged, "first_seen_week"))
+    if warehouse.exists(SESSIONS_TABLE):
+        merged = _merged_weeks(warehouse.read(SESSIONS_TABLE, merged.schema), incoming)
+    with scoped_settings(warehouse.spark, _COMPACT_FILES):
+        warehouse.replace_partitions(SESSIONS_TABLE, merged)
 
 
 def current_sessions(warehouse: Warehouse) -> DataFrame:
@@ -85,16 +91,16 @@ def current_sessions(warehouse: Warehouse) -> DataFrame:
 def _merged_weeks(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The new rows of the partitions that gain a session or hold one that came again.
 
-    Only the sessions of the batch are contested. The others are carried over as they are.
+    Those are found by hashes of the ids, which are shorter. A collision only adds a partition
+    whose sessions have no rivals, and so stay as they are.
     """
-    ids = materialize(incoming.select("SessionID").distinct())
-    repeated = stored.join(ids, "SessionID", "left_semi")
+    id_hash = F.xxhash64("SessionID").alias("id_hash")
+    arrived = incoming.select(id_hash).distinct()
+    repeated = stored.select(id_hash, "first_seen_week").join(arrived, "id_hash", "left_semi")
     weeks = stack(rows.select("first_seen_week") for rows in (repeated, incoming))
     touched = stored.where(on_dates_of(weeks, "first_seen_week"))
     as_delivered = {name: F.col("raw")[name] for name in _CLEANED_FIELDS} | {"is_new": F.lit(False)}
-    contested = touched.join(ids, "SessionID", "left_semi").withColumns(as_delivered)
-    carried = touched.join(ids, "SessionID", "left_anti")
-    return stack([_winners(stack([incoming, contested])), carried])
+    return _winners(stack([incoming, touched.withColumns(as_delivered)]))
 
 
 def _winners(candidates: DataFrame) -> DataFrame:

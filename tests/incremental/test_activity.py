@@ -4,7 +4,7 @@ import pytest
 
 from playstrata.incremental import activity
 from playstrata.plans import silver
-from tests.comparison import rows_of
+from tests.comparison import executed_plan, rows_of
 from tests.crashes import dying_after
 from tests.records import activity_of, at, play, stored_files
 
@@ -64,6 +64,20 @@ def test_a_merge_leaves_weeks_without_repeats_untouched(spark, warehouse):
     assert stored_files(january) == before != {}
 
 
+def test_a_merge_shuffles_its_records_once(spark, warehouse, monkeypatch):
+    replace_partitions, shuffles = warehouse.replace_partitions, []
+
+    def counted(table, rows):
+        if table == activity.SESSIONS_TABLE:
+            shuffles.append(executed_plan(rows).count("- Exchange "))
+        return replace_partitions(table, rows)
+
+    monkeypatch.setattr(warehouse, "replace_partitions", counted)
+    for batch, records in BATCHES.items():
+        activity.merge_sessions(warehouse, activity_of(spark, records), batch)
+    assert shuffles == [1, 1]
+
+
 def test_a_repeated_backfill_equals_a_rebuild_and_rewrites_no_file(spark, warehouse):
     early = [play(StartTime=start) for start in ("2024-03-01", "2024-03-02", "n/a")]
     late = [play(StartTime=start) for start in ("2024-03-02", "2024-03-03T00:30:00+01:00", None)]
