@@ -30,6 +30,19 @@ def lookup(
     return rows.join(known, same_key, how).drop(*theirs.values())
 
 
+def lookup_skewed(rows: DataFrame, dimension: DataFrame, key: SkewedKey) -> DataFrame:
+    """An inner :func:`lookup` in which the rows of hot keys are joined where they are read.
+
+    Adaptive execution splits a key only once it fills hundreds of megabytes and several tasks.
+    Here the one dimension row of each hot key is broadcast, at the price of a second scan.
+    """
+    if not key.hot:
+        return lookup(rows, dimension, key.name)
+    is_hot = F.col(key.name).isin(*key.hot)
+    in_place = lookup(rows.where(is_hot), F.broadcast(dimension.where(is_hot)), key.name)
+    return stack([lookup(rows.where(~is_hot), dimension, key.name), in_place])
+
+
 def lookup_as_of(
     rows: DataFrame, versions: DataFrame, key: SkewedKey, at: str, valid_from: str
 ) -> DataFrame:

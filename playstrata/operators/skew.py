@@ -30,13 +30,13 @@ class SkewedKey:
     hot: tuple[object, ...] = ()
 
     @classmethod
-    def sampled(cls, rows: DataFrame, name: str) -> "SkewedKey":
-        """Find the values that would overfill a task, were ``rows`` spread evenly.
+    def sampled(cls, rows: DataFrame, name: str, tasks: float = _HOT_TASKS) -> "SkewedKey":
+        """Find the values that would fill that many ``tasks``, were ``rows`` spread evenly.
 
-        There are fewer of them than tasks, whatever the size of the data. Pass a stored table: it
-        is counted, and then its key column is sampled.
+        The session's parallelism bounds their number, whatever the size of the data. Pass a stored
+        table: it is counted, and then its key column is sampled.
         """
-        hot_rows = max(_HOT_TASKS * rows.count() / parallelism(rows.sparkSession), _LEAST_HOT_ROWS)
+        hot_rows = max(tasks * rows.count() / parallelism(rows.sparkSession), _LEAST_HOT_ROWS)
         sample = having(rows, name).select(name).sample(_SAMPLED_ROWS / hot_rows, seed=0)
         frequent = sample.groupBy(name).count().where(F.col("count") >= _SAMPLED_ROWS)
         return cls(name, tuple(sorted(row[name] for row in frequent.collect())))

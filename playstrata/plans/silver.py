@@ -8,8 +8,9 @@ from pyspark.sql.types import NumericType, StringType, StructType
 
 from playstrata.functions.labels import Band, bucketize, recode
 from playstrata.functions.times import minutes_between
-from playstrata.operators.joins import lookup
+from playstrata.operators.joins import lookup, lookup_skewed
 from playstrata.operators.rows import having, one_per_key
+from playstrata.operators.skew import SkewedKey
 from playstrata.operators.timing import with_times
 from playstrata.plans import bronze
 from playstrata.schemas import ACTIVITY_FIELDS, GAME_ATTRIBUTES, GAMES, PLAYERS, RATING_LABELS
@@ -29,6 +30,9 @@ STANDARD_LEVEL_BANDS = (
     Band("Advanced", low=60, inclusive=False),
 )
 
+# A game whose activity would fill this share of a task is not gathered for the wide table.
+_BUSY_GAME_TASKS = 0.5
+
 
 def rating_label(rating: Column) -> Column:
     """Everyone, Teen or Mature for exactly E, T or M; NoRating for anything else."""
@@ -79,7 +83,8 @@ def store(warehouse: Warehouse, games: DataFrame, activity: DataFrame) -> dict[s
 def store_wide_activity(warehouse: Warehouse, games: DataFrame, activity: DataFrame) -> int:
     """Store each cleaned activity of a catalogued game together with that game's attributes."""
     cleaned_games = clean_games(games).select("GameID", *GAME_ATTRIBUTES)
-    wide = lookup(clean_activities(activity), cleaned_games, "GameID")
+    game = SkewedKey.sampled(activity, "GameID", _BUSY_GAME_TASKS)
+    wide = lookup_skewed(clean_activities(activity), cleaned_games, game)
     return warehouse.replace(WIDE_ACTIVITY_TABLE, wide)
 
 

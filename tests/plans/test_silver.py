@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from playstrata.plans import bronze, gold, silver
+from playstrata.session import scoped_settings
 from playstrata.sources.landing import scratch_landing
 from tests.comparison import rows_of, values_of
 from tests.records import activity_of, at, files_of, game, games_of, landed_file, play
@@ -68,3 +69,15 @@ def test_silver_and_gold_follow_a_bronze_load_with_inferred_types(spark, warehou
     assert "Region" in warehouse.read(silver.ACTIVITY_TABLE).columns
     assert rows_of(warehouse.read(gold.LEVEL_TABLE)) == [("Beginner", 3, 2), ("Unknown", 5, None)]
     assert rows_of(warehouse.read(gold.GENRE_TABLE)) == [("RPG", 60, 2, None)]
+
+
+def test_the_wide_table_does_not_gather_a_busy_game_in_one_task(spark, warehouse):
+    played = ["busy"] * 6000 + ["quiet", "unlisted", None] * 10
+    activity = activity_of(spark, [play(GameID=name) for name in played]).repartition(4)
+    games = games_of(spark, [game(GameID=n, Genre=n) for n in ("busy", "busy", "quiet", None)])
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        silver.store_wide_activity(warehouse, games, activity)
+    wide = warehouse.read(silver.WIDE_ACTIVITY_TABLE)
+    per_game = rows_of(wide.groupBy("GameID", "Genre").count())
+    assert per_game == [("busy", "busy", 6000), ("quiet", "quiet", 10)]
+    assert max(rows for _, rows in rows_of(wide.groupBy("_metadata.file_name").count())) < 2000
